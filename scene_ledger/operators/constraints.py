@@ -1,0 +1,41 @@
+"""Keys and other constraints, which Parquet files cannot enforce by themselves."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scene_ledger.errors import ConstraintError
+from scene_ledger.sources.tables import Table
+
+
+def count_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`row_count` per value of the key columns, leaving out rows with a null among them."""
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that occur in more than one row, with their `row_count`."""
+    return count_by(rows, keys).where(F.col("row_count") > 1)
+
+
+def missing_targets(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
+    """Values of a column that are no `id` of the target, with their `row_count`."""
+    return count_by(rows, [column]).join(target.select(F.col("id").alias(column)), column, "anti")
+
+
+def require_unique(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    """Fail if a key value occurs twice."""
+    repeated = repeated_keys(rows, keys).first()
+    if repeated:
+        raise ConstraintError(f"{table.name} repeats a key: {repeated.asDict()}")
+
+
+def require_values(rows: DataFrame, table: Table, allowed: Mapping[str, Sequence[str]]) -> None:
+    """Fail if a required column is null or a listed column has a value that is not allowed."""
+    faults = {f"without {name}": F.col(name).isNull() for name in table.required}
+    faults |= {f"with an unknown {name}": ~F.col(name).isin(*allowed[name]) for name in allowed}
+    counts = rows.agg(*map(F.count_if, faults.values())).first()
+    found = [f"{count} rows {fault}" for fault, count in zip(faults, counts) if count]
+    if found:
+        raise ConstraintError(f"{table.name} has {', '.join(found)}")

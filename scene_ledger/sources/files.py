@@ -1,0 +1,68 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark itself can reach."""
+
+import threading
+import uuid
+
+from pyspark.sql import SparkSession
+
+_CREATE_LOCK = threading.Lock()
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to every process."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small text file appear whole or not at all; false if the name is taken.
+
+    HDFS refuses to rename onto an existing file, which settles a race between applications.
+    Local disks and object stores do not, so there only threads of one application may race.
+    """
+    file_system, target = _locate(spark, path)
+    _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
+    stream = file_system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    with _CREATE_LOCK:
+        created = not file_system.exists(target) and file_system.rename(pending, target)
+    if not created:
+        file_system.delete(pending, False)
+    return created
+
+
+class OwnFolder:
+    """A folder with a fresh random name. Only such folders can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, located = _locate(self._spark, self.path)
+        file_system.delete(located, True)

@@ -1,0 +1,84 @@
+"""Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
+
+Writing a result there cuts its lineage and survives the loss of any executor. Unlike an RDD
+checkpoint it also keeps column pruning, and gives Spark the true size to choose joins by.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from scene_ledger.errors import InputError
+from scene_ledger.sources.files import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="scene-ledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    scope = _open_scope.get()
+    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends."""
+    scope = OwnFolder(spark, shared_folder(spark), "scope")
+    token = _open_scope.set(scope)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        scope.remove()
+
+
+class ScratchTable:
+    """An intermediate table that grows by one piece per pass of a loop and reads as one scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "table")
+        self._pieces: list[str] = []
+        self._schema = None
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write another piece; return it as read back, with its number of rows."""
+        path = f"{self._folder}/{len(self._pieces)}"
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        self._pieces.append(path)
+        self._schema = rows.schema
+        return self._spark.read.schema(self._schema).parquet(path), written.get["rows"]
+
+    def read(self) -> DataFrame:
+        """All pieces so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._pieces)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute the rows once; return them as read back, with their number."""
+    return ScratchTable(rows.sparkSession).add(rows)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once; return them as read back."""
+    return materialize_counted(rows)[0]
