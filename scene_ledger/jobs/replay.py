@@ -1,0 +1,73 @@
+"""Replaying workers' recorded calls through the whole life cycle of their jobs.
+
+Calls are taken in periods, with one commit each. Every job sees its claims and reports in their
+true order, a claim going before a report of the same instant. A longer period only delays when a
+job is on offer again: one that is claimed or ends within a period is not retried or moved until
+the next. If each period holds a single request, the result is that of taking the calls one by one.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scene_ledger.functions.times import moment
+from scene_ledger.jobs.dispatch import stage_answers
+from scene_ledger.jobs.inserts import not_yet_in
+from scene_ledger.jobs.outcomes import apply_reports, judge_new_reports, stage_judged_reports
+from scene_ledger.jobs.quarantine import passed
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.plans.claims import ANSWERS, Policy
+from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.store import Store, Version
+
+
+@dataclass(frozen=True)
+class _Period:
+    first_request: datetime
+    last_request: datetime
+    next_request: datetime | None
+
+
+def replay_calls(
+    store: Store,
+    requests: DataFrame,
+    reports: DataFrame,
+    period: timedelta,
+    policy: Policy = Policy(),
+) -> Version:
+    """Apply all calls in time order. After a stop it goes on from the first unanswered request."""
+    if period <= timedelta(0):
+        raise ValueError("the period must be positive")
+    start = not_yet_in(store.latest(), ANSWERS, requests).agg(F.min("ts")).first()[0]
+    version = apply_reports(store, reports.where(_before(start)))
+    while start is not None:
+        inside, ts = _before(start + period), F.col("ts")
+        limits = requests.agg(F.max(F.when(inside, ts)), F.min(F.when(~inside, ts))).first()
+        span = _Period(start, *limits)
+        version = store.update(partial(_stage_period, span, requests, reports, policy))
+        start = span.next_request
+    return version
+
+
+def _before(limit: datetime | None) -> Column:
+    return F.lit(True) if limit is None else F.col("ts") < moment(limit)
+
+
+def _stage_period(
+    span: _Period, requests: DataFrame, reports: DataFrame, policy: Policy, version: Version
+) -> Version:
+    inside = ~_before(span.first_request) & _before(span.next_request)
+    reports = materialize(reports.where(inside))
+    ending = passed(judge_new_reports(version, reports.where(_before(span.last_request))))
+    draft = stage_answers(version, requests.where(inside), policy, ending.selectExpr("job_id AS id"))
+
+    # Jobs that end before their claim were withheld, so a report before a claim is always refused.
+    claims = draft.added_since(version, ANSWERS).selectExpr("job_id", "ts AS claimed_at").dropna()
+    timed = materialize(spread_join(reports, claims, ["job_id"], "left"))
+    early = F.coalesce(F.col("ts") < F.col("claimed_at"), F.lit(False))
+    before_claim = judge_new_reports(version, timed.where(early))
+    after_claim = judge_new_reports(draft, timed.where(~early))
+    return stage_judged_reports(draft, before_claim.union(after_claim))
