@@ -13,8 +13,8 @@ from scene_ledger.jobs.inserts import not_yet_in
 from scene_ledger.jobs.ledger import ledger_lines, require_keys_still_unique
 from scene_ledger.operators.columns import union_all
 from scene_ledger.plans.claims import ANSWERS, SERVED, Policy, jobs_after_claims, plan_claims
-from scene_ledger.plans.queue import DEFAULT_PATTERN, requested_pattern
-from scene_ledger.plans.routing import ACCEPTED, asks_for, route_requests
+from scene_ledger.plans.queue import DEFAULT_PATTERN
+from scene_ledger.plans.routing import ACCEPTED, route_requests, select_requests
 from scene_ledger.sources.scratch import materialize_counted
 from scene_ledger.sources.settings import power_is_on
 from scene_ledger.sources.store import Append, Store, Upsert, Version
@@ -76,14 +76,12 @@ def claim_scenes(
     policy: Policy = Policy(),
 ) -> Version:
     """Serve the process requests for one address pattern, or for any if it is None."""
-    if pattern is not None:
-        requests = requests.where(requested_pattern() == pattern)
-    return serve_requests(store, requests.where(asks_for("process")), policy)
+    return serve_requests(store, select_requests(requests, "process", pattern), policy)
 
 
 def claim_retries(store: Store, requests: DataFrame, policy: Policy = Policy()) -> Version:
     """Serve the retry requests, each processor's failed jobs with the fewest attempts first."""
-    return serve_requests(store, requests.where(asks_for("retry")), policy)
+    return serve_requests(store, select_requests(requests, "retry"), policy)
 
 
 def claim_moves(
@@ -95,15 +93,13 @@ def claim_moves(
     policy: Policy = Policy(),
 ) -> Version:
     """Serve the `update` or `delete` requests that move jobs between these two processors."""
-    chosen = requests.where(
-        asks_for(action)
-        & (F.col("old_processor_id") == old_processor_id)
-        & (F.col("new_processor_id") == new_processor_id)
-    )
+    chosen = select_requests(requests, action, None, old_processor_id, new_processor_id)
     return serve_requests(store, chosen, policy)
 
 
-def _stage_plan(version: Version, routed: DataFrame, policy: Policy, withheld: DataFrame) -> Version:
+def _stage_plan(
+    version: Version, routed: DataFrame, policy: Policy, withheld: DataFrame
+) -> Version:
     planned = plan_claims(
         routed.where(F.col("verdict") == ACCEPTED),
         version.read(LEDGER),

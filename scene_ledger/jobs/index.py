@@ -107,7 +107,8 @@ def _remove(store: Store, plan: Callable[[Mapping[Table, DataFrame]], Removal])
             Replace(AFFECTED_ROWS, removal.affected_rows()),
         )
         draft = draft.stage(Replace(REMOVAL_BALANCE, _balance(version, draft)))
-        uneven = draft.read(REMOVAL_BALANCE).where("rows_before != rows_kept + rows_deleted").first()
+        balance = draft.read(REMOVAL_BALANCE)
+        uneven = balance.where("rows_before != rows_kept + rows_deleted").first()
         if uneven:
             raise ConstraintError(f"the removal does not add up: {uneven.asDict()}")
         return draft

@@ -8,15 +8,14 @@ from scene_ledger.sources.tables import Table
 
 
 def not_yet_in(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """One of the rows for each key that the stored table does not have.
+    """Of rows with distinct keys, those whose key the stored table does not have.
 
     Ids grow with time, so only the few row groups in the range of the new rows are read.
     """
-    once = rows.dropDuplicates(list(table.key))
     if not version.files(table).parts:
-        return once
+        return rows
     leading = table.key[0]
     least, greatest = rows.agg(F.min(leading), F.max(leading)).first()
-    stored = version.read(table, matching=once.select(*table.key))
+    stored = version.read(table, matching=rows.select(*table.key))
     known = stored.where(F.col(leading).between(least, greatest)).select(*table.key)
-    return once.join(known, list(table.key), "anti").select(*rows.columns)
+    return rows.join(known, list(table.key), "anti").select(*rows.columns)

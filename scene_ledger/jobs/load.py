@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from scene_ledger.errors import InputError
 from scene_ledger.jobs.ledger import require_valid_ledger
 from scene_ledger.jobs.quarantine import QUARANTINE, passed, quarantined
-from scene_ledger.operators.columns import flagged, tally, union_all
-from scene_ledger.operators.constraints import require_unique, require_values
+from scene_ledger.operators.columns import tally, union_all
+from scene_ledger.operators.constraints import missing_targets, require_unique, require_values
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.session import concurrently
 from scene_ledger.sources import files, tables
 from scene_ledger.sources.folders import input_path, read_checked
+from scene_ledger.sources.scratch import materialize
 from scene_ledger.sources.store import Append, Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
+from scene_ledger.sources.tile_file import read_tile_file
 
 JOB_TABLES = (CATALOG, WORK_CATALOG, LEDGER, LOG, SETTINGS)
 DATASET_TABLES = (
@@ -64,6 +66,15 @@ def load_job_store(store: Store, folder: str, with_datasets: bool = False) -> Da
     return store.update(load).read(LOAD_SUMMARY)
 
 
+def load_tile_file(store: Store, path: str) -> Version:
+    """Make the entries of a tile file the store's tile grid."""
+
+    def load(version: Version) -> Version:
+        return version.stage(Replace(tables.TILE_GRID, read_tile_file(store.spark, path)))
+
+    return store.update(load)
+
+
 def _stage_load(version: Version, folder: str, wanted: Sequence[Table]) -> Version:
     frames = concurrently(version.spark, (partial(_read_valid, version, folder, t) for t in wanted))
     inputs = dict(zip(wanted, frames))
@@ -99,9 +110,9 @@ def _judge(inputs: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
 
 
 def _refer(rows: DataFrame, column: str, target: DataFrame, reason: str) -> DataFrame:
-    known = flagged(target.select(F.col("id").alias(column)), "known")
-    joined = spread_join(rows, known, [column], "left")
-    return joined.withColumn("reason", F.when(F.col("known").isNull(), reason))
+    """Unknown ids are usually few. Once Spark sees that, it marks the rows without a shuffle."""
+    unknown = materialize(missing_targets(rows, column, target).select(column))
+    return spread_join(rows, unknown.withColumn("reason", F.lit(reason)), [column], "left")
 
 
 def _summary(inputs: Mapping[Table, DataFrame], draft: Version) -> DataFrame:

@@ -21,8 +21,8 @@ def stage_log_lines(
     judged = LOG.conform(lines).withColumn("reason", F.coalesce(*missing))
     timed = passed(judged).withColumn("ts", F.coalesce("ts", moment(default_time)))
     return version.stage(
-        Append(LOG, not_yet_in(version, LOG, timed)),
-        Append(QUARANTINE, not_yet_in(version, QUARANTINE, quarantined(LOG, judged))),
+        Append(LOG, not_yet_in(version, LOG, timed.dropDuplicates(["id"]))),
+        Append(QUARANTINE, not_yet_in(version, QUARANTINE, quarantined(LOG, judged).distinct())),
     )
 
 

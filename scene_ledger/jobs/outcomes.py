@@ -30,7 +30,7 @@ def judge_new_reports(
     version: Version, reports: DataFrame, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
     """The reports that the version has not handled yet, judged against its ledger."""
-    new = not_yet_in(version, JUDGED_REPORTS, REPORTS.conform(reports))
+    new = not_yet_in(version, JUDGED_REPORTS, REPORTS.conform(reports).distinct())
     jobs = version.read(LEDGER, matching=reports.select(F.col("job_id").alias("id")).distinct())
     return judge_reports(new, jobs, order, hot_jobs=hot_keys(reports, ["job_id"]))
 

@@ -15,7 +15,8 @@ def change_setting(store: Store, name: str, value: object) -> Version:
     new_value = F.when(named, json.dumps(value)).otherwise(F.col("value"))
 
     def change(version: Version) -> Version:
-        return version.stage(Replace(SETTINGS, version.read(SETTINGS).withColumn("value", new_value)))
+        settings = version.read(SETTINGS).withColumn("value", new_value)
+        return version.stage(Replace(SETTINGS, settings))
 
     return store.update(change)
 

@@ -41,7 +41,7 @@ def replay_calls(
     """Apply all calls in time order. After a stop it goes on from the first unanswered request."""
     if period <= timedelta(0):
         raise ValueError("the period must be positive")
-    start = not_yet_in(store.latest(), ANSWERS, requests).agg(F.min("ts")).first()[0]
+    start = not_yet_in(store.latest(), ANSWERS, requests.distinct()).agg(F.min("ts")).first()[0]
     version = apply_reports(store, reports.where(_before(start)))
     while start is not None:
         inside, ts = _before(start + period), F.col("ts")
@@ -62,7 +62,8 @@ def _stage_period(
     inside = ~_before(span.first_request) & _before(span.next_request)
     reports = materialize(reports.where(inside))
     ending = passed(judge_new_reports(version, reports.where(_before(span.last_request))))
-    draft = stage_answers(version, requests.where(inside), policy, ending.selectExpr("job_id AS id"))
+    withheld = ending.selectExpr("job_id AS id")
+    draft = stage_answers(version, requests.where(inside), policy, withheld)
 
     # Jobs that end before their claim were withheld, so a report before a claim is always refused.
     claims = draft.added_since(version, ANSWERS).selectExpr("job_id", "ts AS claimed_at").dropna()

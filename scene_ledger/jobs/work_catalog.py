@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.jobs.inserts import not_yet_in
 from scene_ledger.plans import work_catalog as plans
 from scene_ledger.sources.scratch import materialize
 from scene_ledger.sources.store import Append, Replace, Store, Upsert, Version
@@ -33,7 +32,8 @@ def fill_by_tiles(store: Store, tiles: Sequence[str], after: date) -> Version:
 
     def fill(version: Version) -> Version:
         chosen = plans.select_by_tiles_and_date(version.read(CATALOG), tiles, after)
-        return version.stage(Append(WORK_CATALOG, not_yet_in(version, WORK_CATALOG, chosen)))
+        new = chosen.join(version.read(WORK_CATALOG), "id", "anti")
+        return version.stage(Append(WORK_CATALOG, new))
 
     return store.update(fill)
 

@@ -18,7 +18,9 @@ from scene_ledger.reports.steps import step_events
 from scene_ledger.sources.scratch import materialize, materialize_counted
 
 
-def group_failure_causes(ledger: DataFrame, log: DataFrame, min_similarity: float = 0.45) -> DataFrame:
+def group_failure_causes(
+    ledger: DataFrame, log: DataFrame, min_similarity: float = 0.45
+) -> DataFrame:
     """Every failed job with its `cause`, the most common signature of its group.
 
     Args:
@@ -30,7 +32,8 @@ def group_failure_causes(ledger: DataFrame, log: DataFrame, min_similarity: floa
             F.count("*").alias("jobs"), F.mode("failed_step", deterministic=True).alias("step")
         )
     )
-    groups = components(_links(wordings, count, min_similarity)).withColumnRenamed("node", "signature")
+    links = _links(wordings, count, min_similarity)
+    groups = components(links).withColumnRenamed("node", "signature")
     members = wordings.join(groups, "signature", "left").select(
         "signature", "jobs", F.coalesce("component", "signature").alias("component")
     )
@@ -59,7 +62,9 @@ def _failures(ledger: DataFrame, log: DataFrame) -> DataFrame:
     failed = ledger.where(F.col("status") == "failed").withColumnRenamed("id", "job_id")
     error = F.coalesce(null_if_blank("err_msg"), "last.reason")
     return failed.join(last_steps, "job_id", "left").select(
-        "job_id", F.col("last.step").alias("failed_step"), failure_signature(error).alias("signature")
+        "job_id",
+        F.col("last.step").alias("failed_step"),
+        failure_signature(error).alias("signature"),
     )
 
 

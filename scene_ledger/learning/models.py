@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.sources.files import OwnFolder
-from scene_ledger.sources.store import Version
+from scene_ledger.sources.store import Upsert, Version
 from scene_ledger.sources.tables import Table
 
+LOSSES = {"mean_absolute_error": F.abs, "mean_squared_error": lambda miss: miss * miss}
+
 MODEL_ERRORS = Table(
     "model_errors",
     {
@@ -50,12 +52,19 @@ def load_model(version: Version, name: str) -> PipelineModel | None:
     return PipelineModel.load(folder) if folder else None
 
 
-def error_report(scored: DataFrame, name: str, metric: str, model: Column, baseline: Column) -> DataFrame:
-    """A row of `MODEL_ERRORS`, from the error of model and baseline on each held-out example."""
-    return scored.agg(
+def stage_errors(
+    version: Version, name: str, scores: DataFrame, truth: str, prediction: str, metric: str
+) -> Version:
+    """Record how far a model's predictions, and the `baseline` beside them, are from the truth."""
+
+    def mean_error(column: str) -> Column:
+        return F.avg(LOSSES[metric](F.col(column) - F.col(truth).cast("double")))
+
+    report = scores.agg(
         F.lit(name).alias("model"),
         F.lit(metric).alias("metric"),
         F.count("*").alias("examples"),
-        F.avg(model).alias("model_error"),
-        F.avg(baseline).alias("baseline_error"),
+        mean_error(prediction).alias("model_error"),
+        mean_error("baseline").alias("baseline_error"),
     )
+    return version.stage(Upsert(MODEL_ERRORS, report))

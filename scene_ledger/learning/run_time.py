@@ -16,7 +16,7 @@ from scene_ledger.learning import models
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.operators.skew import hot_keys, spread_join
 from scene_ledger.sources.scratch import materialize
-from scene_ledger.sources.store import Replace, Store, Upsert, Version
+from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, Table
 
 MODEL = "run_time"
@@ -74,9 +74,14 @@ def train_run_time_model(store: Store, held_out_from: date) -> DataFrame:
 
         scored = score(models.load_model(draft, MODEL), jobs.where(held_out))
         draft = draft.stage(Replace(RUN_TIME_SCORES, _with_baseline(scored, jobs.where(~held_out))))
-        errors = (F.abs(F.col(name) - F.col("actual_seconds")) for name in ("predicted_seconds", "baseline"))
-        report = models.error_report(draft.read(RUN_TIME_SCORES), MODEL, "mean_absolute_error", *errors)
-        return draft.stage(Upsert(models.MODEL_ERRORS, report))
+        return models.stage_errors(
+            draft,
+            MODEL,
+            draft.read(RUN_TIME_SCORES),
+            truth="actual_seconds",
+            prediction="predicted_seconds",
+            metric="mean_absolute_error",
+        )
 
     return store.update(train).read(RUN_TIME_SCORES)
 
@@ -110,4 +115,5 @@ def _with_baseline(scored: DataFrame, training: DataFrame) -> DataFrame:
     medians = training.groupBy("processor_id").agg(median)
     busy = hot_keys(training, ["processor_id"])
     baseline = F.coalesce("median", training.agg(median).scalar(), F.lit(0))
-    return spread_join(scored, medians, ["processor_id"], "left", busy).withColumn("baseline", baseline)
+    compared = spread_join(scored, medians, ["processor_id"], "left", busy)
+    return compared.withColumn("baseline", baseline)

@@ -12,7 +12,7 @@ from scene_ledger.functions.times import moment
 from scene_ledger.learning import models
 from scene_ledger.operators.scene_rows import dated_scenes, with_scene
 from scene_ledger.sources.scratch import materialize
-from scene_ledger.sources.store import Replace, Store, Upsert, Version
+from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, Table
 
 MODEL = "scene_skips"
@@ -52,15 +52,22 @@ def train_skip_model(store: Store, held_out_from: date) -> DataFrame:
     def train(version: Version) -> Version:
         jobs = materialize(examples(version.read(LEDGER), version.read(CATALOG)))
         held_out = F.col("start_time") >= moment(held_out_from)
-        by_cell = jobs.where(~held_out).groupBy("tile", F.month("acquired").alias("month"), "skipped")
+        training = jobs.where(~held_out).withColumn("month", F.month("acquired"))
+        by_cell = training.groupBy("tile", "month", "skipped")
         cells = materialize(by_cell.agg(F.count("*").alias("jobs")))
         draft = models.stage_model(version, MODEL, _fit(cells))
 
         scored = score(models.load_model(draft, MODEL), jobs.where(held_out))
-        draft = draft.stage(Replace(SKIP_SCORES, scored.withColumn("baseline", _month_share(cells))))
-        errors = ((F.col(name) - F.col("skipped").cast("int")) ** 2 for name in ("probability", "baseline"))
-        report = models.error_report(draft.read(SKIP_SCORES), MODEL, "mean_squared_error", *errors)
-        return draft.stage(Upsert(models.MODEL_ERRORS, report))
+        compared = scored.withColumn("baseline", _month_share(cells))
+        draft = draft.stage(Replace(SKIP_SCORES, compared))
+        return models.stage_errors(
+            draft,
+            MODEL,
+            draft.read(SKIP_SCORES),
+            truth="skipped",
+            prediction="probability",
+            metric="mean_squared_error",
+        )
 
     return store.update(train).read(SKIP_SCORES)
 

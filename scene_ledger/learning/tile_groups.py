@@ -34,10 +34,12 @@ def group_tiles(means: DataFrame, groups: int = 4) -> DataFrame:
     means, tiles = materialize_counted(means)
     if tiles < 2:
         return means.withColumn("cluster_id", F.lit(0))
-    groupings = materialize(union_all([_k_means(means, groups), _even_splits(means, groups, tiles)]))
+    rivals = (_k_means(means, groups), _even_splits(means, groups, tiles))
+    groupings = materialize(union_all(rivals))
     spread = F.count("*") * sum(map(F.var_pop, MEANS))
     costs = groupings.groupBy("method", "cluster_id").agg(spread.alias("cost"))
-    best = costs.groupBy("method").agg(F.sum("cost").alias("cost")).orderBy("cost", "method").first()
+    totals = costs.groupBy("method").agg(F.sum("cost").alias("cost"))
+    best = totals.orderBy("cost", "method").first()
     return TILE_GROUPS.conform(groupings.where(F.col("method") == best.method))
 
 

@@ -29,7 +29,7 @@ def descendants(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return reached.read().where(F.col("hops") > 0)
         sources = frontier.select(F.col("node").alias("source"), "origin")
         onward = spread_join(edges, sources, ["source"], hot=hot)
-        arrivals = onward.groupBy(F.col("target").alias("node")).agg(F.min("origin").alias("origin"))
+        arrivals = onward.groupBy("target").agg(F.min("origin")).toDF("node", "origin")
         new = arrivals.join(reached.read(), "node", "anti")
         frontier, size = reached.add(new.withColumn("hops", F.lit(hops)))
 
@@ -62,7 +62,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Per `node` with an edge to another: a `component` label that connected nodes share.
 
-    Each pass merges every node into its neighbour of least hash and contracts the edges. A
+    Each pass merges every node into its neighbour of least hash and moves its edges along. A
     constant share of the nodes vanishes per pass, however long the chains are (Boegeholz, Brand
     and Todor, "In-database connected component analysis", 2020).
     """

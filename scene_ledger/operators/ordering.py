@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from scene_ledger.functions.text import EXACT_JSON, ColumnOrName, as_column
 from scene_ledger.functions.times import epoch_micros
+from scene_ledger.operators.columns import with_parsed
 from scene_ledger.operators.skew import hash_is_in, shuffle_partitions
 
+MIN_ROWS_PER_SLICE = 5_000
 MAX_SLICES = 32_768
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
+_KEY = "_key"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -104,63 +107,80 @@ def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> DataFrame:
     """Add each row's slice, and what its group carries over from earlier slices."""
-    group = _as_struct(groups or [F.lit(0)])
-    key = F.struct(group.alias("group"), _as_struct(order).alias("order"))
+    total = rows.count()
+    most = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+    slices = min(total // MIN_ROWS_PER_SLICE, most) if groups else most
+    if slices < 2:
+        return rows.withColumns({_SLICE: F.lit(0), _CARRIED: _totals_literal([{}], measures)[0]})
+
+    key = F.struct(_group_of(groups).alias("group"), _as_struct(order).alias("order"))
     keys = rows.select(key.alias("key"), F.xxhash64(*groups or [F.lit(0)]).alias("group_hash"))
-    sampled = _sample_cuts(keys)
-    cut_type = ArrayType(keys.schema["key"].dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(cut.key for cut in sampled)}]"), cut_type, EXACT_JSON)
+    sampled = _sample_cuts(keys, total, slices)
+    # Key and cuts get the very same type, or each comparison would convert the key again.
+    key_type = keys.schema["key"].dataType.simpleString()
+    listed = F.lit(f"[{','.join(cut.key for cut in sampled)}]")
+    key, cuts = key.cast(key_type), F.from_json(listed, f"array<{key_type}>", EXACT_JSON)
 
     # A group without a cut lies in one slice, so it needs neither the search nor any totals.
     is_cut = hash_is_in(groups, {cut.group_hash for cut in sampled}) if groups else F.lit(True)
-    position = F.when(is_cut, _count_below(key, cuts, len(sampled))).otherwise(0)
-    sliced = rows.withColumn(_SLICE, position)
-    carried = _carried_into_slices(sliced.where(is_cut), group, measures, len(sampled) + 1)
-    continues = F.get(cuts, F.col(_SLICE) - 1)["group"] == group
-    return sliced.withColumn(_CARRIED, F.when(continues, F.get(carried, F.col(_SLICE))))
+    sliced = _with_cuts_passed(rows.withColumn(_KEY, F.when(is_cut, key)), cuts, len(sampled))
+    carried = _carried_into_slices(sliced.where(is_cut), groups, measures, len(sampled) + 1)
+    continues = F.get(cuts, F.col(_SLICE) - 1)["group"] == F.col(_KEY)["group"]
+    own_carry = {_CARRIED: F.when(continues, F.get(carried, F.col(_SLICE)))}
+    return with_parsed(sliced, **own_carry).drop(_KEY)
 
 
 def _as_struct(values: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(as_column(value).alias(f"v{i}") for i, value in enumerate(values)))
 
 
-def _sample_cuts(keys: DataFrame) -> list[Row]:
-    """Evenly spaced keys as JSON, ascending. The sample's size does not depend on the data's."""
-    wanted = min(shuffle_partitions(keys.sparkSession) * 4, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = keys.sample(wanted / max(keys.count(), wanted), seed=0)
-    ascending = sample.orderBy("key").limit(2 * wanted)
-    texts = ascending.select(F.to_json("key", EXACT_JSON).alias("key"), "group_hash")
-    return texts.collect()[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+def _group_of(groups: Sequence[str]) -> Column:
+    return _as_struct(groups or [F.lit(0)])
 
 
-def _count_below(key: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are less than the key, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length.bit_length(), 1)))))
+def _sample_cuts(keys: DataFrame, total: int, slices: int) -> list[Row]:
+    """Evenly spaced keys as JSON, ascending. The sample's size does not depend on the data's."""
+    wanted = slices * SAMPLES_PER_SLICE
+    ascending = keys.sample(wanted / max(total, wanted), seed=0).orderBy("key").limit(2 * wanted)
+    texts = ascending.select(F.to_json("key", EXACT_JSON).alias("key"), "group_hash").collect()
+    return texts[SAMPLES_PER_SLICE:wanted:SAMPLES_PER_SLICE]
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < key, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _with_cuts_passed(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
+    """Set each row's slice to the number of cuts below its key.
+
+    It is a binary search with one projection per step, which unlike a loop in a higher-order
+    function is compiled.
+    """
+    rows, passed = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        is_beyond = F.col(_KEY) > F.get(cuts, passed + (step - 1))
+        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, step).otherwise(0))
+    return rows
 
 
 def _carried_into_slices(
-    cut_groups: DataFrame, group: Column, measures: Mapping[str, Running], slices: int
+    cut_groups: DataFrame, groups: Sequence[str], measures: Mapping[str, Running], slices: int
 ) -> Column:
     """Per slice, the totals so far of the one group that runs into it from the slice before.
 
     Each cut starts at most two pieces of a group, which bounds the totals that are collected.
     """
     totals = [measure.over_rows(measure.value).alias(name) for name, measure in measures.items()]
-    pieces = cut_groups.groupBy(group.alias("_group"), _SLICE).agg(*totals)
-    pieces = pieces.withColumn("_group", F.to_json("_group", EXACT_JSON)).collect()
+    group = F.to_json(_group_of(groups), EXACT_JSON).alias("_group")
+    pieces = cut_groups.groupBy(*groups, _SLICE).agg(*totals).select(group, _SLICE, *measures)
     carried: list[dict[str, int]] = [{} for _ in range(slices)]
     so_far: dict[str, dict[str, int]] = {}
-    for piece in sorted(pieces, key=lambda piece: piece[_SLICE]):
+    for piece in sorted(pieces.collect(), key=lambda piece: piece[_SLICE]):
         before = so_far.setdefault(piece["_group"], {})
         carried[piece[_SLICE]].update(before)
         for name, measure in measures.items():
             known = [value for value in (before.get(name), piece[name]) if value is not None]
             if known:
                 before[name] = measure.over_slices(known)
-    fields = ", ".join(f"{name}: bigint" for name in measures)
-    return F.from_json(F.lit(json.dumps(carried)), f"array<struct<{fields}>>")
+    return _totals_literal(carried, measures)
+
+
+def _totals_literal(totals: list[dict[str, int]], names: Iterable[str]) -> Column:
+    fields = ", ".join(f"{name}: bigint" for name in names)
+    return F.from_json(F.lit(json.dumps(totals)), f"array<struct<{fields}>>")

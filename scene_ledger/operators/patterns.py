@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.functions.text import containing, contains_pattern
+from scene_ledger.functions.text import WILDCARD_OR_ESCAPE, containing, contains_pattern
 from scene_ledger.operators.skew import SAMPLED_SHARE, hot_keys, spread_join
 from scene_ledger.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def _rarest_anchors(patterns: DataFrame, sample: DataFrame, text: str) -> DataFr
     A pattern of wildcards alone gets the empty piece, which every text contains.
     """
     runs = patterns.withColumn("like", containing("pattern")).withColumn(
-        "run", F.explode(F.split("like", r"\\.|[%_]"))
+        "run", F.explode(F.split("like", WILDCARD_OR_ESCAPE))
     )
     length = F.array_max(F.filter(F.lit(list(ANCHOR_LENGTHS)), lambda n: n <= F.length("run")))
     choices = runs.withColumn("anchor", F.explode(_pieces("run", length))).drop("run")

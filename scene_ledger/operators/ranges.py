@@ -37,7 +37,9 @@ def least_within(
     backwards = visit(block, False, -position)
     probe_visits = F.inline(F.array(backwards, visit(block + 1, True, position + width)))
     event_visits = F.inline(F.array(backwards, visit(block, True, position)))
-    visits = union_all([probes.select("*", probe_visits), events.select(*keys, value, event_visits)])
+    visits = union_all(
+        [probes.select("*", probe_visits), events.select(*keys, value, event_visits)]
+    )
     events_first = ["_place", F.col(value).isNull(), value, *probes.columns]
     groups = [*keys, "_block", "_forwards"]
     swept = with_running(materialize(visits), groups, events_first, _least=running_least(value))

@@ -29,8 +29,9 @@ def judge_reports(
         .groupBy("job_id", F.col("processor_id").alias("job_processor"))
         .agg(F.min(F.struct(*order))["seq"].alias("first_seq"))
     )
-    jobs = ledger.selectExpr("id AS job_id", "processor_id AS job_processor", "status AS job_status")
-    jobs = jobs.join(first_calls, ["job_id", "job_processor"], "left")
+    jobs = ledger.selectExpr(
+        "id AS job_id", "processor_id AS job_processor", "status AS job_status"
+    ).join(first_calls, ["job_id", "job_processor"], "left")
     reason = (
         F.when(F.col("status").isNull() | ~ends_job, "invalid_status")
         .when(F.col("job_status").isNull(), "unknown_job")

@@ -31,7 +31,9 @@ def requested_listing() -> Column:
     return F.coalesce("listing", F.lit(DEFAULT_LISTING))
 
 
-def free_scenes(catalog: DataFrame, ledger: DataFrame, processor_id: int | None = None) -> DataFrame:
+def free_scenes(
+    catalog: DataFrame, ledger: DataFrame, processor_id: int | None = None
+) -> DataFrame:
     """Catalog rows without a job of any processor, or without one of the given processor."""
     if processor_id is not None:
         ledger = ledger.where(F.col("processor_id") == processor_id)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.plans.queue import LISTINGS, requested_listing
+from scene_ledger.plans.queue import LISTINGS, requested_listing, requested_pattern
 from scene_ledger.sources.tables import REQUESTS
 
 REQUEST_ACTIONS = ("process", "retry", "update", "delete")
@@ -28,6 +28,26 @@ def serving_processor() -> Column:
     return F.when(asks_for_move(), F.col("new_processor_id")).otherwise(F.col("processor_id"))
 
 
+def select_requests(
+    requests: DataFrame,
+    action: str | None = None,
+    pattern: str | None = None,
+    old_processor_id: int | None = None,
+    new_processor_id: int | None = None,
+) -> DataFrame:
+    """The requests that pass all given filters. Only process requests have a pattern."""
+    filters = (
+        (F.col("action"), action),
+        (F.when(asks_for("process"), requested_pattern()), pattern),
+        (F.col("old_processor_id"), old_processor_id),
+        (F.col("new_processor_id"), new_processor_id),
+    )
+    for column, value in filters:
+        if value is not None:
+            requests = requests.where(column == value)
+    return requests
+
+
 def route_requests(
     requests: DataFrame, power_on: bool, listings: Collection[str] = LISTINGS
 ) -> DataFrame:

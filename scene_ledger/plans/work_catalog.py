@@ -71,10 +71,11 @@ def find_drift(work: DataFrame, catalog: DataFrame) -> DataFrame:
     sides = work.select("id", row.alias("work_row")).join(
         catalog.select("id", row.alias("catalog_row")), "id", "full"
     )
+    is_source = scenes.is_source_scene("catalog_row.uri_body")
     drift = (
         F.when(F.col("catalog_row").isNull(), "gone")
         .when(F.col("work_row") != F.col("catalog_row"), "changed")
-        .when(F.col("work_row").isNull() & scenes.is_source_scene("catalog_row.uri_body"), "missing")
+        .when(F.col("work_row").isNull() & is_source, "missing")
     )
     return sides.withColumn("drift", drift).where(F.col("drift").isNotNull())
 

@@ -40,7 +40,7 @@ def tile_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acquisition_gaps(spark: SparkSession, folder: str, max_days: int = 10) -> DataFrame:
-    """Long stretches in which a tile has no finished output, and the scenes that could fill them."""
+    """Long stretches without a finished output per tile, and the scenes that could fill them."""
     return catalog.acquisition_gaps(*read_tables(spark, folder, CATALOG, LEDGER), max_days)
 
 

@@ -68,6 +68,11 @@ def job_detail(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.job_detail(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
 
 
+def job_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The head of every job's log page with both its pictures: overview and delivered quicklook."""
+    return dashboard.job_page(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
+
+
 def processed_by_worker(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's jobs with their source addresses, numbered from the newest."""
     return dashboard.processed_by_worker(*read_tables(spark, folder, LEDGER, CATALOG))
@@ -114,6 +119,6 @@ def cloud_by_tile_month(spark: SparkSession, folder: str, clear_up_to: float = 2
 
 
 def sql_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs by scene baseline and status, asked in SQL. Registers the folder's views and functions."""
+    """Jobs by scene baseline and status, asked in SQL after registering views and functions."""
     sql_access.register(open_folder(spark, folder))
     return spark.sql(JOBS_BY_BASELINE)

@@ -48,7 +48,9 @@ def unprocessed_scenes(spark: SparkSession, folder: str) -> DataFrame:
     return queue.numbered_queue(*read_tables(spark, folder, WORK_CATALOG, LEDGER))
 
 
-def next_candidates(spark: SparkSession, folder: str, listing: str = queue.DEFAULT_LISTING) -> DataFrame:
+def next_candidates(
+    spark: SparkSession, folder: str, listing: str = queue.DEFAULT_LISTING
+) -> DataFrame:
     """The next five free scenes for every address pattern that workers ask for."""
     tables = read_tables(spark, folder, REQUESTS, WORK_CATALOG, LEDGER)
     return queue.next_candidates(*tables, listing=listing)
@@ -122,10 +124,21 @@ def claim_delete_jobs(
     store, requests = _trial_with(spark, folder, REQUESTS)
     version = dispatch.claim_moves(store, requests, "delete", old_processor_id, new_processor_id)
     return _served(version).select(
-        "job_id", "request_id", "worker_id", "old_status", "src_uri", "old_src_uri", "old_product_uri"
+        "job_id",
+        "request_id",
+        "worker_id",
+        "old_status",
+        "src_uri",
+        "old_src_uri",
+        "old_product_uri",
     )
 
 
+def serve_job_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every call for a next job when all four actions are served in one batch."""
+    return dispatch.serve_requests(*_trial_with(spark, folder, REQUESTS)).read(ANSWERS)
+
+
 def apply_job_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after each running job has been ended by its first valid report."""
     return outcomes.apply_reports(*_trial_with(spark, folder, REPORTS)).read(LEDGER)

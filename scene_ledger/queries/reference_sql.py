@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, against which the tests compare them.
 
 They are written for clarity, not for scale, and share no code with the Spark side. They expect
-the input tables as views, and may use the `$name` shorthands below.
+the input tables as views, and may use a shorthand below or another statement as `$name`.
 """
 
 from importlib import resources
@@ -24,7 +24,8 @@ SHORTHANDS = {
             list_filter(string_split(source_path, '/'), lambda part: contains(part, 'MSIL1C_'))[-1],
             '.SAFE', ''),
         source_path)""",
-    "power_on": """EXISTS (FROM global_settings WHERE variable_name = 'power' AND value = '"on"')""",
+    "power_on": """EXISTS (
+        FROM global_settings WHERE variable_name = 'power' AND value = '"on"')""",
     "free_scenes": """(
         FROM work_location WHERE id NOT IN (SELECT src_product_id FROM process_executions))""",
     "spans": """(
@@ -77,8 +78,9 @@ def expand(statement: str) -> str:
 
 def reference_statements() -> dict[str, str]:
     """The statements of the `sql` folder by query name."""
-    folder = resources.files(__package__) / "sql"
-    return {
+    statements = {
         file.name.removesuffix(".sql"): expand(file.read_text(encoding="utf-8"))
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        for file in sorted((resources.files(__package__) / "sql").iterdir(), key=str)
     }
+    subqueries = {name: f"({statement})" for name, statement in statements.items()}
+    return {name: Template(text).safe_substitute(subqueries) for name, text in statements.items()}

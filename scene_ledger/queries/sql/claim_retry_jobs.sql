@@ -4,7 +4,8 @@ WITH requests AS (
 ), candidates AS (
     SELECT job.id AS job_id, processor_id, worker_id AS old_worker, uri_body,
            coalesce(attempts, 0) + 1 AS attempt,
-           row_number() OVER (PARTITION BY processor_id ORDER BY attempts NULLS LAST, job.id) AS turn
+           row_number() OVER (PARTITION BY processor_id ORDER BY attempts NULLS LAST, job.id)
+               AS turn
     FROM process_executions job JOIN work_location scene ON scene.id = src_product_id
     WHERE status = 'failed'
 )

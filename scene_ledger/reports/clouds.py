@@ -28,7 +28,7 @@ def cover_lines(log: DataFrame, figures: Sequence[str] = COVER_FIGURES) -> DataF
 
 
 def job_scenes(ledger: DataFrame, work: DataFrame) -> DataFrame:
-    """`job_id`, `src_product_id` and `uri_body` of the jobs whose scene is in the working catalog."""
+    """`job_id`, `src_product_id` and `uri_body` of the jobs with a scene in the catalog."""
     return with_scene(ledger, work).selectExpr("id AS job_id", "src_product_id", "uri_body")
 
 
@@ -72,7 +72,8 @@ def cloud_by_tile_month(
     """Cloud cover per tile and month. Each scene counts once, with the figure logged last."""
     last = F.max(F.struct("log_id", "cc")).alias("line")
     per_job = cover_lines(log, ["cc"]).groupBy(F.col("job_id").alias("id")).agg(last)
-    per_scene = per_job.join(ledger, "id").groupBy("src_product_id").agg(F.max("line").alias("line"))
+    by_scene = per_job.join(ledger, "id").groupBy("src_product_id")
+    per_scene = by_scene.agg(F.max("line").alias("line"))
     cover = F.col("line.cc")
     return (
         dated_scenes(with_scene(per_scene, work))

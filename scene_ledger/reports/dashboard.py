@@ -9,6 +9,7 @@ from scene_ledger.functions.times import duration_label, duration_text, quotient
 from scene_ledger.operators.ordering import newest_first, running_total, with_running
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.reports.logs import job_spans, summarize_logs
+from scene_ledger.reports.outputs import match_reference_l2a
 from scene_ledger.sources.scratch import materialize
 from scene_ledger.sources.tables import STATUSES
 
@@ -137,6 +138,12 @@ def job_detail(ledger: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFra
     )
 
 
+def job_page(ledger: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """`job_detail` with the quicklook of the delivered L2A scene, to show beside the overview."""
+    quicklooks = match_reference_l2a(ledger, catalog).select("job_id", "quicklook_path")
+    return job_detail(ledger, catalog, log).join(quicklooks, "job_id", "left")
+
+
 def processed_by_worker(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each worker's jobs numbered from the newest, among all and among the finished ones."""
     jobs = with_scene(ledger.where(F.col("worker_id").isNotNull()), catalog).select(
@@ -157,6 +164,15 @@ def processed_by_worker(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     return numbered.select("job_id", "worker_id", "l1c_source", "recency", finished_recency)
 
 
+def worker_history(
+    ledger: DataFrame, catalog: DataFrame, worker: str, only_finished: bool = False
+) -> DataFrame:
+    """`job_id` and `l1c_source` of one worker's jobs, the newest first."""
+    own = ledger.where(F.col("worker_id") == worker)
+    jobs = select_jobs(own, status="finished" if only_finished else None)
+    return processed_by_worker(jobs, catalog).orderBy("recency").select("job_id", "l1c_source")
+
+
 def product_for_job(job_ids: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product name of each distinct `job_id`, and whether one was `found`."""
     names = with_scene(ledger, catalog).select(

@@ -39,7 +39,8 @@ def stale_running_jobs(
     alive = flagged(jobs.where(~silent).select("worker_id").distinct(), "worker_alive")
     endings = reports.where(F.col("status").isin(*FINAL_STATUSES)).select("job_id", "processor_id")
     hinted = stale.join(flagged(endings.distinct(), "report_waiting"), endings.columns, "left")
-    return spread_join(hinted, alive, ["worker_id"], "left", hot_keys(ledger, ["worker_id"])).select(
+    busy = hot_keys(ledger, ["worker_id"])
+    return spread_join(hinted, alive, ["worker_id"], "left", busy).select(
         *stale.columns,
         seconds_between("last_activity", moment(now)).alias("silent_seconds"),
         is_set("worker_alive"),
@@ -50,10 +51,11 @@ def stale_running_jobs(
 def worker_daily_throughput(ledger: DataFrame) -> DataFrame:
     """Each worker's ended jobs per day, and its failure rate over the week up to that day."""
     ended = ledger.where(F.col("status").isin(*FINAL_STATUSES))
+    counts = (F.count_if(F.col("status") == name).alias(f"{name}_jobs") for name in FINAL_STATUSES)
     days = (
         ended.dropna(subset=["worker_id", "finished_time"])
         .groupBy("worker_id", F.to_date("finished_time").alias("work_date"))
-        .agg(*(F.count_if(F.col("status") == name).alias(f"{name}_jobs") for name in FINAL_STATUSES))
+        .agg(*counts)
     )
     week = Window.partitionBy("worker_id").orderBy(F.unix_date("work_date")).rangeBetween(-6, 0)
     week_jobs = F.sum(sum(F.col(f"{name}_jobs") for name in FINAL_STATUSES)).over(week)

@@ -87,8 +87,17 @@ def logs_for_products(
     asked = products.select("src_uri").distinct()
     shared = hot_keys(catalog.select(paths.product_uri("uri_body").alias("src_uri")), ["src_uri"])
     jobs = spread_join(source_products(ledger, catalog), asked, ["src_uri"], "semi", shared)
-    lines = spread_join(log.selectExpr("id AS log_id", "job_id", "ts", "message"), jobs, ["job_id"])
-    return lines.select("log_id", "src_uri", "job_id", "processor_id", "ts", "message")
+    # Written out, few jobs are known to be few, and Spark then leaves the log unshuffled.
+    lines = spread_join(log, materialize(jobs), ["job_id"])
+    return lines.selectExpr("id AS log_id", "src_uri", "job_id", "processor_id", "ts", "message")
+
+
+def logs_for_product(
+    src_uri: str, ledger: DataFrame, catalog: DataFrame, log: DataFrame
+) -> DataFrame:
+    """`logs_for_products` for one address, in time order; no rows for a blank or unknown one."""
+    asked = source_products(ledger, catalog).where(F.col("src_uri") == src_uri)
+    return logs_for_products(asked, ledger, catalog, log).orderBy(*nulls_last("ts"), "log_id")
 
 
 def transition_events(log: DataFrame) -> DataFrame:

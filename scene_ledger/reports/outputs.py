@@ -16,21 +16,23 @@ def outputs(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("dst_path") != "").withColumnRenamed("id", "job_id")
 
 
+def output_of_job(ledger: DataFrame, job_id: int) -> str | None:
+    """Where a job wrote its output; None if the job is unknown or names none."""
+    found = outputs(ledger).where(F.col("job_id") == job_id).select("dst_path").first()
+    return found.dst_path if found else None
+
+
 def overview_addresses(ledger: DataFrame, tenant: str) -> DataFrame:
     """Bucket and key of each output's overview picture; null outside S3."""
-    picture = paths.overview_path("dst_path")
+    picture, in_s3 = paths.overview_path("dst_path"), paths.is_s3("dst_path")
+    bucket = F.when(in_s3, paths.s3_bucket(picture))
     return outputs(ledger).select(
         "job_id",
         picture.alias("overview_path"),
-        paths.is_s3("dst_path").alias("is_s3"),
-        *(
-            F.when(paths.is_s3("dst_path"), part).alias(name)
-            for name, part in {
-                "bucket": paths.s3_bucket(picture),
-                "object_key": paths.s3_key(picture),
-                "qualified_bucket": paths.qualified_bucket(paths.s3_bucket(picture), tenant),
-            }.items()
-        ),
+        in_s3.alias("is_s3"),
+        bucket.alias("bucket"),
+        F.when(in_s3, paths.s3_key(picture)).alias("object_key"),
+        paths.qualified_bucket(bucket, tenant).alias("qualified_bucket"),
     )
 
 
@@ -79,8 +81,8 @@ def outdated_outputs(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     done = with_scene(finished.select("id", "processor_id", "src_product_id"), versions)
     compared = spread_join(done, newest, same_scene, hot=hot_keys(versions, same_scene))
     behind = materialize(compared.where(F.col("baseline") < F.col("newest_baseline")))
-    taken = flagged(ledger.selectExpr("processor_id", "src_product_id AS newest_id"), "already_taken")
-    return spread_join(behind, taken, ["processor_id", "newest_id"], "left").select(
+    taken = ledger.selectExpr("processor_id", "src_product_id AS newest_id")
+    return spread_join(behind, flagged(taken, "already_taken"), taken.columns, "left").select(
         F.col("id").alias("job_id"),
         *same_scene,
         "baseline",

@@ -41,7 +41,8 @@ def retry_outcomes(ledger: DataFrame, retry_limit: int = 3) -> DataFrame:
         F.count_if(F.col("status") == "finished").alias("finished_jobs"),
         F.count_if(F.col("status") == "failed").alias("failed_jobs"),
     )
-    reached = F.sum("job_count").over(Window.partitionBy("processor_id").orderBy(F.desc("attempts")))
+    this_far_or_further = Window.partitionBy("processor_id").orderBy(F.desc("attempts"))
+    reached = F.sum("job_count").over(this_far_or_further)
     exhausted = F.when(F.col("attempts") >= retry_limit, F.col("failed_jobs")).otherwise(0)
     return counts.withColumns(
         {

@@ -42,12 +42,14 @@ def product_extents(products: DataFrame, datasets: DataFrame, cache: DataFrame)
 def products_after_purge(
     products: DataFrame, datasets: DataFrame, lineage: DataFrame, name: str
 ) -> DataFrame:
-    """The other products, with how many of their datasets lose a source; none if name is unknown."""
+    """The other products and how many of their datasets lose a source; none for a wrong name."""
     ids = product_ids(products, name)
-    doomed = datasets.where(F.col("dataset_type_ref").isin(ids)).selectExpr("id AS source_dataset_ref")
-    bereft = spread_join(lineage, doomed, ["source_dataset_ref"], "semi", with_copies=True)
+    doomed = datasets.where(F.col("dataset_type_ref").isin(ids))
+    sources = doomed.selectExpr("id AS source_dataset_ref")
+    cut_edges = spread_join(lineage, sources, sources.columns, "semi", with_copies=True)
+    bereft = cut_edges.selectExpr("dataset_ref AS id").distinct()
     counts = (
-        datasets.join(flagged(bereft.selectExpr("dataset_ref AS id").distinct(), "lost"), "id", "left")
+        datasets.join(flagged(bereft, "lost"), "id", "left")
         .groupBy("dataset_type_ref")
         .agg(F.count("*").alias("dataset_count"), F.count("lost").alias("lost_source_count"))
     )
@@ -56,7 +58,7 @@ def products_after_purge(
 
 
 def purge_impact(index: Mapping[Table, DataFrame], ledger: DataFrame) -> DataFrame:
-    """For every product, the rows that purging it alone would delete and the jobs it would orphan."""
+    """For every product, the rows that purging it alone deletes and the jobs that it orphans."""
     datasets, one = index[DATASETS], F.lit(1)
     shares = union_all(
         [

@@ -69,6 +69,7 @@ def step_top_errors(log: DataFrame, count: int = 3) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     # Spark applies the limit in every task before the shuffle, so no step gathers all its errors.
-    rank = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("line_count"), "error_type"))
+    most_frequent_first = Window.partitionBy("step").orderBy(F.desc("line_count"), "error_type")
+    rank = F.row_number().over(most_frequent_first)
     ranked = errors.select("step", rank.alias("error_rank"), *errors.columns[1:])
     return ranked.where(F.col("error_rank") <= count)

@@ -195,10 +195,10 @@ class Version:
         return self._add_patch(table, self._newest_patches(table), unpatched)
 
     def _add_part(self, table: Table, rows: DataFrame, held: TableFiles) -> TableFiles:
-        folders = (LOG_DATE,) if table.day_of else table.partition_by
-        if folders:
-            # Rebalancing gathers each folder's rows in few files, yet splits a very full one.
-            rows = table.with_day(rows).hint("rebalance", *folders)
+        folders = table.partition_by
+        if table.day_of:
+            # Rebalancing gathers each day's rows in few files, yet splits a very full day.
+            rows, folders = table.with_day(rows).hint("rebalance", LOG_DATE), (LOG_DATE,)
         path, count, held = self._write(table, rows, held, folders)
         return replace(held, parts=[*held.parts, path], part_rows=held.part_rows + count)
 

@@ -23,7 +23,7 @@ class Table:
         key: Columns that identify a row.
         required: Columns that are never null.
         sequence: Column whose greatest value the store remembers, so that none is used twice.
-        partition_by: Columns that become folders.
+        partition_by: Columns with few values that become folders.
         day_of: Timestamp whose day becomes a folder, and the extra column `log_date`.
         sort_by: Order inside each file, which lets lookups skip row groups.
     """

@@ -54,7 +54,7 @@ def _state_of_sources(version: Version) -> str:
 
 def _stage_intake(version: Version, scenes: DataFrame) -> Version:
     """Add the new scenes to the counts. Count afresh only if another job changed their sources."""
-    new = materialize(not_yet_in(version, WORK_CATALOG, scenes))
+    new = materialize(not_yet_in(version, WORK_CATALOG, scenes.dropDuplicates(["id"])))
     counted = [version.read(TILE_BACKLOG)]
     if version.marks.get(_COUNTED_STATE) != _state_of_sources(version):
         present = _shares(version, _source_scenes(version.read(WORK_CATALOG)), inserted=False)

@@ -42,7 +42,12 @@ FAILURE_REPORTS = Table(
 def unreported_failures(version: Version) -> DataFrame:
     """Every failed step so far, with the first report that followed it within the grace time."""
     return version.read(FAILED_STEPS).selectExpr(
-        "log_id", "job_id", "step", "ts AS failed_at", "seq AS report_seq", "seq IS NULL AS unreported"
+        "log_id",
+        "job_id",
+        "step",
+        "ts AS failed_at",
+        "seq AS report_seq",
+        "seq IS NULL AS unreported",
     )
 
 

@@ -9,8 +9,8 @@ from scene_ledger.jobs.outcomes import stage_reports
 from scene_ledger.jobs.publish import STATUS_PAGE
 from scene_ledger.plans.claims import Policy
 from scene_ledger.plans.outcomes import BY_ARRIVAL
-from scene_ledger.plans.queue import DEFAULT_PATTERN, requested_pattern
-from scene_ledger.plans.routing import asks_for
+from scene_ledger.plans.queue import DEFAULT_PATTERN
+from scene_ledger.plans.routing import select_requests
 from scene_ledger.reports.dashboard import status_summary
 from scene_ledger.sources.store import Replace, Version
 from scene_ledger.sources.tables import LEDGER, REPORTS, REQUESTS
@@ -29,7 +29,7 @@ def _stage_requests(version: Version, requests: DataFrame) -> Version:
 
 
 def _default_claims(requests: DataFrame) -> DataFrame:
-    return requests.where(asks_for("process") & (requested_pattern() == DEFAULT_PATTERN))
+    return select_requests(requests, "process", DEFAULT_PATTERN)
 
 
 # Calls count in their order of arrival, not by their time, so batch cuts do not matter.

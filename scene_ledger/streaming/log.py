@@ -1,10 +1,11 @@
-"""Live views of the job log, in place of pages that reload and scan it again."""
+"""Storing the job log as it arrives, and live views in place of pages that scan it again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.messages import is_skip_message
 from scene_ledger.functions.times import seconds_between
+from scene_ledger.jobs.log import stage_log_lines
 from scene_ledger.operators.scene_rows import with_tile
 from scene_ledger.operators.skew import hot_keys, spread_join
 from scene_ledger.reports.clouds import cover_lines, job_scenes
@@ -159,6 +160,7 @@ def _stage_tile_skips(version: Version, figures: DataFrame) -> Version:
     return stage_merged(version, TILE_SKIPS, news, by_tile)
 
 
+LOG_STREAM = StreamJob("append_log", [LOG], stage_log_lines)
 STEP_EVENT_STREAM = StreamJob("step_events", [LOG], _stage_step_events)
 OUTCOME_STREAM = StreamJob("outcome_windows", [LOG], _stage_hours, _count_by_hour, "update")
 PROGRESS_STREAM = StreamJob("job_progress", [LOG], _stage_job_progress)
