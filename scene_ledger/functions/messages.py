@@ -23,6 +23,7 @@ RETRY_PREFIX = "Retrying job."
 FINAL_LINE = r"^Final status set to (FINISHED|FAILED|SKIPPED)\z"
 UPDATE_LINE = r"^Update started from ([0-9]+) to ([0-9]+)\z"
 RETRY_LINE = r"(?d)^Retrying job\. Old worker ID: (.*?), new worker ID: (.*), attempt: ([0-9]+)\z"
+RESTART_KINDS = ("retry", "update")
 
 # Data, water, snow and cloud cover, as workers abbreviate them.
 COVER_FIGURES = ("dc", "wc", "sc", "cc")
@@ -50,7 +51,8 @@ def retry_line(old_worker: ColumnOrName, new_worker: ColumnOrName, attempt: Colu
 
 def final_status(message: ColumnOrName) -> Column:
     """The status that a final line records; null for other lines."""
-    return F.lower(capture(message, FINAL_LINE))
+    is_suspect = as_column(message).startswith(FINAL_PREFIX)
+    return F.when(is_suspect, F.lower(capture(message, FINAL_LINE)))
 
 
 def restart_kind(message: ColumnOrName) -> Column:

@@ -9,11 +9,12 @@ from scene_ledger.functions.text import (
     capture,
     last_segment,
     null_if_blank,
+    without_ending,
 )
 
 # Endings of the metadata files that the catalog points to, and of the product folder beside them.
-METADATA_ENDING = r"\.stac(_item)?\.json\z"
-SHORT_METADATA_ENDING = r"\.stac\.json\z"
+METADATA_ENDING = ".stac.json"
+ITEM_METADATA_ENDING = ".stac_item.json"
 PRODUCT_ENDING = ".SAFE"
 
 _LAST_SCENE_SEGMENT = r"(?s)^(?:.*/)?([^/]*MSIL1C_[^/]*)"
@@ -27,18 +28,18 @@ def location_uri(scheme: ColumnOrName, body: ColumnOrName) -> Column:
 
 def source_path(scheme: ColumnOrName, body: ColumnOrName) -> Column:
     """The address that the dashboard shows for a scene."""
-    return location_uri(scheme, F.replace(body, F.lit(".stac.json"), F.lit(PRODUCT_ENDING)))
+    return location_uri(scheme, F.replace(body, F.lit(METADATA_ENDING), F.lit(PRODUCT_ENDING)))
 
 
 def product_uri(body: ColumnOrName) -> Column:
     """The folder from which a worker downloads a scene."""
-    stem = F.regexp_replace(body, METADATA_ENDING, "")
+    stem = without_ending(body, METADATA_ENDING, ITEM_METADATA_ENDING)
     return F.concat(F.lit("s3:"), stem, F.lit(PRODUCT_ENDING))
 
 
 def product_name(body: ColumnOrName) -> Column:
     """The name that heads a job's log page."""
-    return F.regexp_replace(last_segment(body), SHORT_METADATA_ENDING, "")
+    return without_ending(last_segment(body), METADATA_ENDING)
 
 
 def product_label(path: ColumnOrName) -> Column:

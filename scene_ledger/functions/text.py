@@ -1,6 +1,7 @@
 """Regular-expression captures, wildcard patterns and other small text helpers."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def blank_if_null(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def place_in(choices: Sequence[str], text: ColumnOrName) -> Column:
+    """The text's place among the choices, counted from 1; 0 for other text and null for null."""
+    return F.array_position(F.lit(list(choices)), as_column(text)).cast("int")
+
+
+def choice_at(choices: Sequence[str], place: ColumnOrName) -> Column:
+    """The text for a result of `place_in`."""
+    return F.get(F.lit(list(choices)), as_column(place) - 1)
+
+
 def capture(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the first match; null if there is none or it is empty."""
     return null_if_blank(F.regexp_extract(text, pattern, group))
@@ -49,6 +60,13 @@ def last_segment(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def without_ending(text: ColumnOrName, *endings: str) -> Column:
+    """The text without the first of the endings that it has."""
+    text = as_column(text)
+    stems = (F.when(text.endswith(end), F.left(text, F.length(text) - len(end))) for end in endings)
+    return F.coalesce(*stems, text)
+
+
 def unquoted(json_text: ColumnOrName) -> Column:
     """JSON text without its outer double quotes; escapes stay as they are."""
     return F.btrim(json_text, F.lit('"'))

@@ -32,10 +32,14 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from start to end."""
+    return quotient(as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def epoch_micros(ts: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    seconds = (as_column(ts) - moment(date(1970, 1, 1))).cast("decimal(19,6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return micros_between(moment(date(1970, 1, 1)), ts)
 
 
 def hour_start(ts: ColumnOrName) -> Column:

@@ -4,18 +4,27 @@ Every request gets one row in the `answers` table, in the same commit as the led
 lines that it causes. A request that has an answer is never looked at again.
 """
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.jobs.inserts import not_yet_in
-from scene_ledger.jobs.ledger import ledger_lines, require_keys_still_unique
+from scene_ledger.jobs.ledger import jobs_named_in, ledger_lines, require_keys_still_unique
 from scene_ledger.operators.columns import union_all
-from scene_ledger.plans.claims import ANSWERS, SERVED, Policy, jobs_after_claims, plan_claims
+from scene_ledger.plans import claims
+from scene_ledger.plans.claims import ANSWERS, SERVED, Policy
 from scene_ledger.plans.queue import DEFAULT_PATTERN
-from scene_ledger.plans.routing import ACCEPTED, route_requests, select_requests
-from scene_ledger.sources.scratch import materialize_counted
+from scene_ledger.plans.routing import (
+    MOVE_ACTIONS,
+    REQUEST_ACTIONS,
+    asks_for,
+    is_accepted,
+    route_requests,
+    select_requests,
+)
+from scene_ledger.sources.scratch import materialize, materialize_if_large, materialize_observed
 from scene_ledger.sources.settings import power_is_on
 from scene_ledger.sources.store import Append, Store, Upsert, Version
 from scene_ledger.sources.tables import LEDGER, REQUESTS, SETTINGS, WORK_CATALOG
@@ -32,38 +41,18 @@ def sort_requests(store: Store, requests: DataFrame, policy: Policy = Policy())
     """File requests for later serving: accepted ones by action, refused ones with their verdict."""
 
     def sort(version: Version) -> Version:
-        routed = route_requests(requests, power_is_on(version.read(SETTINGS)), policy.listings)
+        routed = _routed(version, requests, policy)
         for table in (ACCEPTED_REQUESTS, REFUSED_REQUESTS):
             routed = not_yet_in(version, table, routed)
-        routed, count = materialize_counted(routed)
-        if not count:
-            return version
+        routed = materialize_if_large(routed)
         return version.stage(
-            Append(ACCEPTED_REQUESTS, routed.where(F.col("verdict") == ACCEPTED)),
-            Append(REFUSED_REQUESTS, routed.where(F.col("verdict") != ACCEPTED)),
+            Append(ACCEPTED_REQUESTS, routed.where(is_accepted())),
+            Append(REFUSED_REQUESTS, routed.where(~is_accepted())),
         )
 
     return store.update(sort)
 
 
-def stage_answers(
-    version: Version,
-    requests: DataFrame,
-    policy: Policy = Policy(),
-    withheld: DataFrame | None = None,
-) -> Version:
-    """The draft of `serve_requests`; `withheld` is passed on to `plan_claims`."""
-    routed = route_requests(requests, power_is_on(version.read(SETTINGS)), policy.listings)
-    waiting, count = materialize_counted(not_yet_in(version, ANSWERS, routed))
-    draft, unavailable = version, [] if withheld is None else [withheld]
-    while draft.files(ANSWERS).part_rows < version.files(ANSWERS).part_rows + count:
-        answered = draft.added_since(version, ANSWERS)
-        unanswered = waiting.join(answered, "request_id", "anti")
-        claimed = answered.select(F.col("job_id").alias("id")).dropna()
-        draft = _stage_plan(draft, unanswered, policy, union_all([claimed, *unavailable]))
-    return draft
-
-
 def serve_requests(store: Store, requests: DataFrame, policy: Policy = Policy()) -> Version:
     """Answer requests of any action and enter the jobs that they get in ledger and log."""
     return store.update(lambda version: stage_answers(version, requests, policy))
@@ -97,24 +86,70 @@ def claim_moves(
     return serve_requests(store, chosen, policy)
 
 
-def _stage_plan(
-    version: Version, routed: DataFrame, policy: Policy, withheld: DataFrame
+def stage_answers(
+    version: Version,
+    requests: DataFrame,
+    policy: Policy = Policy(),
+    withheld: DataFrame | None = None,
 ) -> Version:
-    planned = plan_claims(
-        routed.where(F.col("verdict") == ACCEPTED),
-        version.read(LEDGER),
-        version.read(WORK_CATALOG),
-        version.last_id(LEDGER),
-        policy,
-        withheld,
-    )
-    refusals = routed.where(F.col("verdict") != ACCEPTED).withColumnRenamed("verdict", "outcome")
-    draft = version.stage(Append(ANSWERS, union_all([planned, refusals])))
-
-    served = draft.added_since(version, ANSWERS).where(F.col("outcome") == SERVED)
-    changed = served.select(F.col("job_id").alias("id"), "src_product_id")
-    jobs = jobs_after_claims(served, version.read(LEDGER, matching=changed.select("id")))
-    lines = served.dropna(subset="log_message").withColumnRenamed("log_message", "message")
-    draft = draft.stage(Upsert(LEDGER, jobs), ledger_lines(draft, lines))
-    require_keys_still_unique(draft, changed)
+    """The draft of `serve_requests`; the version itself if every request has its answer.
+
+    Args:
+        withheld: The `job_id` of jobs that must not be moved to another processor.
+    """
+    unanswered = not_yet_in(version, ANSWERS, _routed(version, requests, policy))
+    demand = {action: F.count_if(is_accepted() & asks_for(action)) for action in REQUEST_ACTIONS}
+    waiting, counts = materialize_observed(unanswered, **demand)
+    if not counts["rows"]:
+        return version
+    actions = {action for action in REQUEST_ACTIONS if counts[action]}
+    planned = _plans(version, waiting.where(is_accepted()), actions, policy, withheld)
+    refused = waiting.where(~is_accepted()).withColumnRenamed("verdict", "outcome")
+    refusals = ANSWERS.conform(refused, fill=True)
+    draft = version.stage(Append(ANSWERS, union_all([*planned, refusals])))
+    return _stage_jobs(draft, actions) if actions else draft
+
+
+def _routed(version: Version, requests: DataFrame, policy: Policy) -> DataFrame:
+    return route_requests(requests, power_is_on(version.read(SETTINGS)), policy.listings)
+
+
+def _plans(
+    version: Version,
+    accepted: DataFrame,
+    actions: Collection[str],
+    policy: Policy,
+    withheld: DataFrame | None,
+) -> list[DataFrame]:
+    """The answers of each planner that has requests. A job that is retried is not also moved."""
+    ledger, work = version.read(LEDGER), version.read(WORK_CATALOG)
+    has_moves = any(action in actions for action in MOVE_ACTIONS)
+    plans = []
+    if "process" in actions:
+        asking = accepted.where(asks_for("process"))
+        plans.append(claims.plan_new_jobs(asking, ledger, work, version.last_id(LEDGER), policy))
+    if "retry" in actions:
+        retries = claims.plan_retries(accepted.where(asks_for("retry")), ledger, work, policy)
+        if has_moves:
+            retries = materialize(retries)
+            retried = retries.select("job_id")
+            withheld = retried if withheld is None else withheld.union(retried)
+        plans.append(retries)
+    if has_moves:
+        asking = accepted.where(asks_for(*MOVE_ACTIONS))
+        plans.append(claims.plan_moves(asking, ledger, work, policy, withheld))
+    return plans
+
+
+def _stage_jobs(draft: Version, actions: set[str]) -> Version:
+    """Enter the answers that were just written in the ledger; only takeovers are logged."""
+    served = draft.last_appended(ANSWERS).where(F.col("outcome") == SERVED)
+    jobs, lines = claims.new_ledger_rows(served), []
+    if actions != {"process"}:
+        jobs = jobs.union(claims.restarted_ledger_rows(served, jobs_named_in(draft, served)))
+        takeovers = served.selectExpr("job_id", "log_message AS message", "ts").dropna()
+        lines.append(ledger_lines(draft, takeovers))
+    draft = draft.stage(Upsert(LEDGER, jobs), *lines)
+    if actions != {"retry"}:
+        require_keys_still_unique(draft, served.selectExpr("job_id AS id", "src_product_id"))
     return draft

@@ -1,8 +1,8 @@
 """Insert-if-absent, which is what makes a repeated delivery harmless."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from scene_ledger.operators.sizes import is_small
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import Table
 
@@ -10,12 +10,12 @@ from scene_ledger.sources.tables import Table
 def not_yet_in(version: Version, table: Table, rows: DataFrame) -> DataFrame:
     """Of rows with distinct keys, those whose key the stored table does not have.
 
-    Ids grow with time, so only the few row groups in the range of the new rows are read.
+    A large table is not shuffled for this. Ids grow with time, so looking the keys up reads only
+    the few row groups in their range.
     """
     if not version.files(table).parts:
         return rows
-    leading = table.key[0]
-    least, greatest = rows.agg(F.min(leading), F.max(leading)).first()
-    stored = version.read(table, matching=rows.select(*table.key))
-    known = stored.where(F.col(leading).between(least, greatest)).select(*table.key)
-    return rows.join(known, list(table.key), "anti").select(*rows.columns)
+    stored = version.read(table)
+    if not is_small(stored):
+        stored = version.lookup(table, rows.select(*table.key))
+    return rows.join(stored, list(table.key), "anti").select(*rows.columns)

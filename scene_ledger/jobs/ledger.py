@@ -1,37 +1,35 @@
-"""Writing the ledger, with the checks and log lines that go with a change."""
+"""Reading and writing the ledger, with the checks and log lines that go with a change."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.constraints import require_unique, require_values
-from scene_ledger.operators.skew import shuffle_partitions
-from scene_ledger.session import concurrently
+from scene_ledger.operators.constraints import key_faults, require_no_faults, table_faults
+from scene_ledger.operators.sizes import is_small, shuffle_partitions
 from scene_ledger.sources.store import Append, Replace, Store, Version
-from scene_ledger.sources.tables import JOB_ACTIONS, LEDGER, LOG, PROCESSOR_AND_SCENE, STATUSES
+from scene_ledger.sources.tables import LEDGER, LOG, PROCESSOR_AND_SCENE
 
 # Workers' lines arrive with ids of their own. The ledger numbers its lines far above those, or a
 # later delivery could be mistaken for a line that is stored already.
 FIRST_LEDGER_LINE_ID = 10**15
 
 
+def jobs_named_in(version: Version, rows: DataFrame) -> DataFrame:
+    """The ledger for a join to the rows' `job_id`: only their jobs, unless it is small anyway."""
+    ledger = version.read(LEDGER)
+    return ledger if is_small(ledger) else version.lookup(LEDGER, rows.selectExpr("job_id AS id"))
+
+
 def require_valid_ledger(ledger: DataFrame) -> None:
     """Fail on a repeated key, a missing value, or an unknown status or action."""
-    checks = (
-        lambda: require_values(ledger, LEDGER, {"status": STATUSES, "action": JOB_ACTIONS}),
-        lambda: require_unique(ledger, LEDGER, LEDGER.key),
-        lambda: require_unique(ledger, LEDGER, PROCESSOR_AND_SCENE),
-    )
-    concurrently(ledger.sparkSession, checks)
+    require_no_faults(table_faults(ledger, LEDGER))
 
 
 def require_keys_still_unique(draft: Version, changed: DataFrame) -> None:
     """Fail if the changed jobs, given by `id` and `src_product_id`, break a key of the draft."""
-    neighbours = draft.read(LEDGER, matching=changed.select("src_product_id"))
-    checks = (
-        lambda: require_unique(changed, LEDGER, LEDGER.key),
-        lambda: require_unique(neighbours, LEDGER, PROCESSOR_AND_SCENE),
+    neighbours = draft.lookup(LEDGER, changed.select("src_product_id"))
+    require_no_faults(
+        key_faults(changed, LEDGER, LEDGER.key), key_faults(neighbours, LEDGER, PROCESSOR_AND_SCENE)
     )
-    concurrently(draft.spark, checks)
 
 
 def stage_ledger(version: Version, ledger: DataFrame) -> Version:

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.errors import InputError
-from scene_ledger.jobs.ledger import require_valid_ledger
 from scene_ledger.jobs.quarantine import QUARANTINE, passed, quarantined
 from scene_ledger.operators.columns import tally, union_all
-from scene_ledger.operators.constraints import missing_targets, require_unique, require_values
+from scene_ledger.operators.constraints import missing_targets, require_no_faults, table_faults
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.session import concurrently
 from scene_ledger.sources import files, tables
 from scene_ledger.sources.folders import input_path, read_checked
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
 from scene_ledger.sources.tile_file import read_tile_file
@@ -58,7 +57,7 @@ def load_job_store(store: Store, folder: str, with_datasets: bool = False) -> Da
     def load(version: Version) -> Version:
         if not version.number:
             return _stage_load(version, folder, wanted).mark(_LOADED_FROM, folder)
-        complete = all(version.files(table).parts for table in wanted)
+        complete = all(table.name in version.tables for table in wanted)
         if version.marks.get(_LOADED_FROM) != folder or not complete:
             raise InputError(f"{store.root} already holds other data; load into a new store")
         return version
@@ -76,8 +75,10 @@ def load_tile_file(store: Store, path: str) -> Version:
 
 
 def _stage_load(version: Version, folder: str, wanted: Sequence[Table]) -> Version:
-    frames = concurrently(version.spark, (partial(_read_valid, version, folder, t) for t in wanted))
-    inputs = dict(zip(wanted, frames))
+    spark = version.spark
+    readers = (partial(read_checked, spark, input_path(folder, table), table) for table in wanted)
+    inputs = dict(zip(wanted, concurrently(spark, readers)))
+    require_no_faults(*(table_faults(rows, table) for table, rows in inputs.items()))
     judged = _judge(inputs)
     accepted = inputs | {table: passed(rows) for table, rows in judged.items()}
     draft = version.stage(
@@ -87,17 +88,6 @@ def _stage_load(version: Version, folder: str, wanted: Sequence[Table]) -> Versi
     return draft.stage(Replace(LOAD_SUMMARY, _summary(inputs, draft)))
 
 
-def _read_valid(version: Version, folder: str, table: Table) -> DataFrame:
-    rows = read_checked(version.spark, input_path(folder, table), table)
-    if table is LEDGER:
-        require_valid_ledger(rows)
-        return rows
-    require_values(rows, table, {})
-    if table.key:
-        require_unique(rows, table, table.key)
-    return rows
-
-
 def _judge(inputs: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """References are judged against the inputs, so one bad row does not take others with it."""
     no_address = F.when(F.col("uri_scheme").isNull() | F.col("uri_body").isNull(), "no_address")
@@ -111,7 +101,7 @@ def _judge(inputs: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
 
 def _refer(rows: DataFrame, column: str, target: DataFrame, reason: str) -> DataFrame:
     """Unknown ids are usually few. Once Spark sees that, it marks the rows without a shuffle."""
-    unknown = materialize(missing_targets(rows, column, target).select(column))
+    unknown = materialize_if_large(missing_targets(rows, column, target).select(column))
     return spread_join(rows, unknown.withColumn("reason", F.lit(reason)), [column], "left")
 
 

@@ -8,22 +8,54 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.messages import final_line
 from scene_ledger.jobs.inserts import not_yet_in
-from scene_ledger.jobs.ledger import ledger_lines
-from scene_ledger.jobs.quarantine import passed, refused
-from scene_ledger.operators.skew import hot_keys
-from scene_ledger.plans.outcomes import BY_TIME, jobs_after_reports, judge_reports
+from scene_ledger.jobs.ledger import jobs_named_in, ledger_lines
+from scene_ledger.jobs.quarantine import refused
+from scene_ledger.plans.outcomes import BY_TIME, ended_jobs, is_finished_delete, judge_reports
 from scene_ledger.sources.store import Append, Replace, Store, Upsert, Version
 from scene_ledger.sources.tables import LEDGER, REPORTS
 
-# Every report that was ever handled. It keeps an old report that is delivered again from ending
-# a later run of its job.
-JUDGED_REPORTS = replace(
+REPORT_AUDIT = replace(
     REPORTS,
-    name="judged_reports",
+    name="report_audit",
     columns={**REPORTS.columns, "reason": "string", "winning_seq": "bigint"},
 )
-REJECTED_REPORTS = replace(JUDGED_REPORTS, name="rejected_reports")
-REPORT_AUDIT = replace(JUDGED_REPORTS, name="report_audit")
+
+# Every report that was ever handled, the applied ones apart from the quarantined ones. It keeps
+# an old report that is delivered again from ending a later run of its job.
+JUDGED_REPORTS = replace(
+    REPORT_AUDIT,
+    name="judged_reports",
+    columns={**REPORT_AUDIT.columns, "verdict": "string"},
+    partition_by=("verdict",),
+    sort_by=("seq",),
+)
+APPLIED = "applied"
+QUARANTINED = "quarantined"
+
+
+def apply_reports(store: Store, reports: DataFrame, order: Sequence[str] = BY_TIME) -> Version:
+    """End each running job by its first valid report, log that, and quarantine all others."""
+    return store.update(lambda version: stage_reports(version, reports, order))
+
+
+def audit_reports(store: Store, reports: DataFrame) -> DataFrame:
+    """Set aside the reports that the ledger would refuse, with the reason, without applying any."""
+
+    def audit(version: Version) -> Version:
+        judged = judge_reports(REPORTS.conform(reports).distinct(), version.read(LEDGER))
+        return version.stage(Replace(REPORT_AUDIT, refused(judged)))
+
+    return store.update(audit).read(REPORT_AUDIT)
+
+
+def applied_reports(version: Version) -> DataFrame:
+    """Every report that has ended a job."""
+    return version.read(JUDGED_REPORTS).where(F.col("verdict") == APPLIED)
+
+
+def quarantined_reports(version: Version) -> DataFrame:
+    """Every report that was refused, with the `reason`."""
+    return version.read(JUDGED_REPORTS).where(F.col("verdict") == QUARANTINED)
 
 
 def judge_new_reports(
@@ -31,8 +63,7 @@ def judge_new_reports(
 ) -> DataFrame:
     """The reports that the version has not handled yet, judged against its ledger."""
     new = not_yet_in(version, JUDGED_REPORTS, REPORTS.conform(reports).distinct())
-    jobs = version.read(LEDGER, matching=reports.select(F.col("job_id").alias("id")).distinct())
-    return judge_reports(new, jobs, order, hot_jobs=hot_keys(reports, ["job_id"]))
+    return judge_reports(new, jobs_named_in(version, reports), order)
 
 
 def stage_reports(version: Version, reports: DataFrame, order: Sequence[str] = BY_TIME) -> Version:
@@ -42,29 +73,18 @@ def stage_reports(version: Version, reports: DataFrame, order: Sequence[str] = B
 
 def stage_judged_reports(version: Version, judged: DataFrame) -> Version:
     """The draft that records judged reports and carries out the accepted ones."""
-    draft = version.stage(Append(JUDGED_REPORTS, judged))
+    verdict = F.when(F.isnull("reason"), APPLIED).otherwise(QUARANTINED)
+    draft = version.stage(Append(JUDGED_REPORTS, judged.withColumn("verdict", verdict)))
     if draft is version:
         return version
-    judged = draft.added_since(version, JUDGED_REPORTS)
-    accepted = passed(judged)
-    running = version.read(LEDGER, matching=accepted.select(F.col("job_id").alias("id")))
-    return draft.stage(
-        Upsert(LEDGER, *jobs_after_reports(accepted, running)),
-        ledger_lines(draft, accepted.withColumn("message", final_line("status"))),
-        Append(REJECTED_REPORTS, refused(judged)),
-    )
-
-
-def apply_reports(store: Store, reports: DataFrame, order: Sequence[str] = BY_TIME) -> Version:
-    """End each running job by its first valid report, log that, and quarantine all others."""
-    return store.update(lambda version: stage_reports(version, reports, order))
-
-
-def audit_reports(store: Store, reports: DataFrame) -> DataFrame:
-    """Set aside the reports that the ledger would refuse, with the reason, without applying any."""
+    accepted = draft.last_appended(JUDGED_REPORTS).where(F.col("verdict") == APPLIED)
+    return stage_endings(draft, accepted)
 
-    def audit(version: Version) -> Version:
-        judged = judge_reports(REPORTS.conform(reports).distinct(), version.read(LEDGER))
-        return version.stage(Replace(REPORT_AUDIT, refused(judged)))
 
-    return store.update(audit).read(REPORT_AUDIT)
+def stage_endings(version: Version, endings: DataFrame) -> Version:
+    """The draft in which jobs end and their final status is logged; see `ended_jobs`."""
+    jobs = ended_jobs(endings, jobs_named_in(version, endings))
+    return version.stage(
+        Upsert(LEDGER, jobs, removed=is_finished_delete()),
+        ledger_lines(version, endings.withColumn("message", final_line("status"))),
+    )

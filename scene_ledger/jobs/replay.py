@@ -59,16 +59,21 @@ def _before(limit: datetime | None) -> Column:
 def _stage_period(
     span: _Period, requests: DataFrame, reports: DataFrame, policy: Policy, version: Version
 ) -> Version:
+    """Judge the reports, serve the requests, then judge again the reports that follow a claim.
+
+    A job that a report ends before the period's last request is not handed out, so a report that
+    precedes its job's claim is always one that was refused.
+    """
     inside = ~_before(span.first_request) & _before(span.next_request)
-    reports = materialize(reports.where(inside))
-    ending = passed(judge_new_reports(version, reports.where(_before(span.last_request))))
-    withheld = ending.selectExpr("job_id AS id")
-    draft = stage_answers(version, requests.where(inside), policy, withheld)
+    judged = materialize(judge_new_reports(version, reports.where(inside)))
+    ending = passed(judged).where(_before(span.last_request)).select("job_id")
+    draft = stage_answers(version, requests.where(inside), policy, withheld=ending)
+    if draft is version:
+        return stage_judged_reports(version, judged)
 
-    # Jobs that end before their claim were withheld, so a report before a claim is always refused.
-    claims = draft.added_since(version, ANSWERS).selectExpr("job_id", "ts AS claimed_at").dropna()
-    timed = materialize(spread_join(reports, claims, ["job_id"], "left"))
-    early = F.coalesce(F.col("ts") < F.col("claimed_at"), F.lit(False))
-    before_claim = judge_new_reports(version, timed.where(early))
-    after_claim = judge_new_reports(draft, timed.where(~early))
-    return stage_judged_reports(draft, before_claim.union(after_claim))
+    claims = draft.last_appended(ANSWERS).selectExpr("job_id", "ts AS claimed_at").dropna()
+    timed = materialize(spread_join(judged, claims, ["job_id"], "left"))
+    follows_claim = F.coalesce(F.col("ts") >= F.col("claimed_at"), F.lit(False))
+    unaffected = timed.where(~follows_claim).drop("claimed_at")
+    judged_again = judge_new_reports(draft, timed.where(follows_claim))
+    return stage_judged_reports(draft, unaffected.unionByName(judged_again))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.plans import work_catalog as plans
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize, materialize_if_large
 from scene_ledger.sources.store import Append, Replace, Store, Upsert, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, WORK_CATALOG, Table
 
@@ -57,11 +57,11 @@ def sync_with_catalog(store: Store) -> DataFrame:
     """Insert missing, update changed and delete gone rows, and report what differed."""
 
     def sync(version: Version) -> Version:
-        drift = materialize(plans.find_drift(version.read(WORK_CATALOG), version.read(CATALOG)))
-        current = drift.where(F.col("drift") != "gone").select("catalog_row.*")
-        gone = drift.where(F.col("drift") == "gone").select("work_row.*")
+        drift = plans.find_drift(version.read(WORK_CATALOG), version.read(CATALOG))
+        drift = materialize_if_large(drift)
+        rows = drift.withColumn("row", F.coalesce("catalog_row", "work_row"))
         return version.stage(
-            Upsert(WORK_CATALOG, current, removed=gone),
+            Upsert(WORK_CATALOG, rows.select("row.*", "drift"), removed=F.col("drift") == "gone"),
             Replace(DRIFT_REPORT, plans.describe_drift(drift, version.read(LEDGER))),
         )
 

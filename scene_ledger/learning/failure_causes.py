@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scene_ledger.functions.messages import failure_signature
 from scene_ledger.functions.text import null_if_blank
 from scene_ledger.operators.graph import components
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.steps import step_events
 from scene_ledger.sources.scratch import materialize, materialize_counted
 
@@ -92,7 +92,7 @@ def _links(wordings: DataFrame, count: int, min_similarity: float) -> DataFrame:
     shared = weight(F.array_intersect("terms", "target_terms"))
     others = pairs.where(F.col("source") != F.col("target"))
     return (
-        spread_join(others, targets, ["target"], hot=hot_keys(pairs, ["target"]))
+        spread_join(others, targets, ["target"], sampled=pairs)
         .withColumn("similarity", shared / F.sqrt(weight("terms") * weight("target_terms")))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("source")

@@ -43,13 +43,13 @@ def stage_model(version: Version, name: str, model: PipelineModel | None) -> Ver
         return version.mark(f"model:{name}", "")
     folder = OwnFolder(version.spark, f"{version.root}/_models", name).path
     model.save(folder)
-    return version.mark(f"model:{name}", folder)
+    return version.mark(f"model:{name}", folder.removeprefix(version.root))
 
 
 def load_model(version: Version, name: str) -> PipelineModel | None:
     """The version's model of this name; None if there was nothing to learn from."""
     folder = version.marks.get(f"model:{name}")
-    return PipelineModel.load(folder) if folder else None
+    return PipelineModel.load(version.root + folder) if folder else None
 
 
 def stage_errors(

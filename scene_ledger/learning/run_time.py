@@ -14,7 +14,7 @@ from scene_ledger.functions import scenes
 from scene_ledger.functions.times import moment, seconds_between
 from scene_ledger.learning import models
 from scene_ledger.operators.scene_rows import with_scene
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.sources.scratch import materialize
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, Table
@@ -113,7 +113,6 @@ def _fit(training: DataFrame) -> PipelineModel | None:
 def _with_baseline(scored: DataFrame, training: DataFrame) -> DataFrame:
     median = F.percentile_approx("actual_seconds", 0.5).alias("median")
     medians = training.groupBy("processor_id").agg(median)
-    busy = hot_keys(training, ["processor_id"])
     baseline = F.coalesce("median", training.agg(median).scalar(), F.lit(0))
-    compared = spread_join(scored, medians, ["processor_id"], "left", busy)
+    compared = spread_join(scored, medians, ["processor_id"], "left", sampled=training)
     return compared.withColumn("baseline", baseline)

@@ -59,7 +59,8 @@ def store_tile_groups(store: Store, groups: int = 4) -> DataFrame:
 
 def _k_means(means: DataFrame, groups: int) -> DataFrame:
     points = VectorAssembler(inputCols=MEANS, outputCol="features").transform(means)
-    model = KMeans(k=groups, seed=0, predictionCol="cluster_id").fit(points)
+    # The default solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=0, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features").withColumn("method", F.lit("k_means"))
 
 

@@ -1,17 +1,52 @@
-"""Sharing out items among lanes that each want the first few of their own, overlapping lists.
+"""Handing items to requests that wait in lanes, each lane with its own ordered list of items.
 
-No item is given twice, a lane comes up short only if all its items are gone, and no lane passes
-over an item that stays free.
+The k-th request of a lane gets the k-th item of the lane's list. Where lists overlap, the items
+are shared out first, so that:
+
+- no item is given twice;
+- a lane comes up short only if all its items are gone;
+- no lane passes over an item that stays free.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.ordering import with_row_numbers
-from scene_ledger.operators.skew import hot_keys, spread_join
-from scene_ledger.sources.scratch import ScratchTable, materialize, materialize_counted
+from scene_ledger.operators.columns import union_all
+from scene_ledger.operators.ordering import Order, first_rows, with_row_numbers
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import ScratchTable, materialize, materialize_observed
 
+# The last few offers are settled by one expression, whose work is offers times lanes.
 MAX_FOLDED_OFFERS = 200_000
+MAX_FOLDED_LANES = 2_000
+
+
+def take_turns(
+    requests: DataFrame, order: Order, offers: Iterable[DataFrame], overlapping: bool = True
+) -> DataFrame:
+    """Each request with the `item` that it gets, null if none is left.
+
+    Args:
+        requests: Rows with their `lane`. They are scanned several times.
+        order: Whose turn comes first.
+        offers: Frames of `lane`, `item` and its `rank`, of which the least goes first. All offers
+            of a lane must be in one frame; ranks may differ in type between frames.
+        overlapping: Whether an item that one lane gets is lost to the others.
+    """
+    demand, several_lanes = requests.agg(F.count("*"), F.min("lane") != F.max("lane")).first()
+    # No lane can get further down its list than all requests together.
+    heads = (first_rows(rows, "place", ["lane"], ["rank", "item"], demand) for rows in offers)
+    lists = union_all(head.select("lane", "item", "place") for head in heads)
+    if overlapping and several_lanes:
+        priority = F.min(F.struct(*order)).alias("priority")
+        lanes = requests.groupBy("lane").agg(F.count("*").alias("demand"), priority)
+        grants = share_out(lists, lanes)
+    else:
+        grants = lists.withColumnRenamed("place", "turn")
+    turns = with_row_numbers(requests, "turn", ["lane"], order)
+    return materialize(turns.join(grants, ["lane", "turn"], "left").drop("lane", "turn"))
 
 
 def share_out(
@@ -24,27 +59,32 @@ def share_out(
     demand. When the lists have shrunk to `max_folded` offers, one fold settles the rest.
 
     Args:
-        offers: `lane`, `item` (text) and the item's `place` in the lane's list, counted from 1.
+        offers: `lane`, `item` and the item's `place` in the lane's list, counted from 1.
         lanes: `lane`, its `demand` and a `priority`, of which the least goes first.
     """
-    offers, size = materialize_counted(offers.withColumn("first_place", F.col("place")))
-    if size <= max_folded:
+    offers, few = _written(offers.withColumn("first_place", F.col("place")), max_folded)
+    if few:
         return _fold(offers, lanes)
-    hot = hot_keys(offers, ["lane"])
     granted = ScratchTable(offers.sparkSession)
     lanes = materialize(lanes)
-    while size > max_folded:
-        won, _ = granted.add(_winning_bids(spread_join(offers, lanes, ["lane"], hot=hot)))
-        lanes = materialize(_unsatisfied(lanes, won))
-        offers, size = materialize_counted(_still_contested(offers, lanes, won, hot))
+    while not few:
+        won, _ = granted.add(_winning_bids(offers, lanes))
+        lanes, left = materialize_observed(_unsatisfied(lanes, won), demand=F.sum("demand"))
+        offers, few = _written(_still_free(offers, lanes, won, left["demand"] or 0), max_folded)
     last = _fold(offers, lanes).join(offers, ["lane", "item"])
     granted.add(last.select("item", "lane", "first_place"))
     numbered = with_row_numbers(granted.read(), "turn", ["lane"], ["first_place"])
     return numbered.select("lane", "turn", "item")
 
 
-def _winning_bids(offers_with_demand: DataFrame) -> DataFrame:
-    bids = offers_with_demand.where(F.col("place") <= F.col("demand"))
+def _written(offers: DataFrame, max_folded: int) -> tuple[DataFrame, bool]:
+    """The offers as an intermediate table, and whether they are few enough to fold."""
+    offers, seen = materialize_observed(offers, lanes=F.count_if(F.col("place") == 1))
+    return offers, seen["rows"] <= max_folded and seen["lanes"] <= MAX_FOLDED_LANES
+
+
+def _winning_bids(offers: DataFrame, lanes: DataFrame) -> DataFrame:
+    bids = spread_join(offers, lanes, ["lane"]).where(F.col("place") <= F.col("demand"))
     best = bids.groupBy("item").agg(F.min(F.struct("priority", "lane", "first_place")).alias("bid"))
     return best.select("item", "bid.lane", "bid.first_place")
 
@@ -55,28 +95,25 @@ def _unsatisfied(lanes: DataFrame, won: DataFrame) -> DataFrame:
     return served.select("lane", demand.alias("demand"), "priority").where(F.col("demand") > 0)
 
 
-def _still_contested(
-    offers: DataFrame, lanes: DataFrame, won: DataFrame, hot: list[int]
-) -> DataFrame:
-    """The free items of unsatisfied lanes. None can get further than all demand together."""
-    wanted = spread_join(offers.drop("place"), lanes.select("lane"), ["lane"], "semi", hot)
-    free = materialize(wanted.join(won, "item", "anti"))
-    demand = lanes.agg(F.sum("demand")).first()[0] or 0
-    return with_row_numbers(free, "place", ["lane"], ["first_place"], limit=demand)
+def _still_free(offers: DataFrame, lanes: DataFrame, won: DataFrame, demand: int) -> DataFrame:
+    """The lists of the remaining lanes without the items that were won, numbered afresh."""
+    wanted = spread_join(offers.drop("place"), lanes.select("lane"), ["lane"], "semi")
+    return first_rows(wanted.join(won, "item", "anti"), "place", ["lane"], ["first_place"], demand)
 
 
 def _fold(offers: DataFrame, lanes: DataFrame) -> DataFrame:
     """Let the lanes choose one after the other. The caller has checked that the offers are few."""
-    in_order = F.array_sort(F.collect_list(F.struct("place", "item")))["item"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
     lists = offers.groupBy("lane").agg(in_order.alias("items")).join(lanes, "lane")
     count = F.least("demand", F.size("items")).cast("int").alias("count")
-    queue = F.array_sort(F.collect_list(F.struct("priority", "lane", count, "items")))
+    queue = F.sort_array(F.collect_list(F.struct("priority", "lane", count, "items")))
 
     def choose(chosen: Column, lane: Column) -> Column:
         free = F.array_except(lane["items"], F.flatten(chosen))
         return F.array_append(chosen, F.slice(free, 1, lane["count"]))
 
-    chosen = F.aggregate("queue", F.array().cast("array<array<string>>"), choose)
+    nothing_chosen = F.array().cast(f"array<array<{dict(offers.dtypes)['item']}>>")
+    chosen = F.aggregate("queue", nothing_chosen, choose)
     return (
         lists.agg(queue.alias("queue"))
         .select(F.col("queue")["lane"].alias("lane"), chosen.alias("items"))

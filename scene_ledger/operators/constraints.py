@@ -1,11 +1,12 @@
 """Keys and other constraints, which Parquet files cannot enforce by themselves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.errors import ConstraintError
+from scene_ledger.operators.columns import union_all
 from scene_ledger.sources.tables import Table
 
 
@@ -24,18 +25,32 @@ def missing_targets(rows: DataFrame, column: str, target: DataFrame) -> DataFram
     return count_by(rows, [column]).join(target.select(F.col("id").alias(column)), column, "anti")
 
 
-def require_unique(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Fail if a key value occurs twice."""
-    repeated = repeated_keys(rows, keys).first()
-    if repeated:
-        raise ConstraintError(f"{table.name} repeats a key: {repeated.asDict()}")
+def key_faults(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """A `fault` for each key value that occurs twice, with that value as `example`."""
+    fault, example = F.lit(f"{table.name} repeats a key"), F.to_json(F.struct(*keys))
+    return repeated_keys(rows, keys).select(fault, example).toDF("fault", "example")
 
 
-def require_values(rows: DataFrame, table: Table, allowed: Mapping[str, Sequence[str]]) -> None:
-    """Fail if a required column is null or a listed column has a value that is not allowed."""
-    faults = {f"without {name}": F.col(name).isNull() for name in table.required}
-    faults |= {f"with an unknown {name}": ~F.col(name).isin(*allowed[name]) for name in allowed}
-    counts = rows.agg(*map(F.count_if, faults.values())).first()
-    found = [f"{count} rows {fault}" for fault, count in zip(faults, counts) if count]
-    if found:
-        raise ConstraintError(f"{table.name} has {', '.join(found)}")
+def value_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """A `fault` for each row that lacks a required value or has one that is not allowed."""
+    broken = {f"without {name}": F.isnull(name) for name in table.required}
+    for name, allowed in table.allowed.items():
+        broken[f"with an unknown {name}"] = ~F.col(name).isin(*allowed)
+    faults = (F.when(test, f"{table.name} has a row {how}") for how, test in broken.items())
+    example = F.to_json(F.struct(*table.key or table.columns))
+    described = rows.select(F.coalesce(*faults, F.lit(None)), example).toDF("fault", "example")
+    return described.dropna(subset="fault")
+
+
+def table_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """The faults of the rows against everything that their table declares."""
+    keys = [key for key in (table.key, *table.other_keys) if key]
+    return union_all([value_faults(rows, table), *(key_faults(rows, table, key) for key in keys)])
+
+
+def require_no_faults(*faults: DataFrame) -> None:
+    """Run all checks as one query, and fail with the count and an example of each kind of fault."""
+    kinds = union_all(faults).groupBy("fault").agg(F.count("*"), F.min("example")).collect()
+    if kinds:
+        found = (f"{fault} ({count} times, as in {example})" for fault, count, example in kinds)
+        raise ConstraintError("; ".join(sorted(found)))

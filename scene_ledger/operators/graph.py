@@ -4,34 +4,36 @@ Every pass is written to the shared scratch folder, so plans stay small and a lo
 one task. Nodes with very many edges are aggregated before a shuffle or salted in a join.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.skew import hot_keys, spread_join
-from scene_ledger.sources.scratch import ScratchTable, materialize, materialize_counted
-
+from scene_ledger.operators.sizes import is_small
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import (
+    ScratchTable,
+    materialize,
+    materialize_counted,
+    materialize_if_large,
+)
 
-def simple_edges(edges: DataFrame) -> DataFrame:
-    """The edges without repeats and without those from a node to itself."""
-    return edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+ENDS = ("source", "target")
 
 
 def descendants(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each `node` reached from the start nodes, with its fewest `hops` and least such `origin`."""
-    edges = materialize(simple_edges(edges))
-    hot = hot_keys(edges, ["source"])
-    reached = ScratchTable(edges.sparkSession)
+    """Each `node` reached from the start nodes, with its fewest `hops` and least such `origin`.
+
+    A breadth-first search that scans the edges once per hop, so they should be cheap to read.
+    """
+    reached, hops = ScratchTable(edges.sparkSession), 0
     frontier, size = reached.add(starts.selectExpr("node", "node AS origin", "0 AS hops"))
-    for hops in count(1):
-        if not size:
-            return reached.read().where(F.col("hops") > 0)
-        sources = frontier.select(F.col("node").alias("source"), "origin")
-        onward = spread_join(edges, sources, ["source"], hot=hot)
+    while size:
+        hops += 1
+        sources = frontier.selectExpr("node AS source", "origin")
+        onward = spread_join(edges, sources, ["source"], with_copies=True)
         arrivals = onward.groupBy("target").agg(F.min("origin")).toDF("node", "origin")
-        new = arrivals.join(reached.read(), "node", "anti")
+        new = _not_yet_reached(arrivals, reached.read())
         frontier, size = reached.add(new.withColumn("hops", F.lit(hops)))
+    return reached.read().where(F.col("hops") > 0)
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -41,14 +43,13 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     left that leads to it; what can never be dropped hangs on a cycle.
     """
     passes = ScratchTable(edges.sparkSession)
-    left, size = passes.add(simple_edges(edges).withColumn("depth", F.lit(1)))
-    hot = hot_keys(left, ["source"])
     last_depth, size_before = 1, None
+    left, size = passes.add(_simple(edges).withColumn("depth", F.lit(last_depth)))
     while size and size != size_before:
-        fed = left.select(F.col("target").alias("source")).distinct()
-        deeper = spread_join(left, fed, ["source"], "semi", hot)
         last_depth, size_before = last_depth + 1, size
-        left, size = passes.add(deeper.withColumn("depth", F.col("depth") + 1))
+        fed = left.selectExpr("target AS source").distinct()
+        deeper = spread_join(left, fed, ["source"], "semi")
+        left, size = passes.add(deeper.withColumn("depth", F.lit(last_depth)))
     return (
         passes.read()
         .groupBy(F.col("target").alias("node"))
@@ -62,42 +63,62 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Per `node` with an edge to another: a `component` label that connected nodes share.
 
-    Each pass merges every node into its neighbour of least hash and moves its edges along. A
+    Each pass merges every node into a nearby one of less hash and moves its edges along. A
     constant share of the nodes vanishes per pass, however long the chains are (Boegeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    and Todor, "In-database connected component analysis", 2020). The merges are then followed
+    from the last pass back to the first.
     """
     edges, size = materialize_counted(_undirected(edges))
     merges = []
     while size:
         merged_into = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merged_into)
-        contracted = _relabel(_relabel(edges, "source", merged_into), "target", merged_into, edges)
-        edges, size = materialize_counted(_undirected(contracted))
-    labels = merges.pop() if merges else _merge_targets(edges, seed=0)
+        half_moved = _relabel(edges, "source", merged_into)
+        moved = _relabel(half_moved, "target", merged_into, sampled=edges)
+        edges, size = materialize_counted(_undirected(moved))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged_into in reversed(merges):
         labels = _relabel(merged_into, "component", labels)
     return labels
 
 
+def _not_yet_reached(arrivals: DataFrame, reached: DataFrame) -> DataFrame:
+    """Late hops find few nodes. Once written, those are looked up without shuffling all others."""
+    if not is_small(reached):
+        arrivals = materialize(arrivals)
+        reached = reached.join(arrivals, "node", "semi")
+    return arrivals.join(reached, "node", "anti")
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without repeats and without those from a node to itself."""
+    return edges.where("source != target").select(*ENDS).distinct()
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    return simple_edges(edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends))
+    return _simple(edges.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = edges.toDF("node", "other").union(edges.select("target", "source"))
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
-        for name in ("node", "other")
-    )
-    best = both_ways.groupBy("node").agg(F.min(F.least(own, other)).alias("best"))
-    return best.select("node", F.col("best.node").alias("component"))
+    """For each node the lesser of its least neighbour and that one's least neighbour.
+
+    Looking two steps ahead merges a hub with all its leaves in one pass.
+    """
+
+    def ranked(name: str) -> Column:
+        return F.expr(f"struct(xxhash64({seed}, {name}) AS hash, {name} AS id)")
+
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
+    least = both_ways.groupBy("node").agg(F.min(ranked("other"))["id"].alias("near"))
+    least = materialize_if_large(least)
+    two_steps = spread_join(least, least.toDF("near", "far"), ["near"])
+    return two_steps.select("node", F.least(ranked("near"), ranked("far"))["id"].alias("component"))
 
 
 def _relabel(
     rows: DataFrame, column: str, labels: DataFrame, sampled: DataFrame | None = None
 ) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    hot = hot_keys(rows if sampled is None else sampled, [column])
-    joined = spread_join(rows, lookup, [column], "left", hot)
+    """Replace the nodes in a column by their `component`, where `labels` gives them one."""
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = spread_join(rows, lookup, [column], "left", sampled)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -1,33 +1,28 @@
-"""Row numbers and running aggregates for groups of any size, or over a whole table.
+"""Exact row numbers and running aggregates for groups of any size, or over a whole table.
 
-A window sorts each group in one task. Here a sample picks cuts that divide the sorted rows into
-even slices, and windows run per group and slice. A group that spans slices gets the totals of
-its earlier slices added, which a narrow pre-aggregation finds. The full rows are shuffled once.
+A plain window sorts each group in one task. Here large groups are cut into `slices`, the window
+runs per group and slice, and each slice is given the totals of the slices before it:
 
-A row's slice follows from its values alone, so results are exact and a task that runs again
-gives the same rows. The input is scanned several times: materialize it if it is costly.
+    job 7, slice 0:   4 lines   carried 0   ->  lines 1 to 4
+    job 7, slice 1:   3 lines   carried 4   ->  lines 5 to 7
+
+The totals come from a narrow pre-aggregation, so the full rows are shuffled only once.
 """
 
-import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scene_ledger.functions.text import EXACT_JSON, ColumnOrName, as_column
+from scene_ledger.functions.text import ColumnOrName, as_column
 from scene_ledger.functions.times import epoch_micros
-from scene_ledger.operators.columns import with_parsed
-from scene_ledger.operators.skew import hash_is_in, shuffle_partitions
-
-MIN_ROWS_PER_SLICE = 5_000
-MAX_SLICES = 32_768
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 16
+from scene_ledger.operators.sizes import is_small
+from scene_ledger.operators.slices import CUT_GROUP, SLICE, find_cuts
+from scene_ledger.sources.scratch import materialize_if_large
 
-_KEY = "_key"
-_SLICE = "_slice"
-_CARRIED = "_carried"
+# Up to this rank Spark keeps only each task's first rows of a group before it shuffles them.
+_MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # An order is a list of columns, each ascending with nulls first. It must not have ties.
 Order = Sequence[ColumnOrName]
@@ -45,142 +40,96 @@ def newest_first(ts: ColumnOrName) -> Order:
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate of whole numbers, with the ways to combine partial results."""
+    """An aggregate that runs through a group.
+
+    Attributes:
+        aggregate: Applies to values and to its own partial results alike.
+        combine: Does the same for two partial results, either of which may be null.
+        last_row: The last row that counts, relative to the current one.
+    """
 
     value: Column
-    over_rows: Callable[[Column], Column]
-    over_slices: Callable[[Iterable[int]], int]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[ColumnOrName, ColumnOrName], Column]
     last_row: int = Window.currentRow
 
 
 def running_total(value: ColumnOrName) -> Running:
     """The sum up to and including the row."""
-    return Running(as_column(value), F.sum, sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return Running(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def running_least(value: ColumnOrName) -> Running:
     """The least non-null value up to and including the row."""
-    return Running(as_column(value), F.min, min, F.least)
+    return Running(as_column(value), F.min, F.least)
 
 
 def greatest_before(value: ColumnOrName) -> Running:
     """The greatest non-null value of the rows before this one."""
-    return Running(as_column(value), F.max, max, F.greatest, last_row=-1)
+    return Running(as_column(value), F.max, F.greatest, last_row=-1)
 
 
 def with_running(
     rows: DataFrame, groups: Sequence[str], order: Order, **measures: Running
 ) -> DataFrame:
-    """Add a column per measure, running through each group in order."""
-    return _run(_sliced(rows, groups, order, measures), groups, order, measures)
-
+    """Add a column per measure, running through each group in order.
 
-def with_row_numbers(
-    rows: DataFrame, name: str, groups: Sequence[str], order: Order, limit: int | None = None
-) -> DataFrame:
-    """Number each group's rows from 1; without groups, all rows.
-
-    With a limit only the first rows are returned, and slices beyond it are never shuffled.
+    Large input is scanned several times, so materialize it first if it is costly.
     """
-    measures = {name: running_total(F.lit(1))}
-    sliced = _sliced(rows, groups, order, measures)
-    if limit is None:
-        return _run(sliced, groups, order, measures)
-    near_head = sliced.where(F.zeroifnull(F.col(_CARRIED)[name]) < limit)
-    return _run(near_head, groups, order, measures).where(F.col(name) <= limit)
+    return _run_slices(_sliced(rows, groups, order, measures), groups, order, measures)
 
 
-def _run(
-    sliced: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
-) -> DataFrame:
-    in_slice = Window.partitionBy(*groups, _SLICE).orderBy(*order)
-    results = {}
-    for name, measure in measures.items():
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, measure.last_row)
-        own = measure.over_rows(measure.value).over(so_far)
-        results[name] = measure.combine(own, F.col(_CARRIED)[name])
-    return sliced.withColumns(results).drop(_SLICE, _CARRIED)
+def with_row_numbers(rows: DataFrame, name: str, groups: Sequence[str], order: Order) -> DataFrame:
+    """Number each group's rows from 1; without groups, all rows. See `with_running`."""
+    return with_running(rows, groups, order, **{name: running_total(F.lit(1))})
 
 
-def _sliced(
-    rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
+def first_rows(
+    rows: DataFrame, name: str, groups: Sequence[str], order: Order, count: int
 ) -> DataFrame:
-    """Add each row's slice, and what its group carries over from earlier slices."""
-    total = rows.count()
-    most = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
-    slices = min(total // MIN_ROWS_PER_SLICE, most) if groups else most
-    if slices < 2:
-        return rows.withColumns({_SLICE: F.lit(0), _CARRIED: _totals_literal([{}], measures)[0]})
-
-    key = F.struct(_group_of(groups).alias("group"), _as_struct(order).alias("order"))
-    keys = rows.select(key.alias("key"), F.xxhash64(*groups or [F.lit(0)]).alias("group_hash"))
-    sampled = _sample_cuts(keys, total, slices)
-    # Key and cuts get the very same type, or each comparison would convert the key again.
-    key_type = keys.schema["key"].dataType.simpleString()
-    listed = F.lit(f"[{','.join(cut.key for cut in sampled)}]")
-    key, cuts = key.cast(key_type), F.from_json(listed, f"array<{key_type}>", EXACT_JSON)
-
-    # A group without a cut lies in one slice, so it needs neither the search nor any totals.
-    is_cut = hash_is_in(groups, {cut.group_hash for cut in sampled}) if groups else F.lit(True)
-    sliced = _with_cuts_passed(rows.withColumn(_KEY, F.when(is_cut, key)), cuts, len(sampled))
-    carried = _carried_into_slices(sliced.where(is_cut), groups, measures, len(sampled) + 1)
-    continues = F.get(cuts, F.col(_SLICE) - 1)["group"] == F.col(_KEY)["group"]
-    own_carry = {_CARRIED: F.when(continues, F.get(carried, F.col(_SLICE)))}
-    return with_parsed(sliced, **own_carry).drop(_KEY)
-
-
-def _as_struct(values: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*(as_column(value).alias(f"v{i}") for i, value in enumerate(values)))
-
-
-def _group_of(groups: Sequence[str]) -> Column:
-    return _as_struct(groups or [F.lit(0)])
-
-
-def _sample_cuts(keys: DataFrame, total: int, slices: int) -> list[Row]:
-    """Evenly spaced keys as JSON, ascending. The sample's size does not depend on the data's."""
-    wanted = slices * SAMPLES_PER_SLICE
-    ascending = keys.sample(wanted / max(total, wanted), seed=0).orderBy("key").limit(2 * wanted)
-    texts = ascending.select(F.to_json("key", EXACT_JSON).alias("key"), "group_hash").collect()
-    return texts[SAMPLES_PER_SLICE:wanted:SAMPLES_PER_SLICE]
-
-
-def _with_cuts_passed(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
-    """Set each row's slice to the number of cuts below its key.
+    """Each group's first rows, numbered from 1. Most of the others are never shuffled."""
+    if count < int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        first = rows.withColumn(name, number).where(F.col(name) <= count)
+        return first.withColumn(name, F.col(name).cast("bigint"))
+    measures = {name: running_total(F.lit(1))}
+    sliced = _sliced(materialize_if_large(rows), groups, order, measures)
+    near_head = sliced.where(F.zeroifnull(_carried(name)) < count)
+    return _run_slices(near_head, groups, order, measures).where(F.col(name) <= count)
 
-    It is a binary search with one projection per step, which unlike a loop in a higher-order
-    function is compiled.
-    """
-    rows, passed = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_beyond = F.col(_KEY) > F.get(cuts, passed + (step - 1))
-        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, step).otherwise(0))
-    return rows
 
+def _carried(name: str) -> str:
+    return f"_carried_{name}"
 
-def _carried_into_slices(
-    cut_groups: DataFrame, groups: Sequence[str], measures: Mapping[str, Running], slices: int
-) -> Column:
-    """Per slice, the totals so far of the one group that runs into it from the slice before.
 
-    Each cut starts at most two pieces of a group, which bounds the totals that are collected.
-    """
-    totals = [measure.over_rows(measure.value).alias(name) for name, measure in measures.items()]
-    group = F.to_json(_group_of(groups), EXACT_JSON).alias("_group")
-    pieces = cut_groups.groupBy(*groups, _SLICE).agg(*totals).select(group, _SLICE, *measures)
-    carried: list[dict[str, int]] = [{} for _ in range(slices)]
-    so_far: dict[str, dict[str, int]] = {}
-    for piece in sorted(pieces.collect(), key=lambda piece: piece[_SLICE]):
-        before = so_far.setdefault(piece["_group"], {})
-        carried[piece[_SLICE]].update(before)
-        for name, measure in measures.items():
-            known = [value for value in (before.get(name), piece[name]) if value is not None]
-            if known:
-                before[name] = measure.over_slices(known)
-    return _totals_literal(carried, measures)
-
-
-def _totals_literal(totals: list[dict[str, int]], names: Iterable[str]) -> Column:
-    fields = ", ".join(f"{name}: bigint" for name in names)
-    return F.from_json(F.lit(json.dumps(totals)), f"array<struct<{fields}>>")
+def _sliced(
+    rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    """Add each row's slice, and per measure what the earlier slices of its group come to."""
+    cuts = None if groups and is_small(rows) else find_cuts(rows, groups, order)
+    if cuts is None:
+        nothing = {_carried(name): F.lit(None) for name in measures}
+        return rows.withColumns({SLICE: F.lit(0), **nothing})
+
+    sliced = cuts.apply(rows)
+    earlier = Window.partitionBy(CUT_GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals_before = (
+        measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(_carried(name))
+        for name, measure in measures.items()
+    )
+    pieces = sliced.where(F.col(CUT_GROUP).isNotNull()).groupBy(CUT_GROUP, SLICE)
+    carried = materialize_if_large(pieces.agg(*totals_before))
+    # A cut makes at most two pieces of a group, so `MAX_SLICES` bounds what is broadcast.
+    return sliced.join(F.broadcast(carried), [CUT_GROUP, SLICE], "left").drop(CUT_GROUP)
+
+
+def _run_slices(
+    sliced: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    in_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
+    results = {}
+    for name, measure in measures.items():
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, measure.last_row)
+        own = measure.aggregate(measure.value).over(so_far)
+        results[name] = measure.combine(own, _carried(name))
+    return sliced.withColumns(results).drop(SLICE, *map(_carried, measures))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.text import WILDCARD_OR_ESCAPE, containing, contains_pattern
-from scene_ledger.operators.skew import SAMPLED_SHARE, hot_keys, spread_join
+from scene_ledger.operators.skew import SAMPLED_SHARE, spread_join
 from scene_ledger.sources.scratch import materialize
 
 MAX_INLINED_PATTERNS = 64
@@ -35,8 +35,8 @@ def _match_by_anchor(rows: DataFrame, text: str, patterns: DataFrame) -> DataFra
     sample = materialize(rows.select(text).sample(SAMPLED_SHARE, seed=0))
     anchors = materialize(_rarest_anchors(patterns, sample, text))
     lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
-    hot = hot_keys(_with_pieces(sample, text, lengths), ["anchor"])
-    suspects = spread_join(_with_pieces(rows, text, lengths), anchors, ["anchor"], hot=hot)
+    pieces, sampled_pieces = (_with_pieces(texts, text, lengths) for texts in (rows, sample))
+    suspects = spread_join(pieces, anchors, ["anchor"], sampled=sampled_pieces)
     return suspects.where(F.like(text, F.col("like"))).select(*rows.columns, "pattern")
 
 

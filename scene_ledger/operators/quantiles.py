@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.times import quotient
 from scene_ledger.operators.ordering import running_total, with_running
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     counts = materialize(by_value.agg(F.count("*").alias("copies")))
     sizes = counts.groupBy(*groups).agg(F.sum("copies").alias("group_size"))
     ranked = with_running(counts, groups, ["value"], last_rank=running_total("copies"))
-    return spread_join(ranked, sizes, groups, hot=hot_keys(counts, groups))
+    return spread_join(ranked, sizes, groups, sampled=counts)
 
 
 def _value_at(rank: Column) -> Column:

@@ -1,0 +1,32 @@
+"""What Spark knows about a DataFrame's size without running a job.
+
+Sampling for hot keys, slicing groups and writing intermediate tables pay off on large inputs and
+only add latency to small ones, such as most stream batches. These checks choose between the two
+ways; no result depends on them. Their limit is the session's
+`spark.sql.autoBroadcastJoinThreshold`, the size that it trusts every task to hold.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The limit in bytes; negative if the session never broadcasts, and then nothing is small."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all files that the rows are made from are together within the limit."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(sizes) <= broadcast_limit(rows.sparkSession)
+
+
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows is within the limit, so that a join broadcasts them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,67 +1,73 @@
 """Joins whose left side may have very frequent keys, such as a runaway job in the log.
 
 Adaptive execution splits a skewed join only if both sides are plain shuffles, which a join to
-an aggregate is not. Salting the frequent keys works for every plan and adds no shuffle.
+an aggregate is not. Salting the frequent keys works for every plan and adds no shuffle: their
+rows are dealt out over many salts, and their partners are repeated once per salt.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scene_ledger.operators.sizes import is_small, shuffle_partitions, will_broadcast
+
+# A key is hot from about 5,000 rows. One that misses the list has under 1/500 of all rows.
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 50
 MAX_HOT_KEYS = 500
+
+SALTS_PER_TASK = 4
 MAX_SALTS = 2000
 
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hash_is_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    """Whether the `xxhash64` of the key columns is one of the given values."""
-    if not hashes:
-        return F.lit(False)
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in sorted(hashes))})")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent key values, judged from a sample.
-
-    The sample decides only how work is spread, never what a join returns.
-    """
-    sample = rows.select(*keys).sample(SAMPLED_SHARE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row["hash"] for row in frequent.take(MAX_HOT_KEYS)]
-
-
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Collection[int] | None = None,
+    sampled: DataFrame | None = None,
     with_copies: bool = False,
 ) -> DataFrame:
     """Join as `rows.join(lookup, keys, how)`, spreading each hot key of `rows` over many tasks.
 
+    If the lookup is small enough for Spark to broadcast, the rows stay where they are and need
+    neither sample nor salt.
+
     Args:
         how: An inner, left, semi or anti join.
-        hot: Result of `hot_keys`, where it is known or cheaper to take from a table upstream.
+        sampled: A table upstream of `rows` in which the hot keys are cheaper to find.
         with_copies: Set if `rows` may hold masses of identical rows. They are then told apart by
             their partition, which unlike a random number is the same when a task runs again.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    balanced = is_small(rows) or will_broadcast(lookup)
+    hot = [] if balanced else hot_keys(rows if sampled is None else sampled, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    most = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)
-    salts = F.when(hash_is_in(keys, hot), most).otherwise(1)
+
+    salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_TASK, MAX_SALTS)
+    is_hot = hash_is_in(keys, hot)
     identity = F.hash(*rows.columns, *([F.spark_partition_id()] if with_copies else []))
-    salted = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(identity, F.lit(most))).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    own_salt = F.when(is_hot, F.pmod(identity, F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, repeated = rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the at most `MAX_HOT_KEYS` most frequent key values, judged from a sample.
+
+    The sample decides only how work is spread, never what a join returns.
+    """
+    sample = rows.select(*keys).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    return [row["hash"] for row in frequent.take(MAX_HOT_KEYS)]
+
+
+def hash_is_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether the `xxhash64` of the key columns is one of the values, of which there are some."""
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})")

@@ -1,0 +1,94 @@
+"""Cutting sorted rows into slices of even size, so that no task has to sort a whole large group.
+
+`repartitionByRange` samples its bounds anew in every job, so two passes over the same rows would
+disagree on them. Here the cuts are sampled once and become part of the plan. A row's slice then
+follows from its values alone, in every pass and in every task that runs again.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scene_ledger.functions.text import EXACT_JSON, ColumnOrName, as_column
+from scene_ledger.operators.sizes import shuffle_partitions
+from scene_ledger.operators.skew import hash_is_in
+
+MIN_ROWS_PER_SLICE = 5_000
+MAX_SLICES = 32_768
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 16
+
+CUT_GROUP = "_cut_group"
+SLICE = "_slice"
+_KEY = "_key"
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where one slice ends and the next begins.
+
+    Attributes:
+        key: A row's group and place in the order, as one value.
+        group: A row's group if a cut falls into it, else null.
+        keys: The array of the keys at which to cut, ascending.
+        count: The length of that array.
+    """
+
+    key: Column
+    group: Column
+    keys: Column
+    count: int
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `CUT_GROUP`, and as `SLICE` the number of cuts below the row; 0 in uncut groups.
+
+        It is a binary search with one projection per step, which Spark compiles, whereas it
+        would interpret a loop in a higher-order function.
+        """
+        rows, passed = rows.withColumns({CUT_GROUP: self.group, SLICE: F.lit(0)}), F.col(SLICE)
+        rows = rows.withColumn(_KEY, F.when(F.col(CUT_GROUP).isNotNull(), self.key))
+        for bit in reversed(range(self.count.bit_length())):
+            step = 2**bit
+            is_beyond = F.col(_KEY) > F.get(self.keys, passed + (step - 1))
+            rows = rows.withColumn(SLICE, passed + F.when(is_beyond, step).otherwise(0))
+        return rows.drop(_KEY)
+
+
+def find_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts | None:
+    """Evenly spaced cuts through the rows, sorted by group and order; None if there are too few.
+
+    The size of the collected sample depends on the number of slices, not on the data.
+    """
+    total = rows.count()
+    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+    if groups:
+        slices = min(slices, total // MIN_ROWS_PER_SLICE)
+    if slices < 2:
+        return None
+
+    key, group_values = _as_struct([*groups, *order]), groups or [F.lit(0)]
+    keys = rows.select(key.alias("key"), F.xxhash64(*group_values).alias("group_hash"))
+    wanted = slices * SAMPLES_PER_SLICE
+    ascending = keys.sample(wanted / max(total, wanted), seed=0).orderBy("key").limit(2 * wanted)
+    # JSON is the only form in which a long array of structs becomes a single literal.
+    sample = ascending.select(F.to_json("key", EXACT_JSON).alias("key"), "group_hash").collect()
+    chosen = sample[SAMPLES_PER_SLICE:wanted:SAMPLES_PER_SLICE]
+    if not chosen:
+        return None
+
+    # Key and cuts get the very same type, or each comparison would convert the key again.
+    key_type = keys.schema["key"].dataType.simpleString()
+    listed = F.lit(f"[{','.join(cut.key for cut in chosen)}]")
+    is_cut = hash_is_in(groups, {cut.group_hash for cut in chosen}) if groups else F.lit(True)
+    return Cuts(
+        key=key.cast(key_type),
+        group=F.when(is_cut, _as_struct(group_values)),
+        keys=F.from_json(listed, f"array<{key_type}>", EXACT_JSON),
+        count=len(chosen),
+    )
+
+
+def _as_struct(values: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(as_column(value).alias(f"v{index}") for index, value in enumerate(values)))

@@ -1,30 +1,38 @@
 """Answering a whole batch of calls for a next job at once.
 
-Requests that ask for the same thing form a lane: one per address pattern, one per processor that
-retries, one per pair of old and new processor. Each lane has an ordered list of candidates, and
-its k-th request gets its k-th candidate. Lanes whose lists may overlap share them out first.
+Workers do not lock and take one row each. Requests that ask for the same thing form a lane, each
+lane has an ordered list of scenes, and `take_turns` gives the k-th request the k-th scene:
+
+    action           lane                    list
+    process          listing and pattern     free scenes that fit, in the listing's order
+    retry            processor               its failed jobs, fewest attempts first
+    update, delete   old and new processor   the old one's jobs that the new one lacks, by id
+
+Every planner takes distinct, valid requests of its own actions and returns a row of `ANSWERS`
+for each. It scans the requests several times, so they should be cheap to read.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions import messages, paths
-from scene_ledger.operators.allocation import share_out
+from scene_ledger.operators.allocation import take_turns
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ordering import nulls_last, with_row_numbers
 from scene_ledger.operators.patterns import match_patterns
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.queue import LISTINGS, Listing, requested_listing, requested_pattern
-from scene_ledger.plans.routing import asks_for, asks_for_move, serving_processor
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.plans.routing import asks_for
 from scene_ledger.sources.tables import LEDGER, Table
 
 SERVED = "served"
 NO_CANDIDATE = "no_candidate"
 
+# What a worker is told. `outcome` is one of the two above, or the verdict on a refused request.
+# The `old_` columns describe a job that the worker takes over.
 ANSWERS = Table(
     "answers",
     {
@@ -46,6 +54,7 @@ ANSWERS = Table(
     },
     key=("request_id",),
     required=("request_id",),
+    sort_by=("request_id",),
 )
 
 
@@ -66,210 +75,140 @@ class Policy:
     movable_statuses: Sequence[str] | None = None
 
 
-@dataclass(frozen=True)
-class _Demand:
-    """What a batch asks for, which decides the steps that its plan needs."""
+def plan_new_jobs(
+    requests: DataFrame,
+    ledger: DataFrame,
+    work: DataFrame,
+    last_job_id: int,
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """Give process requests free scenes. The jobs are numbered on from `last_job_id`, in turn."""
+    asking = requests.withColumns({"listing": requested_listing(), "pattern": requested_pattern()})
+    lane = F.struct("listing", "pattern").alias("lane")
 
-    requests: int
-    listings: list[str]
-    lanes: dict[str, int]
+    def offers(listing: str) -> DataFrame:
+        patterns = asking.where(F.col("listing") == listing).select("pattern").distinct()
+        fitting = match_patterns(policy.listings[listing](work, ledger), "uri_body", patterns)
+        listed = fitting.withColumn("listing", F.lit(listing))
+        return listed.select(lane, F.col("id").alias("item"), "rank")
 
-    @property
-    def contested(self) -> bool:
-        """Whether two lanes may list one candidate. Retry lanes never do among themselves."""
-        return sum(self.lanes.values()) > 1 and set(self.lanes) != {"retry"}
+    paired = take_turns(asking.select("*", lane), policy.order, map(offers, policy.listings))
+    numbered = with_row_numbers(_served(paired), "number", ["action"], policy.order)
+    jobs = numbered.withColumns({"job_id": F.col("number") + last_job_id, "attempts": F.lit(1)})
+    return _answers(paired, _with_address(jobs, work))
 
-    def has_several(self, kind: str) -> bool:
-        """Whether more than one lane is of this kind."""
-        return self.lanes.get(kind, 0) > 1
 
+def plan_retries(
+    requests: DataFrame, ledger: DataFrame, work: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
+    """Give retry requests their processor's failed jobs, each for one more attempt."""
+    failed = ledger.where(F.col("status") == "failed")
+    if policy.retry_limit is not None:
+        failed = failed.where(F.zeroifnull("attempts") < policy.retry_limit)
+    lane = F.col("processor_id").alias("lane")
+    rank = F.struct(*nulls_last("attempts"), "id").alias("rank")
+    offers = _in_work(failed, work).select(lane, F.col("src_product_id").alias("item"), rank)
 
-def plan_claims(
+    paired = take_turns(requests.select("*", lane), policy.order, [offers], overlapping=False)
+    jobs = _with_old_job(_served(paired), failed, work, owner="processor_id")
+    attempts = F.zeroifnull("old_attempts") + 1
+    line = messages.retry_line("old_worker_id", "worker_id", attempts)
+    return _answers(paired, jobs.withColumns({"attempts": attempts, "log_message": line}))
+
+
+def plan_moves(
     requests: DataFrame,
     ledger: DataFrame,
     work: DataFrame,
-    last_job_id: int,
     policy: Policy = Policy(),
     withheld: DataFrame | None = None,
 ) -> DataFrame:
-    """Answer accepted requests from the ledger as given; see `ANSWERS`.
+    """Give update and delete requests jobs of their old processor, to run under the new one.
 
-    Two old processors could bring the same scene to one new processor. So only the least old
-    processor of each new one is served; the other requests get no row and need another plan.
+    A batch moves at most one job of a scene. So no job goes to two new processors, and no two
+    old processors bring the same scene to one.
 
     Args:
-        requests: Distinct accepted requests. They are scanned several times.
-        last_job_id: New jobs are numbered on from here, in the order of their requests.
-        withheld: The `id` of jobs that must not be moved.
+        withheld: The `job_id` of jobs that must stay where they are.
     """
-    waiting = requests.withColumns({"lane": _lane(), "processor_id": serving_processor()})
-    demand = _demand(waiting)
-    if not demand.requests:
-        return ANSWERS.empty(requests.sparkSession)
-    if demand.has_several("move"):
-        waiting = _one_old_processor_each(waiting)
-
-    lanes = waiting.groupBy("lane").agg(
-        F.count("*").alias("demand"), F.min(F.struct(*policy.order)).alias("priority")
+    movable = _in_work(ledger, work).withColumnRenamed("id", "job_id")
+    if withheld is not None:
+        movable = movable.join(withheld, "job_id", "anti")
+    if policy.movable_statuses is not None:
+        movable = movable.where(F.col("status").isin(*policy.movable_statuses))
+    moves = requests.selectExpr("old_processor_id AS processor_id", "new_processor_id").distinct()
+    held = ledger.selectExpr("processor_id AS new_processor_id", "src_product_id")
+    lane = F.struct("old_processor_id", "new_processor_id").alias("lane")
+    offers = (
+        spread_join(movable, moves, ["processor_id"], sampled=ledger)
+        .join(held, held.columns, "anti")
+        .withColumnRenamed("processor_id", "old_processor_id")
+        .select(lane, F.col("src_product_id").alias("item"), F.col("job_id").alias("rank"))
     )
-    offers = [_scene_offers(lanes, work, ledger, name, policy) for name in demand.listings]
-    if "retry" in demand.lanes:
-        offers.append(_retry_offers(work, ledger, policy))
-    if "move" in demand.lanes:
-        offers.append(_move_offers(lanes, work, ledger, policy, withheld))
-    grants = _grants(materialize(union_all(offers)), lanes, demand)
-    turns = with_row_numbers(waiting, "turn", ["lane"], policy.order)
-    matched = materialize(turns.join(grants, ["lane", "turn"], "left"))
-
-    served = matched.where(F.col("candidate").isNotNull())
-    jobs = []
-    if demand.listings:
-        new = served.where(asks_for("process"))
-        if demand.has_several("process"):
-            new = with_row_numbers(new.drop("turn"), "turn", [], policy.order)
-        jobs.append(_new_jobs(new, last_job_id))
-    if set(demand.lanes) != {"process"}:
-        jobs.append(_taken_over_jobs(served.where(~asks_for("process")), ledger))
-    return _answers(union_all(jobs), matched.where(F.col("candidate").isNull()), work)
-
-
-def jobs_after_claims(answers: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger rows of the served requests. A job that runs again keeps its old results."""
-    served = answers.where(F.col("outcome") == SERVED).withColumns(
-        {"id": F.col("job_id"), "status": F.lit("running"), "updated_at": F.col("ts")}
+
+    paired = take_turns(requests.select("*", lane), policy.order, [offers])
+    jobs = _with_old_job(_served(paired), ledger, work, owner="old_processor_id").withColumns(
+        {
+            "attempts": F.lit(1),
+            "old_src_uri": F.col("uri_body"),
+            "log_message": messages.update_line("old_processor_id", "new_processor_id"),
+        }
     )
-    new = served.where(asks_for("process")).withColumn("start_time", F.col("ts"))
+    return _answers(paired, jobs, processor="new_processor_id")
+
+
+def new_ledger_rows(served: DataFrame) -> DataFrame:
+    """The ledger rows that served process requests create."""
+    new = _running(served.where(asks_for("process"))).withColumn("start_time", F.col("ts"))
+    return LEDGER.conform(new, fill=True)
+
+
+def restarted_ledger_rows(served: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger rows of retried and moved jobs, which keep their old results until a report."""
     kept = ledger.selectExpr(
         "id", "action AS old_action", "dst_path", "start_time", "finished_time", "err_msg"
     )
     action = F.when(asks_for("retry"), F.col("old_action")).otherwise(F.col("action"))
-    again = served.where(~asks_for("process")).join(kept, "id").withColumn("action", action)
-    return LEDGER.conform(union_all([new, again]))
-
-
-def _lane_of(kind: str, **fields: Column) -> Column:
-    types = {"listing": "string", "pattern": "string", "owner": "bigint", "successor": "bigint"}
-    values = (fields.get(name, F.lit(None)).cast(types[name]).alias(name) for name in types)
-    return F.struct(F.lit(kind).alias("kind"), *values)
-
-
-def _lane() -> Column:
-    process = _lane_of("process", listing=requested_listing(), pattern=requested_pattern())
-    retry = _lane_of("retry", owner=F.col("processor_id"))
-    move = _lane_of("move", owner=F.col("old_processor_id"), successor=F.col("new_processor_id"))
-    return F.when(asks_for("process"), process).when(asks_for("retry"), retry).otherwise(move)
-
-
-def _demand(waiting: DataFrame) -> _Demand:
-    """Count requests, and lanes up to two, for each allowed listing, for retries and for moves."""
-    lanes = F.when(F.min("lane") == F.max("lane"), 1).otherwise(2).alias("lanes")
-    by_kind = waiting.groupBy("lane.kind", "lane.listing")
-    counts = by_kind.agg(F.count("*").alias("requests"), lanes).collect()
-    return _Demand(
-        requests=sum(row.requests for row in counts),
-        listings=sorted(row.listing for row in counts if row.kind == "process"),
-        lanes={
-            kind: sum(row.lanes for row in counts if row.kind == kind)
-            for kind in {row.kind for row in counts}
-        },
-    )
-
+    again = _running(served.where(~asks_for("process"))).join(kept, "id")
+    return LEDGER.conform(again.withColumn("action", action))
 
-def _one_old_processor_each(waiting: DataFrame) -> DataFrame:
-    moves = waiting.where(asks_for_move())
-    first = moves.groupBy("lane.successor").agg(F.min("lane").alias("lane")).select("lane")
-    return union_all([waiting.where(~asks_for_move()), spread_join(moves, first, ["lane"], "semi")])
 
-
-def _scene_offers(
-    lanes: DataFrame, work: DataFrame, ledger: DataFrame, listing: str, policy: Policy
-) -> DataFrame:
-    patterns = lanes.where(F.col("lane.listing") == listing).select("lane.pattern")
-    fitting = match_patterns(policy.listings[listing](work, ledger), "uri_body", patterns)
-    return fitting.select(
-        _lane_of("process", listing=F.lit(listing), pattern=F.col("pattern")).alias("lane"),
-        F.col("id").alias("candidate"),
-        F.col("rank").alias(f"rank_{list(policy.listings).index(listing)}"),
-    )
+def _running(served: DataFrame) -> DataFrame:
+    return served.selectExpr("*", "job_id AS id", "'running' AS status", "ts AS updated_at")
 
 
 def _in_work(jobs: DataFrame, work: DataFrame) -> DataFrame:
-    return jobs.join(work.select(F.col("id").alias("src_product_id")), "src_product_id", "semi")
+    return jobs.join(work.selectExpr("id AS src_product_id"), "src_product_id", "semi")
 
 
-def _retry_offers(work: DataFrame, ledger: DataFrame, policy: Policy) -> DataFrame:
-    failed = ledger.where(F.col("status") == "failed")
-    if policy.retry_limit is not None:
-        failed = failed.where(F.zeroifnull("attempts") < policy.retry_limit)
-    return _in_work(failed, work).select(
-        _lane_of("retry", owner=F.col("processor_id")).alias("lane"),
-        F.col("id").alias("candidate"),
-        F.struct(*nulls_last("attempts")).alias("rank_retry"),
-    )
+def _served(paired: DataFrame) -> DataFrame:
+    return paired.dropna(subset="item").withColumnRenamed("item", "src_product_id")
 
 
-def _move_offers(
-    lanes: DataFrame, work: DataFrame, ledger: DataFrame, policy: Policy, withheld: DataFrame | None
-) -> DataFrame:
-    movable = ledger if withheld is None else ledger.join(withheld, "id", "anti")
-    if policy.movable_statuses is not None:
-        movable = movable.where(F.col("status").isin(*policy.movable_statuses))
-    moves = lanes.where(F.col("lane.kind") == "move")
-    moves = moves.selectExpr("lane", "lane.owner AS processor_id", "lane.successor")
-    wanted = spread_join(movable, moves, ["processor_id"], hot=hot_keys(ledger, ["processor_id"]))
-    held = ledger.select(F.col("processor_id").alias("successor"), "src_product_id")
-    free = _in_work(wanted, work).join(held, ["successor", "src_product_id"], "anti")
-    return free.select("lane", F.col("id").alias("candidate"))
-
-
-def _grants(offers: DataFrame, lanes: DataFrame, demand: _Demand) -> DataFrame:
-    """The `candidate` for each lane and turn. Each kind of offer has a rank column of its own."""
-    order = [*(name for name in offers.columns if name.startswith("rank_")), "candidate"]
-    heads = with_row_numbers(offers, "place", ["lane"], order, limit=demand.requests)
-    if not demand.contested:
-        return heads.select("lane", F.col("place").alias("turn"), "candidate")
-    id_space = F.when(F.col("lane.kind") == "process", "scene").otherwise("job")
-    item = F.concat_ws(":", id_space, "candidate").alias("item")
-    candidate = F.substring_index("item", ":", -1).cast("bigint").alias("candidate")
-    return share_out(heads.select("lane", item, "place"), lanes).select("lane", "turn", candidate)
-
-
-def _new_jobs(served: DataFrame, last_job_id: int) -> DataFrame:
-    return served.withColumns(
-        {
-            "job_id": F.col("turn") + last_job_id,
-            "src_product_id": F.col("candidate"),
-            "attempts": F.lit(1),
-        }
-    )
+def _with_address(served: DataFrame, work: DataFrame) -> DataFrame:
+    return served.join(work.selectExpr("id AS src_product_id", "uri_body"), "src_product_id")
+
 
+def _with_old_job(served: DataFrame, ledger: DataFrame, work: DataFrame, owner: str) -> DataFrame:
+    """Add the scene's address, and the job that the processor in column `owner` has for it.
 
-def _taken_over_jobs(served: DataFrame, ledger: DataFrame) -> DataFrame:
+    Both tables are joined to the batch itself, so that a small batch shuffles neither.
+    """
     before = ledger.selectExpr(
-        "id AS candidate",
-        "id AS job_id",
+        f"processor_id AS {owner}",
         "src_product_id",
+        "id AS job_id",
         "worker_id AS old_worker_id",
         "status AS old_status",
         "attempts AS old_attempts",
         "dst_path AS old_product_uri",
     )
-    attempts = F.when(asks_for("retry"), F.zeroifnull("old_attempts") + 1).otherwise(1)
-    retried = messages.retry_line("old_worker_id", "worker_id", attempts)
-    moved = messages.update_line("old_processor_id", "new_processor_id")
-    line = F.when(asks_for("retry"), retried).otherwise(moved)
-    return served.join(before, "candidate").withColumns({"attempts": attempts, "log_message": line})
+    addresses = _with_address(served, work).select("request_id", "uri_body")
+    return served.join(before, [owner, "src_product_id"]).join(addresses, "request_id")
 
 
-def _answers(jobs: DataFrame, unserved: DataFrame, work: DataFrame) -> DataFrame:
-    addresses = work.select(F.col("id").alias("src_product_id"), "uri_body")
-    served = jobs.join(addresses, "src_product_id").withColumns(
-        {
-            "outcome": F.lit(SERVED),
-            "src_uri": paths.product_uri("uri_body"),
-            "old_src_uri": F.when(asks_for_move(), F.col("uri_body")),
-        }
-    )
-    unserved = unserved.withColumn("outcome", F.lit(NO_CANDIDATE))
-    answered = union_all([served, unserved]).withColumn("pattern", F.col("lane.pattern"))
-    return ANSWERS.conform(answered, fill=True)
+def _answers(paired: DataFrame, jobs: DataFrame, processor: str = "processor_id") -> DataFrame:
+    served = jobs.withColumns({"outcome": F.lit(SERVED), "src_uri": paths.product_uri("uri_body")})
+    unserved = paired.where(F.isnull("item")).withColumn("outcome", F.lit(NO_CANDIDATE))
+    answers = union_all([served, unserved]).withColumn("processor_id", F.col(processor))
+    return ANSWERS.conform(answers, fill=True)

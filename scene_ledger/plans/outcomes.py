@@ -1,11 +1,12 @@
 """Judging workers' reports that a job finished, failed or was skipped, and applying them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.tables import FINAL_STATUSES, LEDGER, REPORTS
 
 BY_TIME = ("ts", "seq")
@@ -13,16 +14,15 @@ BY_ARRIVAL = ("seq",)
 
 
 def judge_reports(
-    reports: DataFrame,
-    ledger: DataFrame,
-    order: Sequence[str] = BY_TIME,
-    hot_jobs: Collection[int] | None = None,
+    reports: DataFrame, ledger: DataFrame, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
     """Distinct reports, each with the `reason` for refusing it or null if it is accepted.
 
     A report is valid if it comes from the processor of a running job. Of a job's valid reports
     the first in `order` is accepted; the others are superseded by it and name its `winning_seq`.
+    The first is found by an aggregate, so a job that floods the feed is never sorted in one task.
     """
+    reports = materialize_if_large(reports)
     ends_job = F.col("status").isin(*FINAL_STATUSES)
     first_calls = (
         reports.where(ends_job)
@@ -33,26 +33,27 @@ def judge_reports(
         "id AS job_id", "processor_id AS job_processor", "status AS job_status"
     ).join(first_calls, ["job_id", "job_processor"], "left")
     reason = (
-        F.when(F.col("status").isNull() | ~ends_job, "invalid_status")
-        .when(F.col("job_status").isNull(), "unknown_job")
-        .when(~F.col("processor_id").eqNullSafe(F.col("job_processor")), "wrong_processor")
+        F.when(F.isnull("status") | ~ends_job, "invalid_status")
+        .when(F.isnull("job_status"), "unknown_job")
+        .when(~F.equal_null("processor_id", "job_processor"), "wrong_processor")
         .when(F.col("job_status") != "running", "not_running")
         .when(F.col("seq") != F.col("first_seq"), "superseded")
     )
-    calls = spread_join(reports, jobs, ["job_id"], "left", hot_jobs)
-    return calls.select(
+    return spread_join(reports, jobs, ["job_id"], "left").select(
         *REPORTS.columns,
         reason.alias("reason"),
         F.when(reason == "superseded", F.col("first_seq")).alias("winning_seq"),
     )
 
 
-def jobs_after_reports(accepted: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ledger rows that accepted reports change, and those that they remove.
+def ended_jobs(endings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger rows of jobs that end. Finishing sets the output, anything else the error.
 
-    A finished delete leaves nothing to keep track of, so its job is removed.
+    Args:
+        endings: One row per `job_id` with `status`, `message`, `dst_path` and `ts`, such as the
+            accepted reports.
     """
-    calls = accepted.selectExpr(
+    calls = endings.selectExpr(
         "job_id AS id", "status AS outcome", "message", "dst_path AS output", "ts"
     )
     finished = F.col("outcome") == "finished"
@@ -65,5 +66,9 @@ def jobs_after_reports(accepted: DataFrame, ledger: DataFrame) -> tuple[DataFram
             "updated_at": F.col("ts"),
         }
     )
-    deleted = finished & F.col("action").eqNullSafe("delete")
-    return LEDGER.conform(ended.where(~deleted)), LEDGER.conform(ended.where(deleted))
+    return LEDGER.conform(ended)
+
+
+def is_finished_delete() -> Column:
+    """Whether a job has removed its output, which leaves the ledger nothing to keep track of."""
+    return (F.col("status") == "finished") & F.col("action").eqNullSafe("delete")

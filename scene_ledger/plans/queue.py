@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from scene_ledger.errors import UnknownNameError
 from scene_ledger.functions import paths, scenes
 from scene_ledger.functions.text import contains_pattern
-from scene_ledger.operators.ordering import Order, newest_first, nulls_last, with_row_numbers
+from scene_ledger.operators.ordering import (
+    Order,
+    first_rows,
+    newest_first,
+    nulls_last,
+    with_row_numbers,
+)
 from scene_ledger.operators.patterns import match_patterns
 from scene_ledger.operators.scene_rows import with_tile_and_time
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize, materialize_if_large
 
 DEFAULT_PATTERN = scenes.SOURCE_LEVEL
 DEFAULT_LISTING = "default"
@@ -79,9 +85,9 @@ def next_candidates(
     fitting = match_patterns(listings[listing](work, ledger), "uri_body", patterns)
     fitting = materialize(fitting.drop("uri_body"))
     totals = fitting.groupBy("pattern").agg(F.count("*").alias("candidate_count"))
-    first = with_row_numbers(fitting, "candidate_rank", ["pattern"], ["rank", "id"], limit=count)
+    first = first_rows(fitting, "candidate_rank", ["pattern"], ["rank", "id"], count)
     return (
-        first.join(totals, "pattern")
+        materialize_if_large(first.join(totals, "pattern"))
         .join(work, "id")
         .select(
             "pattern",

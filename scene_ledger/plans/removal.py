@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scene_ledger.errors import UnknownNameError
 from scene_ledger.functions.times import moment
 from scene_ledger.operators.columns import flagged, union_all
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.tables import CATALOG, DATASETS, LINEAGE, PRODUCTS, SPATIAL_CACHE, Table
 
 INDEX_TABLES = (DATASETS, CATALOG, LINEAGE, SPATIAL_CACHE, PRODUCTS)
@@ -69,14 +70,15 @@ def without_products(products: DataFrame, ids: list[int]) -> DataFrame:
 
 def plan_delete_since(index: Mapping[Table, DataFrame], day: date) -> Removal:
     """Undo indexing from a day on. The cached extents of the products concerned are blanked."""
-    doomed = index[DATASETS].where(added_since(day))
+    doomed = _doomed(index, added_since(day))
     touched = doomed.select(F.col("dataset_type_ref").alias("id")).distinct()
     products = index[PRODUCTS].join(touched.withColumn("effect", F.lit(BLANKED)), "id", "left")
     blanks = {name: F.when(F.col("effect").isNull(), F.col(name)) for name in EXTENT_COLUMNS}
     cached = index[SPATIAL_CACHE].join(flagged(doomed.select("id"), "doomed"), "id", "left")
     return Removal(
         {
-            **_mark_datasets(index, added_since(day)),
+            DATASETS: _mark(index[DATASETS], added_since(day)),
+            **_mark_dependents(index, doomed),
             SPATIAL_CACHE: _mark(cached, F.col("doomed")),
             PRODUCTS: products.withColumns(blanks),
         }
@@ -91,7 +93,8 @@ def plan_purge(index: Mapping[Table, DataFrame], name: str) -> Removal:
     of_product = F.col("dataset_type_ref").isin(ids)
     return Removal(
         {
-            **_mark_datasets(index, of_product),
+            DATASETS: _mark(index[DATASETS], of_product),
+            **_mark_dependents(index, _doomed(index, of_product)),
             SPATIAL_CACHE: _mark(index[SPATIAL_CACHE], of_product),
             PRODUCTS: _mark(without_products(index[PRODUCTS], ids), F.col("id").isin(ids)),
         }
@@ -102,10 +105,13 @@ def _mark(rows: DataFrame, deleted: Column) -> DataFrame:
     return rows.withColumn("effect", F.when(deleted, DELETED))
 
 
-def _mark_datasets(index: Mapping[Table, DataFrame], deleted: Column) -> dict[Table, DataFrame]:
-    doomed = index[DATASETS].where(deleted)
+def _doomed(index: Mapping[Table, DataFrame], deleted: Column) -> DataFrame:
+    """Written out, few datasets are known to be few, and Spark then shuffles no table for them."""
+    return materialize_if_large(index[DATASETS].where(deleted).select("id", "dataset_type_ref"))
+
+
+def _mark_dependents(index: Mapping[Table, DataFrame], doomed: DataFrame) -> dict[Table, DataFrame]:
     return {
-        DATASETS: _mark(index[DATASETS], deleted),
         CATALOG: _mark_referring(index[CATALOG], doomed, "dataset_ref"),
         LINEAGE: _mark_referring(index[LINEAGE], doomed, "dataset_ref", "source_dataset_ref"),
     }
@@ -116,6 +122,5 @@ def _mark_referring(rows: DataFrame, doomed: DataFrame, *columns: str) -> DataFr
     joined = rows
     for column in columns:
         ids = flagged(doomed.select(F.col("id").alias(column)), f"doomed_{column}")
-        hot = hot_keys(rows, [column])
-        joined = spread_join(joined, ids, [column], "left", hot, with_copies=True)
+        joined = spread_join(joined, ids, [column], "left", sampled=rows, with_copies=True)
     return _mark(joined, F.coalesce(*(f"doomed_{column}" for column in columns)))

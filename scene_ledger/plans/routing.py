@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from scene_ledger.plans.queue import LISTINGS, requested_listing, requested_pattern
 from scene_ledger.sources.tables import REQUESTS
 
-REQUEST_ACTIONS = ("process", "retry", "update", "delete")
+# Updating and deleting both move a job to another processor, which redoes or removes its output.
+MOVE_ACTIONS = ("update", "delete")
+REQUEST_ACTIONS = ("process", "retry", *MOVE_ACTIONS)
+
 ACCEPTED = "accepted"
 POWER_OFF = "power_off"
 
@@ -18,14 +21,9 @@ def asks_for(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
-def asks_for_move() -> Column:
-    """Whether a request wants a job moved to another processor, to redo or delete its output."""
-    return asks_for("update", "delete")
-
-
-def serving_processor() -> Column:
-    """The processor that owns the job once a request is served."""
-    return F.when(asks_for_move(), F.col("new_processor_id")).otherwise(F.col("processor_id"))
+def is_accepted() -> Column:
+    """Whether `route_requests` found nothing against a request."""
+    return F.col("verdict") == ACCEPTED
 
 
 def select_requests(
@@ -55,10 +53,12 @@ def route_requests(
 
     The power switch holds back new scenes only; retries, updates and deletes go on.
     """
-    lacks_old_processor = asks_for_move() & F.col("old_processor_id").isNull()
+    lacks_processor = F.when(
+        asks_for(*MOVE_ACTIONS), F.isnull("old_processor_id") | F.isnull("new_processor_id")
+    ).otherwise(F.isnull("processor_id"))
     verdict = (
-        F.when(F.col("action").isNull() | ~asks_for(*REQUEST_ACTIONS), "invalid_action")
-        .when(serving_processor().isNull() | lacks_old_processor, "missing_processor")
+        F.when(F.isnull("action") | ~asks_for(*REQUEST_ACTIONS), "invalid_action")
+        .when(lacks_processor, "missing_processor")
         .when(~asks_for("process"), ACCEPTED)
         .when(~requested_listing().isin(*listings), "unknown_listing")
         .otherwise(ACCEPTED if power_on else POWER_OFF)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scene_ledger.jobs.outcomes import JUDGED_REPORTS
-from scene_ledger.jobs.quarantine import passed
+from scene_ledger.jobs.outcomes import applied_reports
 from scene_ledger.plans.claims import ANSWERS, NO_CANDIDATE, SERVED
 from scene_ledger.plans.routing import POWER_OFF
 from scene_ledger.sources.folders import trial_store
@@ -57,7 +56,7 @@ def stream_catalog_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_apply_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger, kept current from the report feed, with the report that ended each job."""
     version = _backfilled(spark, folder, ledger.REPORT_STREAM)
-    applied = passed(version.read(JUDGED_REPORTS)).selectExpr("job_id AS id", "seq AS applied_seq")
+    applied = applied_reports(version).selectExpr("job_id AS id", "seq AS applied_seq")
     results = ("id", "status", "dst_path", "err_msg", "finished_time", "updated_at")
     return version.read(LEDGER).select(*results).join(applied, "id", "left")
 

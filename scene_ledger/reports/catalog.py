@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions import paths, scenes
 from scene_ledger.functions.geometry import Box
+from scene_ledger.functions.text import choice_at, place_in
 from scene_ledger.functions.times import month_start
 from scene_ledger.operators.columns import flagged
 from scene_ledger.operators.scene_rows import dated_scenes, with_tile
@@ -65,11 +66,10 @@ def tile_progress(catalog: DataFrame, work: DataFrame, ledger: DataFrame) -> Dat
     """Per tile and month, the number of scenes in each of `SCENE_STATES`."""
     stopped = F.col("status").isin("failed", "canceled")
     job_state = F.when(stopped, "stopped").otherwise(F.col("status"))
-    states = F.lit(list(SCENE_STATES))
     best = ledger.groupBy(F.col("src_product_id").alias("id")).agg(
-        F.min(F.array_position(states, job_state)).cast("int").alias("best")
+        F.min(place_in(SCENE_STATES, job_state)).alias("best")
     )
-    state = F.coalesce(F.element_at(states, F.col("best")), F.lit("unprocessed"))
+    state = F.coalesce(choice_at(SCENE_STATES, "best"), F.lit("unprocessed"))
     return (
         dated_scenes(catalog)
         .join(best, "id", "left")

@@ -14,7 +14,7 @@ from scene_ledger.operators.scene_rows import (
     with_tile,
     with_tile_and_time,
 )
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 
 ALL_TILES = "all"
 
@@ -35,7 +35,7 @@ def job_scenes(ledger: DataFrame, work: DataFrame) -> DataFrame:
 def cloud_skips(log: DataFrame, ledger: DataFrame, work: DataFrame) -> DataFrame:
     """The cover figures of every skip message, with its scene's tile and time."""
     lines = cover_lines(log.where(is_skip_message("message"))).drop("ts")
-    placed = spread_join(lines, job_scenes(ledger, work), ["job_id"], hot=hot_keys(log, ["job_id"]))
+    placed = spread_join(lines, job_scenes(ledger, work), ["job_id"], sampled=log)
     return with_tile_and_time(placed).select("log_id", "job_id", *COVER_FIGURES, "acquired", "tile")
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions import paths, scenes
-from scene_ledger.functions.text import blank_if_null, null_if_blank
+from scene_ledger.functions.text import blank_if_null, null_if_blank, place_in
 from scene_ledger.functions.times import duration_label, duration_text, quotient
 from scene_ledger.operators.ordering import newest_first, running_total, with_running
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.reports.logs import job_spans, summarize_logs
 from scene_ledger.reports.outputs import match_reference_l2a
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize, materialize_if_large
 from scene_ledger.sources.tables import STATUSES
 
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -32,7 +32,7 @@ def select_jobs(
 
 def status_summary(ledger: DataFrame) -> DataFrame:
     """Jobs per status, with the status's place on the page."""
-    place = F.array_position(F.lit(list(STATUSES)), F.col("status")).cast("int")
+    place = place_in(STATUSES, "status")
     counts = ledger.groupBy("status").agg(F.count("*").alias("job_count"))
     return counts.select("status", place.alias("status_order"), "job_count").orderBy("status_order")
 
@@ -154,7 +154,7 @@ def processed_by_worker(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("status") == "finished").alias("finished"),
     )
     numbered = with_running(
-        materialize(jobs),
+        materialize_if_large(jobs),
         ["worker_id"],
         [*newest_first("updated_at"), "job_id"],
         recency=running_total(F.lit(1)),

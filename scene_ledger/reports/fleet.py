@@ -10,8 +10,8 @@ from scene_ledger.operators.columns import flagged, is_set
 from scene_ledger.operators.ordering import running_total, with_running
 from scene_ledger.operators.quantiles import nearest_rank_percentile, ranked_values
 from scene_ledger.operators.scene_rows import with_scene
-from scene_ledger.operators.skew import hot_keys, spread_join
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.tables import FINAL_STATUSES
 
 HOUR = timedelta(hours=1)
@@ -39,8 +39,7 @@ def stale_running_jobs(
     alive = flagged(jobs.where(~silent).select("worker_id").distinct(), "worker_alive")
     endings = reports.where(F.col("status").isin(*FINAL_STATUSES)).select("job_id", "processor_id")
     hinted = stale.join(flagged(endings.distinct(), "report_waiting"), endings.columns, "left")
-    busy = hot_keys(ledger, ["worker_id"])
-    return spread_join(hinted, alive, ["worker_id"], "left", busy).select(
+    return spread_join(hinted, alive, ["worker_id"], "left", sampled=ledger).select(
         *stale.columns,
         seconds_between("last_activity", moment(now)).alias("silent_seconds"),
         is_set("worker_alive"),
@@ -107,7 +106,7 @@ def open_jobs_by_hour(ledger: DataFrame, first_hour: datetime, now: datetime) ->
         .agg(F.sum("change").alias("change"))
     )
     loads = with_running(
-        materialize(changes), ["processor_id"], ["instant"], load=running_total("change")
+        materialize_if_large(changes), ["processor_id"], ["instant"], load=running_total("change")
     )
     on_the_hour = F.col("instant") == hour_start("instant")
     busy_hours = loads.groupBy("processor_id", hour_start("instant").alias("hour_start")).agg(

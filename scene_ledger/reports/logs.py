@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions import messages, paths
-from scene_ledger.functions.text import capture
-from scene_ledger.functions.times import epoch_micros, seconds_between
+from scene_ledger.functions.text import capture, choice_at, place_in
+from scene_ledger.functions.times import micros_between, seconds_between
 from scene_ledger.operators.columns import with_parsed
-from scene_ledger.operators.ordering import greatest_before, nulls_last, running_total, with_running
+from scene_ledger.operators.ordering import (
+    greatest_before,
+    nulls_last,
+    running_least,
+    running_total,
+    with_running,
+)
 from scene_ledger.operators.scene_rows import with_scene
-from scene_ledger.operators.skew import hot_keys, spread_join
-from scene_ledger.sources.scratch import materialize
-from scene_ledger.sources.tables import LOG_DATE
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.sources.tables import FINAL_STATUSES, LOG_DATE
 
 
 def daily_volume(log: DataFrame) -> DataFrame:
@@ -62,9 +68,9 @@ def log_listing(log: DataFrame) -> DataFrame:
         ["job_id"],
         [*nulls_last("ts"), "log_id"],
         line_no=running_total(F.lit(1)),
-        previous=greatest_before(epoch_micros("ts")),
+        previous=greatest_before("ts"),
     )
-    gap = (epoch_micros("ts") - F.col("previous")).alias("gap_micros")
+    gap = micros_between("previous", "ts").alias("gap_micros")
     return numbered.select("log_id", "job_id", "line_no", "ts", "message", gap)
 
 
@@ -85,10 +91,10 @@ def logs_for_products(
 ) -> DataFrame:
     """The lines of all jobs, of any processor, that work on one of the products' `src_uri`."""
     asked = products.select("src_uri").distinct()
-    shared = hot_keys(catalog.select(paths.product_uri("uri_body").alias("src_uri")), ["src_uri"])
-    jobs = spread_join(source_products(ledger, catalog), asked, ["src_uri"], "semi", shared)
+    addresses = catalog.select(paths.product_uri("uri_body").alias("src_uri"))
+    jobs = spread_join(source_products(ledger, catalog), asked, ["src_uri"], "semi", addresses)
     # Written out, few jobs are known to be few, and Spark then leaves the log unshuffled.
-    lines = spread_join(log, materialize(jobs), ["job_id"])
+    lines = spread_join(log, materialize_if_large(jobs), ["job_id"])
     return lines.selectExpr("id AS log_id", "src_uri", "job_id", "processor_id", "ts", "message")
 
 
@@ -137,24 +143,28 @@ def run_history(log: DataFrame) -> DataFrame:
     A line that was sent twice counts once, so a repeated retry line opens no second run.
     """
     once = log.dropna(subset="ts").groupBy("job_id", "ts", "message").agg(F.min("id").alias("id"))
-    restart = messages.restart_kind("message").alias("restart")
-    status = messages.final_status("message").alias("status")
-    lines = materialize(once.select("job_id", "ts", "id", restart, status))
-
-    in_time, opens_run = F.struct("ts", "id"), F.col("restart").isNotNull().cast("int")
-    counted = with_running(lines, ["job_id"], ["ts", "id"], restarts=running_total(opens_run))
-    runs = counted.groupBy("job_id", "restarts").agg(
-        F.coalesce(F.max("restart"), F.lit("process")).alias("opened_by"),
+    # Spark aggregates numbers in a hash table, but would sort all lines again to aggregate text.
+    restart = place_in(messages.RESTART_KINDS, messages.restart_kind("message")).alias("restart")
+    outcome = place_in(FINAL_STATUSES, messages.final_status("message")).alias("outcome")
+    counted = with_running(
+        materialize_if_large(once.select("job_id", "ts", "id", restart, outcome)),
+        ["job_id"],
+        ["ts", "id"],
+        line_no=running_total(F.lit(1)),
+        restarts=running_total(F.isnotnull("restart").cast("int")),
+        first_line=running_least(F.struct("ts", "id", "restart")),
+    )
+    # A log that begins with a restart has no run before it.
+    run_no = F.col("restarts") + F.isnull("first_line.restart").cast("int")
+    opened_by = choice_at(messages.RESTART_KINDS, F.max("restart"))
+    last_outcome = F.max_by("outcome", F.when(F.isnotnull("outcome"), F.col("line_no")))
+    return counted.groupBy("job_id", run_no.alias("run_no")).agg(
+        F.coalesce(opened_by, F.lit("process")).alias("opened_by"),
         F.min("ts").alias("started"),
         F.max("ts").alias("ended"),
         F.count("*").alias("line_count"),
-        F.max_by("status", F.when(F.col("status").isNotNull(), in_time)).alias("outcome"),
+        choice_at(FINAL_STATUSES, last_outcome).alias("outcome"),
     )
-    # A log that begins with a restart has no run before it.
-    first_runs = lines.groupBy("job_id").agg(F.min_by(1 - opens_run, in_time).alias("first_runs"))
-    numbered = spread_join(runs, first_runs, ["job_id"], hot=hot_keys(lines, ["job_id"]))
-    run_no = (F.col("restarts") + F.col("first_runs")).alias("run_no")
-    return numbered.select("job_id", run_no, *runs.drop("job_id", "restarts").columns)
 
 
 def ledger_log_audit(ledger: DataFrame, log: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from scene_ledger.functions import paths, scenes
 from scene_ledger.functions.text import last_segment
 from scene_ledger.operators.columns import flagged, is_set, with_parsed
 from scene_ledger.operators.scene_rows import dated_scenes, with_scene
-from scene_ledger.operators.skew import hot_keys, spread_join
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.operators.skew import spread_join
+from scene_ledger.sources.scratch import materialize, materialize_if_large
 
 
 def outputs(ledger: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ def outdated_outputs(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     finished = ledger.where(F.col("status") == "finished")
     done = with_scene(finished.select("id", "processor_id", "src_product_id"), versions)
-    compared = spread_join(done, newest, same_scene, hot=hot_keys(versions, same_scene))
-    behind = materialize(compared.where(F.col("baseline") < F.col("newest_baseline")))
+    compared = spread_join(done, newest, same_scene, sampled=versions)
+    behind = materialize_if_large(compared.where(F.col("baseline") < F.col("newest_baseline")))
     taken = ledger.selectExpr("processor_id", "src_product_id AS newest_id")
     return spread_join(behind, flagged(taken, "already_taken"), taken.columns, "left").select(
         F.col("id").alias("job_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.operators.columns import flagged, union_all
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.removal import PRODUCT_LISTS, product_ids, without_products
 from scene_ledger.sources.tables import CATALOG, DATASETS, LINEAGE, PRODUCTS, SPATIAL_CACHE, Table
 
@@ -92,6 +92,6 @@ def _lineage_rows(lineage: DataFrame, datasets: DataFrame) -> DataFrame:
     edges = lineage.groupBy(*LINEAGE.columns).agg(F.count("*").alias("lineage_rows"))
     for end in LINEAGE.columns:
         products = datasets.selectExpr(f"id AS {end}", f"dataset_type_ref AS product_of_{end}")
-        edges = spread_join(edges, products, [end], "left", hot_keys(lineage, [end]))
+        edges = spread_join(edges, products, [end], "left", sampled=lineage)
     ends = F.array_distinct(F.array(*(f"product_of_{end}" for end in LINEAGE.columns)))
     return edges.select(F.explode(ends).alias("dataset_type_ref"), "lineage_rows")

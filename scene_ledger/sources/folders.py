@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scene_ledger.errors import InputError
 from scene_ledger.sources.scratch import new_folder
-from scene_ledger.sources.store import Store, TableFiles, Version
+from scene_ledger.sources.store import Store, Version
+from scene_ledger.sources.stored_table import TableFiles
 from scene_ledger.sources.tables import INPUT_TABLES, Table
 
 
@@ -40,8 +41,8 @@ def open_folder(spark: SparkSession, folder: str) -> Version:
     latest = Store(spark, folder).latest()
     if latest.number:
         return latest
-    inputs = {table.name: TableFiles([input_path(latest.root, table)]) for table in INPUT_TABLES}
-    return replace(latest, tables=inputs)
+    paths = {table.name: input_path(latest.root, table) for table in INPUT_TABLES}
+    return replace(latest, tables={name: TableFiles({path: None}) for name, path in paths.items()})
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

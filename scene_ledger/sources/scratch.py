@@ -10,11 +10,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scene_ledger.errors import InputError
+from scene_ledger.operators.sizes import is_small
 from scene_ledger.sources.files import OwnFolder
+from scene_ledger.sources.writing import write_observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +52,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scope.remove()
 
 
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Compute the rows once; return them as read back, with the figures of `write_observed`."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    seen = write_observed(rows, path, **aggregates)
+    return spark.read.schema(rows.schema).parquet(path), seen
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute the rows once; return them as read back, with their number."""
+    rows, seen = materialize_observed(rows)
+    return rows, seen["rows"]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once; return them as read back."""
+    return materialize_observed(rows)[0]
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare rows for being used several times. Small ones are quicker to compute again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 class ScratchTable:
     """An intermediate table that grows by one piece per pass of a loop and reads as one scan."""
 
@@ -63,22 +88,11 @@ class ScratchTable:
     def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Write another piece; return it as read back, with its number of rows."""
         path = f"{self._folder}/{len(self._pieces)}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        count = write_observed(rows, path)["rows"]
         self._pieces.append(path)
         self._schema = rows.schema
-        return self._spark.read.schema(self._schema).parquet(path), written.get["rows"]
+        return self._spark.read.schema(self._schema).parquet(path), count
 
     def read(self) -> DataFrame:
         """All pieces so far."""
         return self._spark.read.schema(self._schema).parquet(*self._pieces)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute the rows once; return them as read back, with their number."""
-    return ScratchTable(rows.sparkSession).add(rows)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once; return them as read back."""
-    return materialize_counted(rows)[0]

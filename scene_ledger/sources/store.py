@@ -1,44 +1,33 @@
 """Parquet tables that change together, one numbered version at a time.
 
-Data folders are written once and never touched again. A version is a small JSON file that lists
-the folders of every table; creating that file is the commit. A job that stops earlier leaves
-only folders that no version lists, so readers never see half a change.
-
-    _versions/0000000007.json
-    process_executions/part=.../*.parquet
-    job_log/part=.../log_date=2024-10-01/*.parquet
-
-Changing a few rows of a large table writes only those rows, as a patch that readers lay over the
-table. Patches are folded together, or into the table, once they pile up.
+A version is a small JSON file, such as `_versions/0000000007.json`, that lists the folders of
+every table. A job first writes new folders and then creates the next such file; that is its
+commit. If it stops earlier it leaves only folders that no version lists, so readers never see
+half a change, and running it again is safe.
 """
 
 from __future__ import annotations
 
 import bisect
 import json
-import posixpath
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scene_ledger.errors import ConcurrentCommitError, UnknownNameError
 from scene_ledger.session import concurrently
 from scene_ledger.sources import files
 from scene_ledger.sources.scratch import scratch_scope
-from scene_ledger.sources.tables import LOG_DATE, Table
+from scene_ledger.sources.stored_table import StoredTable, TableFiles
+from scene_ledger.sources.tables import Table
 
-MAX_PATCHES = 8
-MAX_PATCHED_SHARE = 0.2
-COMMIT_ATTEMPTS = 10
+JOB_ATTEMPTS = 10
 
-_PART_PREFIX = "part="
-_PATCH_NO = "_patch_no"
-_REMOVED = "_removed"
+# Stands for the store's folder in a version file, so that a store can be moved or copied.
+_HERE = "./"
 
 
 @dataclass(frozen=True)
@@ -59,27 +48,16 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or overwrite rows by key, and take out the rows in `removed`."""
+    """Insert or overwrite rows by key. Those for which `removed` holds are deleted instead."""
 
     table: Table
     rows: DataFrame
-    removed: DataFrame | None = None
+    removed: Column | None = None
 
 
 Change = Replace | Append | Upsert
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table's rows lie in one version. Row counts cover what the store wrote itself."""
-
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    part_rows: int = 0
-    patch_rows: int = 0
-    last_id: int | None = None
-
-
 @dataclass(frozen=True)
 class Version:
     """One consistent state of all tables, with `marks` in which jobs note how far they got.
@@ -93,30 +71,23 @@ class Version:
     number: int = 0
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     marks: Mapping[str, int | str] = field(default_factory=dict)
+    _last_input_ids: dict[str, int | None] = field(default_factory=dict, repr=False, compare=False)
 
     def files(self, table: Table) -> TableFiles:
         """The folders of a table; none if it was never written."""
         return self.tables.get(table.name, TableFiles())
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or those that equal a row of `matching` in all of that frame's columns.
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows; none if it was never written."""
+        return self._stored(table).read()
 
-        Matching comes before patching, so looking up a small batch never shuffles the table.
-        """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else _join_on_all(table, rows, matching, "left_semi")
-
-        rows = narrowed(self._read_parts(table, self.files(table).parts))
-        if not self.files(table).patches:
-            return rows
-        untouched = _join_on_all(table, rows, self._read_patches(table).select(*table.key), "anti")
-        patched = self._newest_patches(table).where(~F.col(_REMOVED)).select(*table.columns)
-        return untouched.unionByName(table.with_day(narrowed(patched)))
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of a table that equal a row of `keys` in all of that frame's columns."""
+        return self._stored(table).lookup(keys)
 
-    def added_since(self, earlier: Version, table: Table) -> DataFrame:
-        """The rows that an append-only table has gained since an earlier version."""
-        return self._read_parts(table, self.files(table).parts[len(earlier.files(table).parts) :])
+    def last_appended(self, table: Table) -> DataFrame:
+        """The rows of the latest append to an append-only table."""
+        return self._stored(table).last_appended()
 
     def last_id(self, table: Table) -> int:
         """The greatest value that the table's sequence column has ever held, 0 if none."""
@@ -124,110 +95,44 @@ class Version:
         return 0 if last_id is None else last_id
 
     def stage(self, *changes: Change) -> Version:
-        """Write changes to different tables, and return the draft that includes them.
+        """Write changes to different tables side by side, and return the draft that has them.
 
         Appends and upserts without rows are dropped; if that leaves none, this version returns.
         """
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"one change per table at a time, got {names}")
-        written = concurrently(self.spark, (partial(self._apply, change) for change in changes))
-        changed = {name: held for name, held in zip(names, written) if held}
+        written = concurrently(self.spark, (partial(self._write, change) for change in changes))
+        changed = {name: held for name, held in zip(names, written) if held is not None}
         return replace(self, tables={**self.tables, **changed}) if changed else self
 
     def mark(self, name: str, value: int | str) -> Version:
         """The draft that also holds this note."""
         return replace(self, marks={**self.marks, name: value})
 
+    def _stored(self, table: Table) -> StoredTable:
+        return StoredTable(self.spark, self.root, table, self.files(table))
+
     def _last_id(self, table: Table) -> int | None:
+        """The store notes it with every write. Only an input that it points to needs a scan."""
         held = self.files(table)
         if held.last_id is not None or not (table.sequence and held.parts):
             return held.last_id
-        return self._read_parts(table, held.parts).agg(F.max(table.sequence)).first()[0]
-
-    def _read_folders(self, table: Table, siblings: Sequence[str]) -> DataFrame:
-        parent, name = posixpath.split(siblings[0])
-        if not name.startswith(_PART_PREFIX):
-            return table.with_day(self.spark.read.schema(table.ddl).parquet(*siblings))
-        day = {LOG_DATE: "date"} if table.day_of else {}
-        stored = replace(table, columns={**table.columns, **day})
-        reader = self.spark.read.schema(stored.ddl).option("basePath", parent)
-        return reader.parquet(*siblings).select(*stored.columns)
-
-    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        by_parent = groupby(parts, posixpath.dirname)
-        scans = [self._read_folders(table, list(siblings)) for _, siblings in by_parent]
-        return reduce(DataFrame.union, scans) if scans else table.with_day(table.empty(self.spark))
-
-    def _read_patches(self, table: Table) -> DataFrame:
-        schema = f"{table.ddl}, {_REMOVED} boolean, {_PATCH_NO} int"
-        return self.spark.read.schema(schema).parquet(*self.files(table).patches)
-
-    def _newest_patches(self, table: Table) -> DataFrame:
-        patches = self._read_patches(table)
-        if len(self.files(table).patches) == 1:
-            return patches
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_PATCH_NO))
-        ranked = patches.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
-
-    def _apply(self, change: Change) -> TableFiles | None:
-        table, rows = change.table, change.table.conform(change.rows)
-        held = replace(self.files(table), last_id=self._last_id(table))
+        if table.name not in self._last_input_ids:
+            greatest = self.read(table).agg(F.max(table.sequence))
+            self._last_input_ids[table.name] = greatest.first()[0]
+        return self._last_input_ids[table.name]
+
+    def _write(self, change: Change) -> TableFiles | None:
+        held = replace(self.files(change.table), last_id=self._last_id(change.table))
+        before = StoredTable(self.spark, self.root, change.table, held)
         if isinstance(change, Replace):
-            return self._add_part(table, rows, TableFiles(last_id=held.last_id))
-        if not held.patches and (isinstance(change, Append) or not held.parts):
-            grown = self._add_part(table, rows, held)
-            return grown if grown.part_rows > held.part_rows else None
-        patch = rows.withColumn(_REMOVED, F.lit(False))
-        if isinstance(change, Upsert) and change.removed is not None:
-            patch = patch.union(table.conform(change.removed).withColumn(_REMOVED, F.lit(True)))
-        held = self._with_room_for_patch(table, held)
-        grown = self._add_patch(table, patch, held)
-        return grown if grown.patch_rows > held.patch_rows else None
-
-    def _with_room_for_patch(self, table: Table, held: TableFiles) -> TableFiles:
-        if len(held.patches) < MAX_PATCHES:
-            return held
-        if held.patch_rows > MAX_PATCHED_SHARE * held.part_rows:
-            return self._add_part(table, self.read(table), TableFiles(last_id=held.last_id))
-        unpatched = replace(held, patches=(), patch_rows=0)
-        return self._add_patch(table, self._newest_patches(table), unpatched)
-
-    def _add_part(self, table: Table, rows: DataFrame, held: TableFiles) -> TableFiles:
-        folders = table.partition_by
-        if table.day_of:
-            # Rebalancing gathers each day's rows in few files, yet splits a very full day.
-            rows, folders = table.with_day(rows).hint("rebalance", LOG_DATE), (LOG_DATE,)
-        path, count, held = self._write(table, rows, held, folders)
-        return replace(held, parts=[*held.parts, path], part_rows=held.part_rows + count)
-
-    def _add_patch(self, table: Table, rows: DataFrame, held: TableFiles) -> TableFiles:
-        numbered = rows.withColumn(_PATCH_NO, F.lit(len(held.patches)))
-        path, count, held = self._write(table, numbered, held)
-        return replace(held, patches=[*held.patches, path], patch_rows=held.patch_rows + count)
-
-    def _write(
-        self, table: Table, rows: DataFrame, held: TableFiles, folders: Sequence[str] = ()
-    ) -> tuple[str, int, TableFiles]:
-        path = f"{self.root}/{table.name}/{_PART_PREFIX}v{self.number + 1}-{uuid.uuid4().hex}"
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
-        greatest_id = F.max(table.sequence or F.lit(None).cast("bigint"))
-        last_id = F.greatest(greatest_id, F.lit(held.last_id))
-        written = Observation()
-        observed = rows.observe(written, F.count("*").alias("rows"), last_id.alias("last_id"))
-        observed.write.partitionBy(*folders).parquet(path)
-        return path, written.get["rows"], replace(held, last_id=written.get["last_id"])
-
-
-def _join_on_all(table: Table, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on all columns of `other`; null equals null where the table allows it."""
-    equal = [
-        f"{name} {'=' if name in table.required else '<=>'} _other_{name}" for name in other.columns
-    ]
-    renamed = other.toDF(*(f"_other_{name}" for name in other.columns))
-    return rows.join(renamed, F.expr(" AND ".join(equal)), how)
+            after = before.replaced(change.rows)
+        elif isinstance(change, Append):
+            after = before.appended(change.rows)
+        else:
+            after = before.upserted(change.rows, change.removed)
+        return None if after is before else after.files
 
 
 class Store:
@@ -238,47 +143,83 @@ class Store:
         self.root = files.absolute(spark, str(root))
 
     def latest(self) -> Version:
-        """The newest complete version; the empty version 0 in a new store."""
+        """The newest complete version; the empty version 0 in a new store.
+
+        It is found by bisection, since a stream leaves too many versions to list them each time.
+        """
         beyond = 1
         while self._has(beyond):
             beyond *= 2
-        newest = bisect.bisect_left(range(1, beyond), True, key=lambda n: not self._has(n))
-        return self.version(newest) if newest else Version(self.spark, self.root)
+        numbers = range(1, beyond)
+        newest = bisect.bisect_left(numbers, True, lo=beyond // 2, key=lambda n: not self._has(n))
+        return self._read_version(newest) if newest else Version(self.spark, self.root)
 
     def version(self, number: int) -> Version:
         """The version with this number, however many came after it."""
         if not self._has(number):
             raise UnknownNameError(f"{self.root} has no version {number}")
-        listed = json.loads(files.read_text(self.spark, self._version_file(number)))
-        tables = {name: TableFiles(**held) for name, held in listed["tables"].items()}
-        return Version(self.spark, self.root, number, tables, listed["marks"])
+        return self._read_version(number)
 
     def commit(self, draft: Version) -> Version:
         """Make a draft the next version, unless the version it started from is outdated."""
         number = draft.number + 1
-        tables = {name: asdict(held) for name, held in draft.tables.items()}
+        relative = partial(_with_prefix, f"{self.root}/", _HERE)
+        tables = {name: asdict(held.with_paths(relative)) for name, held in draft.tables.items()}
         listed = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
         if not files.create_text(self.spark, self._version_file(number), listed):
             raise ConcurrentCommitError(f"version {number} of {self.root} exists already")
         return replace(draft, number=number)
 
     def update(self, job: Callable[[Version], Version]) -> Version:
-        """Run a job on the latest version and commit its draft, starting over if overtaken.
+        """Run a job on the latest version and commit the draft that it returns.
 
-        A job that returns the version it was given commits nothing.
+        A job that returns the version it was given commits nothing. Jobs that write different
+        tables may run at the same time. Of two that write the same one, the slower starts over.
         """
-        for _ in range(COMMIT_ATTEMPTS):
+        for _ in range(JOB_ATTEMPTS):
             base = self.latest()
             with scratch_scope(self.spark):
                 draft = job(base)
+            committed = base if draft is base else self._commit_beside_others(base, draft)
+            if committed:
+                return committed
+        raise ConcurrentCommitError(f"overtaken {JOB_ATTEMPTS} times in {self.root}")
+
+    def _commit_beside_others(self, base: Version, draft: Version) -> Version | None:
+        """Commit what a draft changed on top of what others did; None if the two clash."""
+        latest = base
+        while True:
+            tables = _merged(base.tables, draft.tables, latest.tables)
+            marks = _merged(base.marks, draft.marks, latest.marks)
+            if tables is None or marks is None:
+                return None
             try:
-                return base if draft is base else self.commit(draft)
+                return self.commit(replace(latest, tables=tables, marks=marks))
             except ConcurrentCommitError:
-                continue
-        raise ConcurrentCommitError(f"overtaken {COMMIT_ATTEMPTS} times in {self.root}")
+                latest = self.version(latest.number + 1)
+
+    def _read_version(self, number: int) -> Version:
+        listed = json.loads(files.read_text(self.spark, self._version_file(number)))
+        absolute = partial(_with_prefix, _HERE, f"{self.root}/")
+        tables = {
+            name: TableFiles(**held).with_paths(absolute) for name, held in listed["tables"].items()
+        }
+        return Version(self.spark, self.root, number, tables, listed["marks"])
 
     def _has(self, number: int) -> bool:
         return files.exists(self.spark, self._version_file(number))
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
+
+
+def _with_prefix(old: str, new: str, path: str) -> str:
+    return new + path.removeprefix(old) if path.startswith(old) else path
+
+
+def _merged(base: Mapping, ours: Mapping, theirs: Mapping) -> dict | None:
+    """Their entries with our changes; None if both changed the same one."""
+    changed = {name: value for name, value in ours.items() if value != base.get(name)}
+    if any(theirs.get(name) != base.get(name) for name in changed):
+        return None
+    return {**theirs, **changed}

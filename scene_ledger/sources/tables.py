@@ -1,7 +1,7 @@
 """Declared schemas of the input tables. All timestamps are zoneless and meant as UTC."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ class Table:
     Attributes:
         columns: SQL types by column name.
         key: Columns that identify a row.
+        other_keys: Further sets of columns whose values never repeat.
         required: Columns that are never null.
+        allowed: For some columns, the only values besides null that they may hold.
         sequence: Column whose greatest value the store remembers, so that none is used twice.
         partition_by: Columns with few values that become folders.
         day_of: Timestamp whose day becomes a folder, and the extra column `log_date`.
@@ -31,7 +33,9 @@ class Table:
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    other_keys: tuple[tuple[str, ...], ...] = ()
     required: tuple[str, ...] = ()
+    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     sequence: str | None = None
     partition_by: tuple[str, ...] = ()
     day_of: str | None = None
@@ -61,6 +65,7 @@ class Table:
         return self.conform(spark.range(1).select(), fill=True).limit(0)
 
 
+# The catalog: one row per address at which a dataset lies.
 CATALOG = Table(
     "dataset_location",
     {
@@ -75,8 +80,13 @@ CATALOG = Table(
     sort_by=("id",),
 )
 
+# The part of the catalog from which work is handed out, under the same ids.
 WORK_CATALOG = replace(CATALOG, name="work_location")
 
+# A processor has at most one job per scene.
+PROCESSOR_AND_SCENE = ("processor_id", "src_product_id")
+
+# The ledger: every job in its present state. `src_product_id` is the id of a catalog row.
 LEDGER = Table(
     "process_executions",
     {
@@ -94,14 +104,14 @@ LEDGER = Table(
         "err_msg": "string",
     },
     key=("id",),
+    other_keys=(PROCESSOR_AND_SCENE,),
     required=("id", "processor_id", "src_product_id", "status", "updated_at"),
+    allowed={"status": STATUSES, "action": JOB_ACTIONS},
     sequence="id",
     sort_by=("id",),
 )
 
-# The ledger's second key: a processor has at most one job per scene.
-PROCESSOR_AND_SCENE = ("processor_id", "src_product_id")
-
+# What workers and the ledger have said about each job. Ids follow the order of arrival.
 LOG = Table(
     "job_log",
     {"id": "bigint", "job_id": "bigint", "message": "string", "ts": "timestamp_ntz"},
@@ -112,6 +122,7 @@ LOG = Table(
     sort_by=("id",),
 )
 
+# Workers' calls that end a job. A call may be delivered more than once.
 REPORTS = Table(
     "job_reports",
     {
@@ -127,6 +138,7 @@ REPORTS = Table(
     required=("seq", "ts"),
 )
 
+# Workers' calls for a next job. A call may be delivered more than once.
 REQUESTS = Table(
     "job_requests",
     {
@@ -144,6 +156,7 @@ REQUESTS = Table(
     required=("request_id", "ts"),
 )
 
+# Every indexed dataset, with the product that it belongs to.
 DATASETS = Table(
     "datasets",
     {"id": "string", "dataset_type_ref": "bigint", "added": "timestamp_ntz"},
@@ -151,12 +164,14 @@ DATASETS = Table(
     required=("id", "dataset_type_ref"),
 )
 
+# Edges from a derived dataset to a dataset that it was made from.
 LINEAGE = Table(
     "dataset_source",
     {"dataset_ref": "string", "source_dataset_ref": "string"},
     required=("dataset_ref", "source_dataset_ref"),
 )
 
+# The catalog browser's copy of each dataset's time and tile.
 SPATIAL_CACHE = Table(
     "dataset_spatial",
     {
@@ -169,6 +184,7 @@ SPATIAL_CACHE = Table(
     required=("id", "dataset_type_ref"),
 )
 
+# The few products, each with its cached extent, related products and cache entries.
 PRODUCTS = Table(
     "dataset_type",
     {
@@ -185,6 +201,7 @@ PRODUCTS = Table(
     required=("id", "name"),
 )
 
+# The entries of the tile file, with their geometry as GeoJSON text.
 TILE_GRID = Table(
     "tile_grid",
     {"entry_no": "bigint", "name": "string", "geometry": "string"},
@@ -192,6 +209,7 @@ TILE_GRID = Table(
     required=("entry_no",),
 )
 
+# Switches and constants as JSON text.
 SETTINGS = Table(
     "global_settings",
     {"variable_name": "string", "value": "string"},

@@ -10,7 +10,7 @@ from scene_ledger.errors import InputError, UnknownNameError
 from scene_ledger.functions import geometry
 from scene_ledger.operators.columns import with_parsed
 from scene_ledger.sources import files
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize_counted
 
 
 def read_tile_file(spark: SparkSession, path: str) -> DataFrame:
@@ -20,12 +20,17 @@ def read_tile_file(spark: SparkSession, path: str) -> DataFrame:
     entries = spark.read.json(path, "name string, geometry string", multiLine=True, mode="FAILFAST")
     # A JSON array cannot be split, so its entries are read in order.
     numbered = entries.select(F.monotonically_increasing_id().alias("entry_no"), "name", "geometry")
+    complaint = f"the tile file {path} is not a valid JSON array of tiles"
     try:
-        return materialize(numbered)
+        grid, count = materialize_counted(numbered)
     except Py4JJavaError as error:
         if "MALFORMED_RECORD_IN_PARSING" not in str(error):
             raise
-        raise InputError(f"the tile file {path} is not a valid JSON array of tiles") from error
+        raise InputError(complaint) from error
+    # Spark takes a blank file for no entries, and a lone object for one.
+    if count <= 1 and not _starts_an_array(spark, path):
+        raise InputError(complaint)
+    return grid
 
 
 def current_tiles(grid: DataFrame) -> DataFrame:
@@ -49,3 +54,8 @@ def tile_geometry(grid: DataFrame, name: str) -> dict:
         return json.loads(found["geometry"] or "")
     except json.JSONDecodeError as error:
         raise InputError(f"tile {name!r} has no readable geometry") from error
+
+
+def _starts_an_array(spark: SparkSession, path: str) -> bool:
+    text = spark.read.text(path, wholetext=True)
+    return not text.where(F.col("value").rlike(r"^\uFEFF?\s*\[")).isEmpty()

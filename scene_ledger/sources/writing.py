@@ -1,0 +1,20 @@
+"""Writing Parquet while taking figures from the rows, which saves a second pass over them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+# A folder is only ever read after its write has returned, so it needs no marker file.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def write_observed(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **aggregates: Column
+) -> dict:
+    """Write to a new folder; return the number of `rows` and the value of each aggregate."""
+    seen = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    observed = rows.observe(seen, F.expr("count(*) AS rows"), *named)
+    observed.write.options(**_NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(path)
+    return seen.get

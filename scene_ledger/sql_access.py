@@ -1,5 +1,7 @@
 """The tables, address parsers, lookups and dashboard views under their names in Spark SQL."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from scene_ledger.functions import paths, scenes
@@ -13,6 +15,14 @@ def _field(pattern: str) -> str:
     return f"nullif(regexp_extract(address, r'{rightmost(pattern)}', 1), '')"
 
 
+def _without_ending(text: str, *endings: str) -> str:
+    return rf"regexp_replace({text}, r'({'|'.join(map(re.escape, endings))})\z', '')"
+
+
+def _product_name(address: str) -> str:
+    return _without_ending(f"substring_index({address}, '/', -1)", paths.METADATA_ENDING)
+
+
 # The patterns are those of the column functions, so that SQL users get the same values.
 PARSERS = {
     "scene_baseline(address STRING) RETURNS INT": f"CAST({_field(scenes.BASELINE)} AS INT)",
@@ -22,10 +32,9 @@ PARSERS = {
             regexp_replace({_field(scenes.ACQUIRED)}, r'{scenes.COMPACT_TIME}', '{scenes.ISO_TIME}')
             AS TIMESTAMP_NTZ)""",
     "product_uri(address STRING) RETURNS STRING": f"""
-        's3:' || regexp_replace(address, r'{paths.METADATA_ENDING}', '')
+        's3:' || {_without_ending("address", paths.METADATA_ENDING, paths.ITEM_METADATA_ENDING)}
         || '{paths.PRODUCT_ENDING}'""",
-    "product_name(address STRING) RETURNS STRING": f"""
-        regexp_replace(substring_index(address, '/', -1), r'{paths.SHORT_METADATA_ENDING}', '')""",
+    "product_name(address STRING) RETURNS STRING": _product_name("address"),
 }
 
 LOOKUPS = {
@@ -37,8 +46,8 @@ LOOKUPS = {
         WHERE worker_id = worker""",
     "logs_by_job(job BIGINT) RETURNS TABLE": """
         SELECT id AS log_id, ts, message FROM job_log WHERE job_id = job""",
-    "product_of_job(wanted BIGINT) RETURNS STRING": """
-        SELECT max(product_name(uri_body))
+    "product_of_job(wanted BIGINT) RETURNS STRING": f"""
+        SELECT max({_product_name("uri_body")})
         FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id
         WHERE job.id = wanted""",
     "power_is_on() RETURNS BOOLEAN": """

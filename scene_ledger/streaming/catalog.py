@@ -35,7 +35,7 @@ def _source_scenes(rows: DataFrame) -> DataFrame:
 
 def _shares(version: Version, scenes: DataFrame, inserted: bool) -> DataFrame:
     """What each scene adds to its tile's row."""
-    jobs = version.read(LEDGER, matching=scenes.selectExpr("id AS src_product_id"))
+    jobs = version.lookup(LEDGER, scenes.selectExpr("id AS src_product_id"))
     taken = flagged(jobs.selectExpr("src_product_id AS id").distinct(), "taken")
     return with_tile_and_time(scenes.join(taken, "id", "left")).select(
         "tile",

@@ -63,7 +63,7 @@ def _both_feeds(log: DataFrame, reports: DataFrame) -> DataFrame:
 def _blocks(events: DataFrame, neighbour: int) -> DataFrame:
     """The jobs and time blocks in which partners of the events can lie."""
     both = F.array("block", F.col("block") + neighbour)
-    return events.select("job_id", F.explode(both).alias("block")).distinct()
+    return events.select("job_id", F.explode(both).alias("block"))
 
 
 def _micros() -> Column:
@@ -76,9 +76,9 @@ def _stage_events(version: Version, events: DataFrame) -> Version:
     first_calls = calls.groupBy("job_id", "ts", "block").agg(F.min("seq").alias("seq"))
     draft = version.stage(Append(FAILURE_REPORTS, first_calls))
 
-    reopened = draft.read(FAILED_STEPS, matching=_blocks(calls, -1))
+    reopened = draft.lookup(FAILED_STEPS, _blocks(calls, -1))
     failures = union_all([events.where(F.col("seq").isNull()), reopened]).drop("seq")
-    nearby = draft.read(FAILURE_REPORTS, matching=_blocks(failures, +1))
+    nearby = draft.lookup(FAILURE_REPORTS, _blocks(failures, +1))
     probes, answers = failures.select("*", _micros()), nearby.select("*", _micros())
     matched = least_within(probes, answers, ["job_id"], "micros", "seq", GRACE_MICROS)
     return draft.stage(Upsert(FAILED_STEPS, matched))

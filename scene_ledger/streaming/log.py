@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.messages import is_skip_message
 from scene_ledger.functions.times import seconds_between
+from scene_ledger.jobs.ledger import jobs_named_in
 from scene_ledger.jobs.log import stage_log_lines
 from scene_ledger.operators.scene_rows import with_tile
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.clouds import cover_lines, job_scenes
 from scene_ledger.reports.logs import merge_log_summaries, summarize_logs
 from scene_ledger.reports.steps import step_events
+from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Upsert, Version
-from scene_ledger.sources.tables import LEDGER, LOG, WORK_CATALOG, Table
+from scene_ledger.sources.tables import LOG, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob, stage_merged
 
 STEP_EVENTS = Table(
@@ -101,18 +103,15 @@ def cloud_skips_by_tile(version: Version) -> DataFrame:
     )
 
 
-def _jobs_of(version: Version, rows: DataFrame) -> DataFrame:
-    return version.read(LEDGER, matching=rows.selectExpr("job_id AS id").distinct())
-
-
 def _totals(rows: DataFrame, key: str, *summed: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("line_count", *summed))
     return rows.groupBy(key).agg(*sums, F.max("last").alias("last"))
 
 
 def _stage_step_events(version: Version, lines: DataFrame) -> Version:
-    jobs = _jobs_of(version, lines).selectExpr("id AS job_id", "processor_id", "worker_id")
-    tagged = spread_join(step_events(lines), jobs, ["job_id"], "left", hot_keys(lines, ["job_id"]))
+    jobs = jobs_named_in(version, lines).selectExpr("id AS job_id", "processor_id", "worker_id")
+    jobs = materialize_if_large(jobs)
+    tagged = spread_join(step_events(lines), jobs, ["job_id"], "left", sampled=lines)
     return version.stage(Append(STEP_EVENTS, tagged))
 
 
@@ -134,14 +133,18 @@ def _stage_job_progress(version: Version, lines: DataFrame) -> Version:
     return stage_merged(version, JOB_PROGRESS, summarize_logs(lines), merge_log_summaries)
 
 
-def _stage_worker_signs(version: Version, lines: DataFrame) -> Version:
+def _signs_of_life(lines: DataFrame) -> DataFrame:
+    timed = lines.dropna(subset="ts")
+    return timed.selectExpr("job_id", "1 AS line_count", "struct(ts, id, job_id) AS last")
+
+
+def _stage_worker_signs(version: Version, signs: DataFrame) -> Version:
     def by_worker(rows: DataFrame) -> DataFrame:
         return _totals(rows, "worker_id")
 
-    timed = lines.dropna(subset="ts")
-    signs = timed.selectExpr("job_id", "1 AS line_count", "struct(ts, id, job_id) AS last")
-    workers = _jobs_of(version, timed).selectExpr("id AS job_id", "worker_id").dropna()
-    news = by_worker(_totals(signs, "job_id").join(workers, "job_id"))
+    per_job = materialize_if_large(_totals(signs, "job_id"))
+    workers = jobs_named_in(version, per_job).selectExpr("id AS job_id", "worker_id").dropna()
+    news = by_worker(per_job.join(workers, "job_id"))
     return stage_merged(version, WORKER_SIGNS, news, by_worker)
 
 
@@ -155,8 +158,10 @@ def _stage_tile_skips(version: Version, figures: DataFrame) -> Version:
     def by_tile(rows: DataFrame) -> DataFrame:
         return _totals(rows, "tile", "total_cc")
 
-    scenes = job_scenes(_jobs_of(version, figures), version.read(WORK_CATALOG))
-    news = by_tile(with_tile(_totals(figures, "job_id", "total_cc").join(scenes, "job_id")))
+    per_job = materialize_if_large(_totals(figures, "job_id", "total_cc"))
+    jobs = materialize_if_large(jobs_named_in(version, per_job).select("id", "src_product_id"))
+    scenes = job_scenes(jobs, version.read(WORK_CATALOG))
+    news = by_tile(with_tile(per_job.join(scenes, "job_id")))
     return stage_merged(version, TILE_SKIPS, news, by_tile)
 
 
@@ -164,5 +169,5 @@ LOG_STREAM = StreamJob("append_log", [LOG], stage_log_lines)
 STEP_EVENT_STREAM = StreamJob("step_events", [LOG], _stage_step_events)
 OUTCOME_STREAM = StreamJob("outcome_windows", [LOG], _stage_hours, _count_by_hour, "update")
 PROGRESS_STREAM = StreamJob("job_progress", [LOG], _stage_job_progress)
-WORKER_STREAM = StreamJob("worker_last_seen", [LOG], _stage_worker_signs)
+WORKER_STREAM = StreamJob("worker_last_seen", [LOG], _stage_worker_signs, _signs_of_life)
 CLOUD_STREAM = StreamJob("cloud_skips", [LOG], _stage_tile_skips, _skip_figures)

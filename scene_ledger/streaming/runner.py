@@ -113,5 +113,5 @@ def stage_merged(
     The table is the stream's state, so nothing needs a watermark and no row is ever too late.
     """
     news = materialize(table.conform(news))
-    stored = version.read(table, matching=news.select(*table.key))
+    stored = version.lookup(table, news.select(*table.key))
     return version.stage(Upsert(table, merge(stored.union(news))))

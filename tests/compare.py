@@ -1,13 +1,18 @@
 """Comparing a Spark result with DuckDB's."""
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from scene_ledger.sources.tables import INPUT_TABLES
 
+QUERIES_AT_A_TIME = 5
+
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the folder's tables as views."""
@@ -26,9 +31,48 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
     """The result has the statement's columns and rows."""
+    _assert_matches_sql(result.columns, result.collect(), folder, statement)
+
+
+class Results:
+    """What queries return on one folder, for the selected tests that use the requesting fixture.
+
+    On small tables a query leaves most cores idle, so several run at a time. The error of one
+    that fails is raised in its own test, which must name it in the parameter `name`.
+    """
+
+    def __init__(
+        self,
+        request: pytest.FixtureRequest,
+        spark: SparkSession,
+        queries: Mapping[str, Callable[[SparkSession, str], DataFrame]],
+        folder: str | Path,
+    ):
+        def run(name: str) -> tuple[list[str], list[Row]]:
+            result = queries[name](spark, str(folder))
+            return result.columns, result.collect()
+
+        tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+        names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+        with ThreadPoolExecutor(QUERIES_AT_A_TIME) as pool:
+            self._runs = {name: pool.submit(run, name) for name in names}
+        self._folder = folder
+
+    def rows(self, name: str) -> list[Row]:
+        """The rows of a query."""
+        return self._runs[name].result()[1]
+
+    def assert_matches_sql(self, name: str, statement: str) -> None:
+        """A query has the statement's columns and rows."""
+        _assert_matches_sql(*self._runs[name].result(), self._folder, statement)
+
+
+def _assert_matches_sql(
+    columns: list[str], rows: list[Row], folder: str | Path, statement: str
+) -> None:
     expected = duck(folder).sql(statement)
-    assert result.columns == expected.columns
-    assert_same_rows([tuple(row) for row in result.collect()], expected.fetchall())
+    assert columns == expected.columns
+    assert_same_rows([tuple(row) for row in rows], expected.fetchall())
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from scene_ledger.operators import ordering, skew
 from scene_ledger.session import get_session
 from scene_ledger.sources.store import Store
+from tests.large import paths_of_large_data
 
 pytest.register_assert_rewrite("tests.compare", "tests.laws")
 
@@ -18,6 +18,7 @@ pytest.register_assert_rewrite("tests.compare", "tests.laws")
 def spark(tmp_path_factory):
     """A session in a zone with clock changes, so that any dependence on the zone shows."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -43,12 +44,10 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(spark):
     """Make a handful of rows take the paths of large data: sliced windows and salted joins."""
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
+    with paths_of_large_data(spark):
+        yield
 
 
 @pytest.fixture

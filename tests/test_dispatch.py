@@ -124,17 +124,10 @@ def test_sorted_requests_are_filed_once_by_action(store):
     assert values(refused, "request_id", "verdict") == [(3, "invalid_action")]
 
 
-def candidate_lists(folder):
-    """For each valid request its lane, and for each lane its candidates in order."""
-    connection = duck(folder)
-    order = "$tile NULLS LAST, $acquired DESC NULLS LAST, id"
-    free = connection.sql(expand(f"SELECT id, uri_body FROM $free_scenes ORDER BY {order}")).fetchall()
-    jobs = connection.sql(
-        """SELECT id, processor_id, src_product_id, status FROM process_executions
-           WHERE src_product_id IN (SELECT id FROM work_location) ORDER BY attempts NULLS LAST, id"""
-    ).fetchall()
-    lanes, lists = {}, {}
-    for row in connection.sql("SELECT DISTINCT * FROM job_requests").fetchall():
+def valid_requests(folder):
+    """The lane of each valid request."""
+    lanes = {}
+    for row in duck(folder).sql("SELECT DISTINCT * FROM job_requests").fetchall():
         number, action, _, processor, pattern, listing, old, new, _ = row
         if action == "process" and processor is not None and listing in (None, "default"):
             lanes[number] = ("process", "MSIL1C" if pattern is None else pattern)
@@ -142,24 +135,40 @@ def candidate_lists(folder):
             lanes[number] = ("retry", processor)
         elif action in ("update", "delete") and None not in (old, new):
             lanes[number] = ("move", old, new)
-    for lane in set(lanes.values()):
-        if lane[0] == "process":
-            lists[lane] = [("scene", number) for number, text in free if fits(text, lane[1])]
-        elif lane[0] == "retry":
-            lists[lane] = [("job", n) for n, p, _, status in jobs if (p, status) == (lane[1], "failed")]
-        else:
-            held = {scene for _, processor, scene, _ in jobs if processor == lane[2]}
-            lists[lane] = [("job", n) for n, p, s, _ in sorted(jobs) if p == lane[1] and s not in held]
-    return lanes, lists
-
-
-def assert_answers_are_fair(answers, lanes, lists):
+    return lanes
+
+
+def candidates(folder, lane, arrivals):
+    """A lane's list. No job can move to a processor that another job has brought its scene to."""
+    if lane[0] == "process":
+        order = "$tile NULLS LAST, $acquired DESC NULLS LAST, id"
+        free = duck(folder).sql(expand(f"SELECT id, uri_body FROM $free_scenes ORDER BY {order}"))
+        return [("scene", number) for number, text in free.fetchall() if fits(text, lane[1])]
+    statement = """
+        SELECT id, processor_id, src_product_id, status FROM process_executions
+        WHERE src_product_id IN (SELECT id FROM work_location) ORDER BY attempts NULLS LAST, id"""
+    jobs = duck(folder).sql(statement).fetchall()
+    own = [(number, scene, status) for number, owner, scene, status in jobs if owner == lane[1]]
+    if lane[0] == "retry":
+        return [("job", number) for number, _, status in own if status == "failed"]
+    holders = {(owner, scene): number for number, owner, scene, _ in jobs}
+    return [
+        ("job", number)
+        for number, scene, _ in sorted(own)
+        if (lane[2], scene) not in holders and arrivals.get((lane[2], scene), number) == number
+    ]
+
+
+def assert_answers_are_fair(folder, lanes, answers, arrivals):
     assert sorted(number for number, _ in answers) == sorted(lanes)
     given = defaultdict(list)
     for number, candidate in answers:
+        lane = lanes[number]
         if candidate is not None:
-            given[lanes[number]].append(("scene" if lanes[number][0] == "process" else "job", candidate))
-    assert_fairly_shared(given, lists, Counter(lanes.values()))
+            given[lane].append(("scene" if lane[0] == "process" else "job", candidate))
+    demand = Counter(lanes.values())
+    lists = {lane: candidates(folder, lane, arrivals) for lane in demand}
+    assert_fairly_shared(given, lists, demand)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -171,15 +180,18 @@ def folder(request, spark, samples, tmp_path):
 
 
 def test_overlapping_patterns_share_the_queue_fairly(spark, folder):
-    lanes, lists = candidate_lists(folder)
-    asking = {number: lane for number, lane in lanes.items() if lane[0] == "process"}
-    answers = ledger_queries.claim_jobs_by_pattern(spark, folder).collect()
-    assert all(asking[row.request_id] == ("process", row.pattern) for row in answers)
-    assert_answers_are_fair([(row.request_id, row.src_product_id) for row in answers], asking, lists)
+    lanes = {number: lane for number, lane in valid_requests(folder).items() if lane[0] == "process"}
+    rows = ledger_queries.claim_jobs_by_pattern(spark, folder).collect()
+    assert all(lanes[row.request_id] == ("process", row.pattern) for row in rows)
+    answers = [(row.request_id, row.src_product_id) for row in rows]
+    assert_answers_are_fair(folder, lanes, answers, arrivals={})
 
 
 def test_all_actions_in_one_batch_share_fairly(spark, folder):
     answers = ledger_queries.serve_job_requests(spark, folder)
+    moved = answers.where("outcome = 'served' AND action IN ('update', 'delete')").collect()
+    arrivals = {(row.processor_id, row.src_product_id): row.job_id for row in moved}
+    assert len(arrivals) == len(moved)
     considered = answers.where("outcome IN ('served', 'no_candidate')")
     chosen = considered.selectExpr("request_id", "if(action = 'process', src_product_id, job_id)")
-    assert_answers_are_fair(chosen.collect(), *candidate_lists(folder))
+    assert_answers_are_fair(folder, valid_requests(folder), chosen.collect(), arrivals)

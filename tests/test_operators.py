@@ -15,6 +15,7 @@ from scene_ledger.operators.ranges import least_within
 from scene_ledger.operators.skew import hot_keys, spread_join
 from tests.awkward import ADDRESSES, TIMES
 from tests.build import frame, scene_name, values
+from tests.large import session_settings
 from tests.laws import assert_fairly_shared, fits
 
 
@@ -22,12 +23,8 @@ from tests.laws import assert_fairly_shared, fits
 def plain_shuffles(spark):
     """Neither broadcasts nor adaptive plans, so that the operator alone must keep the balance."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture
@@ -70,8 +67,11 @@ def test_running_aggregates_equal_a_plain_window(spark, as_if_large, groups):
     assert values(found) == values(expected)
 
 
-def test_row_numbers_with_a_limit_keep_each_groups_head(skewed):
-    heads = ordering.with_row_numbers(skewed, "place", ["key"], ["id"], limit=3)
+@pytest.mark.parametrize("large", [False, True], ids=["on the map side", "by slices"])
+def test_row_numbers_with_a_limit_keep_each_groups_head(request, skewed, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    heads = ordering.first_rows(skewed, "place", ["key"], ["id"], 3)
     assert heads.count() == 3 * 1002
     assert values(heads.where("key = -1"), "id", "place") == [(0, 1), (2, 2), (4, 3)]
 

@@ -45,7 +45,7 @@ def test_every_report_is_applied_or_quarantined_once(store, stop_at_commit):
         (1, at(5), "Final status set to FAILED"),
         (2, at(0), "Final status set to FINISHED"),
     ]
-    assert values(version.read(outcomes.REJECTED_REPORTS), "seq", "reason", "winning_seq") == [
+    assert values(outcomes.quarantined_reports(version), "seq", "reason", "winning_seq") == [
         (1, "superseded", 2),
         (4, "not_running", None),
         (5, "wrong_processor", None),
@@ -116,7 +116,7 @@ def test_replaying_the_sample_feeds_accounts_for_every_call(spark, samples):
     first = store.latest()
     requests, reports = first.read(REQUESTS), first.read(REPORTS)
     version = replay_calls(store, requests, reports, timedelta(hours=3))
-    ledger, new_lines = version.read(LEDGER), version.added_since(first, LOG)
+    ledger, new_lines = version.read(LEDGER), version.read(LOG).exceptAll(first.read(LOG))
     require_valid_ledger(ledger)
     assert values(version.read(ANSWERS), "request_id") == values(requests.distinct(), "request_id")
     assert values(version.read(outcomes.JUDGED_REPORTS), "seq") == values(reports.distinct(), "seq")

@@ -7,7 +7,8 @@ from scene_ledger.queries.registry import QUERIES
 from scene_ledger.sources.tables import PRODUCTS, SETTINGS
 from tests.awkward import awkward_tables
 from tests.build import write_folder
-from tests.compare import assert_matches_sql
+from tests.compare import Results
+from tests.large import paths_of_large_data
 
 STATEMENTS = reference_statements()
 READ_SETTINGS_OR_A_PRODUCT = [
@@ -16,48 +17,51 @@ READ_SETTINGS_OR_A_PRODUCT = [
 
 
 @pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def on_samples(request, spark, samples):
+    return Results(request, spark, QUERIES, samples / "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"), {})
+def on_awkward(request, spark, tmp_path_factory):
+    folder = write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    with paths_of_large_data(spark):
+        return Results(request, spark, QUERIES, folder)
 
 
 @pytest.fixture(scope="module")
-def unset_folder(spark, tmp_path_factory):
+def on_empty(request, spark, tmp_path_factory):
+    return Results(request, spark, QUERIES, write_folder(tmp_path_factory.mktemp("empty"), {}))
+
+
+@pytest.fixture(scope="module")
+def on_unset(request, spark, tmp_path_factory):
     """No power switch, no products, and settings that are not the expected lists."""
     settings = [
         {"variable_name": "processors", "value": '{"id": 1, "enabled": true}'},
         {"variable_name": "wanted_scenes", "value": '"MSIL1C"'},
     ]
     tables = {**awkward_tables(seed=2), SETTINGS: settings, PRODUCTS: []}
-    return write_folder(tmp_path_factory.mktemp("unset"), tables)
-
-
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, STATEMENTS[name])
+    return Results(request, spark, QUERIES, write_folder(tmp_path_factory.mktemp("unset"), tables))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, samples, name):
-    check(spark, name, samples / "sf0.01")
+def test_sample_tables(on_samples, name):
+    on_samples.assert_matches_sql(name, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_on_the_paths_of_large_data(spark, awkward_folder, as_if_large, name):
-    check(spark, name, awkward_folder)
+def test_awkward_tables_on_the_paths_of_large_data(on_awkward, name):
+    on_awkward.assert_matches_sql(name, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", READ_SETTINGS_OR_A_PRODUCT)
-def test_missing_settings_and_products(spark, unset_folder, name):
-    check(spark, name, unset_folder)
+def test_missing_settings_and_products(on_unset, name):
+    on_unset.assert_matches_sql(name, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_folder, name):
+def test_empty_tables(on_empty, name):
     if name in STATEMENTS:
-        check(spark, name, empty_folder)
+        on_empty.assert_matches_sql(name, STATEMENTS[name])
     else:
-        assert QUERIES[name](spark, empty_folder).collect() == []
+        assert on_empty.rows(name) == []

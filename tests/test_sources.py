@@ -35,7 +35,8 @@ def test_tile_file_gives_boxes_and_the_last_entry_wins(spark, tmp_path):
         tile_geometry(grid, "4")
 
 
-@pytest.mark.parametrize("text", [None, "", '[{"name": "a", "geometry": ', "[1, 2]", "tiles"])
+# Files that are broken on purpose; None stands for no file.
+@pytest.mark.parametrize("text", [None, "", '[{"name": "a", "geometry": ', "[1, 2]", "tiles", "{}"])
 def test_a_missing_or_broken_tile_file_fails_clearly(spark, tmp_path, text):
     if text is not None:
         (tmp_path / "tiles.json").write_text(text)

@@ -1,15 +1,18 @@
 """Versions, patches and races of the store, and the scratch folder."""
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from scene_ledger.errors import ConcurrentCommitError, ConstraintError, InputError, UnknownNameError
 from scene_ledger.jobs.ledger import write_ledger
 from scene_ledger.sources import scratch
-from scene_ledger.sources.store import MAX_PATCHES, Append, Replace, Store, Upsert
+from scene_ledger.sources.store import Append, Replace, Store, Upsert
+from scene_ledger.sources.stored_table import MAX_PATCHES, MAX_SMALL_PARTS
 from scene_ledger.sources.tables import LEDGER, Table
 from tests.build import frame, job, values
 
@@ -62,18 +65,44 @@ def test_many_upserts_equal_a_dictionary(store, size):
     first = commit(store, Replace(PAIRS, frame(PAIRS, expected.items())))
     for step in range(MAX_PATCHES + 3):
         *changed, gone = draw.sample([None, *range(8)], 4)
-        rows = frame(PAIRS, [(key, str(step)) for key in changed])
-        version = commit(store, Upsert(PAIRS, rows, removed=frame(PAIRS, [(gone, None)])))
+        rows = frame(PAIRS, [(key, str(step)) for key in changed] + [(gone, None)])
+        version = commit(store, Upsert(PAIRS, rows, removed=F.isnull("text")))
         expected |= dict.fromkeys(changed, str(step))
         expected.pop(gone, None)
         found = version.read(PAIRS).collect()
         assert len(found) == len(expected) and dict(found) == expected
     assert len(version.files(PAIRS).patches) < MAX_PATCHES
     assert (version.files(PAIRS).parts == first.files(PAIRS).parts) == (size > 5)
-    some = version.read(PAIRS, matching=frame("id long", [(None,), (1,), (1,), (2,), (-1,)]))
+    some = version.lookup(PAIRS, frame("id long", [(None,), (1,), (1,), (2,), (-1,)]))
     assert dict(some.collect()) == {key: expected[key] for key in (None, 1, 2) if key in expected}
 
 
+def test_many_small_appends_are_merged(store):
+    count = MAX_SMALL_PARTS + 2
+    for number in range(count):
+        version = commit(store, Append(PAIRS, frame(PAIRS, [(number, "x")])))
+        assert values(version.last_appended(PAIRS), "id") == [number]
+    assert list(version.files(PAIRS).parts.values()) == [MAX_SMALL_PARTS, 1, 1]
+    assert values(version.read(PAIRS), "id") == list(range(count))
+
+
+def test_a_lookup_in_a_large_table_reads_only_the_range_of_its_ids(store, as_if_large, capsys):
+    version = commit(store, Replace(LEDGER, frame(LEDGER, map(job, range(100)))))
+    found = version.lookup(LEDGER, frame("id long", [(7,), (7,), (12,), (None,)]))
+    assert values(found, "id") == [7, 12]
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,12)" in capsys.readouterr().out
+    assert version.lookup(LEDGER, frame("id long", [])).isEmpty()
+
+
+def test_a_copy_of_a_store_reads_its_own_files(store, tmp_path):
+    commit(store, Append(PAIRS, frame(PAIRS, [(1, "x")])))
+    copy = Store(store.spark, shutil.copytree(tmp_path / "store", tmp_path / "copy"))
+    rows = copy.latest().read(PAIRS)
+    assert values(rows) == [(1, "x")]
+    assert all("/copy/" in file for file in rows.inputFiles())
+
+
 def test_an_id_is_remembered_after_its_row_is_gone(store):
     assert store.latest().last_id(PAIRS) == 0
     commit(store, Append(PAIRS, frame(PAIRS, [(2**40, "x")])))
@@ -102,6 +131,21 @@ def test_an_overtaken_job_starts_over(store):
         store.commit(store.version(1))
 
 
+def test_jobs_that_write_different_tables_do_not_hold_each_other_up(store):
+    seen = []
+
+    def slow_job(version):
+        seen.append(version.number)
+        for number in (1, 2):
+            write_ledger(store, frame(LEDGER, [job(number)]))
+        return version.stage(Append(PAIRS, frame(PAIRS, [(1, "slow")]))).mark("done", 1)
+
+    version = store.update(slow_job)
+    assert (seen, version.number, version.marks) == ([0], 3, {"done": 1})
+    assert values(version.read(LEDGER), "id") == [2]
+    assert values(store.latest().read(PAIRS)) == [(1, "slow")]
+
+
 def test_a_scope_removes_only_its_own_tables(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = scratch.materialize(spark.range(3))

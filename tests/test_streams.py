@@ -75,7 +75,7 @@ def test_report_stream_keeps_log_quarantine_and_counts(store, tmp_path):
     feed = deliver(tmp_path / "feed", REPORTS, [report(1, 1, "failed", 9), report(3, 7, "failed")])
     version = ledger.REPORT_STREAM.drain(store, feed, max_files=1)
     assert values(version.read(LOG), "message") == ["Final status set to FAILED"]
-    assert values(version.read(outcomes.REJECTED_REPORTS), "seq") == [2, 3]
+    assert values(outcomes.quarantined_reports(version), "seq") == [2, 3]
     counts = values(version.read(ledger.STATUS_COUNTS), "status", "job_count")
     assert counts == [("failed", 1), ("running", 1)]
 
