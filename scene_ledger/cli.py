@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ from scene_ledger.jobs import (
     outcomes,
     power,
     publish,
+    release,
     replay,
     sketches,
     work_catalog,
@@ -186,6 +187,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Version:
     return outcomes.apply_reports(_existing_store(spark, args), reports)
 
 
+@_command(
+    _STORE,
+    _arg("--pending", "Parquet with reports that are yet to be applied"),
+    _arg("--minutes", "of silence after which a job is released", type=float, default=60),
+)
+def _release(spark: SparkSession, args: argparse.Namespace) -> Version:
+    """Mark abandoned jobs as failed, so that they can be retried."""
+    pending = read_checked(spark, args.pending, REPORTS) if args.pending else REPORTS.empty(spark)
+    now, patience = datetime.now(UTC).replace(tzinfo=None), timedelta(minutes=args.minutes)
+    return release.release_stale_jobs(_existing_store(spark, args), pending, now, patience)
+
+
 @_command(_STORE, _REQUESTS, _REPORTS, _arg("--minutes", "per period", type=float, default=60))
 def _replay(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Apply recorded requests and reports in time order."""
@@ -220,6 +233,12 @@ def _refresh_extents(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return index.refresh_product_extents(_existing_store(spark, args))
 
 
+@_command(_STORE)
+def _refresh_overviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the products' counts by region and month."""
+    return index.refresh_product_overviews(_existing_store(spark, args))
+
+
 @_command(_STORE)
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Store the catalog with its addresses parsed into columns."""
@@ -272,7 +291,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Version:
 def _queries(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:28}{query.__doc__}")
+        print(f"{name:28}{query.__doc__.splitlines()[0]}")
 
 
 @_command(

@@ -53,6 +53,11 @@ def month_start(ts: ColumnOrName) -> Column:
     return F.trunc(as_column(ts).cast("date"), "month")
 
 
+def month_text(ts: ColumnOrName) -> Column:
+    """The timestamp's month, as in `2024-03`."""
+    return F.substring_index(as_column(ts).cast("date").cast("string"), "-", 2)
+
+
 def week_start(ts: ColumnOrName) -> Column:
     """The Monday on or before the timestamp's day."""
     return F.trunc(as_column(ts).cast("date"), "week")

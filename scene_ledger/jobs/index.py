@@ -1,4 +1,4 @@
-"""Maintenance of the dataset index: cascading deletes, product extents and the parsed catalog."""
+"""Maintenance of the dataset index: cascading deletes, cached summaries and the parsed catalog."""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -10,7 +10,7 @@ from scene_ledger.errors import ConstraintError
 from scene_ledger.operators.columns import tally
 from scene_ledger.plans.removal import DELETED, INDEX_TABLES, Removal, plan_delete_since, plan_purge
 from scene_ledger.reports.catalog import enrich_catalog
-from scene_ledger.reports.products import product_extents
+from scene_ledger.reports.products import product_extents, product_overviews
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, DATASETS, PRODUCTS, SPATIAL_CACHE, Table
 
@@ -41,6 +41,18 @@ EXTENT_REPORT = Table(
         "changed": "boolean",
     },
 )
+PRODUCT_OVERVIEWS = Table(
+    "product_overviews",
+    {
+        "product_id": "bigint",
+        "cache_name": "string",
+        "entry_key": "string",
+        "dataset_count": "bigint",
+        "time_earliest": "timestamp_ntz",
+        "time_latest": "timestamp_ntz",
+        "listed": "boolean",
+    },
+)
 ENRICHED_CATALOG = Table(
     "enriched_catalog",
     {
@@ -90,6 +102,16 @@ def refresh_product_extents(store: Store) -> DataFrame:
     return store.update(refresh).read(EXTENT_REPORT)
 
 
+def refresh_product_overviews(store: Store) -> DataFrame:
+    """Rebuild the products' counts by region and month, which a delete leaves too high."""
+
+    def refresh(version: Version) -> Version:
+        overviews = product_overviews(*map(version.read, (PRODUCTS, DATASETS, SPATIAL_CACHE)))
+        return version.stage(Replace(PRODUCT_OVERVIEWS, overviews))
+
+    return store.update(refresh).read(PRODUCT_OVERVIEWS)
+
+
 def store_enriched_catalog(store: Store) -> Version:
     """Replace the parsed copy of the catalog, laid out by level and sorted by tile and time."""
 

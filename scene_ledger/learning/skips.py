@@ -8,12 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scene_ledger.functions.scenes import is_source_scene
 from scene_ledger.functions.times import moment
 from scene_ledger.learning import models
+from scene_ledger.operators.ordering import with_row_numbers
 from scene_ledger.operators.scene_rows import dated_scenes, with_scene
+from scene_ledger.plans.queue import Listing, default_listing
 from scene_ledger.sources.scratch import materialize
 from scene_ledger.sources.store import Replace, Store, Version
-from scene_ledger.sources.tables import CATALOG, LEDGER, Table
+from scene_ledger.sources.tables import CATALOG, LEDGER, WORK_CATALOG, Table
 
 MODEL = "scene_skips"
 UNINFORMED_CHANCE = 0.5
@@ -43,6 +46,26 @@ def score(model: PipelineModel | None, scenes: DataFrame) -> DataFrame:
     return scored.select(*scenes.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def promising_first(model: PipelineModel | None) -> Listing:
+    """A listing for `Policy.listings`: the free scenes, the least likely to be skipped first."""
+
+    def listing(work: DataFrame, ledger: DataFrame) -> DataFrame:
+        scored = score(model, default_listing(work, ledger))
+        return scored.withColumn("rank", F.struct("probability", "rank"))
+
+    return listing
+
+
+def promising_queue(version: Version) -> DataFrame:
+    """The free source scenes, numbered as `promising_first` lists them by the stored model."""
+    sources = version.read(WORK_CATALOG).where(is_source_scene("uri_body"))
+    listing = promising_first(models.load_model(version, MODEL))
+    listed = materialize(listing(sources, version.read(LEDGER)).drop("uri_body"))
+    return with_row_numbers(listed, "queue_position", [], ["rank", "id"]).selectExpr(
+        "id", "queue_position", "tile", "acquired", "probability AS skip_probability"
+    )
+
+
 def train_skip_model(store: Store, held_out_from: date) -> DataFrame:
     """Learn from jobs started before the day, save the model, and score the others with it.
 

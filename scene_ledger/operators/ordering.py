@@ -112,7 +112,8 @@ def _sliced(
         return rows.withColumns({SLICE: F.lit(0), **nothing})
 
     sliced = cuts.apply(rows)
-    earlier = Window.partitionBy(CUT_GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(CUT_GROUP).orderBy(SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     totals_before = (
         measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(_carried(name))
         for name, measure in measures.items()

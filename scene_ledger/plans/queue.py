@@ -54,7 +54,7 @@ def default_listing(work: DataFrame, ledger: DataFrame) -> DataFrame:
     """Scenes that no processor has taken, tile by tile and the newest first."""
     rank = F.struct(*_queue_order())
     free = with_tile_and_time(free_scenes(work, ledger))
-    return free.select("id", "uri_body", rank.alias("rank"))
+    return free.select("id", "uri_body", "tile", "acquired", rank.alias("rank"))
 
 
 LISTINGS: Mapping[str, Listing] = {DEFAULT_LISTING: default_listing}
@@ -83,7 +83,7 @@ def next_candidates(
     asked = requests.where(F.col("action") == "process")
     patterns = asked.select(requested_pattern().alias("pattern")).distinct()
     fitting = match_patterns(listings[listing](work, ledger), "uri_body", patterns)
-    fitting = materialize(fitting.drop("uri_body"))
+    fitting = materialize(fitting.select("pattern", "id", "rank"))
     totals = fitting.groupBy("pattern").agg(F.count("*").alias("candidate_count"))
     first = first_rows(fitting, "candidate_rank", ["pattern"], ["rank", "id"], count)
     return (

@@ -19,28 +19,48 @@ from scene_ledger.sources.tile_file import tile_boxes
 
 
 def enrich_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalog address parsed into scene columns, as stored by processing level."""
+    """Every catalog address parsed into scene columns, as stored by processing level.
+
+    Readers that select by level, tile or time can then skip files instead of parsing addresses. A
+    field that an address does not tell is null, and its row is kept.
+    """
     return index.store_enriched_catalog(trial_store(spark, folder)).read(index.ENRICHED_CATALOG)
 
 
 def scene_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The addresses and names under which workers and the dashboard know each catalog row."""
+    """Each catalog row's full address, download folder, page heading and short label.
+
+    The catalog points to metadata files, whereas workers fetch, and people look for, the product
+    folder beside them.
+    """
     return catalog.scene_paths(read_table(spark, folder, CATALOG))
 
 
 def scenes_in_area(spark: SparkSession, folder: str, area: Box = defaults.FOCUS_AREA) -> DataFrame:
-    """The source scenes whose tile touches an area of interest."""
+    """The source scenes whose tile touches an area of interest.
+
+    It spares planners a hand-made list of tiles. A tile stands for its bounding box, and `inside`
+    marks the boxes that lie wholly in the area. Tiles without a readable geometry match nothing.
+    """
     scenes, grid = read_tables(spark, folder, CATALOG, TILE_GRID)
     return catalog.scenes_in_area(scenes, tile_boxes(grid), area)
 
 
 def tile_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tile and month, how many scenes are done, in work or untouched."""
+    """Per tile and month, how many scenes are done, in work or untouched.
+
+    A scene counts once, under the best state among its jobs: finished, running, skipped, stopped or
+    unprocessed. `in_work` counts those that the working catalog has.
+    """
     return catalog.tile_progress(*read_tables(spark, folder, CATALOG, WORK_CATALOG, LEDGER))
 
 
 def acquisition_gaps(spark: SparkSession, folder: str, max_days: int = 10) -> DataFrame:
-    """Long stretches without a finished output per tile, and the scenes that could fill them."""
+    """The holes in each tile's time series of outputs.
+
+    A hole is a stretch of more than `max_days` between two acquisition days that have a finished
+    job. `scenes_inside` tells whether the catalog has anything to fill it with.
+    """
     return catalog.acquisition_gaps(*read_tables(spark, folder, CATALOG, LEDGER), max_days)
 
 
@@ -50,7 +70,11 @@ def fill_work_catalog(
     tiles: Sequence[str] = defaults.FOCUS_TILES,
     after: date = defaults.SEASON_START,
 ) -> DataFrame:
-    """The working catalog after adding some tiles' recent scenes, the new rows marked."""
+    """The working catalog after adding some tiles' recent scenes, the new rows marked.
+
+    This is how a campaign starts. Tile names match in any case, the day `after` itself is left out,
+    and an id that is there already keeps its row.
+    """
     store = trial_store(spark, folder)
     before = flagged(store.latest().read(WORK_CATALOG).select("id"), "known")
     filled = work_catalog.fill_by_tiles(store, tiles, after).read(WORK_CATALOG)
@@ -59,16 +83,28 @@ def fill_work_catalog(
 
 
 def seed_work_catalog_by_names(spark: SparkSession, folder: str) -> DataFrame:
-    """What becomes of each wanted scene name when the working catalog is seeded with them."""
+    """What becomes of each name in the `wanted_scenes` setting when it is queued for work.
+
+    A name is a wildcard pattern and picks the matching catalog row with the least id. Its `outcome`
+    is `inserted`, `present` or `not_found`, so a mistyped name does not go unnoticed.
+    """
     store = trial_store(spark, folder)
     return work_catalog.seed_by_names(store, wanted_scenes(store.latest().read(SETTINGS)))
 
 
 def resolve_scene_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the full catalog has each scene name of the working catalog, as after re-indexing."""
+    """Where the full catalog has each scene name of the working catalog.
+
+    Indexing a scene again gives it a new id, and only its name still connects the two rows. Of
+    several matches the least id is shown; `in_work` tells whether the working catalog has it.
+    """
     return work_plans.resolve_scene_names(*read_tables(spark, folder, WORK_CATALOG, CATALOG))
 
 
 def work_catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that bringing the working catalog up to date inserts, changes or deletes."""
+    """The rows that bringing the working catalog up to date inserts, changes or deletes.
+
+    `drift` is `missing` for a source scene that it lacks, `changed` or `gone`. `job_count` shows
+    how many jobs rest on the row.
+    """
     return work_catalog.sync_with_catalog(trial_store(spark, folder))

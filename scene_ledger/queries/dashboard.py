@@ -31,94 +31,149 @@ JOBS_BY_BASELINE = """
 
 
 def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of each data set when all are published from one consistent state."""
+    """The size of each of the dashboard's data sets after a publication.
+
+    Status, workers, products, logs and cloud skips are made from one version and replaced in one
+    commit, so the pages never disagree with each other.
+    """
     return publish.publish_dashboard(open_folder(spark, folder), scratch_store(spark))
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's jobs counted by status."""
+    """The status page: jobs per status, from running to skipped. Empty statuses are left out."""
     return dashboard.status_summary(read_table(spark, folder, LEDGER))
 
 
 def workers_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Each worker's job counts by status and when it was last heard from."""
+    """The workers page: each worker's jobs by status, and its last sign of life.
+
+    `last_seen` is the latest change or log line of any job that the worker holds now. Canceled jobs
+    count in the total only.
+    """
     return dashboard.workers_overview(*read_tables(spark, folder, LEDGER, LOG))
 
 
 def products_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Every job's scene, worker, run time and result."""
+    """The products page: each job with its scene, worker, run time and result.
+
+    The run time is the span of the job's log, in seconds and as `MM:SS`; it is `N/A` without a
+    timed line. Jobs whose scene has left the catalog are not shown.
+    """
     return dashboard.products_overview(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
 
 
 def failed_products_summary(
     spark: SparkSession, folder: str, worker: str = defaults.WORKER
 ) -> DataFrame:
-    """One worker's failed products with short names, run times and errors."""
+    """The products page narrowed to one worker's failures, with short scene names.
+
+    It is the first stop when a worker fails more often than its peers. An empty `worker` shows the
+    failures of all.
+    """
     page = dashboard.products_summary(products_overview(spark, folder), worker, only_failed=True)
     return page.drop("total_execution_time", "status")
 
 
 def execution_time_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
-    """The histogram of run times, for all jobs and for failed ones."""
+    """The histogram of run times, for all jobs and for failed ones.
+
+    Each scope has equal bins from its least to its greatest time, empty ones included. Jobs without
+    a run time are counted apart as `missing_jobs`.
+    """
     return dashboard.execution_time_histogram(products_overview(spark, folder), bins)
 
 
 def job_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """The head of every job's log page."""
+    """What heads each job's log page: product, output, picture, and the log in brief.
+
+    Every job has a row, even one whose scene is unknown or whose log is empty.
+    """
     return dashboard.job_detail(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
 
 
 def job_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The head of every job's log page with both its pictures: overview and delivered quicklook."""
+    """`job_detail` with a second picture: the quicklook of the delivered L2A scene.
+
+    Side by side, the two pictures show at a glance whether an output is plausible.
+    """
     return dashboard.job_page(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
 
 
 def processed_by_worker(spark: SparkSession, folder: str) -> DataFrame:
-    """Each worker's jobs with their source addresses, numbered from the newest."""
+    """Each worker's history: its jobs and their source addresses, numbered from the newest.
+
+    `recency` counts all of the worker's jobs, and `finished_recency` only the finished ones.
+    """
     return dashboard.processed_by_worker(*read_tables(spark, folder, LEDGER, CATALOG))
 
 
 def product_for_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The product name for every job id that workers report, flagging ids that lead nowhere."""
+    """The product behind each job id in the report feed.
+
+    `found` is false where the job or its scene is unknown, so one bad id does not fail the rest.
+    """
     return dashboard.product_for_job(*read_tables(spark, folder, REPORTS, LEDGER, CATALOG))
 
 
 def match_reference_l2a(spark: SparkSession, folder: str) -> DataFrame:
-    """For each output, the delivered L2A scene to compare it with and that scene's quicklook."""
+    """For each output, the delivered L2A scene to compare it with and that scene's quicklook.
+
+    Time and tile are read from the output's name. Of several matching scenes the least address
+    counts; an output without a match keeps its row.
+    """
     return outputs.match_reference_l2a(*read_tables(spark, folder, LEDGER, CATALOG))
 
 
 def overview_object_addresses(
     spark: SparkSession, folder: str, tenant: str = defaults.TENANT
 ) -> DataFrame:
-    """The bucket and key from which each output's overview picture is fetched."""
+    """The bucket and key from which each output's overview picture is fetched.
+
+    A store with several tenants wants the bucket as `tenant:bucket`. Outputs outside S3 keep their
+    row, with null for these.
+    """
     return outputs.overview_addresses(read_table(spark, folder, LEDGER), tenant)
 
 
 def cloud_skips(spark: SparkSession, folder: str) -> DataFrame:
-    """Data, water, snow and cloud cover of every skip message, with its scene's tile and time."""
+    """Data, water, snow and cloud cover of every skip message, with its scene's tile and time.
+
+    Workers give these figures only as free text when they skip a scene. A message needs one
+    readable figure; the others are then null.
+    """
     return clouds.cloud_skips(*read_tables(spark, folder, LOG, LEDGER, WORK_CATALOG))
 
 
 def cloud_series(
     spark: SparkSession, folder: str, tiles: Sequence[str] = defaults.FOCUS_TILES
 ) -> DataFrame:
-    """The points of the four cover-over-time plots for chosen tiles."""
+    """The data of the cover-over-time plots: one point per skip message and figure.
+
+    Only the given tiles are plotted, or every tile if the list is empty or holds `all`.
+    """
     return clouds.cloud_series(cloud_skips(spark, folder), tiles)
 
 
 def cloud_skip_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The tiles that have cloud-skip figures, for the tile chooser."""
+    """The tiles that `cloud_series` has points for, with their numbers of messages and scenes."""
     return clouds.cloud_skip_tiles(*read_tables(spark, folder, LOG, LEDGER, WORK_CATALOG))
 
 
 def cloud_by_tile_month(spark: SparkSession, folder: str, clear_up_to: float = 20.0) -> DataFrame:
-    """Logged cloud cover per tile and month, of skipped and accepted scenes alike."""
+    """Logged cloud cover per tile and month, of skipped and accepted scenes alike.
+
+    It shows how many scenes a threshold of `clear_up_to` percent lets through, and names the
+    clearest. A scene counts once, with the figure that was logged last.
+    """
     tables = read_tables(spark, folder, LOG, LEDGER, WORK_CATALOG)
     return clouds.cloud_by_tile_month(*tables, clear_up_to)
 
 
 def sql_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs by scene baseline and status, asked in SQL after registering views and functions."""
+    """Jobs by scene baseline and status, asked in SQL after registering views and functions.
+
+    It shows whether a new baseline of the source data fares worse than the old ones, and serves as
+    the example for `sql_access`.
+    """
     sql_access.register(open_folder(spark, folder))
     return spark.sql(JOBS_BY_BASELINE)

@@ -10,7 +10,7 @@ from scene_ledger.jobs import index
 from scene_ledger.queries import defaults
 from scene_ledger.reports import lineage, products
 from scene_ledger.sources.folders import open_folder, read_tables, trial_store
-from scene_ledger.sources.tables import DATASETS, LEDGER, LINEAGE, PRODUCTS
+from scene_ledger.sources.tables import DATASETS, LEDGER, LINEAGE, PRODUCTS, SPATIAL_CACHE
 
 logger = logging.getLogger(__name__)
 
@@ -18,12 +18,20 @@ logger = logging.getLogger(__name__)
 def delete_datasets_since(
     spark: SparkSession, folder: str, day: date = defaults.LAST_MONTH
 ) -> DataFrame:
-    """The rows that undoing all indexing from a day on deletes or blanks."""
+    """The rows that undoing all indexing from a day on deletes or blanks.
+
+    It takes back a bad indexing run. The datasets go with their locations, lineage and cache rows,
+    and their products lose the cached extent. Datasets derived from them stay.
+    """
     return index.delete_datasets_since(trial_store(spark, folder), day).read(index.AFFECTED_ROWS)
 
 
 def purge_product(spark: SparkSession, folder: str, product: str = defaults.PRODUCT) -> DataFrame:
-    """The rows that purging a product deletes; none if the purge is refused."""
+    """The rows that purging a product deletes; none if the name is unknown.
+
+    The product goes with its datasets and their locations, lineage and cache rows, and other
+    products cease to refer to it. Datasets derived from it stay.
+    """
     store = trial_store(spark, folder)
     try:
         index.purge_product(store, product)
@@ -35,35 +43,75 @@ def purge_product(spark: SparkSession, folder: str, product: str = defaults.PROD
 def products_after_purge(
     spark: SparkSession, folder: str, product: str = defaults.PRODUCT
 ) -> DataFrame:
-    """The products that survive a purge, with cleaned lists and the datasets that lose a source."""
+    """The other products as a purge leaves them; none if the name is unknown.
+
+    Their lists of related products no longer hold the purged one. `lost_source_count` is how many
+    of their datasets were made directly from it.
+    """
     tables = read_tables(spark, folder, PRODUCTS, DATASETS, LINEAGE)
     return products.products_after_purge(*tables, product)
 
 
 def purge_impact_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    """For every product, what a purge would delete and how many jobs it would orphan."""
+    """For every product, what purging it would delete and how many jobs that would orphan.
+
+    It is meant to be read before a purge. Each product is judged alone, and nothing is changed.
+    """
     state = open_folder(spark, folder)
     return products.purge_impact(index.read_index(state), state.read(LEDGER))
 
 
 def refresh_product_extents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's recomputed time range, and whether the cached one was out of date."""
+    """Each product's true time range, and whether the cached one had to be `changed`.
+
+    A delete blanks the range, and this restores it from the datasets' cache rows. `uncached_count`
+    is how many datasets have no such row yet.
+    """
     return index.refresh_product_extents(trial_store(spark, folder))
 
 
+def refresh_product_overviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's datasets counted by region and by month, for the catalog browser.
+
+    `listed` tells whether the product's cache had the entry, so missing entries show, and so do
+    listed ones whose datasets are all gone.
+    """
+    return index.refresh_product_overviews(trial_store(spark, folder))
+
+
+def spatial_cache_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how many of its cache rows are incomplete, orphaned or misfiled.
+
+    A purge deletes cache rows by the product that they name, so misfiled rows vanish with the wrong
+    product or outlive their own.
+    """
+    return products.cache_quality(*read_tables(spark, folder, PRODUCTS, DATASETS, SPATIAL_CACHE))
+
+
 def lineage_descendants(
     spark: SparkSession, folder: str, product: str = defaults.PRODUCT
 ) -> DataFrame:
-    """Every dataset derived, through any number of steps, from a product."""
+    """All that was made from a product, directly or through any number of steps.
+
+    These datasets can no longer be reproduced once it is purged. `hops` is the distance to the
+    nearest of its datasets, and `origin_id` the least id among those.
+    """
     tables = read_tables(spark, folder, PRODUCTS, DATASETS, LINEAGE)
     return lineage.descendants_of_product(*tables, product)
 
 
 def lineage_families(spark: SparkSession, folder: str) -> DataFrame:
-    """The families of datasets that lineage connects, each of which can be archived on its own."""
+    """Each dataset's family: all that lineage connects it with, in either direction.
+
+    No edge leaves a family, so it is the unit that can be archived or deleted safely. It is named
+    by its least id.
+    """
     return lineage.families(*read_tables(spark, folder, DATASETS, LINEAGE))
 
 
 def lineage_rebuild_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The waves in which datasets can be reprocessed, each after all its sources."""
+    """The waves in which datasets can be made again, each after all its sources.
+
+    Datasets without sources are wave 0. Those on or below a cycle are `blocked` and have no wave.
+    """
     return lineage.rebuild_order(*read_tables(spark, folder, DATASETS, LINEAGE))

@@ -1,14 +1,15 @@
 """Setting up the job store, handing out work and taking in reports."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scene_ledger.jobs import dispatch, load, outcomes, power, replay
+from scene_ledger.jobs import dispatch, load, outcomes, power, release, replay
 from scene_ledger.operators.columns import union_all
 from scene_ledger.plans import queue
 from scene_ledger.plans.claims import ANSWERS, NO_CANDIDATE, SERVED
+from scene_ledger.queries import defaults
 from scene_ledger.sources.folders import read_table, read_tables, scratch_store, trial_store
 from scene_ledger.sources.settings import describe_settings, enabled_processor_ids
 from scene_ledger.sources.store import Replace, Store, Version
@@ -25,12 +26,20 @@ def _served(version: Version) -> DataFrame:
 
 
 def load_job_store(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of each table a new job store takes and how many it quarantines."""
+    """How many rows of each table a new job store takes and how many it quarantines.
+
+    Locations without an address, jobs without a scene and lines without a job are set aside. A
+    wrong schema or a broken key fails the whole load.
+    """
     return load.load_job_store(scratch_store(spark), folder)
 
 
 def switch_power(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored settings at first, after a shutdown and after the next startup."""
+    """The stored settings at first, after a shutdown and after the next startup.
+
+    Turning the power off drains the fleet before maintenance. `claims_open` shows whether new
+    scenes are handed out in each phase.
+    """
     store, given = scratch_store(spark), read_table(spark, folder, SETTINGS)
     phases = {
         "initial": store.update(lambda version: version.stage(Replace(SETTINGS, given))),
@@ -44,26 +53,42 @@ def switch_power(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unprocessed_scenes(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole queue: every source scene that no processor has taken, with its place in line."""
+    """The source scenes that wait for a processor, numbered in the order they are handed out.
+
+    The order is by tile, the newest acquisition first, then by id. A job of any processor, in any
+    status, takes its scene out of the line.
+    """
     return queue.numbered_queue(*read_tables(spark, folder, WORK_CATALOG, LEDGER))
 
 
 def next_candidates(
     spark: SparkSession, folder: str, listing: str = queue.DEFAULT_LISTING
 ) -> DataFrame:
-    """The next five free scenes for every address pattern that workers ask for."""
+    """A preview of the queue: its first five scenes for each pattern that workers use.
+
+    `candidate_count` shows how soon the workers with that pattern run dry. Nothing is claimed, so a
+    scene can stand under several patterns.
+    """
     tables = read_tables(spark, folder, REQUESTS, WORK_CATALOG, LEDGER)
     return queue.next_candidates(*tables, listing=listing)
 
 
 def backlog_by_processor(spark: SparkSession, folder: str) -> DataFrame:
-    """For each enabled processor, the scenes that it has not taken."""
+    """For each enabled processor, the source scenes that it has no job for.
+
+    The queue hides a scene once any processor has it, so `taken_by_others` marks the work that a
+    processor would never be offered.
+    """
     work, ledger, settings = read_tables(spark, folder, WORK_CATALOG, LEDGER, SETTINGS)
     return queue.backlog_by_processor(work, ledger, enabled_processor_ids(settings))
 
 
 def route_job_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on each call for a next job."""
+    """The verdict on each call for a next job, with the number of times it was delivered.
+
+    A call is `accepted`, or refused for the first of `invalid_action`, `missing_processor`,
+    `unknown_listing` and `power_off` that applies.
+    """
     version = dispatch.sort_requests(*_trial_with(spark, folder, REQUESTS))
     filed = union_all(map(version.read, (dispatch.ACCEPTED_REQUESTS, dispatch.REFUSED_REQUESTS)))
     return filed.select("request_id", "action", "deliveries", "verdict")
@@ -72,7 +97,11 @@ def route_job_requests(spark: SparkSession, folder: str) -> DataFrame:
 def claim_process_jobs(
     spark: SparkSession, folder: str, pattern: str = queue.DEFAULT_PATTERN
 ) -> DataFrame:
-    """The new jobs that the requests for one address pattern get, in queue order."""
+    """The new jobs that the requests for one address pattern get.
+
+    The earliest request gets the first scene in line, and job ids go on from the ledger's last.
+    Requests that find the queue empty or the power off are left out.
+    """
     version = dispatch.claim_scenes(*_trial_with(spark, folder, REQUESTS), pattern)
     return _served(version).selectExpr(
         "job_id",
@@ -86,14 +115,22 @@ def claim_process_jobs(
 
 
 def claim_jobs_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    """The scene, if any, that each process request gets when their patterns differ and overlap."""
+    """The scene, if any, that each process request gets when all patterns are served at once.
+
+    Patterns overlap, so they share the queue out: no scene goes to two requests, none is passed
+    over and left free, and a request goes without only if nothing that fits it remains.
+    """
     version = dispatch.claim_scenes(*_trial_with(spark, folder, REQUESTS), pattern=None)
     considered = version.read(ANSWERS).where(F.col("outcome").isin(SERVED, NO_CANDIDATE))
     return considered.select("request_id", "pattern", "src_product_id")
 
 
 def claim_retry_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """The failed jobs that retry requests get, with the log line of each handover."""
+    """The failed jobs that retry requests get, with the log line of each handover.
+
+    Each processor retries its own jobs, those with the fewest attempts first, so that a hopeless
+    job does not hold up the rest.
+    """
     return _served(dispatch.claim_retries(*_trial_with(spark, folder, REQUESTS))).selectExpr(
         "job_id",
         "request_id",
@@ -109,7 +146,11 @@ def claim_retry_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def claim_update_jobs(
     spark: SparkSession, folder: str, old_processor_id: int = 1, new_processor_id: int = 2
 ) -> DataFrame:
-    """The ledger after moving jobs to a new processor, with the request that moved each."""
+    """The ledger after moving jobs to a new processor, with the request that moved each.
+
+    This is how scenes are processed again by a newer version. A moved job keeps its id and old
+    output and starts over at attempt 1. Scenes that the new processor has already are left alone.
+    """
     store, requests = _trial_with(spark, folder, REQUESTS)
     version = dispatch.claim_moves(store, requests, "update", old_processor_id, new_processor_id)
     moves = _served(version).selectExpr("job_id AS id", "request_id")
@@ -120,7 +161,11 @@ def claim_update_jobs(
 def claim_delete_jobs(
     spark: SparkSession, folder: str, old_processor_id: int = 2, new_processor_id: int = 3
 ) -> DataFrame:
-    """The jobs of a retired processor that delete requests get, with what each must remove."""
+    """The jobs of a retired processor that delete requests get, with what each must remove.
+
+    `old_product_uri` is the output to remove. The job runs under the deleting processor, and leaves
+    the ledger when its worker reports that it finished.
+    """
     store, requests = _trial_with(spark, folder, REQUESTS)
     version = dispatch.claim_moves(store, requests, "delete", old_processor_id, new_processor_id)
     return _served(version).select(
@@ -135,23 +180,51 @@ def claim_delete_jobs(
 
 
 def serve_job_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The answer to every call for a next job when all four actions are served in one batch."""
+    """The answer to every call for a next job when all four actions are served in one batch.
+
+    `outcome` is `served`, `no_candidate` or the reason for a refusal. No job is handed out twice:
+    retries choose before updates and deletes.
+    """
     return dispatch.serve_requests(*_trial_with(spark, folder, REQUESTS)).read(ANSWERS)
 
 
 def apply_job_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after each running job has been ended by its first valid report."""
+    """The ledger after each running job has been ended by its earliest valid report.
+
+    Only the processor that runs a job may end it. Finishing records the output, failing or skipping
+    the reason, and a finished delete removes the job.
+    """
     return outcomes.apply_reports(*_trial_with(spark, folder, REPORTS)).read(LEDGER)
 
 
 def rejected_job_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report that the ledger refuses, with the reason."""
+    """The reports that would not be applied, for tracking down workers that misbehave.
+
+    The `reason` is the first of `invalid_status`, `unknown_job`, `wrong_processor`, `not_running`
+    and `superseded` that applies. A superseded report names the `winning_seq`.
+    """
     return outcomes.audit_reports(*_trial_with(spark, folder, REPORTS)).drop("message", "dst_path")
 
 
 def replay_worker_calls(spark: SparkSession, folder: str, periods: int = 2) -> DataFrame:
-    """The ledger after all requests and reports, applied in time order in this many periods."""
+    """The ledger after all requests and reports, applied in time order in this many periods.
+
+    It brings a restored ledger up to date from the recorded feeds. Each period is one commit, and
+    `jobs.replay` explains what its length changes.
+    """
     store, requests = _trial_with(spark, folder, REQUESTS)
     span = requests.agg(F.max("ts") - F.min("ts")).first()[0] or timedelta(0)
     period = span / periods + timedelta.resolution
     return replay.replay_calls(store, requests, store.latest().read(REPORTS), period).read(LEDGER)
+
+
+def release_stale_jobs(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:
+    """The abandoned jobs, as the ledger holds them once they are marked as failed.
+
+    These are the jobs of `stale_running_jobs` for which no report is waiting. As failed jobs they
+    can be retried, whereas running ones block their scenes for good.
+    """
+    version = release.release_stale_jobs(*_trial_with(spark, folder, REPORTS), now)
+    released = version.read(release.RELEASED_JOBS).select("job_id", "last_activity")
+    state = ("processor_id", "worker_id", "status", "attempts", "finished_time", "err_msg")
+    return version.read(LEDGER).selectExpr("id AS job_id", *state).join(released, "job_id")

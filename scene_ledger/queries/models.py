@@ -13,22 +13,51 @@ from scene_ledger.sources.tables import LEDGER, LOG
 def predict_scene_skips(
     spark: SparkSession, folder: str, held_out_from: date = defaults.LAST_MONTH
 ) -> DataFrame:
-    """The chance of a skip for each recent job, by a model learnt from the earlier ones."""
+    """The chance of a skip for each recent job, by a model learnt from the earlier ones.
+
+    It is a logistic regression on month, latitude band and tile, all known before a scene is
+    fetched. `skipped` is what really happened, which the model never saw.
+    """
     return skips.train_skip_model(trial_store(spark, folder), held_out_from).drop("baseline")
 
 
+def queue_by_skip_chance(
+    spark: SparkSession, folder: str, held_out_from: date = defaults.LAST_MONTH
+) -> DataFrame:
+    """The queue as it would be if the scenes least likely to be skipped went first.
+
+    Workers then spend their first hours on scenes that yield an output.
+    `learning.skips.promising_first` hands work out in this order.
+    """
+    store = trial_store(spark, folder)
+    skips.train_skip_model(store, held_out_from)
+    return skips.promising_queue(store.latest())
+
+
 def predict_run_time(
     spark: SparkSession, folder: str, held_out_from: date = defaults.LAST_MONTH
 ) -> DataFrame:
-    """The expected run time of each recent job, by a model learnt from the earlier ones."""
+    """The expected run time of each recent job, by a model learnt from the earlier ones.
+
+    It is a regression on processor, worker pool and tile, for estimating how long a backlog will
+    take. Only jobs that finished at their first attempt count.
+    """
     return run_time.train_run_time_model(trial_store(spark, folder), held_out_from).drop("baseline")
 
 
 def cluster_tiles_by_cover(spark: SparkSession, folder: str, groups: int = 4) -> DataFrame:
-    """The tiles, grouped by their mean data, water, snow and cloud cover."""
+    """The tiles, grouped by their mean data, water, snow and cloud cover.
+
+    Coast, mountains and plains need different skip thresholds, and a few groups are easier to tune
+    than every tile.
+    """
     return tile_groups.store_tile_groups(trial_store(spark, folder), groups)
 
 
 def group_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each failed job with the cause that it shares with differently worded failures."""
+    """Each failed job with the cause that it shares with differently worded failures.
+
+    Wordings are grouped by their rare words and the step that failed. A `cause` is named by its
+    most common wording, and `cause_jobs` is its size.
+    """
     return failure_causes.group_failure_causes(*read_tables(spark, folder, LEDGER, LOG))

@@ -12,17 +12,28 @@ from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REPORTS, SETTINGS
 
 
 def stale_running_jobs(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:
-    """The jobs left running by workers that stopped."""
+    """The running jobs that have neither changed nor logged for over an hour.
+
+    `worker_alive` says that the worker has been active on another job since, and `report_waiting`
+    that the report which ends the job has been sent.
+    """
     return fleet.stale_running_jobs(*read_tables(spark, folder, LEDGER, LOG, REPORTS), now)
 
 
 def worker_daily_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    """Each worker's ended jobs per day and its failure rate over the last week."""
+    """The jobs that each worker ended per day, by status.
+
+    The failure rate covers the seven calendar days up to that day, so a failing machine stands out
+    from a bad day.
+    """
     return fleet.worker_daily_throughput(read_table(spark, folder, LEDGER))
 
 
 def processing_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """How long scenes take from entering the catalog to a finished output."""
+    """How long users wait from a scene's indexing to its finished output.
+
+    Per processor and week it gives exact percentiles, and how many outputs came within a day.
+    """
     return fleet.processing_latency(*read_tables(spark, folder, LEDGER, CATALOG))
 
 
@@ -32,46 +43,81 @@ def open_jobs_by_hour(
     first_hour: datetime = defaults.QUARTER_START,
     now: datetime = defaults.NOW,
 ) -> DataFrame:
-    """How many jobs each processor had open at once, hour by hour."""
+    """Each processor's load: the jobs open at the start of every hour, and at its peak.
+
+    The peaks tell how many workers a processor needs. A job is open from its start until its last
+    change, or until `now` if it still runs. Quiet hours have rows too.
+    """
     return fleet.open_jobs_by_hour(read_table(spark, folder, LEDGER), first_hour, now)
 
 
 def processor_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The processor registry, set against the processors that the ledger uses."""
+    """The processors that are registered or have jobs, with their settings and job counts.
+
+    It reveals registered processors that never ran, and jobs of one that nobody registered. A
+    setting that is missing or unreadable is null.
+    """
     values, ledger = read_tables(spark, folder, SETTINGS, LEDGER)
     return processors.registry_usage(settings.processors(values), ledger)
 
 
 def retry_outcomes(spark: SparkSession, folder: str, retry_limit: int = 3) -> DataFrame:
-    """How much each further attempt achieves, and how many failed jobs have used up the limit."""
+    """Per processor and attempt, the share of the jobs that got this far and then finished.
+
+    It shows from which attempt on retrying stops paying. `exhausted_jobs` are the failed jobs at or
+    beyond `retry_limit`.
+    """
     return processors.retry_outcomes(read_table(spark, folder, LEDGER), retry_limit)
 
 
 def processor_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """How each two processors did on the scenes that both have taken."""
+    """How each two processors did on the scenes that both have taken.
+
+    Each combination of statuses has its count, its share and an example scene, so that a new
+    version's regressions can be looked at.
+    """
     return processors.processor_comparison(read_table(spark, folder, LEDGER))
 
 
 def failure_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    """The failed jobs grouped by their error text with the numbers masked."""
+    """The failed jobs, counted by the first line of their error.
+
+    Numbers, case and spacing are evened out, so that one fault gives one row. The number of workers
+    tells a broken machine from a broken processor.
+    """
     return processors.failure_signatures(read_table(spark, folder, LEDGER))
 
 
 def outdated_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished jobs whose scene has since been delivered with a higher baseline."""
+    """The finished jobs whose source has been superseded by one with a higher baseline.
+
+    Deliveries of one scene share tile and time. `already_taken` says that the same processor has a
+    job for the newest one, so nothing needs queueing.
+    """
     return outputs.outdated_outputs(*read_tables(spark, folder, LEDGER, CATALOG))
 
 
 def output_path_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished jobs that wrote to the same output path."""
+    """The finished jobs that name the same output path as another.
+
+    Only the job that finished last can still have its output there; the others are marked as
+    `overwritten`.
+    """
     return outputs.path_collisions(read_table(spark, folder, LEDGER))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The values that occur more than once in columns that should identify a row."""
+    """The repeated values in columns that ought to be unique, since files cannot enforce that.
+
+    `reports.quality.EXPECTED_KEYS` lists the columns. Rows with a null among them are ignored.
+    """
     return quality.key_violations(open_folder(spark, folder).read)
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
-    """The references that lead nowhere, as deletes and purges leave them."""
+    """The ids that rows refer to but that no longer exist, with the number of such rows.
+
+    Deletes do not reach into ledger and log, so these build up.
+    `reports.quality.EXPECTED_REFERENCES` lists the columns.
+    """
     return quality.dangling_references(open_folder(spark, folder).read)

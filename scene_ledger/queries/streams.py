@@ -19,42 +19,67 @@ def _backfilled(spark: SparkSession, folder: str, job: StreamJob) -> Version:
 
 
 def stream_step_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed step events, appended as the log grows and tagged with processor and worker."""
+    """The steps that workers ran, appended as the log grows and tagged with processor and worker.
+
+    Late and untimed lines are kept, and so are those of unknown jobs, without tags.
+    """
     return _backfilled(spark, folder, log.STEP_EVENT_STREAM).read(log.STEP_EVENTS)
 
 
 def stream_outcome_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Step outcomes per hour of event time, corrected as late lines arrive."""
+    """The count and total duration of each step's outcomes, per hour in which they happened.
+
+    A line that arrives late, by however much, corrects the row of its own hour.
+    """
     return _backfilled(spark, folder, log.OUTCOME_STREAM).read(log.HOURLY_OUTCOMES)
 
 
 def stream_job_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Every job's run time and latest message, kept current line by line."""
+    """Every job's run time and latest message, for pages that refresh themselves.
+
+    Each batch rewrites only the jobs that it has lines for, so a refresh never scans the log.
+    """
     return log.job_progress(_backfilled(spark, folder, log.PROGRESS_STREAM))
 
 
 def stream_worker_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Each worker's last sign of life and latest job, kept current line by line."""
+    """When each worker last logged, and for which job, for spotting workers that have died.
+
+    A late line is counted, but never moves the time back.
+    """
     return log.workers_last_seen(_backfilled(spark, folder, log.WORKER_STREAM))
 
 
 def stream_cloud_skips(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tile's cloud-skip figures, kept current as skip messages arrive."""
+    """The mean and the latest cloud cover among each tile's skip messages, as they arrive.
+
+    It shows early which tiles a campaign is losing to the weather.
+    """
     return log.cloud_skips_by_tile(_backfilled(spark, folder, log.CLOUD_STREAM))
 
 
 def stream_unreported_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every failed step, flagged if no failure report follows it within a minute."""
+    """Every failed step, flagged if no failure report follows it within a minute.
+
+    Its job would otherwise stay running unnoticed. A report that arrives late clears the flag.
+    """
     return failures.unreported_failures(_backfilled(spark, folder, failures.FAILURE_STREAM))
 
 
 def stream_catalog_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tile's backlog, kept current as indexed scenes flow into the working catalog."""
+    """Each tile's backlog, kept current as indexed source scenes flow into the working catalog.
+
+    It takes the place of filling that catalog by hand. Rows that it has already never change.
+    """
     return _backfilled(spark, folder, catalog.INTAKE_STREAM).read(catalog.TILE_BACKLOG)
 
 
 def stream_apply_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger, kept current from the report feed, with the report that ended each job."""
+    """The ledger, kept current from the report feed, with the report that ended each job.
+
+    Here a job's first valid report to arrive wins, whatever its time, so the result does not depend
+    on how the feed is cut into batches.
+    """
     version = _backfilled(spark, folder, ledger.REPORT_STREAM)
     applied = applied_reports(version).selectExpr("job_id AS id", "seq AS applied_seq")
     results = ("id", "status", "dst_path", "err_msg", "finished_time", "updated_at")
@@ -62,7 +87,11 @@ def stream_apply_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_claim_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """The answer to each polling worker: the next free scene, or none."""
+    """The answer to each worker that polls for a scene: the next free one, or none.
+
+    Requests are served in their order of arrival, each once, and their jobs enter the ledger in the
+    same commit.
+    """
     answers = _backfilled(spark, folder, ledger.CLAIM_STREAM).read(ANSWERS)
     valid = answers.where(F.col("outcome").isin(SERVED, NO_CANDIDATE, POWER_OFF))
     return valid.select("request_id", "worker_id", "job_id", "src_product_id")

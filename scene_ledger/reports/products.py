@@ -1,11 +1,12 @@
-"""Products of the index: their true extents, and what purging one would cost."""
+"""Products of the index: the true state of their caches, and what purging one would cost."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.columns import flagged, union_all
+from scene_ledger.functions.times import month_text
+from scene_ledger.operators.columns import flagged, is_set, union_all
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.removal import PRODUCT_LISTS, product_ids, without_products
 from scene_ledger.sources.tables import CATALOG, DATASETS, LINEAGE, PRODUCTS, SPATIAL_CACHE, Table
@@ -39,6 +40,58 @@ def product_extents(products: DataFrame, datasets: DataFrame, cache: DataFrame)
     )
 
 
+def product_overviews(products: DataFrame, datasets: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each product's datasets per region and per month, as the catalog browser shows them.
+
+    `listed` tells whether the product's `cache_rows` have the entry. A listed entry whose
+    datasets are all gone has the count 0.
+    """
+    entry = ["product_id", "cache_name", "entry_key"]
+    caches = {"region": F.col("region_code"), "time_overview": month_text("center_time")}
+    owners = datasets.selectExpr("id", "dataset_type_ref AS product_id")
+    counted = (
+        cache.join(owners, "id")
+        .withColumns(caches)
+        .unpivot(["product_id", "center_time"], list(caches), "cache_name", "entry_key")
+        .dropna(subset="entry_key")
+        .groupBy(*entry)
+        .agg(
+            F.count("*").alias("datasets"),
+            F.min("center_time").alias("time_earliest"),
+            F.max("center_time").alias("time_latest"),
+        )
+    )
+    entries = products.select(F.col("id").alias("product_id"), F.inline("cache_rows"))
+    listed = entries.where(F.col("cache_name").isin(*caches)).dropna().distinct()
+    return counted.join(flagged(listed, "listed"), entry, "full").select(
+        *entry,
+        F.zeroifnull("datasets").alias("dataset_count"),
+        "time_earliest",
+        "time_latest",
+        is_set("listed"),
+    )
+
+
+def cache_quality(products: DataFrame, datasets: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per product, the cache rows that name it and how many of them cannot be trusted.
+
+    A row is orphaned if its dataset is gone, and misfiled if that belongs to another product.
+    """
+    owners = datasets.selectExpr("id", "dataset_type_ref AS owner")
+    counts = (
+        cache.join(owners, "id", "left")
+        .groupBy("dataset_type_ref")
+        .agg(
+            F.count("*").alias("cached_rows"),
+            F.count_if(F.isnull("center_time")).alias("without_time"),
+            F.count_if(F.isnull("region_code")).alias("without_region"),
+            F.count_if(F.isnull("owner")).alias("orphaned_rows"),
+            F.count_if(F.col("owner") != F.col("dataset_type_ref")).alias("misfiled_rows"),
+        )
+    )
+    return _per_product(products.select("id", "name"), counts).fillna(0)
+
+
 def products_after_purge(
     products: DataFrame, datasets: DataFrame, lineage: DataFrame, name: str
 ) -> DataFrame:

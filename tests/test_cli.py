@@ -41,6 +41,7 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     run("serve", root, requests, "--action", "retry", "--retry-limit", 3)
     run("report", root, reports)
     run("replay", root, requests, reports, "--minutes", 600)
+    run("release", root, "--minutes", 30)
     run("append-log", root, inputs / "job_log.parquet")
     run("stream", root, "job_progress", tmp_path / "feed")
     run("enrich", root)
@@ -50,6 +51,7 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     assert "rows_deleted" in run("purge", root, "msi_l2a")
     assert "no product" in run("purge", root, "msi_l2a", status=1)
     assert "msi_l1c" in run("refresh-extents", root)
+    assert "dataset_count" in run("refresh-overviews", root)
     assert "cloud_skips" in run("publish", root, tmp_path / "dashboard")
 
     require_valid_ledger(store.latest().read(LEDGER))

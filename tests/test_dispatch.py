@@ -14,7 +14,18 @@ from scene_ledger.queries.reference_sql import expand
 from scene_ledger.sources.store import Store
 from scene_ledger.sources.tables import LEDGER, LOG, REQUESTS, WORK_CATALOG
 from tests.awkward import awkward_tables
-from tests.build import address, at, frame, job, location, move, request, stock, values, write_folder
+from tests.build import (
+    address,
+    at,
+    frame,
+    job,
+    location,
+    move,
+    request,
+    stock,
+    values,
+    write_folder,
+)
 from tests.compare import duck
 from tests.laws import assert_fairly_shared, fits
 
@@ -97,9 +108,12 @@ def test_listings_come_from_an_allow_list(store):
 
 
 def test_a_listing_that_offers_a_taken_scene_cannot_break_the_ledger(store):
+    def every_scene(work, ledger):
+        return work.selectExpr("*", "id AS rank")
+
     stock(store, {WORK_CATALOG: SCENES, LEDGER: [job(1)]})
     with pytest.raises(ConstraintError):
-        serve(store, request(1), listings={"default": lambda work, _: work.selectExpr("*", "id rank")})
+        serve(store, request(1), listings={"default": every_scene})
     assert store.latest().number == 1
 
 
@@ -180,7 +194,7 @@ def folder(request, spark, samples, tmp_path):
 
 
 def test_overlapping_patterns_share_the_queue_fairly(spark, folder):
-    lanes = {number: lane for number, lane in valid_requests(folder).items() if lane[0] == "process"}
+    lanes = {key: lane for key, lane in valid_requests(folder).items() if lane[0] == "process"}
     rows = ledger_queries.claim_jobs_by_pattern(spark, folder).collect()
     assert all(lanes[row.request_id] == ("process", row.pattern) for row in rows)
     answers = [(row.request_id, row.src_product_id) for row in rows]

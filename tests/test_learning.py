@@ -5,11 +5,15 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from scene_ledger.jobs.dispatch import serve_requests
 from scene_ledger.learning import failure_causes, models, run_time, skips, tile_groups
+from scene_ledger.plans.claims import ANSWERS, Policy
+from scene_ledger.queries import ledger as ledger_queries
 from scene_ledger.queries import models as model_queries
 from scene_ledger.queries.reference_sql import expand
 from scene_ledger.sources.folders import trial_store
-from scene_ledger.sources.tables import CATALOG, LEDGER, LOG
+from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REQUESTS, WORK_CATALOG
+from tests import build
 from tests.awkward import awkward_tables
 from tests.build import address, at, frame, job, line, location, stock, values, write_folder
 from tests.compare import assert_same_rows, duck
@@ -96,6 +100,27 @@ def test_predictions_with_hardly_any_examples(store, training, chance, seconds):
     assert predicted == [pytest.approx(seconds)]
 
 
+def test_the_queue_by_skip_chance_is_the_plain_queue_sorted_by_it(spark, tmp_path, as_if_large):
+    folder = write_folder(tmp_path, awkward_tables(seed=6))
+    plain = dict(values(ledger_queries.unprocessed_scenes(spark, folder), "id", "queue_position"))
+    queue = model_queries.queue_by_skip_chance(spark, folder).collect()
+    queue.sort(key=lambda row: (row.skip_probability, plain[row.id]))
+    assert [row.queue_position for row in queue] == list(range(1, len(plain) + 1))
+    assert 0 <= queue[0].skip_probability < queue[-1].skip_probability <= 1
+
+
+def test_promising_scenes_can_be_handed_out_first(store):
+    seasons = ("20240101T101010", "20230701T101010")
+    scenes = [location(number, address(time=seasons[number % 2])) for number in range(12)]
+    jobs = [job(number, "finished" if number % 2 else "skipped") for number in range(10)]
+    stock(store, {CATALOG: scenes, WORK_CATALOG: scenes, LEDGER: jobs})
+    skips.train_skip_model(store, CUT)
+    listing = skips.promising_first(models.load_model(store.latest(), skips.MODEL))
+    requests = frame(REQUESTS, [build.request(1), build.request(2)])
+    answers = serve_requests(store, requests, Policy(listings={"default": listing})).read(ANSWERS)
+    assert values(answers, "request_id", "src_product_id") == [(1, 11), (2, 10)]
+
+
 def test_tile_groups_are_tighter_than_any_even_split(spark, largest):
     def cost(labels):
         return sum(points[labels == n].var(axis=0).sum() * np.sum(labels == n) for n in set(labels))
@@ -116,8 +141,14 @@ def test_tile_groups_are_tighter_than_any_even_split(spark, largest):
 def test_failures_with_one_cause_are_grouped_despite_their_wording(spark):
     # Made-up error texts, one list per cause.
     causes = [
-        ["TimeoutError,no answer from host-1 after 30 s", "TimeoutError,host-22 did not answer in 5 s"],
-        ["RuntimeError,fit gave up after 7 tries", "RuntimeError,Fit  gave up, 12 tries\n  at line 3"],
+        [
+            "TimeoutError,no answer from host-1 after 30 s",
+            "TimeoutError,host-22 did not answer in 5 s",
+        ],
+        [
+            "RuntimeError,fit gave up after 7 tries",
+            "RuntimeError,Fit  gave up, 12 tries\n  at line 3",
+        ],
         ["RuntimeError,solver left with code 5", "RuntimeError,solver left with code 10"],
         ["OSError,volume 7 is full", None],
         ["", ""],

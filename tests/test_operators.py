@@ -34,7 +34,8 @@ def skewed(spark):
 
 
 def largest_share(rows, column):
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count_if(column)).collect()]
+    by_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(column))
+    sizes = [size for _, size in by_task.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -42,12 +43,10 @@ def largest_share(rows, column):
 def test_running_aggregates_equal_a_plain_window(spark, as_if_large, groups):
     pick = random.Random(1).choice
     names = [None, "", 'q"\\\n', "å", "😀", "￿", *["hot"] * 6]
+    flags, times, amounts = [None, True], [None, *TIMES], [None, -5, 2**53 + 1]
     rows = frame(
         "id long, name string, flag boolean, ts timestamp_ntz, amount long",
-        [
-            (i, pick(names), pick([None, True]), pick([None, *TIMES]), pick([None, -5, 2**53 + 1, i]))
-            for i in range(400)
-        ],
+        [(i, pick(names), pick(flags), pick(times), pick([*amounts, i])) for i in range(400)],
     )
     found = ordering.with_running(
         rows,
@@ -92,8 +91,8 @@ def test_spread_join_spreads_a_hot_key(spark, skewed, plain_shuffles):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
-    rows = frame("key string, id long", [(key, i % 9) for i, key in enumerate(["a", None, "x"] * 30)])
-    rows = rows.union(frame("key string, id long", [("b", 1), ("y", 2)]))
+    frequent = [(key, i % 9) for i, key in enumerate(["a", None, "x"] * 30)]
+    rows = frame("key string, id long", [*frequent, ("b", 1), ("y", 2)])
     lookup = frame("key string, found long", [("a", 1), ("a", 2), ("b", 3), (None, 4), ("z", 5)])
     assert len(hot_keys(rows, ["key"])) == 3
     assert values(spread_join(rows, lookup, ["key"], how)) == values(rows.join(lookup, "key", how))
@@ -129,9 +128,10 @@ def test_overlapping_lanes_share_fairly(spark, as_if_large, max_folded):
     lists = {"all": items, "same": items, "few": items[:3], "shuffled": draw.sample(items, 30)}
     demand = {"all": 20, "same": 7, "few": 5, "shuffled": 12, "none": 2}
     offers = [(lane, x, i + 1) for lane, listed in lists.items() for i, x in enumerate(listed)]
+    lanes = [(lane, wanted, wanted) for lane, wanted in demand.items()]
     granted = share_out(
         frame("lane string, item string, place long", offers),
-        frame("lane string, demand long, priority long", [(*row, row[1]) for row in demand.items()]),
+        frame("lane string, demand long, priority long", lanes),
         max_folded,
     )
     given = defaultdict(list)

@@ -6,12 +6,25 @@ import pytest
 
 from scene_ledger.jobs import dispatch, outcomes
 from scene_ledger.jobs.ledger import require_valid_ledger
+from scene_ledger.jobs.release import release_stale_jobs
 from scene_ledger.jobs.replay import replay_calls
 from scene_ledger.plans.claims import ANSWERS
 from scene_ledger.reports.logs import ledger_log_audit
 from scene_ledger.sources.folders import trial_store
 from scene_ledger.sources.tables import LEDGER, LOG, REPORTS, REQUESTS, WORK_CATALOG
-from tests.build import address, at, frame, job, location, move, report, request, stock, values
+from tests.build import (
+    address,
+    at,
+    frame,
+    job,
+    line,
+    location,
+    move,
+    report,
+    request,
+    stock,
+    values,
+)
 from tests.laws import OneByOne
 
 SCENES = [location(number, address(f"33VV{number}")) for number in range(1, 6)]
@@ -64,6 +77,19 @@ def test_an_old_report_delivered_again_does_not_end_the_next_run(store):
     assert len(set(values(version.read(LOG), "id"))) == 2
 
 
+def test_an_abandoned_job_is_released_once_and_can_be_retried(store):
+    jobs = [job(1), job(2), job(3), job(4, "canceled")]
+    stock(store, {LEDGER: jobs, WORK_CATALOG: SCENES, LOG: [line(1, 2, "still at it", 3600)]})
+    for _ in range(2):
+        version = release_stale_jobs(store, frame(REPORTS, [report(1, 3, "finished")]), at(7200))
+    assert version.number == 2
+    failed = values(version.read(LEDGER).where("status = 'failed'"), "id", "err_msg")
+    assert failed == [(1, "Released after 7200 seconds of silence")]
+    assert ledger_log_audit(version.read(LEDGER), version.read(LOG)).isEmpty()
+    retried = dispatch.claim_retries(store, frame(REQUESTS, [request(1, "retry")]))
+    assert values(retried.read(ANSWERS), "job_id", "attempts") == [(1, 2)]
+
+
 def assert_replayed_like_one_by_one(version, jobs, requests, reports):
     expected = OneByOne(jobs, SCENES)
     expected.take(requests, reports)

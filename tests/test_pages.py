@@ -21,7 +21,12 @@ def state(spark, tmp_path_factory):
         job(2, "finished", worker_id="a", dst_path="s3://out/2", updated_at=at(5)),
         job(3, "failed", worker_id=""),
     ]
-    log = [line(1, 1, "Skip cc: 5%", 2), line(2, 1, "late", 1), line(3, 2, ""), line(4, 3, "Skip dc: 1%")]
+    log = [
+        line(1, 1, "Skip cc: 5%", 2),
+        line(2, 1, "late", 1),
+        line(3, 2, ""),
+        line(4, 3, "Skip dc: 1%"),
+    ]
     tables = {CATALOG: SCENES, WORK_CATALOG: SCENES, LEDGER: jobs, LOG: log, SETTINGS: POWER_ON}
     return open_folder(spark, write_folder(tmp_path_factory.mktemp("pages"), tables))
 
@@ -52,8 +57,10 @@ def test_lookups_by_job(state):
 
 def test_lookups_by_worker_and_product(state):
     ledger, catalog, log = map(state.read, (LEDGER, CATALOG, LOG))
-    assert [row.job_id for row in dashboard.worker_history(ledger, catalog, "a").collect()] == [2, 1]
-    assert values(dashboard.worker_history(ledger, catalog, "a", only_finished=True), "job_id") == [2]
+    history = dashboard.worker_history(ledger, catalog, "a").collect()
+    assert [row.job_id for row in history] == [2, 1]
+    finished = dashboard.worker_history(ledger, catalog, "a", only_finished=True)
+    assert values(finished, "job_id") == [2]
     product = "s3:" + address().replace(".stac.json", ".SAFE")
     lines = logs.logs_for_product(product, ledger, catalog, log).collect()
     assert [row.log_id for row in lines] == [3, 2, 1]
@@ -82,7 +89,8 @@ def test_sql_parsers_equal_the_column_functions(spark):
     }
     rows = frame("text string", [(text,) for text in ADDRESSES])
     from_sql = rows.selectExpr("text", *(f"{name}(text)" for name in same))
-    assert values(from_sql) == values(rows.select("text", *(parse("text") for parse in same.values())))
+    from_columns = rows.select("text", *(parse("text") for parse in same.values()))
+    assert values(from_sql) == values(from_columns)
 
 
 def test_sql_lookups_and_views(spark, state):
