@@ -53,4 +53,4 @@ def ledger_lines(version: Version, lines: DataFrame) -> Append:
     bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy("job_id")).cast("bigint") - 1
     first_id = max(version.last_id(LOG) + 1, FIRST_LEDGER_LINE_ID)
-    return Append(LOG, lines.withColumn("id", first_id + place * buckets + bucket))
+    return Append(LOG, lines.withColumn("id", first_id + place * buckets + bucket), flat=True)

@@ -53,6 +53,11 @@ def applied_reports(version: Version) -> DataFrame:
     return version.read(JUDGED_REPORTS).where(F.col("verdict") == APPLIED)
 
 
+def last_applied_reports(version: Version) -> DataFrame:
+    """The reports of the latest batch that ended a job."""
+    return version.last_appended(JUDGED_REPORTS).where(F.col("verdict") == APPLIED)
+
+
 def quarantined_reports(version: Version) -> DataFrame:
     """Every report that was refused, with the `reason`."""
     return version.read(JUDGED_REPORTS).where(F.col("verdict") == QUARANTINED)
@@ -75,10 +80,7 @@ def stage_judged_reports(version: Version, judged: DataFrame) -> Version:
     """The draft that records judged reports and carries out the accepted ones."""
     verdict = F.when(F.isnull("reason"), APPLIED).otherwise(QUARANTINED)
     draft = version.stage(Append(JUDGED_REPORTS, judged.withColumn("verdict", verdict)))
-    if draft is version:
-        return version
-    accepted = draft.last_appended(JUDGED_REPORTS).where(F.col("verdict") == APPLIED)
-    return stage_endings(draft, accepted)
+    return version if draft is version else stage_endings(draft, last_applied_reports(draft))
 
 
 def stage_endings(version: Version, endings: DataFrame) -> Version:

@@ -8,7 +8,11 @@ from scene_ledger.reports import clouds, dashboard
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, WORK_CATALOG, Table
 
-STATUS_PAGE = Table("status", {"status": "string", "status_order": "int", "job_count": "bigint"})
+STATUS_PAGE = Table(
+    "status",
+    {"status": "string", "status_order": "int", "job_count": "bigint"},
+    sort_by=("status_order",),
+)
 WORKERS_PAGE = Table(
     "workers",
     {

@@ -15,7 +15,7 @@ from scene_ledger.functions.times import moment, seconds_between
 from scene_ledger.learning import models
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize, materialize_observed
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, Table
 
@@ -93,16 +93,15 @@ def _traits() -> Column:
 
 def _fit(training: DataFrame) -> PipelineModel | None:
     """Fit on the mean of each combination of traits, which gives the same line as all jobs."""
-    jobs = training.count()
-    if not jobs:
-        return None
     label = F.avg(F.log1p("actual_seconds")).alias("label")
-    cells = materialize(training.groupBy(_traits()).agg(label, F.count("*").alias("jobs")))
+    cells = training.groupBy(_traits()).agg(label, F.count("*").alias("jobs"))
+    cells, seen = materialize_observed(cells, jobs=F.sum("jobs"), spread=F.stddev_pop("label"))
+    if not seen["jobs"]:
+        return None
     # Spark divides the penalty by the spread of the labels.
-    spread = cells.agg(F.stddev_pop("label")).first()[0]
     regression = LinearRegression(
         weightCol="jobs",
-        regParam=PRIOR_JOBS * spread / jobs,
+        regParam=PRIOR_JOBS * seen["spread"] / seen["jobs"],
         standardization=False,
         solver="l-bfgs",
         tol=1e-4,

@@ -57,6 +57,16 @@ def default_listing(work: DataFrame, ledger: DataFrame) -> DataFrame:
     return free.select("id", "uri_body", "tile", "acquired", rank.alias("rank"))
 
 
+def independent_listing(processor_id: int) -> Listing:
+    """Like the default listing, for a processor that also wants the scenes others have taken."""
+
+    def listing(work: DataFrame, ledger: DataFrame) -> DataFrame:
+        return default_listing(work, ledger.where(F.col("processor_id") == processor_id))
+
+    return listing
+
+
+# The listings that requests may name, unless a `Policy` allows others.
 LISTINGS: Mapping[str, Listing] = {DEFAULT_LISTING: default_listing}
 
 

@@ -41,7 +41,7 @@ def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The status page: jobs per status, from running to skipped. Empty statuses are left out."""
-    return dashboard.status_summary(read_table(spark, folder, LEDGER))
+    return dashboard.status_summary(read_table(spark, folder, LEDGER)).orderBy("status_order")
 
 
 def workers_overview(spark: SparkSession, folder: str) -> DataFrame:

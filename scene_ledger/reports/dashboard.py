@@ -32,9 +32,14 @@ def select_jobs(
 
 def status_summary(ledger: DataFrame) -> DataFrame:
     """Jobs per status, with the status's place on the page."""
-    place = place_in(STATUSES, "status")
-    counts = ledger.groupBy("status").agg(F.count("*").alias("job_count"))
-    return counts.select("status", place.alias("status_order"), "job_count").orderBy("status_order")
+    return sum_status_counts(ledger.selectExpr("status", "1 AS job_count"))
+
+
+def sum_status_counts(counts: DataFrame) -> DataFrame:
+    """The `status_summary` for rows of `status` and `job_count`, which may be negative."""
+    totals = counts.groupBy("status").agg(F.sum("job_count").alias("job_count"))
+    place = place_in(STATUSES, "status").alias("status_order")
+    return totals.where("job_count > 0").select("status", place, "job_count")
 
 
 def workers_overview(ledger: DataFrame, log: DataFrame) -> DataFrame:

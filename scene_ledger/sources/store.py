@@ -9,6 +9,7 @@ half a change, and running it again is safe.
 from __future__ import annotations
 
 import bisect
+import hashlib
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -40,10 +41,15 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows whose keys the table does not have."""
+    """Add rows whose keys the table does not have.
+
+    `flat` keeps a thin spread of rows in one folder, where a table that is laid out by day would
+    get a tiny file for each day.
+    """
 
     table: Table
     rows: DataFrame
+    flat: bool = False
 
 
 @dataclass(frozen=True)
@@ -94,6 +100,11 @@ class Version:
         last_id = self._last_id(table)
         return 0 if last_id is None else last_id
 
+    def fingerprint(self, *tables: Table) -> str:
+        """A short text that changes whenever one of the tables does."""
+        paths = [path for held in map(self.files, tables) for path in (*held.parts, *held.patches)]
+        return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+
     def stage(self, *changes: Change) -> Version:
         """Write changes to different tables side by side, and return the draft that has them.
 
@@ -129,7 +140,7 @@ class Version:
         if isinstance(change, Replace):
             after = before.replaced(change.rows)
         elif isinstance(change, Append):
-            after = before.appended(change.rows)
+            after = before.appended(change.rows, change.flat)
         else:
             after = before.upserted(change.rows, change.removed)
         return None if after is before else after.files

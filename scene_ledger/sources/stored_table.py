@@ -11,10 +11,10 @@ table holds. Small parts and patches are merged as they pile up.
 from __future__ import annotations
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,10 @@ MAX_SMALL_PARTS = 16
 MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.2
 
-_OWN_FOLDER = "part=w"
+# Named like this, folders pass for partitions of their parent, and Spark reads all in one scan.
+_LAID_OUT = "part=w"
+_FLAT = "flat"
+
 _PATCH_NO = "_patch_no"
 _REMOVED = "_removed"
 
@@ -88,12 +91,12 @@ class StoredTable:
         """The state with just these rows."""
         return self._holding(parts={}, patches={})._plus_part(rows)
 
-    def appended(self, rows: DataFrame) -> StoredTable:
+    def appended(self, rows: DataFrame, flat: bool = False) -> StoredTable:
         """The state with further rows, whose keys are new; this state if there are none."""
         if self.files.patches:
             return self.upserted(rows)
         tidy = self._with_few_parts()
-        grown = tidy._plus_part(rows)
+        grown = tidy._plus_part(rows, flat)
         return self if grown is tidy else grown
 
     def upserted(self, rows: DataFrame, removed: Column | None = None) -> StoredTable:
@@ -115,15 +118,17 @@ class StoredTable:
         return self._with_columns(**{_REMOVED: "boolean", _PATCH_NO: "int"})
 
     def _read_parts(self, paths: Iterable[str]) -> DataFrame:
-        scans = [self._scan(list(siblings)) for _, siblings in groupby(paths, posixpath.dirname)]
-        if not scans:
+        alike = defaultdict(list)
+        for path in paths:
+            parent, name = posixpath.split(path)
+            alike[parent, name.startswith(_LAID_OUT)].append(path)
+        if not alike:
             return self.table.with_day(self.table.empty(self.spark))
+        scans = (self._scan(*kind, siblings) for kind, siblings in alike.items())
         return reduce(DataFrame.union, scans)
 
-    def _scan(self, siblings: Sequence[str]) -> DataFrame:
-        """Spark takes the store's own folders for partitions of their parent: one scan for all."""
-        parent, name = posixpath.split(siblings[0])
-        if not name.startswith(_OWN_FOLDER):
+    def _scan(self, parent: str, laid_out: bool, siblings: Sequence[str]) -> DataFrame:
+        if not laid_out:
             return self.table.with_day(self.spark.read.schema(self.table.ddl).parquet(*siblings))
         stored = self._with_columns(**{LOG_DATE: "date"}) if self.table.day_of else self.table
         reader = self.spark.read.schema(stored.ddl).option("basePath", parent)
@@ -182,25 +187,29 @@ class StoredTable:
             return self.replaced(self.read())
         return self._holding(patches={})._plus_patch(self._newest(self._read_patches()))
 
-    def _plus_part(self, rows: DataFrame) -> StoredTable:
-        rows, partition_by = self.table.conform(rows), self.table.partition_by
-        if self.table.day_of:
+    def _plus_part(self, rows: DataFrame, flat: bool = False) -> StoredTable:
+        rows = self.table.conform(rows)
+        if flat:
+            new, last_id = self._write(rows, _FLAT)
+        elif self.table.day_of:
             # Rebalancing gathers each day's rows in few files, yet splits a very full day.
-            rows, partition_by = self.table.with_day(rows).hint("rebalance", LOG_DATE), (LOG_DATE,)
-        new, last_id = self._write(rows, partition_by)
+            by_day = self.table.with_day(rows).hint("rebalance", LOG_DATE)
+            new, last_id = self._write(by_day, _LAID_OUT, [LOG_DATE])
+        else:
+            new, last_id = self._write(rows, _LAID_OUT, self.table.partition_by)
         return self._holding(parts={**self.files.parts, **new}, last_id=last_id) if new else self
 
     def _plus_patch(self, rows: DataFrame) -> StoredTable:
         patches = self.files.patches
         numbered = rows.withColumn(_PATCH_NO, F.lit(len(patches)))
-        new, last_id = self._write(self._patch_table().conform(numbered))
+        new, last_id = self._write(self._patch_table().conform(numbered), "patch")
         return self._holding(patches={**patches, **new}, last_id=last_id) if new else self
 
     def _write(
-        self, rows: DataFrame, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()
     ) -> tuple[dict[str, int], int | None]:
         """The new folder with its number of rows, or no folder if there are none; and `last_id`."""
-        folder = OwnFolder(self.spark, f"{self.root}/{self.table.name}", _OWN_FOLDER)
+        folder = OwnFolder(self.spark, f"{self.root}/{self.table.name}", label)
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.table.sort_by)
         watched = {}

@@ -46,6 +46,17 @@ LOOKUPS = {
         WHERE worker_id = worker""",
     "logs_by_job(job BIGINT) RETURNS TABLE": """
         SELECT id AS log_id, ts, message FROM job_log WHERE job_id = job""",
+    "logs_by_product(src_uri STRING) RETURNS TABLE": """
+        SELECT line.id AS log_id, job_id, ts, message
+        FROM job_log line
+        JOIN process_executions job ON job.id = line.job_id
+        JOIN dataset_location scene ON scene.id = job.src_product_id
+        WHERE product_uri(uri_body) = src_uri""",
+    "free_scenes(pattern STRING) RETURNS TABLE": """
+        SELECT id, scene_tile(uri_body) AS tile, scene_acquired(uri_body) AS acquired,
+               product_uri(uri_body) AS src_uri
+        FROM work_location scene ANTI JOIN process_executions ON src_product_id = scene.id
+        WHERE uri_body LIKE '%' || pattern || '%'""",
     "product_of_job(wanted BIGINT) RETURNS STRING": f"""
         SELECT max({_product_name("uri_body")})
         FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id

@@ -1,7 +1,5 @@
 """Feeding newly indexed source scenes into the working catalog."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +24,15 @@ TILE_BACKLOG = Table(
     key=("tile",),
 )
 
-_COUNTED_STATE = "tile_backlog_counted_state"
+_COUNTED_STATE = "tile_backlog:state"
 
 
 def _source_scenes(rows: DataFrame) -> DataFrame:
     return rows.where(is_source_scene("uri_body"))
 
 
-def _shares(version: Version, scenes: DataFrame, inserted: bool) -> DataFrame:
+def _shares(scenes: DataFrame, jobs: DataFrame, inserted: bool) -> DataFrame:
     """What each scene adds to its tile's row."""
-    jobs = version.lookup(LEDGER, scenes.selectExpr("id AS src_product_id"))
     taken = flagged(jobs.selectExpr("src_product_id AS id").distinct(), "taken")
     return with_tile_and_time(scenes.join(taken, "id", "left")).select(
         "tile",
@@ -46,28 +43,24 @@ def _shares(version: Version, scenes: DataFrame, inserted: bool) -> DataFrame:
     )
 
 
-def _state_of_sources(version: Version) -> str:
-    held = map(version.files, (WORK_CATALOG, LEDGER))
-    folders = [folder for files in held for folder in (*files.parts, *files.patches)]
-    return hashlib.sha256("\n".join(folders).encode()).hexdigest()
-
-
 def _stage_intake(version: Version, scenes: DataFrame) -> Version:
     """Add the new scenes to the counts. Count afresh only if another job changed their sources."""
     new = materialize(not_yet_in(version, WORK_CATALOG, scenes.dropDuplicates(["id"])))
-    counted = [version.read(TILE_BACKLOG)]
-    if version.marks.get(_COUNTED_STATE) != _state_of_sources(version):
-        present = _shares(version, _source_scenes(version.read(WORK_CATALOG)), inserted=False)
-        counted = [present, counted[0].select("tile", "inserted_count")]
+    counted = version.read(TILE_BACKLOG)
+    if version.marks.get(_COUNTED_STATE) != version.fingerprint(WORK_CATALOG, LEDGER):
+        present = _source_scenes(version.read(WORK_CATALOG))
+        recounted = _shares(present, version.read(LEDGER), inserted=False)
+        counted = union_all([recounted, counted.select("tile", "inserted_count")])
+    jobs_of_new = version.lookup(LEDGER, new.selectExpr("id AS src_product_id"))
     sums = (F.sum(name).alias(name) for name in ("scene_count", "inserted_count", "backlog"))
     tiles = (
-        union_all([*counted, _shares(version, new, inserted=True)])
+        union_all([counted, _shares(new, jobs_of_new, inserted=True)])
         .groupBy("tile")
         .agg(*sums, F.max("newest_acquired").alias("newest_acquired"))
         .dropna(subset="scene_count")
     )
     draft = version.stage(Append(WORK_CATALOG, new), Replace(TILE_BACKLOG, tiles))
-    return draft.mark(_COUNTED_STATE, _state_of_sources(draft))
+    return draft.mark(_COUNTED_STATE, draft.fingerprint(WORK_CATALOG, LEDGER))
 
 
 INTAKE_STREAM = StreamJob("catalog_intake", [CATALOG], _stage_intake, _source_scenes)

@@ -1,40 +1,101 @@
-"""Serving workers continuously: their requests for a job and their reports of how it ended."""
+"""Serving workers continuously: their requests for a job and their reports of how it ended.
+
+Calls count in their order of arrival, not by their time, so batch cuts do not matter.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scene_ledger.jobs.dispatch import stage_answers
-from scene_ledger.jobs.outcomes import stage_reports
+from scene_ledger.jobs.outcomes import last_applied_reports, stage_reports
 from scene_ledger.jobs.publish import STATUS_PAGE
+from scene_ledger.operators.columns import union_all
+from scene_ledger.operators.sizes import is_small
 from scene_ledger.plans.claims import Policy
 from scene_ledger.plans.outcomes import BY_ARRIVAL
-from scene_ledger.plans.queue import DEFAULT_PATTERN
+from scene_ledger.plans.queue import DEFAULT_LISTING, DEFAULT_PATTERN, default_listing, free_scenes
 from scene_ledger.plans.routing import select_requests
-from scene_ledger.reports.dashboard import status_summary
+from scene_ledger.reports.dashboard import status_summary, sum_status_counts
 from scene_ledger.sources.store import Replace, Version
-from scene_ledger.sources.tables import LEDGER, REPORTS, REQUESTS
+from scene_ledger.sources.tables import LEDGER, REPORTS, REQUESTS, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob
 
 STATUS_COUNTS = replace(STATUS_PAGE, name="status_counts")
 
+# The default listing as it was when the job in the mark `_LISTED_UP_TO` was the ledger's last.
+LISTED_SCENES = Table(
+    "listed_scenes",
+    {
+        "id": "bigint",
+        "uri_body": "string",
+        "rank": "struct<no_tile:boolean,tile:string,no_time:boolean,age:bigint>",
+    },
+)
+
+_COUNTED_STATE = "status_counts:state"
+_LISTED_STATE = "listed_scenes:state"
+_LISTED_UP_TO = "listed_scenes:last_job_id"
+_IN_ORDER_OF_ARRIVAL = Policy(order=("request_id",))
+
 
 def _stage_reports(version: Version, reports: DataFrame) -> Version:
+    """Adjust the counts by the jobs that ended. Count afresh if others have changed the ledger."""
     draft = stage_reports(version, reports, BY_ARRIVAL)
-    return draft.stage(Replace(STATUS_COUNTS, status_summary(draft.read(LEDGER))))
+    was_counted = version.marks.get(_COUNTED_STATE) == version.fingerprint(LEDGER)
+    if was_counted and draft is version:
+        return version
+    ledger = draft.read(LEDGER)
+    afresh = not was_counted or is_small(ledger)
+    counts = status_summary(ledger) if afresh else _adjusted_counts(draft)
+    draft = draft.stage(Replace(STATUS_COUNTS, counts))
+    return draft.mark(_COUNTED_STATE, draft.fingerprint(LEDGER))
+
+
+def _adjusted_counts(draft: Version) -> DataFrame:
+    ended = last_applied_reports(draft).selectExpr("job_id AS id")
+    were = ended.selectExpr("'running' AS status", "-1 AS job_count")
+    are = draft.lookup(LEDGER, ended).selectExpr("status", "1 AS job_count")
+    return sum_status_counts(union_all([draft.read(STATUS_COUNTS), were, are]))
 
 
 def _stage_requests(version: Version, requests: DataFrame) -> Version:
-    return stage_answers(version, requests, Policy(order=("request_id",)))
+    """Serve from a stored listing, so that a batch neither joins nor parses the large tables."""
+    if is_small(version.read(WORK_CATALOG)) and is_small(version.read(LEDGER)):
+        return stage_answers(version, requests, _IN_ORDER_OF_ARRIVAL)
+    listed = _with_current_listing(version)
+
+    def still_free(work: DataFrame, ledger: DataFrame) -> DataFrame:
+        newer_jobs = ledger.where(F.col("id") > listed.marks[_LISTED_UP_TO])
+        return free_scenes(listed.read(LISTED_SCENES), newer_jobs)
+
+    policy = replace(_IN_ORDER_OF_ARRIVAL, listings={DEFAULT_LISTING: still_free})
+    return stage_answers(listed, requests, policy)
+
+
+def _with_current_listing(version: Version) -> Version:
+    """List again if a scene may have come free: the working catalog changed, or an old job left."""
+
+    def state(last_job_id: int) -> str:
+        old_jobs = version.read(LEDGER).where(F.col("id") <= last_job_id).count()
+        return f"{version.fingerprint(WORK_CATALOG)} with {old_jobs} jobs"
+
+    marks = version.marks
+    if _LISTED_STATE in marks and marks[_LISTED_STATE] == state(marks[_LISTED_UP_TO]):
+        return version
+    last_job_id = version.last_id(LEDGER)
+    listing = default_listing(version.read(WORK_CATALOG), version.read(LEDGER))
+    draft = version.stage(Replace(LISTED_SCENES, listing))
+    return draft.mark(_LISTED_UP_TO, last_job_id).mark(_LISTED_STATE, state(last_job_id))
 
 
 def _default_claims(requests: DataFrame) -> DataFrame:
     return select_requests(requests, "process", DEFAULT_PATTERN)
 
 
-# Calls count in their order of arrival, not by their time, so batch cuts do not matter.
 REPORT_STREAM = StreamJob("apply_reports", [REPORTS], _stage_reports)
 CLAIM_STREAM = StreamJob("claim_jobs", [REQUESTS], _stage_requests, _default_claims)
 
-# All actions and patterns. Which of two overlapping lanes gets a job depends on the batch cuts.
+# All actions and patterns. Which of two overlapping lanes gets a job does depend on the cuts.
 REQUEST_STREAM = StreamJob("serve_requests", [REQUESTS], _stage_requests)

@@ -7,15 +7,18 @@ the two cannot be reset apart.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scene_ledger.session import concurrently
 from scene_ledger.sources.files import OwnFolder
 from scene_ledger.sources.scratch import materialize, shared_folder
 from scene_ledger.sources.store import Store, Upsert, Version
 from scene_ledger.sources.tables import Table
+from scene_ledger.sources.writing import write_observed
 
 
 def read_feed(
@@ -84,20 +87,26 @@ class StreamJob:
         The archives are delivered in even slices of their keys, and the stream is started anew
         from its checkpoint for each.
         """
-        inbox = OwnFolder(store.spark, shared_folder(store.spark), "feed")
-        folders = [f"{inbox.path}/{table.name}" for table in self.feeds]
-        slices = [_slices(rows, table.key[0], batches) for rows, table in zip(archives, self.feeds)]
+        spark, names = store.spark, [table.name for table in self.feeds]
+        depot = OwnFolder(spark, shared_folder(spark), "feed")
+        writes = (
+            partial(write_observed, delivery, f"{depot.path}/waiting/{table.name}/{number}")
+            for table, rows in zip(self.feeds, archives, strict=True)
+            for number, delivery in enumerate(_deliveries(rows, table.key[0], batches))
+        )
         try:
-            for delivery in zip(*slices):
-                for rows, folder in zip(delivery, folders):
-                    rows.write.mode("append").parquet(folder)
-                self.drain(store, *folders)
+            concurrently(spark, writes)
+            for number in range(batches):
+                for name in names:
+                    depot.move(f"waiting/{name}/{number}", f"arrived/{name}/{number}")
+                self.drain(store, *(f"{depot.path}/arrived/{name}" for name in names))
         finally:
-            inbox.remove()
+            depot.remove()
         return store.latest()
 
 
-def _slices(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+def _deliveries(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """All rows, in consecutive ranges of the key that are about equally full."""
     shares = [index / count for index in range(count)]
     cuts = (rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or [0] * count)[1:]
     lower = [F.lit(True), *(F.col(key) > cut for cut in cuts)]

@@ -121,6 +121,7 @@ def test_a_scene_can_be_free_for_one_processor_only(spark):
     work, ledger = frame(WORK_CATALOG, SCENES[:3]), frame(LEDGER, [job(1), job(2, processor_id=2)])
     assert values(queue.free_scenes(work, ledger), "id") == [3]
     assert values(queue.free_scenes(work, ledger, processor_id=2), "id") == [1, 3]
+    assert values(queue.independent_listing(2)(work, ledger), "id") == [1, 3]
 
 
 def test_sorted_requests_are_filed_once_by_action(store):

@@ -11,7 +11,9 @@ from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CAT
 from tests.awkward import ADDRESSES
 from tests.build import POWER_ON, address, at, frame, job, line, location, values, write_folder
 
-SCENES = [location(1, address()), location(2, address()), location(3, address("34VCK"))]
+TILES = {1: "33VVH", 2: "33VVH", 3: "34VCK", 4: "35VLJ"}
+SCENES = [location(number, address(tile)) for number, tile in TILES.items()]
+PRODUCT = "s3:" + address().replace(".stac.json", ".SAFE")
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +63,7 @@ def test_lookups_by_worker_and_product(state):
     assert [row.job_id for row in history] == [2, 1]
     finished = dashboard.worker_history(ledger, catalog, "a", only_finished=True)
     assert values(finished, "job_id") == [2]
-    product = "s3:" + address().replace(".stac.json", ".SAFE")
-    lines = logs.logs_for_product(product, ledger, catalog, log).collect()
+    lines = logs.logs_for_product(PRODUCT, ledger, catalog, log).collect()
     assert [row.log_id for row in lines] == [3, 2, 1]
     assert logs.logs_for_product("", ledger, catalog, log).isEmpty()
 
@@ -100,6 +101,8 @@ def test_sql_lookups_and_views(spark, state):
         "SELECT * FROM status_counts()": [("failed", 2), ("finished", 1)],
         "SELECT job_id FROM products_by_worker('a')": [(1,), (2,)],
         "SELECT log_id FROM logs_by_job(1)": [(1,), (2,)],
+        f"SELECT log_id FROM logs_by_product('{PRODUCT}')": [(1,), (2,), (3,)],
+        "SELECT id, tile FROM free_scenes('T35V__')": [(4, "35VLJ")],
         "SELECT length(product_of_job(3)), product_of_job(9), power_is_on()": [(60, None, True)],
         "SELECT total_execution_time FROM products_view WHERE job_id = 1": [("00:01",)],
         "SELECT worker_id, total_jobs FROM workers_view": [("", 1), ("a", 2)],

@@ -80,6 +80,36 @@ def test_report_stream_keeps_log_quarantine_and_counts(store, tmp_path):
     assert counts == [("failed", 1), ("running", 1)]
 
 
+def test_status_counts_follow_a_large_ledger_batch_by_batch(store, tmp_path, as_if_large):
+    def arrive(*reports):
+        version = ledger.REPORT_STREAM.drain(store, deliver(tmp_path / "feed", REPORTS, reports))
+        return dict(values(version.read(ledger.STATUS_COUNTS), "status", "job_count"))
+
+    jobs = [job(1), job(2, action="delete"), job(3)]
+    stock(store, {LEDGER: jobs, WORK_CATALOG: [location(1, address())]})
+    assert arrive(report(1, 1, "failed")) == {"running": 2, "failed": 1}
+    assert arrive(report(2, 2, "finished"), report(3, 3, "skipped")) == {"failed": 1, "skipped": 1}
+    dispatch.claim_retries(store, frame(REQUESTS, [build.request(1, "retry")]))
+    assert arrive(report(3, 3, "skipped")) == {"running": 1, "skipped": 1}
+
+
+def test_the_stored_listing_notices_what_other_jobs_do(store, tmp_path, as_if_large):
+    def ask(number):
+        feed = deliver(tmp_path / "feed", REQUESTS, [build.request(number)])
+        version = ledger.CLAIM_STREAM.drain(store, feed)
+        (scene,) = values(version.last_appended(ANSWERS), "src_product_id")
+        return scene, version.files(ledger.LISTED_SCENES)
+
+    scenes = [location(number, address(f"33VV{number}")) for number in range(1, 6)]
+    stock(store, {WORK_CATALOG: scenes, LEDGER: [job(1, action="delete")]})
+    scene, listing = ask(1)
+    assert scene == 2
+    dispatch.claim_scenes(store, frame(REQUESTS, [build.request(2)]))
+    assert ask(3) == (4, listing)
+    outcomes.apply_reports(store, frame(REPORTS, [report(1, 1, "finished")]))
+    assert ask(4)[0] == 1
+
+
 def test_the_backlog_notices_claims_made_between_batches(store, tmp_path):
     def arrive(number):
         feed = deliver(tmp_path / "feed", CATALOG, [location(number, address())])
