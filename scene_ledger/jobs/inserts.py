@@ -2,20 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+from scene_ledger.operators.constraints import repeated_keys
 from scene_ledger.operators.sizes import is_small
+from scene_ledger.sources.scratch import materialize_counted
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import Table
 
 
+def one_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows without repeats. Those are rare, and looking for them shuffles only the keys."""
+    if is_small(rows) or repeated_keys(rows, table.key).count():
+        return rows.dropDuplicates(list(table.key))
+    return rows
+
+
 def not_yet_in(version: Version, table: Table, rows: DataFrame) -> DataFrame:
     """Of rows with distinct keys, those whose key the stored table does not have.
 
-    A large table is not shuffled for this. Ids grow with time, so looking the keys up reads only
-    the few row groups in their range.
+    Neither a large table nor the rows are shuffled for this in the usual case. Ids grow with time,
+    so looking the keys up reads only the few row groups in their range, and finds few or none.
     """
     if not version.files(table).parts:
         return rows
     stored = version.read(table)
     if not is_small(stored):
-        stored = version.lookup(table, rows.select(*table.key))
+        known = version.lookup(table, rows.select(*table.key)).select(*table.key)
+        stored, count = materialize_counted(known)
+        if not count:
+            return rows
     return rows.join(stored, list(table.key), "anti").select(*rows.columns)

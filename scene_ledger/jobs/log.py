@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.times import moment
-from scene_ledger.jobs.inserts import not_yet_in
-from scene_ledger.jobs.quarantine import QUARANTINE, passed, quarantined
+from scene_ledger.jobs.inserts import not_yet_in, one_per_key
+from scene_ledger.jobs.quarantine import QUARANTINE, quarantined
 from scene_ledger.sources.store import Append, Store, Version
 from scene_ledger.sources.tables import LOG
 
@@ -18,11 +18,13 @@ def stage_log_lines(
     """The draft of `append_log`."""
     default_time = default_time or datetime.now(UTC).replace(tzinfo=None)
     missing = (F.when(F.col(name).isNull(), f"no_{name}") for name in LOG.required)
-    judged = LOG.conform(lines).withColumn("reason", F.coalesce(*missing))
-    timed = passed(judged).withColumn("ts", F.coalesce("ts", moment(default_time)))
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOG.required))
+    lines = LOG.conform(lines)
+    timed = lines.where(is_complete).withColumn("ts", F.coalesce("ts", moment(default_time)))
+    refused = quarantined(LOG, lines.where(~is_complete).withColumn("reason", F.coalesce(*missing)))
     return version.stage(
-        Append(LOG, not_yet_in(version, LOG, timed.dropDuplicates(["id"]))),
-        Append(QUARANTINE, not_yet_in(version, QUARANTINE, quarantined(LOG, judged).distinct())),
+        Append(LOG, not_yet_in(version, LOG, one_per_key(LOG, timed))),
+        Append(QUARANTINE, not_yet_in(version, QUARANTINE, refused.distinct())),
     )
 
 

@@ -60,7 +60,7 @@ def promising_queue(version: Version) -> DataFrame:
     """The free source scenes, numbered as `promising_first` lists them by the stored model."""
     sources = version.read(WORK_CATALOG).where(is_source_scene("uri_body"))
     listing = promising_first(models.load_model(version, MODEL))
-    listed = materialize(listing(sources, version.read(LEDGER)).drop("uri_body"))
+    listed = listing(sources, version.read(LEDGER)).drop("uri_body")
     return with_row_numbers(listed, "queue_position", [], ["rank", "id"]).selectExpr(
         "id", "queue_position", "tile", "acquired", "probability AS skip_probability"
     )

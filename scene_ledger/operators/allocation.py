@@ -45,7 +45,7 @@ def take_turns(
         grants = share_out(lists, lanes)
     else:
         grants = lists.withColumnRenamed("place", "turn")
-    turns = with_row_numbers(requests, "turn", ["lane"], order)
+    turns = with_row_numbers(requests, "turn", ["lane"], order, rescan=True)
     return materialize(turns.join(grants, ["lane", "turn"], "left").drop("lane", "turn"))
 
 
@@ -73,7 +73,7 @@ def share_out(
         offers, few = _written(_still_free(offers, lanes, won, left["demand"] or 0), max_folded)
     last = _fold(offers, lanes).join(offers, ["lane", "item"])
     granted.add(last.select("item", "lane", "first_place"))
-    numbered = with_row_numbers(granted.read(), "turn", ["lane"], ["first_place"])
+    numbered = with_row_numbers(granted.read(), "turn", ["lane"], ["first_place"], rescan=True)
     return numbered.select("lane", "turn", "item")
 
 

@@ -1,6 +1,8 @@
 """Keys and other constraints, which Parquet files cannot enforce by themselves."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +34,17 @@ def key_faults(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
 
 
 def value_faults(rows: DataFrame, table: Table) -> DataFrame:
-    """A `fault` for each row that lacks a required value or has one that is not allowed."""
+    """A `fault` for each row that lacks a required value or has one that is not allowed.
+
+    The filter reaches the scan, so Parquet's null counts settle most of it without reading a row.
+    """
     broken = {f"without {name}": F.isnull(name) for name in table.required}
     for name, allowed in table.allowed.items():
         broken[f"with an unknown {name}"] = ~F.col(name).isin(*allowed)
     faults = (F.when(test, f"{table.name} has a row {how}") for how, test in broken.items())
     example = F.to_json(F.struct(*table.key or table.columns))
-    described = rows.select(F.coalesce(*faults, F.lit(None)), example).toDF("fault", "example")
-    return described.dropna(subset="fault")
+    faulty = rows.where(reduce(operator.or_, broken.values(), F.lit(False)))
+    return faulty.select(F.coalesce(*faults, F.lit("")), example).toDF("fault", "example")
 
 
 def table_faults(rows: DataFrame, table: Table) -> DataFrame:

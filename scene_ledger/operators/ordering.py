@@ -19,7 +19,7 @@ from scene_ledger.functions.text import ColumnOrName, as_column
 from scene_ledger.functions.times import epoch_micros
 from scene_ledger.operators.sizes import is_small
 from scene_ledger.operators.slices import CUT_GROUP, SLICE, find_cuts
-from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.sources.scratch import materialize_counted, materialize_if_large
 
 # Up to this rank Spark keeps only each task's first rows of a group before it shuffles them.
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -70,18 +70,22 @@ def greatest_before(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, groups: Sequence[str], order: Order, **measures: Running
+    rows: DataFrame, groups: Sequence[str], order: Order, rescan: bool = False, **measures: Running
 ) -> DataFrame:
     """Add a column per measure, running through each group in order.
 
-    Large input is scanned several times, so materialize it first if it is costly.
+    Args:
+        rescan: Slicing takes several passes, so the rows are written out first. Set this if they
+            come straight from files and are cheaper to scan again.
     """
-    return _run_slices(_sliced(rows, groups, order, measures), groups, order, measures)
+    return _run_slices(_sliced(rows, groups, order, measures, rescan), groups, order, measures)
 
 
-def with_row_numbers(rows: DataFrame, name: str, groups: Sequence[str], order: Order) -> DataFrame:
+def with_row_numbers(
+    rows: DataFrame, name: str, groups: Sequence[str], order: Order, rescan: bool = False
+) -> DataFrame:
     """Number each group's rows from 1; without groups, all rows. See `with_running`."""
-    return with_running(rows, groups, order, **{name: running_total(F.lit(1))})
+    return with_running(rows, groups, order, rescan, **{name: running_total(F.lit(1))})
 
 
 def first_rows(
@@ -93,7 +97,7 @@ def first_rows(
         first = rows.withColumn(name, number).where(F.col(name) <= count)
         return first.withColumn(name, F.col(name).cast("bigint"))
     measures = {name: running_total(F.lit(1))}
-    sliced = _sliced(materialize_if_large(rows), groups, order, measures)
+    sliced = _sliced(rows, groups, order, measures, rescan=False)
     near_head = sliced.where(F.zeroifnull(_carried(name)) < count)
     return _run_slices(near_head, groups, order, measures).where(F.col(name) <= count)
 
@@ -103,10 +107,17 @@ def _carried(name: str) -> str:
 
 
 def _sliced(
-    rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    measures: Mapping[str, Running],
+    rescan: bool,
 ) -> DataFrame:
     """Add each row's slice, and per measure what the earlier slices of its group come to."""
-    cuts = None if groups and is_small(rows) else find_cuts(rows, groups, order)
+    cuts = None
+    if not (groups and is_small(rows)):
+        rows, total = (rows, rows.count()) if rescan else materialize_counted(rows)
+        cuts = find_cuts(rows, total, groups, order)
     if cuts is None:
         nothing = {_carried(name): F.lit(None) for name in measures}
         return rows.withColumns({SLICE: F.lit(0), **nothing})

@@ -20,7 +20,7 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     by_value = rows.groupBy(*groups, F.col(value).alias("value"))
     counts = materialize(by_value.agg(F.count("*").alias("copies")))
     sizes = counts.groupBy(*groups).agg(F.sum("copies").alias("group_size"))
-    ranked = with_running(counts, groups, ["value"], last_rank=running_total("copies"))
+    ranked = with_running(counts, groups, ["value"], rescan=True, last_rank=running_total("copies"))
     return spread_join(ranked, sizes, groups, sampled=counts)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from scene_ledger.functions.times import quotient
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ordering import running_least, with_running
-from scene_ledger.sources.scratch import materialize_if_large
 
 
 def block_of(position: Column, width: int) -> Column:
@@ -37,8 +36,8 @@ def least_within(
     backwards = visit(block, False, -position)
     probe_visits = F.inline(F.array(backwards, visit(block + 1, True, position + width)))
     event_visits = F.inline(F.array(backwards, visit(block, True, position)))
-    visits = materialize_if_large(
-        union_all([probes.select("*", probe_visits), events.select(*keys, value, event_visits)])
+    visits = union_all(
+        [probes.select("*", probe_visits), events.select(*keys, value, event_visits)]
     )
     events_first = ["_place", F.col(value).isNull(), value, *probes.columns]
     groups = [*keys, "_block", "_forwards"]

@@ -56,12 +56,13 @@ class Cuts:
         return rows.drop(_KEY)
 
 
-def find_cuts(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts | None:
-    """Evenly spaced cuts through the rows, sorted by group and order; None if there are too few.
+def find_cuts(
+    rows: DataFrame, total: int, groups: Sequence[str], order: Sequence[ColumnOrName]
+) -> Cuts | None:
+    """Evenly spaced cuts through `total` rows, sorted by group and order; None if they are few.
 
     The size of the collected sample depends on the number of slices, not on the data.
     """
-    total = rows.count()
     slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
     if groups:
         slices = min(slices, total // MIN_ROWS_PER_SLICE)

@@ -93,7 +93,7 @@ def plan_new_jobs(
         return listed.select(lane, F.col("id").alias("item"), "rank")
 
     paired = take_turns(asking.select("*", lane), policy.order, map(offers, policy.listings))
-    numbered = with_row_numbers(_served(paired), "number", ["action"], policy.order)
+    numbered = with_row_numbers(_served(paired), "number", ["action"], policy.order, rescan=True)
     jobs = numbered.withColumns({"job_id": F.col("number") + last_job_id, "attempts": F.lit(1)})
     return _answers(paired, _with_address(jobs, work))
 

@@ -74,7 +74,7 @@ def numbered_queue(work: DataFrame, ledger: DataFrame, pattern: str = DEFAULT_PA
     """Every free scene that fits the pattern, with its place in line."""
     free = free_scenes(work.where(contains_pattern("uri_body", pattern)), ledger)
     src_uri = paths.product_uri("uri_body").alias("src_uri")
-    queue = materialize(with_tile_and_time(free).select("id", "tile", "acquired", src_uri))
+    queue = with_tile_and_time(free).select("id", "tile", "acquired", src_uri)
     numbered = with_row_numbers(queue, "queue_position", [], [*_queue_order(), "id"])
     return numbered.select("id", "queue_position", "tile", "acquired", "src_uri")
 

@@ -11,7 +11,6 @@ from scene_ledger.operators.ordering import running_total, with_running
 from scene_ledger.operators.quantiles import nearest_rank_percentile, ranked_values
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.tables import FINAL_STATUSES
 
 HOUR = timedelta(hours=1)
@@ -105,9 +104,7 @@ def open_jobs_by_hour(ledger: DataFrame, first_hour: datetime, now: datetime) ->
         .groupBy("processor_id", "instant")
         .agg(F.sum("change").alias("change"))
     )
-    loads = with_running(
-        materialize_if_large(changes), ["processor_id"], ["instant"], load=running_total("change")
-    )
+    loads = with_running(changes, ["processor_id"], ["instant"], load=running_total("change"))
     on_the_hour = F.col("instant") == hour_start("instant")
     busy_hours = loads.groupBy("processor_id", hour_start("instant").alias("hour_start")).agg(
         F.sum("change").alias("change"),

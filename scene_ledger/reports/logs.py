@@ -67,6 +67,7 @@ def log_listing(log: DataFrame) -> DataFrame:
         log.selectExpr("id AS log_id", "job_id", "ts", "message"),
         ["job_id"],
         [*nulls_last("ts"), "log_id"],
+        rescan=True,
         line_no=running_total(F.lit(1)),
         previous=greatest_before("ts"),
     )
@@ -147,7 +148,7 @@ def run_history(log: DataFrame) -> DataFrame:
     restart = place_in(messages.RESTART_KINDS, messages.restart_kind("message")).alias("restart")
     outcome = place_in(FINAL_STATUSES, messages.final_status("message")).alias("outcome")
     counted = with_running(
-        materialize_if_large(once.select("job_id", "ts", "id", restart, outcome)),
+        once.select("job_id", "ts", "id", restart, outcome),
         ["job_id"],
         ["ts", "id"],
         line_no=running_total(F.lit(1)),

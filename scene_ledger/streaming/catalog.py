@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.scenes import is_source_scene
-from scene_ledger.jobs.inserts import not_yet_in
+from scene_ledger.jobs.inserts import not_yet_in, one_per_key
 from scene_ledger.operators.columns import flagged, union_all
 from scene_ledger.operators.scene_rows import with_tile_and_time
 from scene_ledger.sources.scratch import materialize
@@ -45,7 +45,7 @@ def _shares(scenes: DataFrame, jobs: DataFrame, inserted: bool) -> DataFrame:
 
 def _stage_intake(version: Version, scenes: DataFrame) -> Version:
     """Add the new scenes to the counts. Count afresh only if another job changed their sources."""
-    new = materialize(not_yet_in(version, WORK_CATALOG, scenes.dropDuplicates(["id"])))
+    new = materialize(not_yet_in(version, WORK_CATALOG, one_per_key(WORK_CATALOG, scenes)))
     counted = version.read(TILE_BACKLOG)
     if version.marks.get(_COUNTED_STATE) != version.fingerprint(WORK_CATALOG, LEDGER):
         present = _source_scenes(version.read(WORK_CATALOG))

@@ -18,7 +18,9 @@ from scene_ledger.sources.files import OwnFolder
 from scene_ledger.sources.scratch import materialize, shared_folder
 from scene_ledger.sources.store import Store, Upsert, Version
 from scene_ledger.sources.tables import Table
-from scene_ledger.sources.writing import write_observed
+
+# Short row groups let a batch spread over all tasks even if it consists of few files.
+_FEED_LAYOUT = {"parquet.block.row.count.limit": "100000"}
 
 
 def read_feed(
@@ -90,7 +92,7 @@ class StreamJob:
         spark, names = store.spark, [table.name for table in self.feeds]
         depot = OwnFolder(spark, shared_folder(spark), "feed")
         writes = (
-            partial(write_observed, delivery, f"{depot.path}/waiting/{table.name}/{number}")
+            partial(_write_feed, delivery, f"{depot.path}/waiting/{table.name}/{number}")
             for table, rows in zip(self.feeds, archives, strict=True)
             for number, delivery in enumerate(_deliveries(rows, table.key[0], batches))
         )
@@ -105,6 +107,10 @@ class StreamJob:
         return store.latest()
 
 
+def _write_feed(rows: DataFrame, path: str) -> None:
+    rows.write.options(**_FEED_LAYOUT).parquet(path)
+
+
 def _deliveries(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """All rows, in consecutive ranges of the key that are about equally full."""
     shares = [index / count for index in range(count)]
