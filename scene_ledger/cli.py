@@ -29,12 +29,13 @@ from scene_ledger.plans.claims import Policy
 from scene_ledger.plans.routing import REQUEST_ACTIONS, select_requests
 from scene_ledger.queries.registry import QUERIES
 from scene_ledger.session import get_session
-from scene_ledger.sources.folders import open_folder, read_checked
+from scene_ledger.sources.folders import open_folder
+from scene_ledger.sources.formats import PARQUET, READ_OPTIONS, read_checked, read_feed
 from scene_ledger.sources.settings import wanted_scenes
 from scene_ledger.sources.store import Store, Version
-from scene_ledger.sources.tables import LOG, REPORTS, REQUESTS, SETTINGS
+from scene_ledger.sources.tables import LOG, REPORTS, REQUESTS, SETTINGS, Table
 from scene_ledger.streaming.registry import STREAM_JOBS
-from scene_ledger.streaming.runner import read_feed
+from scene_ledger.streaming.runner import StreamJob
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | Version | None]
 Argument = tuple[str, dict]
@@ -96,8 +97,10 @@ def _arg(flag: str, description: str, **options) -> Argument:
 
 _STORE = _arg("store", "the store's folder")
 _DATA = _arg("data", "a store, or a folder of TABLE.parquet inputs")
-_REQUESTS = _arg("requests", "Parquet with workers' calls for a next job")
-_REPORTS = _arg("reports", "Parquet with workers' reports")
+_REQUESTS = _arg("requests", "a file or folder with workers' calls for a next job")
+_REPORTS = _arg("reports", "a file or folder with workers' reports")
+_FORMAT = _arg("--format", "of the inputs", choices=READ_OPTIONS, default=PARQUET)
+_STREAM_JOB = _arg("job", "the stream job", choices=sorted(STREAM_JOBS))
 
 
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -107,14 +110,27 @@ def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return store
 
 
+def _delivery(spark: SparkSession, args: argparse.Namespace, path: str, table: Table) -> DataFrame:
+    return read_checked(spark, path, table, args.format)
+
+
+def _stream_job(args: argparse.Namespace) -> StreamJob:
+    job = STREAM_JOBS[args.job]
+    if len(args.feeds) != len(job.feeds):
+        raise InputError(f"{job.name} reads {' and '.join(table.name for table in job.feeds)}")
+    return job
+
+
 @_command(
     _STORE,
-    _arg("inputs", "a folder of TABLE.parquet inputs"),
+    _arg("inputs", "a folder of TABLE.FORMAT inputs"),
+    _FORMAT,
     _arg("--with-datasets", "also load the dataset index and tile grid", action="store_true"),
 )
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate input tables and set up a store from them."""
-    return load.load_job_store(Store(spark, args.store), args.inputs, args.with_datasets)
+    store = Store(spark, args.store)
+    return load.load_job_store(store, args.inputs, args.with_datasets, args.format)
 
 
 @_command(_STORE, _arg("file", "a JSON array of tile names and geometries"))
@@ -154,16 +170,17 @@ def _power(spark: SparkSession, args: argparse.Namespace) -> Version:
     return switch(_existing_store(spark, args))
 
 
-@_command(_STORE, _REQUESTS)
+@_command(_STORE, _REQUESTS, _FORMAT)
 def _route(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Validate requests and file them by action, without serving them."""
-    requests = read_checked(spark, args.requests, REQUESTS)
+    requests = _delivery(spark, args, args.requests, REQUESTS)
     return dispatch.sort_requests(_existing_store(spark, args), requests)
 
 
 @_command(
     _STORE,
     _REQUESTS,
+    _FORMAT,
     _arg("--action", "serve only this action", choices=REQUEST_ACTIONS),
     _arg("--pattern", "serve only process requests for this address pattern"),
     _arg("--old-processor", "serve only moves from this processor", type=int),
@@ -172,7 +189,7 @@ def _route(spark: SparkSession, args: argparse.Namespace) -> Version:
 )
 def _serve(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Answer requests and enter the jobs that they get."""
-    requests = read_checked(spark, args.requests, REQUESTS)
+    requests = _delivery(spark, args, args.requests, REQUESTS)
     chosen = select_requests(
         requests, args.action, args.pattern, args.old_processor, args.new_processor
     )
@@ -180,37 +197,43 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> Version:
     return dispatch.serve_requests(_existing_store(spark, args), chosen, policy)
 
 
-@_command(_STORE, _REPORTS)
+@_command(_STORE, _REPORTS, _FORMAT)
 def _report(spark: SparkSession, args: argparse.Namespace) -> Version:
     """End running jobs by their reports."""
-    reports = read_checked(spark, args.reports, REPORTS)
+    reports = _delivery(spark, args, args.reports, REPORTS)
     return outcomes.apply_reports(_existing_store(spark, args), reports)
 
 
 @_command(
     _STORE,
-    _arg("--pending", "Parquet with reports that are yet to be applied"),
+    _arg("--pending", "a file or folder with reports that are yet to be applied"),
+    _FORMAT,
     _arg("--minutes", "of silence after which a job is released", type=float, default=60),
 )
 def _release(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Mark abandoned jobs as failed, so that they can be retried."""
-    pending = read_checked(spark, args.pending, REPORTS) if args.pending else REPORTS.empty(spark)
+    pending = REPORTS.empty(spark)
+    if args.pending:
+        pending = _delivery(spark, args, args.pending, REPORTS)
     now, patience = datetime.now(UTC).replace(tzinfo=None), timedelta(minutes=args.minutes)
     return release.release_stale_jobs(_existing_store(spark, args), pending, now, patience)
 
 
-@_command(_STORE, _REQUESTS, _REPORTS, _arg("--minutes", "per period", type=float, default=60))
+@_command(
+    _STORE, _REQUESTS, _REPORTS, _FORMAT, _arg("--minutes", "per period", type=float, default=60)
+)
 def _replay(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Apply recorded requests and reports in time order."""
-    calls = read_checked(spark, args.requests, REQUESTS), read_checked(spark, args.reports, REPORTS)
+    requests = _delivery(spark, args, args.requests, REQUESTS)
+    reports = _delivery(spark, args, args.reports, REPORTS)
     period = timedelta(minutes=args.minutes)
-    return replay.replay_calls(_existing_store(spark, args), *calls, period)
+    return replay.replay_calls(_existing_store(spark, args), requests, reports, period)
 
 
-@_command(_STORE, _arg("lines", "Parquet with log lines"))
+@_command(_STORE, _arg("lines", "a file or folder with log lines"), _FORMAT)
 def _append_log(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Append a delivery of lines to the stored log."""
-    return log.append_log(_existing_store(spark, args), read_checked(spark, args.lines, LOG))
+    return log.append_log(_existing_store(spark, args), _delivery(spark, args, args.lines, LOG))
 
 
 @_command(_STORE, _arg("day", "the first day to undo", type=date.fromisoformat))
@@ -272,21 +295,35 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command(
     _STORE,
-    _arg("job", "the stream job", choices=sorted(STREAM_JOBS)),
+    _STREAM_JOB,
     _arg("feeds", "for each feed of the job, the folder in which its files arrive", nargs="+"),
+    _FORMAT,
     _arg("--every", "keep running, with a batch at this interval, such as '10 seconds'"),
     _arg("--max-files", "files per batch and feed", type=int),
 )
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Work off the files that have arrived in a feed, resuming where the job last stopped."""
-    store, job = _existing_store(spark, args), STREAM_JOBS[args.job]
-    if len(args.feeds) != len(job.feeds):
-        raise InputError(f"{job.name} reads {' and '.join(table.name for table in job.feeds)}")
-    streams = (read_feed(spark, *feed, args.max_files) for feed in zip(args.feeds, job.feeds))
+    store, job = _existing_store(spark, args), _stream_job(args)
+    feeds = zip(args.feeds, job.feeds)
+    streams = (read_feed(spark, path, table, args.max_files, args.format) for path, table in feeds)
     job.start(store, *streams, every=args.every).awaitTermination()
     return store.latest()
 
 
+@_command(
+    _STORE,
+    _STREAM_JOB,
+    _arg("feeds", "for each feed of the job, its archive", nargs="+"),
+    _FORMAT,
+    _arg("--batches", "how many commits to spread the archives over", type=int, default=3),
+)
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> Version:
+    """Build a stream job's tables from archived feeds, before it follows the live ones."""
+    job = _stream_job(args)
+    archives = (_delivery(spark, args, path, table) for path, table in zip(args.feeds, job.feeds))
+    return job.backfill(_existing_store(spark, args), *archives, batches=args.batches)
+
+
 @_command()
 def _queries(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the ready-made queries."""

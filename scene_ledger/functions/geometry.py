@@ -10,11 +10,11 @@ from scene_ledger.functions.text import ColumnOrName
 # The GeoJSON geometry types that hold coordinates (RFC 7946).
 SHAPES = ("Point", "MultiPoint", "LineString", "MultiLineString", "Polygon", "MultiPolygon")
 
-# Nested values that are read as strings come back as JSON text without white space.
+# Nested values that are read as strings come back as JSON text.
 _OUTLINE = "type string, coordinates string, geometries string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MEMBER_COORDINATES = r'"coordinates":(\[[^"{}]*)'
-_POSITION = r"\[(-?[0-9][0-9.Ee+-]*),(-?[0-9][0-9.Ee+-]*)"
+_MEMBER_COORDINATES = r'"coordinates"\s*:\s*(\[[^"{}]*)'
+_POSITION = r"\[\s*(-?[0-9][0-9.Ee+-]*)\s*,\s*(-?[0-9][0-9.Ee+-]*)"
 
 
 class Box(NamedTuple):

@@ -1,6 +1,6 @@
 """Setting up a store from a folder of input tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from scene_ledger.operators.constraints import missing_targets, require_no_fault
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.session import concurrently
 from scene_ledger.sources import files, tables
-from scene_ledger.sources.folders import input_path, read_checked
+from scene_ledger.sources.folders import input_path
+from scene_ledger.sources.formats import PARQUET, read_checked
 from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
@@ -41,7 +42,9 @@ LOAD_SUMMARY = Table(
 _LOADED_FROM = "loaded_from"
 
 
-def load_job_store(store: Store, folder: str, with_datasets: bool = False) -> DataFrame:
+def load_job_store(
+    store: Store, folder: str, with_datasets: bool = False, file_format: str = PARQUET
+) -> DataFrame:
     """Validate a folder's tables, make them a store's first version, and count the rows.
 
     A wrong schema, broken key or missing required value fails the load. A location without an
@@ -54,9 +57,13 @@ def load_job_store(store: Store, folder: str, with_datasets: bool = False) -> Da
     folder = files.absolute(store.spark, folder)
     wanted = (*JOB_TABLES, *DATASET_TABLES) if with_datasets else JOB_TABLES
 
+    def read(table: Table) -> DataFrame:
+        return read_checked(store.spark, input_path(folder, table, file_format), table, file_format)
+
     def load(version: Version) -> Version:
         if not version.number:
-            return _stage_load(version, folder, wanted).mark(_LOADED_FROM, folder)
+            inputs = concurrently(store.spark, (partial(read, table) for table in wanted))
+            return _stage_load(version, dict(zip(wanted, inputs))).mark(_LOADED_FROM, folder)
         complete = all(table.name in version.tables for table in wanted)
         if version.marks.get(_LOADED_FROM) != folder or not complete:
             raise InputError(f"{store.root} already holds other data; load into a new store")
@@ -74,10 +81,7 @@ def load_tile_file(store: Store, path: str) -> Version:
     return store.update(load)
 
 
-def _stage_load(version: Version, folder: str, wanted: Sequence[Table]) -> Version:
-    spark = version.spark
-    readers = (partial(read_checked, spark, input_path(folder, table), table) for table in wanted)
-    inputs = dict(zip(wanted, concurrently(spark, readers)))
+def _stage_load(version: Version, inputs: dict[Table, DataFrame]) -> Version:
     require_no_faults(*(table_faults(rows, table) for table, rows in inputs.items()))
     judged = _judge(inputs)
     accepted = inputs | {table: passed(rows) for table, rows in judged.items()}

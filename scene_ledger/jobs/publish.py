@@ -1,10 +1,12 @@
 """Publishing the data sets that the supervision dashboard reads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scene_ledger.functions.messages import COVER_FIGURES
 from scene_ledger.operators.columns import tally
-from scene_ledger.reports import clouds, dashboard
+from scene_ledger.reports import clouds, dashboard, logs
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, WORK_CATALOG, Table
 
@@ -73,3 +75,13 @@ def publish_dashboard(source: Version, target: Store) -> DataFrame:
     origin = f"{source.root} version {source.number}"
     published = target.update(lambda version: version.stage(*pages).mark("made_from", origin))
     return tally("data_set", row_count={page.name: published.read(page) for page in PAGES})
+
+
+def published_log(published: Version, job_id: int) -> DataFrame:
+    """One job's log page from a publication."""
+    return logs.logs_for_job(published.read(LOGS_PAGE), job_id)
+
+
+def published_cloud_series(published: Version, tiles: Sequence[str]) -> DataFrame:
+    """The cover plots of some tiles from a publication."""
+    return clouds.cloud_series(published.read(CLOUD_PAGE), tiles)

@@ -123,7 +123,8 @@ def _sliced(
         return rows.withColumns({SLICE: F.lit(0), **nothing})
 
     sliced = cuts.apply(rows)
-    by_slice = Window.partitionBy(CUT_GROUP).orderBy(SLICE)
+    # The second key is always true. Without groups, Spark would else warn of this small window.
+    by_slice = Window.partitionBy(CUT_GROUP, F.col(SLICE) >= 0).orderBy(SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     totals_before = (
         measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(_carried(name))

@@ -70,7 +70,8 @@ def failed_products_summary(
     It is the first stop when a worker fails more often than its peers. An empty `worker` shows the
     failures of all.
     """
-    page = dashboard.products_summary(products_overview(spark, folder), worker, only_failed=True)
+    tables = read_tables(spark, folder, LEDGER, CATALOG, LOG)
+    page = dashboard.products_summary(*tables, worker, only_failed=True)
     return page.drop("total_execution_time", "status")
 
 

@@ -10,7 +10,7 @@ from scene_ledger.operators.ordering import newest_first, running_total, with_ru
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.reports.logs import job_spans, summarize_logs
 from scene_ledger.reports.outputs import match_reference_l2a
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.sources.scratch import materialize, materialize_if_large
 from scene_ledger.sources.tables import STATUSES
 
 UNKNOWN_PRODUCT = "Unknown Product"
@@ -75,10 +75,18 @@ def products_overview(ledger: DataFrame, catalog: DataFrame, log: DataFrame) ->
 
 
 def products_summary(
-    overview: DataFrame, worker: str | None = None, only_failed: bool = False
+    ledger: DataFrame,
+    catalog: DataFrame,
+    log: DataFrame,
+    worker: str | None = None,
+    only_failed: bool = False,
 ) -> DataFrame:
-    """The products page for a `products_overview`: short names, optionally filtered."""
-    return select_jobs(overview, worker, "failed" if only_failed else None).select(
+    """The `products_overview` with short names, narrowed to a worker, to failures, or both."""
+    if worker or only_failed:
+        # Written out, few jobs are known to be few, and Spark then leaves the catalog unshuffled.
+        status = "failed" if only_failed else None
+        ledger = materialize_if_large(select_jobs(ledger, worker, status))
+    return products_overview(ledger, catalog, log).select(
         "job_id",
         paths.product_label("source_path").alias("label"),
         "acquired",

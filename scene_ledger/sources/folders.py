@@ -2,38 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from scene_ledger.errors import InputError
+from scene_ledger.sources.formats import PARQUET
 from scene_ledger.sources.scratch import new_folder
 from scene_ledger.sources.store import Store, Version
 from scene_ledger.sources.stored_table import TableFiles
 from scene_ledger.sources.tables import INPUT_TABLES, Table
 
 
-def input_path(folder: str, table: Table) -> str:
+def input_path(folder: str, table: Table, file_format: str = PARQUET) -> str:
     """Where a plain folder keeps a table, as one file or as a folder of files."""
-    return f"{folder}/{table.name}.parquet"
-
-
-def read_checked(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read Parquet with a table's schema, refusing files that lack a column or mistype it.
-
-    Spark alone would fill a missing column with nulls.
-    """
-    try:
-        found = dict(spark.read.parquet(path).dtypes)
-    except AnalysisException as error:
-        raise InputError(f"cannot read {table.name} from {path}") from error
-    faults = [
-        f"{name} is {found.get(name, 'missing')}, expected {sql_type}"
-        for name, sql_type in table.columns.items()
-        if found.get(name) != sql_type
-    ]
-    if faults:
-        raise InputError(f"{table.name} in {path}: {'; '.join(faults)}")
-    return spark.read.schema(table.ddl).parquet(path)
+    return f"{folder}/{table.name}.{file_format}"
 
 
 def open_folder(spark: SparkSession, folder: str) -> Version:

@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scene_ledger.errors import InputError
 from scene_ledger.session import concurrently
 from scene_ledger.sources.files import OwnFolder
+from scene_ledger.sources.formats import read_feed
 from scene_ledger.sources.scratch import materialize, shared_folder
 from scene_ledger.sources.store import Store, Upsert, Version
 from scene_ledger.sources.tables import Table
@@ -23,16 +25,6 @@ from scene_ledger.sources.tables import Table
 _FEED_LAYOUT = {"parquet.block.row.count.limit": "100000"}
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: Table, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream, at most `max_files` per batch."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 @dataclass(frozen=True, eq=False)
 class StreamJob:
     """A stream and what each of its batches does to the store.
@@ -49,6 +41,10 @@ class StreamJob:
     prepare: Callable[..., DataFrame] = lambda rows: rows
     output_mode: str = "append"
 
+    @property
+    def _last_batch(self) -> str:
+        return f"stream:{self.name}"
+
     def start(self, store: Store, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `10 seconds`, or else until the feeds are drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -72,11 +68,10 @@ class StreamJob:
 
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
         """Apply a batch unless the store has it already."""
-        mark = f"stream:{self.name}"
 
         def apply(version: Version) -> Version:
-            if number > version.marks.get(mark, -1):
-                return self.stage(version, batch).mark(mark, number)
+            if number > version.marks.get(self._last_batch, -1):
+                return self.stage(version, batch).mark(self._last_batch, number)
             # Spark saves the state of an aggregation only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return version
@@ -84,11 +79,13 @@ class StreamJob:
         store.update(apply)
 
     def backfill(self, store: Store, *archives: DataFrame, batches: int = 3) -> Version:
-        """Build the job's tables in a new store from archived feeds, in their order of arrival.
+        """Build the job's tables for the first time from archived feeds, in their order of arrival.
 
-        The archives are delivered in even slices of their keys, and the stream is started anew
-        from its checkpoint for each.
+        The archives are delivered in even ranges of their keys, with a commit for each, so that no
+        batch is larger than the cluster can take. The live feed can then carry on from there.
         """
+        if self._last_batch in store.latest().marks:
+            raise InputError(f"{self.name} has run in {store.root}, and would count rows twice")
         spark, names = store.spark, [table.name for table in self.feeds]
         depot = OwnFolder(spark, shared_folder(spark), "feed")
         writes = (

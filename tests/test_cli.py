@@ -1,13 +1,13 @@
 """The command line, from an empty folder to a published dashboard."""
 
 import json
-import shutil
 
 import pytest
 
 from scene_ledger.cli import main
 from scene_ledger.jobs.ledger import require_valid_ledger
 from scene_ledger.sources.tables import LEDGER, TILE_GRID
+from scene_ledger.streaming.log import JOB_PROGRESS
 from tests.build import values
 
 
@@ -26,7 +26,7 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     requests, reports = inputs / "job_requests.parquet", inputs / "job_reports.parquet"
     (tmp_path / "tiles.json").write_text(json.dumps([{"name": "33VVH", "geometry": None}]))
     (tmp_path / "feed").mkdir()
-    shutil.copy(inputs / "job_log.parquet", tmp_path / "feed")
+    (tmp_path / "feed" / "1.json").write_text('{"id": 0, "job_id": -7, "message": "hello"}')
 
     assert "process_executions" in run("load", root, inputs, "--with-datasets")
     assert "version 2" in run("load-tiles", root, tmp_path / "tiles.json")
@@ -43,7 +43,8 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     run("replay", root, requests, reports, "--minutes", 600)
     run("release", root, "--minutes", 30)
     run("append-log", root, inputs / "job_log.parquet")
-    run("stream", root, "job_progress", tmp_path / "feed")
+    run("backfill", root, "job_progress", inputs / "job_log.parquet", "--batches", 1)
+    run("stream", root, "job_progress", tmp_path / "feed", "--format", "json")
     run("enrich", root)
     run("summarize", root)
     assert "mean_squared_error" in run("train", root, "2024-12-01")
@@ -56,6 +57,7 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
 
     require_valid_ledger(store.latest().read(LEDGER))
     assert values(store.latest().read(TILE_GRID), "name") == ["33VVH"]
+    assert values(store.latest().read(JOB_PROGRESS), "job_id")[:2] == [-7, 1]
 
 
 def test_a_query_on_a_store_is_a_dry_run(run, spark, store, samples, tmp_path):

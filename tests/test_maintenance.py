@@ -83,7 +83,10 @@ def test_loading_refuses_broken_tables(store, tmp_path, columns, rows, error, co
     assert store.latest().number == 0
 
 
-def test_log_lines_are_stored_once_under_their_own_day(store):
+@pytest.mark.parametrize("large", [False, True])
+def test_log_lines_are_stored_once_under_their_own_day(request, store, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     first = [line(1, 1, "å\nb"), line(1, 1, "å\nb"), line(2, 7, "", DAY), line(3, None, "no job")]
     second = [*first, line(4, 1, "å\nb"), line(5, 1, "untimed", None), line(6, 1, None)]
     for delivery in (first, second, first):

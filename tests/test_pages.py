@@ -5,6 +5,7 @@ import pytest
 
 from scene_ledger import sql_access
 from scene_ledger.functions import paths, scenes
+from scene_ledger.jobs import publish
 from scene_ledger.reports import clouds, dashboard, logs, outputs
 from scene_ledger.sources.folders import open_folder
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG
@@ -38,8 +39,8 @@ def state(spark, tmp_path_factory):
     [(None, False, [1, 2, 3]), ("", True, [1, 3]), ("a", False, [1, 2]), ("a", True, [1])],
 )
 def test_product_filters_combine(state, worker, only_failed, expected):
-    overview = dashboard.products_overview(*map(state.read, (LEDGER, CATALOG, LOG)))
-    assert values(dashboard.products_summary(overview, worker, only_failed), "job_id") == expected
+    tables = map(state.read, (LEDGER, CATALOG, LOG))
+    assert values(dashboard.products_summary(*tables, worker, only_failed), "job_id") == expected
 
 
 @pytest.mark.parametrize(
@@ -57,6 +58,13 @@ def test_lookups_by_job(state):
     assert found == [None, "s3://out/2", None]
 
 
+def test_lookups_in_a_publication(state, store):
+    publish.publish_dashboard(state, store)
+    assert [row.log_id for row in publish.published_log(store.latest(), 1).collect()] == [2, 1]
+    points = publish.published_cloud_series(store.latest(), ["34VCK"])
+    assert values(points, "log_id", "statistic", "cover_percent") == [(4, "dc", 1.0)]
+
+
 def test_lookups_by_worker_and_product(state):
     ledger, catalog, log = map(state.read, (LEDGER, CATALOG, LOG))
     history = dashboard.worker_history(ledger, catalog, "a").collect()

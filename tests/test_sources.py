@@ -1,20 +1,50 @@
-"""Reading the tile file and the settings."""
+"""Reading deliveries, the tile file and the settings."""
 
 import json
 from datetime import datetime
+from itertools import cycle
 
 import pytest
 
 from scene_ledger.errors import InputError, UnknownNameError
 from scene_ledger.sources import settings
-from scene_ledger.sources.tables import SETTINGS
+from scene_ledger.sources.formats import read_checked
+from scene_ledger.sources.tables import LOG, SETTINGS
 from scene_ledger.sources.tile_file import read_tile_file, tile_boxes, tile_geometry
-from tests.awkward import GEOMETRIES, REGISTRY
+from tests.awkward import GEOMETRIES, MESSAGES, REGISTRY, TIMES
 from tests.build import frame, values
 
 POINT = {"type": "Point", "coordinates": [1, 2]}
 
 
+def as_json(rows):
+    lines = (json.dumps(dict(zip(LOG.columns, row)), default=datetime.isoformat) for row in rows)
+    return "\n".join(lines)
+
+
+def as_csv(rows):
+    def field(value):
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return r"\N" if value is None else str(value)
+
+    return "\n".join([",".join(LOG.columns), *(",".join(map(field, row)) for row in rows)])
+
+
+@pytest.mark.parametrize(("file_format", "write"), [("json", as_json), ("csv", as_csv)])
+def test_text_deliveries_are_read_exactly_or_not_at_all(spark, tmp_path, file_format, write):
+    def read_back(rows):
+        path = tmp_path / f"{len(rows)}.{file_format}"
+        path.write_bytes(write(rows).encode())
+        return values(read_checked(spark, str(path), LOG, file_format))
+
+    lines = zip([*MESSAGES, None, ' a, "b" \\ ', "c\r\nd"], cycle([None, *TIMES]))
+    rows = [(number, 2**40, text, ts) for number, (text, ts) in enumerate(lines)]
+    assert read_back(rows) == rows
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_back([(1, "not a number", "x", None)])
+
+
 def test_tile_file_gives_boxes_and_the_last_entry_wins(spark, tmp_path):
     entries = [{"name": str(index), "geometry": text} for index, text in enumerate(GEOMETRIES)]
     earlier = [{"name": name, "geometry": json.dumps(POINT)} for name in ("4", "6", "once", None)]

@@ -5,15 +5,16 @@ import random
 
 import pytest
 
+from scene_ledger.errors import InputError
 from scene_ledger.jobs import dispatch, outcomes
 from scene_ledger.plans.claims import ANSWERS
 from scene_ledger.queries import streams
 from scene_ledger.queries.reference_sql import reference_statements
 from scene_ledger.queries.registry import QUERIES
 from scene_ledger.sources.folders import trial_store
+from scene_ledger.sources.formats import read_feed
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REPORTS, REQUESTS, WORK_CATALOG
 from scene_ledger.streaming import catalog, failures, ledger, log
-from scene_ledger.streaming.runner import read_feed
 from tests import build
 from tests.awkward import awkward_tables
 from tests.build import address, frame, job, line, location, report, stock, values
@@ -56,6 +57,16 @@ def test_stops_around_a_commit_change_nothing(spark, tmp_path, monkeypatch, stop
     assert_matches_sql(QUERIES[name](spark, folder), folder, reference_statements()[name])
 
 
+def test_the_live_feed_carries_on_from_a_backfill(store, tmp_path):
+    archive = frame(LOG, [line(number, 1, "archived", number) for number in range(6)])
+    log.PROGRESS_STREAM.backfill(store, archive, batches=2)
+    feed = deliver(tmp_path / "feed", LOG, [line(6, 1, "live", 9)])
+    progress = log.job_progress(log.PROGRESS_STREAM.drain(store, feed))
+    assert values(progress, "line_count", "execution_seconds", "last_message") == [(7, 9, "live")]
+    with pytest.raises(InputError, match="twice"):
+        log.PROGRESS_STREAM.backfill(store, archive)
+
+
 def test_a_late_report_corrects_a_flagged_failure(store, tmp_path):
     def arrive(lines, reports):
         feeds = deliver(tmp_path / "log", LOG, lines), deliver(tmp_path / "calls", REPORTS, reports)
