@@ -34,6 +34,7 @@ from scene_ledger.sources.formats import PARQUET, READ_OPTIONS, read_checked, re
 from scene_ledger.sources.settings import wanted_scenes
 from scene_ledger.sources.store import Store, Version
 from scene_ledger.sources.tables import LOG, REPORTS, REQUESTS, SETTINGS, Table
+from scene_ledger.streaming.backfill import backfill
 from scene_ledger.streaming.registry import STREAM_JOBS
 from scene_ledger.streaming.runner import StreamJob
 
@@ -321,7 +322,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Version:
     """Build a stream job's tables from archived feeds, before it follows the live ones."""
     job = _stream_job(args)
     archives = (_delivery(spark, args, path, table) for path, table in zip(args.feeds, job.feeds))
-    return job.backfill(_existing_store(spark, args), *archives, batches=args.batches)
+    return backfill(_existing_store(spark, args), job, *archives, batches=args.batches)
 
 
 @_command()

@@ -24,7 +24,7 @@ from scene_ledger.plans.routing import (
     route_requests,
     select_requests,
 )
-from scene_ledger.sources.scratch import materialize, materialize_if_large, materialize_observed
+from scene_ledger.runtime.scratch import materialize, materialize_if_large, materialize_observed
 from scene_ledger.sources.settings import power_is_on
 from scene_ledger.sources.store import Append, Store, Upsert, Version
 from scene_ledger.sources.tables import LEDGER, REQUESTS, SETTINGS, WORK_CATALOG

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from scene_ledger.operators.constraints import repeated_keys
-from scene_ledger.operators.sizes import is_small
-from scene_ledger.sources.scratch import materialize_counted
+from scene_ledger.runtime.scratch import materialize_counted
+from scene_ledger.runtime.sizes import is_small
+from scene_ledger.sources.constraints import repeated_keys
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import Table
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.constraints import key_faults, require_no_faults, table_faults
-from scene_ledger.operators.sizes import is_small, shuffle_partitions
+from scene_ledger.runtime.sizes import is_small, shuffle_partitions
+from scene_ledger.sources.constraints import key_faults, require_no_faults, table_faults
 from scene_ledger.sources.store import Append, Replace, Store, Version
 from scene_ledger.sources.tables import LEDGER, LOG, PROCESSOR_AND_SCENE
 

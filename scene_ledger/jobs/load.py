@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from scene_ledger.errors import InputError
 from scene_ledger.jobs.quarantine import QUARANTINE, passed, quarantined
 from scene_ledger.operators.columns import tally, union_all
-from scene_ledger.operators.constraints import missing_targets, require_no_faults, table_faults
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.session import concurrently
-from scene_ledger.sources import files, tables
+from scene_ledger.runtime import files
+from scene_ledger.runtime.scratch import materialize_if_large
+from scene_ledger.runtime.threads import concurrently
+from scene_ledger.sources import tables
+from scene_ledger.sources.constraints import missing_targets, require_no_faults, table_faults
 from scene_ledger.sources.folders import input_path
 from scene_ledger.sources.formats import PARQUET, read_checked
-from scene_ledger.sources.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
 from scene_ledger.sources.tile_file import read_tile_file

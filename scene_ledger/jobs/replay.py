@@ -20,7 +20,7 @@ from scene_ledger.jobs.outcomes import apply_reports, judge_new_reports, stage_j
 from scene_ledger.jobs.quarantine import passed
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.claims import ANSWERS, Policy
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.sources.store import Store, Version
 
 

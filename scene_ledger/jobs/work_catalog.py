@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.plans import work_catalog as plans
-from scene_ledger.sources.scratch import materialize, materialize_if_large
+from scene_ledger.runtime.scratch import materialize, materialize_if_large
 from scene_ledger.sources.store import Append, Replace, Store, Upsert, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, WORK_CATALOG, Table
 

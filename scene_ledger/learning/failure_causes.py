@@ -15,7 +15,7 @@ from scene_ledger.functions.text import null_if_blank
 from scene_ledger.operators.graph import components
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.steps import step_events
-from scene_ledger.sources.scratch import materialize, materialize_counted
+from scene_ledger.runtime.scratch import materialize, materialize_counted
 
 
 def group_failure_causes(

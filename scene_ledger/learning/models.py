@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.sources.files import OwnFolder
+from scene_ledger.runtime.files import OwnFolder
 from scene_ledger.sources.store import Upsert, Version
 from scene_ledger.sources.tables import Table
 

@@ -15,7 +15,7 @@ from scene_ledger.functions.times import moment, seconds_between
 from scene_ledger.learning import models
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize, materialize_observed
+from scene_ledger.runtime.scratch import materialize, materialize_observed
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, Table
 

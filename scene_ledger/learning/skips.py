@@ -14,7 +14,7 @@ from scene_ledger.learning import models
 from scene_ledger.operators.ordering import with_row_numbers
 from scene_ledger.operators.scene_rows import dated_scenes, with_scene
 from scene_ledger.plans.queue import Listing, default_listing
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, WORK_CATALOG, Table
 

@@ -10,7 +10,7 @@ from scene_ledger.functions.times import quotient
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ordering import with_row_numbers
 from scene_ledger.reports.clouds import mean_cover_by_tile
-from scene_ledger.sources.scratch import materialize, materialize_counted
+from scene_ledger.runtime.scratch import materialize, materialize_counted
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import LEDGER, LOG, WORK_CATALOG, Table
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ordering import Order, first_rows, with_row_numbers
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import ScratchTable, materialize, materialize_observed
+from scene_ledger.runtime.scratch import ScratchTable, materialize, materialize_observed
 
 # The last few offers are settled by one expression, whose work is offers times lanes.
 MAX_FOLDED_OFFERS = 200_000

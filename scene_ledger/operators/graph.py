@@ -7,14 +7,14 @@ one task. Nodes with very many edges are aggregated before a shuffle or salted i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.sizes import is_small
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import (
+from scene_ledger.runtime.scratch import (
     ScratchTable,
     materialize,
     materialize_counted,
     materialize_if_large,
 )
+from scene_ledger.runtime.sizes import is_small
 
 ENDS = ("source", "target")
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.text import ColumnOrName, as_column
 from scene_ledger.functions.times import epoch_micros
-from scene_ledger.operators.sizes import is_small
 from scene_ledger.operators.slices import CUT_GROUP, SLICE, find_cuts
-from scene_ledger.sources.scratch import materialize_counted, materialize_if_large
+from scene_ledger.runtime.scratch import materialize_counted, materialize_if_large
+from scene_ledger.runtime.sizes import is_small
 
 # Up to this rank Spark keeps only each task's first rows of a group before it shuffles them.
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"

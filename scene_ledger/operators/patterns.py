@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.text import WILDCARD_OR_ESCAPE, containing, contains_pattern
 from scene_ledger.operators.skew import SAMPLED_SHARE, spread_join
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 
 MAX_INLINED_PATTERNS = 64
 ANCHOR_LENGTHS = (0, 1, 3, 5, 8, 15)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scene_ledger.functions.times import quotient
 from scene_ledger.operators.ordering import running_total, with_running
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 
 
 def ranked_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.sizes import is_small, shuffle_partitions, will_broadcast
+from scene_ledger.runtime.sizes import is_small, shuffle_partitions, will_broadcast
 
 # A key is hot from about 5,000 rows. One that misses the list has under 1/500 of all rows.
 SAMPLED_SHARE = 0.01

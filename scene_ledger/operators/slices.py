@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.text import EXACT_JSON, ColumnOrName, as_column
-from scene_ledger.operators.sizes import shuffle_partitions
 from scene_ledger.operators.skew import hash_is_in
+from scene_ledger.runtime.sizes import shuffle_partitions
 
 MIN_ROWS_PER_SLICE = 5_000
 MAX_SLICES = 32_768

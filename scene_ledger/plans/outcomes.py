@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.runtime.scratch import materialize_if_large
 from scene_ledger.sources.tables import FINAL_STATUSES, LEDGER, REPORTS
 
 BY_TIME = ("ts", "seq")

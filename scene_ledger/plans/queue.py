@@ -17,7 +17,7 @@ from scene_ledger.operators.ordering import (
 )
 from scene_ledger.operators.patterns import match_patterns
 from scene_ledger.operators.scene_rows import with_tile_and_time
-from scene_ledger.sources.scratch import materialize, materialize_if_large
+from scene_ledger.runtime.scratch import materialize, materialize_if_large
 
 DEFAULT_PATTERN = scenes.SOURCE_LEVEL
 DEFAULT_LISTING = "default"

@@ -14,7 +14,7 @@ from scene_ledger.errors import UnknownNameError
 from scene_ledger.functions.times import moment
 from scene_ledger.operators.columns import flagged, union_all
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.runtime.scratch import materialize_if_large
 from scene_ledger.sources.tables import CATALOG, DATASETS, LINEAGE, PRODUCTS, SPATIAL_CACHE, Table
 
 INDEX_TABLES = (DATASETS, CATALOG, LINEAGE, SPATIAL_CACHE, PRODUCTS)

@@ -1,7 +1,13 @@
-WITH errors AS (
-    SELECT step, split_part(substr(rest, 10), ',', 1) AS error_type,
+WITH failures AS (
+    SELECT job_id, ts, unnest(regexp_extract(
+               message,
+               '^Step ''(.+?)'' failed after [0-9]+\.[0-9]+ seconds\. Reason: ([^,]*)',
+               ['step', 'error_type']))
+    FROM job_log
+), errors AS (
+    SELECT step, error_type,
            count(*) AS line_count, count(DISTINCT job_id) AS job_count, max(ts) AS last_ts
-    FROM $step_lines WHERE outcome = 'failed' AND starts_with(rest, ' Reason: ')
+    FROM failures WHERE step <> ''
     GROUP BY ALL
 )
 SELECT step,

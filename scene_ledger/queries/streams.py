@@ -10,12 +10,13 @@ from scene_ledger.sources.folders import trial_store
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import LEDGER
 from scene_ledger.streaming import catalog, failures, ledger, log
+from scene_ledger.streaming.backfill import backfill
 from scene_ledger.streaming.runner import StreamJob
 
 
 def _backfilled(spark: SparkSession, folder: str, job: StreamJob) -> Version:
     store = trial_store(spark, folder)
-    return job.backfill(store, *map(store.latest().read, job.feeds))
+    return backfill(store, job, *map(store.latest().read, job.feeds))
 
 
 def stream_step_events(spark: SparkSession, folder: str) -> DataFrame:

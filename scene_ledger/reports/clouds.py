@@ -1,6 +1,7 @@
 """Data, water, snow and cloud cover, as workers log it when they screen a scene."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,18 @@ def job_scenes(ledger: DataFrame, work: DataFrame) -> DataFrame:
     return with_scene(ledger, work).selectExpr("id AS job_id", "src_product_id", "uri_body")
 
 
-def cloud_skips(log: DataFrame, ledger: DataFrame, work: DataFrame) -> DataFrame:
-    """The cover figures of every skip message, with its scene's tile and time."""
+def cloud_skips(
+    log: DataFrame, ledger: DataFrame, work: DataFrame, salted: bool = True
+) -> DataFrame:
+    """The cover figures of every skip message, with its scene's tile and time.
+
+    Args:
+        salted: Whether to sample the log for runaway jobs now. For a view that may never be
+            read, leave them to adaptive execution instead.
+    """
     lines = cover_lines(log.where(is_skip_message("message"))).drop("ts")
-    placed = spread_join(lines, job_scenes(ledger, work), ["job_id"], sampled=log)
+    join = partial(spread_join, lines, sampled=log) if salted else lines.join
+    placed = join(job_scenes(ledger, work), ["job_id"])
     return with_tile_and_time(placed).select("log_id", "job_id", *COVER_FIGURES, "acquired", "tile")
 
 

@@ -10,7 +10,7 @@ from scene_ledger.operators.ordering import newest_first, running_total, with_ru
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.reports.logs import job_spans, summarize_logs
 from scene_ledger.reports.outputs import match_reference_l2a
-from scene_ledger.sources.scratch import materialize, materialize_if_large
+from scene_ledger.runtime.scratch import materialize, materialize_if_large
 from scene_ledger.sources.tables import STATUSES
 
 UNKNOWN_PRODUCT = "Unknown Product"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scene_ledger.operators import graph
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.removal import product_ids
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 
 
 def _edges(lineage: DataFrame) -> DataFrame:

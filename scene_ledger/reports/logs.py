@@ -16,7 +16,7 @@ from scene_ledger.operators.ordering import (
 )
 from scene_ledger.operators.scene_rows import with_scene
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.runtime.scratch import materialize_if_large
 from scene_ledger.sources.tables import FINAL_STATUSES, LOG_DATE
 
 

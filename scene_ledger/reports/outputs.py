@@ -8,7 +8,7 @@ from scene_ledger.functions.text import last_segment
 from scene_ledger.operators.columns import flagged, is_set, with_parsed
 from scene_ledger.operators.scene_rows import dated_scenes, with_scene
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.sources.scratch import materialize, materialize_if_large
+from scene_ledger.runtime.scratch import materialize, materialize_if_large
 
 
 def outputs(ledger: DataFrame) -> DataFrame:

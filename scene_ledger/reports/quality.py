@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.operators.columns import union_all
-from scene_ledger.operators.constraints import missing_targets, repeated_keys
 from scene_ledger.sources import tables
+from scene_ledger.sources.constraints import missing_targets, repeated_keys
 from scene_ledger.sources.tables import Table
 
 # Columns that should identify a row.

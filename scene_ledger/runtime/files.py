@@ -62,13 +62,6 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
-    def move(self, source: str, target: str) -> None:
-        """Move a subfolder to another place inside this folder; both are given relative to it."""
-        file_system, old = _locate(self._spark, f"{self.path}/{source}")
-        _, new = _locate(self._spark, f"{self.path}/{target}")
-        if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
-
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         file_system, located = _locate(self._spark, self.path)

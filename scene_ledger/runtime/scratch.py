@@ -13,9 +13,9 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scene_ledger.errors import InputError
-from scene_ledger.operators.sizes import is_small
-from scene_ledger.sources.files import OwnFolder
-from scene_ledger.sources.writing import write_observed
+from scene_ledger.runtime.files import OwnFolder
+from scene_ledger.runtime.sizes import is_small
+from scene_ledger.runtime.writing import write_observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

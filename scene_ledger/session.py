@@ -1,24 +1,18 @@
-"""The Spark session that the command line uses, and a helper to keep it busy."""
+"""The Spark session that the command line uses. The library works in any other as well."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
-# No result depends on these settings; the library works in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The figures taken from a write arrive as an event, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "100000",
+    # A stream runs the same plans in every batch. These two shorten building and compiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,14 +26,3 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent Spark actions side by side, such as one write per table."""
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        in_same_job_group = map(inheritable_thread_target(spark), actions)
-        running = [pool.submit(copy_context().run, action) for action in in_same_job_group]
-        return [future.result() for future in running]

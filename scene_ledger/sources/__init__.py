@@ -1 +1 @@
-"""Table definitions, readers and writers, and the versioned store."""
+"""Table definitions and their constraints, readers, and the versioned store."""

@@ -11,6 +11,8 @@ from scene_ledger.errors import ConstraintError
 from scene_ledger.operators.columns import union_all
 from scene_ledger.sources.tables import Table
 
+SHOWN_FAULTS = 5
+
 
 def count_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`row_count` per value of the key columns, leaving out rows with a null among them."""
@@ -54,8 +56,7 @@ def table_faults(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def require_no_faults(*faults: DataFrame) -> None:
-    """Run all checks as one query, and fail with the count and an example of each kind of fault."""
-    kinds = union_all(faults).groupBy("fault").agg(F.count("*"), F.min("example")).collect()
-    if kinds:
-        found = (f"{fault} ({count} times, as in {example})" for fault, count, example in kinds)
-        raise ConstraintError("; ".join(sorted(found)))
+    """Run all checks as one query, and fail with the first few faults if it finds any."""
+    found = union_all(faults).orderBy("fault", "example").take(SHOWN_FAULTS)
+    if found:
+        raise ConstraintError("; ".join(f"{fault}: {example}" for fault, example in found))

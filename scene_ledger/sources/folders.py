@@ -4,8 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scene_ledger.runtime.scratch import new_folder
 from scene_ledger.sources.formats import PARQUET
-from scene_ledger.sources.scratch import new_folder
 from scene_ledger.sources.store import Store, Version
 from scene_ledger.sources.stored_table import TableFiles
 from scene_ledger.sources.tables import INPUT_TABLES, Table

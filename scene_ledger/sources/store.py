@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scene_ledger.errors import ConcurrentCommitError, UnknownNameError
-from scene_ledger.session import concurrently
-from scene_ledger.sources import files
-from scene_ledger.sources.scratch import scratch_scope
+from scene_ledger.runtime import files
+from scene_ledger.runtime.scratch import scratch_scope
+from scene_ledger.runtime.threads import concurrently
 from scene_ledger.sources.stored_table import StoredTable, TableFiles
 from scene_ledger.sources.tables import Table
 
@@ -62,6 +62,7 @@ class Upsert:
 
 
 Change = Replace | Append | Upsert
+Mark = int | str | list[str]
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Version:
     root: str
     number: int = 0
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
-    marks: Mapping[str, int | str] = field(default_factory=dict)
+    marks: Mapping[str, Mark] = field(default_factory=dict)
     _last_input_ids: dict[str, int | None] = field(default_factory=dict, repr=False, compare=False)
 
     def files(self, table: Table) -> TableFiles:
@@ -117,7 +118,7 @@ class Version:
         changed = {name: held for name, held in zip(names, written) if held is not None}
         return replace(self, tables={**self.tables, **changed}) if changed else self
 
-    def mark(self, name: str, value: int | str) -> Version:
+    def mark(self, name: str, value: Mark) -> Version:
         """The draft that also holds this note."""
         return replace(self, marks={**self.marks, name: value})
 

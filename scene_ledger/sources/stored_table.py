@@ -19,11 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scene_ledger.operators.sizes import is_small
-from scene_ledger.sources.files import OwnFolder
-from scene_ledger.sources.scratch import materialize_observed
+from scene_ledger.runtime.files import OwnFolder
+from scene_ledger.runtime.scratch import materialize_observed
+from scene_ledger.runtime.sizes import is_small
+from scene_ledger.runtime.writing import write_observed
 from scene_ledger.sources.tables import LOG_DATE, Table
-from scene_ledger.sources.writing import write_observed
 
 SMALL_PART_ROWS = 10_000_000
 MAX_SMALL_PARTS = 16

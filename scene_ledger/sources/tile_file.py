@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from scene_ledger.errors import InputError, UnknownNameError
 from scene_ledger.functions import geometry
 from scene_ledger.operators.columns import with_parsed
-from scene_ledger.sources import files
-from scene_ledger.sources.scratch import materialize_counted
+from scene_ledger.runtime import files
+from scene_ledger.runtime.scratch import materialize_counted
 
 
 def read_tile_file(spark: SparkSession, path: str) -> DataFrame:

@@ -82,7 +82,7 @@ def register(version: Version) -> None:
         **{table.name: rows for table, rows in tables.items()},
         "products_view": dashboard.products_overview(ledger, tables[CATALOG], log),
         "workers_view": dashboard.workers_overview(ledger, log),
-        "cloud_skips_view": clouds.cloud_skips(log, ledger, tables[WORK_CATALOG]),
+        "cloud_skips_view": clouds.cloud_skips(log, ledger, tables[WORK_CATALOG], salted=False),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

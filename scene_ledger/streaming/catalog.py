@@ -7,7 +7,7 @@ from scene_ledger.functions.scenes import is_source_scene
 from scene_ledger.jobs.inserts import not_yet_in, one_per_key
 from scene_ledger.operators.columns import flagged, union_all
 from scene_ledger.operators.scene_rows import with_tile_and_time
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.sources.store import Append, Replace, Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob

@@ -12,7 +12,7 @@ from scene_ledger.functions.messages import FAILED_STEP_START
 from scene_ledger.functions.times import MICROS_PER_SECOND, epoch_micros
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ranges import block_of, least_within
-from scene_ledger.sources.scratch import materialize
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.sources.store import Append, Upsert, Version
 from scene_ledger.sources.tables import LOG, REPORTS, Table
 from scene_ledger.streaming.runner import StreamJob

@@ -12,12 +12,12 @@ from scene_ledger.jobs.dispatch import stage_answers
 from scene_ledger.jobs.outcomes import last_applied_reports, stage_reports
 from scene_ledger.jobs.publish import STATUS_PAGE
 from scene_ledger.operators.columns import union_all
-from scene_ledger.operators.sizes import is_small
 from scene_ledger.plans.claims import Policy
 from scene_ledger.plans.outcomes import BY_ARRIVAL
 from scene_ledger.plans.queue import DEFAULT_LISTING, DEFAULT_PATTERN, default_listing, free_scenes
 from scene_ledger.plans.routing import select_requests
 from scene_ledger.reports.dashboard import status_summary, sum_status_counts
+from scene_ledger.runtime.sizes import is_small
 from scene_ledger.sources.store import Replace, Version
 from scene_ledger.sources.tables import LEDGER, REPORTS, REQUESTS, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob

@@ -12,7 +12,7 @@ from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.clouds import cover_lines, job_scenes
 from scene_ledger.reports.logs import merge_log_summaries, summarize_logs
 from scene_ledger.reports.steps import step_events
-from scene_ledger.sources.scratch import materialize_if_large
+from scene_ledger.runtime.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Upsert, Version
 from scene_ledger.sources.tables import LOG, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob, stage_merged

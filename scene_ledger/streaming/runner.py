@@ -7,23 +7,15 @@ the two cannot be reset apart.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scene_ledger.errors import InputError
-from scene_ledger.session import concurrently
-from scene_ledger.sources.files import OwnFolder
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.sources.formats import read_feed
-from scene_ledger.sources.scratch import materialize, shared_folder
 from scene_ledger.sources.store import Store, Upsert, Version
 from scene_ledger.sources.tables import Table
 
-# Short row groups let a batch spread over all tasks even if it consists of few files.
-_FEED_LAYOUT = {"parquet.block.row.count.limit": "100000"}
-
 
 @dataclass(frozen=True, eq=False)
 class StreamJob:
@@ -41,10 +33,6 @@ class StreamJob:
     prepare: Callable[..., DataFrame] = lambda rows: rows
     output_mode: str = "append"
 
-    @property
-    def _last_batch(self) -> str:
-        return f"stream:{self.name}"
-
     def start(self, store: Store, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `10 seconds`, or else until the feeds are drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -70,51 +58,22 @@ class StreamJob:
         """Apply a batch unless the store has it already."""
 
         def apply(version: Version) -> Version:
-            if number > version.marks.get(self._last_batch, -1):
-                return self.stage(version, batch).mark(self._last_batch, number)
+            applied = self.last_batch(version)
+            if applied is None or number > applied:
+                return self.stage(version, batch).mark(self._mark, number)
             # Spark saves the state of an aggregation only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return version
 
         store.update(apply)
 
-    def backfill(self, store: Store, *archives: DataFrame, batches: int = 3) -> Version:
-        """Build the job's tables for the first time from archived feeds, in their order of arrival.
-
-        The archives are delivered in even ranges of their keys, with a commit for each, so that no
-        batch is larger than the cluster can take. The live feed can then carry on from there.
-        """
-        if self._last_batch in store.latest().marks:
-            raise InputError(f"{self.name} has run in {store.root}, and would count rows twice")
-        spark, names = store.spark, [table.name for table in self.feeds]
-        depot = OwnFolder(spark, shared_folder(spark), "feed")
-        writes = (
-            partial(_write_feed, delivery, f"{depot.path}/waiting/{table.name}/{number}")
-            for table, rows in zip(self.feeds, archives, strict=True)
-            for number, delivery in enumerate(_deliveries(rows, table.key[0], batches))
-        )
-        try:
-            concurrently(spark, writes)
-            for number in range(batches):
-                for name in names:
-                    depot.move(f"waiting/{name}/{number}", f"arrived/{name}/{number}")
-                self.drain(store, *(f"{depot.path}/arrived/{name}" for name in names))
-        finally:
-            depot.remove()
-        return store.latest()
+    def last_batch(self, version: Version) -> int | None:
+        """The number of the last batch that the version holds; None before the first."""
+        return version.marks.get(self._mark)
 
-
-def _write_feed(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_FEED_LAYOUT).parquet(path)
-
-
-def _deliveries(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """All rows, in consecutive ranges of the key that are about equally full."""
-    shares = [index / count for index in range(count)]
-    cuts = (rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or [0] * count)[1:]
-    lower = [F.lit(True), *(F.col(key) > cut for cut in cuts)]
-    upper = [*(F.col(key) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(above & below) for above, below in zip(lower, upper)]
+    @property
+    def _mark(self) -> str:
+        return f"stream:{self.name}"
 
 
 def stage_merged(

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from scene_ledger.operators import sizes, skew, slices
+from scene_ledger.operators import skew, slices
+from scene_ledger.runtime import sizes
 
 
 @contextmanager

@@ -48,6 +48,14 @@ def test_longest_chains(edges, table, as_if_large):
     assert values(graph.longest_chains(table), "node", "source_count", "depth") == expected
 
 
+def test_a_walk_keeps_nothing_on_executors(spark):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    labels = graph.components(frame("source long, target long", pairwise(range(9))))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert {shared in file for file in labels.inputFiles()} == {True}
+
+
 def test_components(edges, table, as_if_large):
     families = []
     for edge in (set(edge) for edge in edges if edge[0] != edge[1]):

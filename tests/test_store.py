@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scene_ledger.errors import ConcurrentCommitError, ConstraintError, InputError, UnknownNameError
 from scene_ledger.jobs.ledger import write_ledger
-from scene_ledger.sources import scratch
+from scene_ledger.runtime import scratch
 from scene_ledger.sources.store import Append, Replace, Store, Upsert
 from scene_ledger.sources.stored_table import MAX_PATCHES, MAX_SMALL_PARTS
 from scene_ledger.sources.tables import LEDGER, Table

@@ -15,6 +15,7 @@ from scene_ledger.sources.folders import trial_store
 from scene_ledger.sources.formats import read_feed
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REPORTS, REQUESTS, WORK_CATALOG
 from scene_ledger.streaming import catalog, failures, ledger, log
+from scene_ledger.streaming.backfill import backfill
 from tests import build
 from tests.awkward import awkward_tables
 from tests.build import address, frame, job, line, location, report, stock, values
@@ -57,14 +58,23 @@ def test_stops_around_a_commit_change_nothing(spark, tmp_path, monkeypatch, stop
     assert_matches_sql(QUERIES[name](spark, folder), folder, reference_statements()[name])
 
 
-def test_the_live_feed_carries_on_from_a_backfill(store, tmp_path):
+def test_a_stopped_backfill_resumes_and_the_live_feed_carries_on(store, tmp_path, stop_at_commit):
     archive = frame(LOG, [line(number, 1, "archived", number) for number in range(6)])
-    log.PROGRESS_STREAM.backfill(store, archive, batches=2)
+    with stop_at_commit(3):
+        backfill(store, log.PROGRESS_STREAM, archive)
+    assert values(log.job_progress(store.latest()), "line_count") == [2]
+    finished = backfill(store, log.PROGRESS_STREAM, archive)
+    assert backfill(store, log.PROGRESS_STREAM, archive).number == finished.number
     feed = deliver(tmp_path / "feed", LOG, [line(6, 1, "live", 9)])
     progress = log.job_progress(log.PROGRESS_STREAM.drain(store, feed))
     assert values(progress, "line_count", "execution_seconds", "last_message") == [(7, 9, "live")]
+
+
+def test_a_job_that_has_run_cannot_be_backfilled(store, tmp_path):
+    lines = [line(1, 1, "live")]
+    log.PROGRESS_STREAM.drain(store, deliver(tmp_path / "feed", LOG, lines))
     with pytest.raises(InputError, match="twice"):
-        log.PROGRESS_STREAM.backfill(store, archive)
+        backfill(store, log.PROGRESS_STREAM, frame(LOG, lines))
 
 
 def test_a_late_report_corrects_a_flagged_failure(store, tmp_path):
