@@ -1,7 +1,8 @@
 """Graph walks over a table of edges from `source` to `target`, to any depth.
 
 Every pass is written to the shared scratch folder, so plans stay small and a lost executor costs
-one task. Nodes with very many edges are aggregated before a shuffle or salted in a join.
+one task. Nodes with very many edges are aggregated before a shuffle or salted in a join. Pass
+numbers travel in columns or as text, so that all passes share one piece of compiled code.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,14 @@ def descendants(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     A breadth-first search that scans the edges once per hop, so they should be cheap to read.
     """
-    reached, hops = ScratchTable(edges.sparkSession), 0
+    reached = ScratchTable(edges.sparkSession)
     frontier, size = reached.add(starts.selectExpr("node", "node AS origin", "0 AS hops"))
     while size:
-        hops += 1
-        sources = frontier.selectExpr("node AS source", "origin")
+        sources = frontier.selectExpr("node AS source", "origin", "hops + 1 AS hops")
         onward = spread_join(edges, sources, ["source"], with_copies=True)
-        arrivals = onward.groupBy("target").agg(F.min("origin")).toDF("node", "origin")
-        new = _not_yet_reached(arrivals, reached.read())
-        frontier, size = reached.add(new.withColumn("hops", F.lit(hops)))
+        arrivals = onward.groupBy("target").agg(F.min("origin"), F.min("hops"))
+        new = _not_yet_reached(arrivals.toDF(*frontier.columns), reached.read())
+        frontier, size = reached.add(new)
     return reached.read().where(F.col("hops") > 0)
 
 
@@ -49,7 +49,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
         last_depth, size_before = last_depth + 1, size
         fed = left.selectExpr("target AS source").distinct()
         deeper = spread_join(left, fed, ["source"], "semi")
-        left, size = passes.add(deeper.withColumn("depth", F.lit(last_depth)))
+        left, size = passes.add(deeper.withColumn("depth", F.col("depth") + 1))
     return (
         passes.read()
         .groupBy(F.col("target").alias("node"))
@@ -106,7 +106,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """
 
     def ranked(name: str) -> Column:
-        return F.expr(f"struct(xxhash64({seed}, {name}) AS hash, {name} AS id)")
+        return F.expr(f"struct(xxhash64('{seed}', {name}) AS hash, {name} AS id)")
 
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
     least = both_ways.groupBy("node").agg(F.min(ranked("other"))["id"].alias("near"))

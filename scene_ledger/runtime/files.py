@@ -1,12 +1,9 @@
 """The few file operations that DataFrames lack, on whatever file system Spark itself can reach."""
 
-import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
-_CREATE_LOCK = threading.Lock()
-
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +36,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small text file appear whole or not at all; false if the name is taken.
 
     HDFS refuses to rename onto an existing file, which settles a race between applications.
-    Local disks and object stores do not, so there only threads of one application may race.
+    Local disks and object stores do not, so there the callers must take turns.
     """
     file_system, target = _locate(spark, path)
     _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
@@ -48,8 +45,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
-    with _CREATE_LOCK:
-        created = not file_system.exists(target) and file_system.rename(pending, target)
+    created = not file_system.exists(target) and file_system.rename(pending, target)
     if not created:
         file_system.delete(pending, False)
     return created

@@ -11,7 +11,9 @@ from __future__ import annotations
 import bisect
 import hashlib
 import json
+import threading
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -30,6 +32,9 @@ JOB_ATTEMPTS = 10
 # Stands for the store's folder in a version file, so that a store can be moved or copied.
 _HERE = "./"
 
+# One lock per store folder, which the threads of this application take to commit.
+_COMMIT_LOCKS: dict[str, threading.RLock] = {}
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -153,6 +158,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.absolute(spark, str(root))
+        self._commit_lock = _COMMIT_LOCKS.setdefault(self.root, threading.RLock())
 
     def latest(self) -> Version:
         """The newest complete version; the empty version 0 in a new store.
@@ -178,8 +184,9 @@ class Store:
         relative = partial(_with_prefix, f"{self.root}/", _HERE)
         tables = {name: asdict(held.with_paths(relative)) for name, held in draft.tables.items()}
         listed = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        if not files.create_text(self.spark, self._version_file(number), listed):
-            raise ConcurrentCommitError(f"version {number} of {self.root} exists already")
+        with self._commit_lock:
+            if not files.create_text(self.spark, self._version_file(number), listed):
+                raise ConcurrentCommitError(f"version {number} of {self.root} exists already")
         return replace(draft, number=number)
 
     def update(self, job: Callable[[Version], Version]) -> Version:
@@ -187,12 +194,14 @@ class Store:
 
         A job that returns the version it was given commits nothing. Jobs that write different
         tables may run at the same time. Of two that write the same one, the slower starts over.
+        It then keeps the application's other jobs from committing, so that none can starve it.
         """
-        for _ in range(JOB_ATTEMPTS):
-            base = self.latest()
-            with scratch_scope(self.spark):
-                draft = job(base)
-            committed = base if draft is base else self._commit_beside_others(base, draft)
+        for attempt in range(JOB_ATTEMPTS):
+            with self._commit_lock if attempt else nullcontext():
+                base = self.latest()
+                with scratch_scope(self.spark):
+                    draft = job(base)
+                committed = base if draft is base else self._commit_beside_others(base, draft)
             if committed:
                 return committed
         raise ConcurrentCommitError(f"overtaken {JOB_ATTEMPTS} times in {self.root}")

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -131,6 +133,35 @@ def test_an_overtaken_job_starts_over(store):
         store.commit(store.version(1))
 
 
+def test_a_busy_writer_cannot_starve_a_slow_job(store):
+    overtaken, done = threading.Event(), threading.Event()
+
+    def add(amount, version):
+        return version.mark("total", version.marks.get("total", 0) + amount)
+
+    def keep_committing():
+        commits, same_store = 0, Store(store.spark, store.root)
+        while not done.is_set():
+            same_store.update(lambda version: add(1, version))
+            commits += 1
+            overtaken.set()
+        return commits
+
+    def slow_job(version):
+        for _ in range(2):
+            overtaken.clear()
+            overtaken.wait(timeout=0.5)
+        return add(1_000_000, version)
+
+    with ThreadPoolExecutor(1) as pool:
+        busy = pool.submit(keep_committing)
+        try:
+            store.update(slow_job)
+        finally:
+            done.set()
+    assert store.latest().marks["total"] == 1_000_000 + busy.result()
+
+
 def test_jobs_that_write_different_tables_do_not_hold_each_other_up(store):
     seen = []
 
