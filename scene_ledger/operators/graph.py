@@ -8,6 +8,8 @@ numbers travel in columns or as text, so that all passes share one piece of comp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scene_ledger.operators.columns import union_all
+from scene_ledger.operators.shortcuts import longest_paths, shortest_paths
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.runtime.scratch import (
     ScratchTable,
@@ -18,45 +20,51 @@ from scene_ledger.runtime.scratch import (
 from scene_ledger.runtime.sizes import is_small
 
 ENDS = ("source", "target")
+MAX_SINGLE_HOPS = 16
 
 
-def descendants(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def descendants(
+    edges: DataFrame, starts: DataFrame, max_single_hops: int = MAX_SINGLE_HOPS
+) -> DataFrame:
     """Each `node` reached from the start nodes, with its fewest `hops` and least such `origin`.
 
-    A breadth-first search that scans the edges once per hop, so they should be cheap to read.
+    A breadth-first search shuffles only what it reaches, but scans the edges once per hop. If
+    that has not ended after `max_single_hops`, pointer jumping over all edges does the rest.
     """
     reached = ScratchTable(edges.sparkSession)
-    frontier, size = reached.add(starts.selectExpr("node", "node AS origin", "0 AS hops"))
-    while size:
+    frontier, _ = reached.add(starts.selectExpr("node", "node AS origin", "0 AS hops"))
+    for _ in range(max_single_hops):
         sources = frontier.selectExpr("node AS source", "origin", "hops + 1 AS hops")
         onward = spread_join(edges, sources, ["source"], with_copies=True)
         arrivals = onward.groupBy("target").agg(F.min("origin"), F.min("hops"))
         new = _not_yet_reached(arrivals.toDF(*frontier.columns), reached.read())
-        frontier, size = reached.add(new)
-    return reached.read().where(F.col("hops") > 0)
+        frontier, seen = reached.add(new)
+        if not seen["rows"]:
+            return reached.read().where("hops > 0")
+    return shortest_paths(_simple(edges), reached.read()).where("hops > 0")
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
     """Per `node` with sources: `source_count` and the `depth` of its longest chain of sources.
 
     The depth is null on and below a cycle. Each pass drops the edges whose source has no edge
-    left that leads to it; what can never be dropped hangs on a cycle.
+    left that leads to it. Once a pass no longer halves them, pointer jumping does the rest.
     """
     passes = ScratchTable(edges.sparkSession)
-    last_depth, size_before = 1, None
-    left, size = passes.add(_simple(edges).withColumn("depth", F.lit(last_depth)))
-    while size and size != size_before:
-        last_depth, size_before = last_depth + 1, size
+    left, seen = passes.add(_simple(edges).withColumn("depth", F.lit(1)))
+    levels_dropped, halved = 0, True
+    while halved:
+        size_before = seen["rows"]
         fed = left.selectExpr("target AS source").distinct()
         deeper = spread_join(left, fed, ["source"], "semi")
-        left, size = passes.add(deeper.withColumn("depth", F.col("depth") + 1))
+        left, seen = passes.add(deeper.withColumn("depth", F.col("depth") + 1))
+        levels_dropped, halved = levels_dropped + 1, 0 < 2 * seen["rows"] <= size_before
+    rest = longest_paths(left).withColumn("depth", F.col("hops") + levels_dropped)
+    depth = F.when(F.count_if("after_cycle") == 0, F.max("depth")).cast("int")
     return (
-        passes.read()
+        union_all([passes.read(), rest])
         .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.count_if(F.col("depth") == 1).alias("source_count"),
-            F.nullif(F.max("depth"), F.lit(last_depth)).alias("depth"),
-        )
+        .agg(F.count_if(F.col("depth") == 1).alias("source_count"), depth.alias("depth"))
     )
 
 

@@ -85,13 +85,13 @@ class ScratchTable:
         self._pieces: list[str] = []
         self._schema = None
 
-    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write another piece; return it as read back, with its number of rows."""
+    def add(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Write another piece; return it as read back, with the figures of `write_observed`."""
         path = f"{self._folder}/{len(self._pieces)}"
-        count = write_observed(rows, path)["rows"]
+        seen = write_observed(rows, path, **aggregates)
         self._pieces.append(path)
         self._schema = rows.schema
-        return self._spark.read.schema(self._schema).parquet(path), count
+        return self._spark.read.schema(self._schema).parquet(path), seen
 
     def read(self) -> DataFrame:
         """All pieces so far."""

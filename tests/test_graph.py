@@ -6,8 +6,12 @@ from itertools import count, pairwise
 import pytest
 
 from scene_ledger.operators import graph
+from scene_ledger.runtime.scratch import ScratchTable
 from tests.build import frame, values
 
+# How far the edges of the random graphs lead: mostly onward, at times back.
+STRIDES = [1, 1, 1, 1, 1, 2, 2, 3, 0, -1, -3]
+
 
 @pytest.fixture(scope="module")
 def edges():
@@ -25,29 +29,66 @@ def table(spark, edges):
     return frame("source string, target string", edges).coalesce(2)
 
 
-def test_descendants(edges, table, as_if_large):
-    starts = ["c00", "c01", "hub", "t00", "t01", "t05", "r2", "self", "absent"]
+def assert_descendants(edges, table, starts, **options):
     reached = {node: (0, node) for node in starts}
     for hops in count(1):
         new = {(b, reached[a][1]) for a, b in edges if a in reached and b not in reached}
         if not new:
             break
         reached |= {node: (hops, origin) for node, origin in sorted(new, reverse=True)}
-    found = graph.descendants(table, frame("node string", [(node,) for node in starts]))
+    found = graph.descendants(table, frame("node string", [(node,) for node in starts]), **options)
     expected = sorted((node, *way) for node, way in reached.items() if node not in starts)
     assert values(found, "node", "hops", "origin") == expected
 
 
-def test_longest_chains(edges, table, as_if_large):
-    nodes = {node for edge in edges for node in edge}
-    sources = {node: {a for a, b in edges if b == node != a} for node in nodes}
+def assert_longest_chains(edges, table):
+    sources = {node: set() for edge in edges for node in edge}
+    for source, target in edges:
+        sources[target] |= {source} - {target}
     depth = {}
-    while ready := [n for n in nodes - depth.keys() if sources[n] <= depth.keys()]:
+    while ready := [n for n in sources.keys() - depth.keys() if sources[n] <= depth.keys()]:
         depth |= {n: 1 + max((depth[source] for source in sources[n]), default=-1) for n in ready}
-    expected = sorted((n, len(sources[n]), depth.get(n)) for n in nodes if sources[n])
+    expected = sorted((n, len(sources[n]), depth.get(n)) for n in sources if sources[n])
     assert values(graph.longest_chains(table), "node", "source_count", "depth") == expected
 
 
+def test_descendants(edges, table, as_if_large):
+    starts = ["c00", "c01", "hub", "t00", "t01", "t05", "r2", "self", "absent"]
+    assert_descendants(edges, table, starts)
+
+
+def test_longest_chains(edges, table, as_if_large):
+    assert_longest_chains(edges, table)
+
+
+def test_pointer_jumping_on_many_small_random_graphs(spark):
+    draw = random.Random(8)
+    edges = []
+    for number in range(300):
+        for _ in range(draw.randrange(5, 22)):
+            node = draw.randrange(14)
+            edges.append((f"{number}:{node}", f"{number}:{node + draw.choice(STRIDES)}"))
+    starts = {f"{draw.randrange(300)}:{draw.randrange(10)}" for _ in range(500)}
+    table = frame("source string, target string", edges)
+    assert_descendants(edges, table, starts, max_single_hops=0)
+    assert_longest_chains(edges, table)
+
+
+def test_a_very_long_chain_takes_few_passes(spark, monkeypatch):
+    passes, add = count(), ScratchTable.add
+
+    def counted_add(*arguments, **aggregates):
+        assert next(passes) < 35
+        return add(*arguments, **aggregates)
+
+    monkeypatch.setattr(ScratchTable, "add", counted_add)
+    nodes = [f"n{number}" for number in range(1000)]
+    edges = [*pairwise(nodes), *(("shared input", node) for node in nodes), ("n999", "n990")]
+    table = frame("source string, target string", edges)
+    assert_descendants(edges, table, ["n0"], max_single_hops=2)
+    assert_longest_chains(edges, table)
+
+
 def test_a_walk_keeps_nothing_on_executors(spark):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     labels = graph.components(frame("source long, target long", pairwise(range(9))))
