@@ -18,8 +18,7 @@ def stage_log_lines(
     """The draft of `append_log`."""
     default_time = default_time or datetime.now(UTC).replace(tzinfo=None)
     missing = (F.when(F.col(name).isNull(), f"no_{name}") for name in LOG.required)
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOG.required))
-    lines = LOG.conform(lines)
+    lines, is_complete = LOG.conform(lines), LOG.is_complete()
     timed = lines.where(is_complete).withColumn("ts", F.coalesce("ts", moment(default_time)))
     refused = quarantined(LOG, lines.where(~is_complete).withColumn("reason", F.coalesce(*missing)))
     return version.stage(

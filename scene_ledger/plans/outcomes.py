@@ -25,7 +25,7 @@ def judge_reports(
     reports = materialize_if_large(reports)
     ends_job = F.col("status").isin(*FINAL_STATUSES)
     first_calls = (
-        reports.where(ends_job)
+        reports.where(ends_job & REPORTS.is_complete())
         .groupBy("job_id", F.col("processor_id").alias("job_processor"))
         .agg(F.min(F.struct(*order))["seq"].alias("first_seq"))
     )
@@ -33,7 +33,8 @@ def judge_reports(
         "id AS job_id", "processor_id AS job_processor", "status AS job_status"
     ).join(first_calls, ["job_id", "job_processor"], "left")
     reason = (
-        F.when(F.isnull("status") | ~ends_job, "invalid_status")
+        F.when(~REPORTS.is_complete(), "incomplete")
+        .when(F.isnull("status") | ~ends_job, "invalid_status")
         .when(F.isnull("job_status"), "unknown_job")
         .when(~F.equal_null("processor_id", "job_processor"), "wrong_processor")
         .when(F.col("job_status") != "running", "not_running")

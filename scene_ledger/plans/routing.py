@@ -57,7 +57,8 @@ def route_requests(
         asks_for(*MOVE_ACTIONS), F.isnull("old_processor_id") | F.isnull("new_processor_id")
     ).otherwise(F.isnull("processor_id"))
     verdict = (
-        F.when(F.isnull("action") | ~asks_for(*REQUEST_ACTIONS), "invalid_action")
+        F.when(~REQUESTS.is_complete(), "incomplete")
+        .when(F.isnull("action") | ~asks_for(*REQUEST_ACTIONS), "invalid_action")
         .when(lacks_processor, "missing_processor")
         .when(~asks_for("process"), ACCEPTED)
         .when(~requested_listing().isin(*listings), "unknown_listing")

@@ -86,8 +86,8 @@ def backlog_by_processor(spark: SparkSession, folder: str) -> DataFrame:
 def route_job_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each call for a next job, with the number of times it was delivered.
 
-    A call is `accepted`, or refused for the first of `invalid_action`, `missing_processor`,
-    `unknown_listing` and `power_off` that applies.
+    A call is `accepted`, or refused for the first of `incomplete`, `invalid_action`,
+    `missing_processor`, `unknown_listing` and `power_off` that applies.
     """
     version = dispatch.sort_requests(*_trial_with(spark, folder, REQUESTS))
     filed = union_all(map(version.read, (dispatch.ACCEPTED_REQUESTS, dispatch.REFUSED_REQUESTS)))
@@ -200,8 +200,8 @@ def apply_job_reports(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_job_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that would not be applied, for tracking down workers that misbehave.
 
-    The `reason` is the first of `invalid_status`, `unknown_job`, `wrong_processor`, `not_running`
-    and `superseded` that applies. A superseded report names the `winning_seq`.
+    The `reason` is the first of `incomplete`, `invalid_status`, `unknown_job`, `wrong_processor`,
+    `not_running` and `superseded` that applies. A superseded report names the `winning_seq`.
     """
     return outcomes.audit_reports(*_trial_with(spark, folder, REPORTS)).drop("message", "dst_path")
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Job statuses in the order the dashboard lists them, and the kinds of work a job can be.
@@ -56,6 +56,10 @@ class Table:
             )
         )
 
+    def is_complete(self) -> Column:
+        """Whether a row has all required values."""
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
+
     def with_day(self, rows: DataFrame) -> DataFrame:
         """Add `log_date` if the table is laid out by day."""
         return rows.withColumn(LOG_DATE, F.to_date(self.day_of)) if self.day_of else rows

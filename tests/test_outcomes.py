@@ -68,6 +68,17 @@ def test_every_report_is_applied_or_quarantined_once(store, stop_at_commit):
     assert apply(store, *reports).number == version.number == 2
 
 
+def test_calls_without_a_number_or_time_are_refused(store):
+    stock(store, {LEDGER: [job(1)], WORK_CATALOG: SCENES})
+    requests = [request(1, ts=None), request(2, request_id=None)]
+    answers = dispatch.serve_requests(store, frame(REQUESTS, requests)).read(ANSWERS)
+    assert values(answers, "outcome") == ["incomplete"] * 2
+    reports = report(1, 1, "failed", None), report(None, 1, "failed"), report(3, 1, "skipped", 9)
+    version = apply(store, *reports)
+    assert values(outcomes.quarantined_reports(version), "reason") == ["incomplete"] * 2
+    assert values(version.read(LEDGER), "id", "status") == [(1, "skipped")]
+
+
 def test_an_old_report_delivered_again_does_not_end_the_next_run(store):
     stock(store, {LEDGER: [job(1)], WORK_CATALOG: SCENES})
     apply(store, report(1, 1, "failed"))
