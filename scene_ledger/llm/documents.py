@@ -21,9 +21,9 @@ KEY_SCHEMA = "id long, tie int"
 _AFTER_ALL_IDS = 1 << 62
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text, empty instead of null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_bytes() -> Column:
@@ -31,11 +31,12 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def document_key() -> list[Column]:
+def document_key(id_column: str = "doc_id", text_column: str = "text") -> list[Column]:
     """The `KEY` columns, never null, which tell documents apart and put them in order."""
-    stand_in = F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + _AFTER_ALL_IDS
-    known = F.coalesce(F.col("doc_id").cast("long"), stand_in)
-    return [known.alias("id"), F.hash(whole_text()).alias("tie")]
+    text = whole_text(text_column)
+    stand_in = F.shiftrightunsigned(F.xxhash64(text), 2) + _AFTER_ALL_IDS
+    known = F.coalesce(F.col(id_column).cast("long"), stand_in)
+    return [known.alias("id"), F.hash(text).alias("tie")]
 
 
 def unused_name() -> str:
@@ -43,11 +44,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
+def with_facts(
+    docs: DataFrame, facts: DataFrame, name: str, key: list[Column] | None = None
+) -> DataFrame:
     """Add the one row that `facts` has per `KEY` as a struct column, null where it has none."""
     left, right = [unused_name() for _ in KEY], [unused_name() for _ in KEY]
     values = F.struct(*(column for column in facts.columns if column not in KEY))
-    keyed = docs.drop(name).withColumns(dict(zip(left, document_key())))
+    keyed = docs.drop(name).withColumns(dict(zip(left, key or document_key())))
     same = [F.col(ours) == F.col(theirs) for ours, theirs in zip(left, right)]
     joined = keyed.join(facts.select(*KEY, values).toDF(*right, name), same, "left")
     return joined.drop(*left, *right)

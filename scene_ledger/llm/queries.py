@@ -1,11 +1,42 @@
 """Each corpus operator with its production settings, as a function of a session and a folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scene_ledger.llm.decontamination import find_benchmark_items
 from scene_ledger.llm.documents import text_bytes
+from scene_ledger.llm.language_id import identify_languages, train_languages
+from scene_ledger.llm.near_dedup import near_duplicate_classes
+from scene_ledger.llm.quality_rules import MEASURES, judge_quality
+from scene_ledger.llm.secret_scan import ENTROPY_KIND, PATTERNS, scan_secrets
+from scene_ledger.llm.sentence_pieces import encode_pieces
 from scene_ledger.llm.substring_dedup import remove_repeated_words
 from scene_ledger.llm.suffix_dedup import remove_repeated_bytes
+from scene_ledger.llm.token_counts import count_tokens
+from scene_ledger.llm.url_filter import RULE_SCHEMA, filter_urls
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+# The sites that are wanted or not, and signs of gambling, adult, spam and tracking pages.
+URL_RULES = (
+    ("site", "block", "net/"),
+    ("site", "allow", "example.net/en/"),
+    ("site", "block", "example.com/de/"),
+    ("site", "allow", "org/fr/"),
+    ("pattern", "block", "^casino^"),
+    ("pattern", "block", "^bets^"),
+    ("pattern", "block", "^poker^"),
+    ("pattern", "block", "^adult^"),
+    ("pattern", "block", "^porn^"),
+    ("pattern", "block", "^cheap^*pills^"),
+    ("pattern", "block", "^spam^"),
+    ("pattern", "block", "^ads^"),
+    ("pattern", "block", "/wp-login.php"),
+    ("pattern", "block", "^sessionid="),
+)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -13,6 +44,77 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def default_piece_model() -> str:
+    """The SentencePiece model in the local folder that the variable `TOKENIZER_DIR` names."""
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL_FILE).absolute()}"
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the verdict of `URL_RULES`: that of a site `rule`, of a `pattern`, or `allow`."""
+    rules = spark.createDataFrame(URL_RULES, RULE_SCHEMA)
+    judged = filter_urls(read_corpus_table(spark, folder, "pages"), rules)
+
+    def deciding(kind: str) -> Column:
+        return F.when(F.col("rule_kind") == kind, F.col("rule"))
+
+    rule, pattern = deciding("site").alias("rule"), deciding("pattern").alias("pattern")
+    return judged.select("page_id", "host", "path", rule, "verdict", pattern)
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds items of the table `benchmark`, and which."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    judged = find_benchmark_items(read_corpus_table(spark, folder), benchmark)
+    return judged.select("doc_id", "contaminated", "matches")
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near duplicates, and whether it is the one that stays."""
+    classes = near_duplicate_classes(read_corpus_table(spark, folder))
+    return classes.select("doc_id", "class_id", F.col("is_first").alias("kept"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its secrets counted by kind and listed as `kind:start:end`.
+
+    `base_sha256` is a digest of that list without the spans found by entropy.
+    """
+
+    def listed(spans: Column) -> Column:
+        def written(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, written), ",")
+
+    def counted(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != ENTROPY_KIND)
+    return scan_secrets(read_corpus_table(spark, folder)).select(
+        "doc_id",
+        *(counted(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(ENTROPY_KIND),
+    )
+
+
+def sentencepiece_encoding(
+    spark: SparkSession, folder: str, model_path: str | None = None
+) -> DataFrame:
+    """Per document, its token ids, checked against the original library and by decoding them."""
+    encoded = encode_pieces(read_corpus_table(spark, folder), model_path or default_piece_model())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its measures, what its source's frequent lines take from it, and the verdict."""
+    judged = judge_quality(read_corpus_table(spark, folder))
+    verdict = ("base_failed", "kept", "n_frequent_lines", "n_words_left")
+    return judged.select("doc_id", *MEASURES, *verdict)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in 20-word sequences seen before, and a digest of the rest.
 
@@ -39,6 +141,19 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Per length in tokens: its documents, its quantile, and the tokens left by cutting there."""
+    return count_tokens(read_corpus_table(spark, folder), model_path or default_piece_model())
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language. A quarter, marked `held_out`, is not learnt from."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = read_corpus_table(spark, folder).withColumn("held_out", remainder.eqNullSafe(2))
+    model = train_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def _total_length(spans: str) -> Column:
     nothing = F.lit(0).cast("long")
     return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
