@@ -99,7 +99,7 @@ def _matches(
     scored = both.groupBy(*stretch, "item_id").agg(share)
     best = scored.where(F.col("share") >= threshold).groupBy(*KEY, "item_id")
     matches = F.sort_array(F.collect_list(F.struct("item_id", "similarity"))).alias("matches")
-    return checkpoint(best.agg(F.max("share").alias("similarity")).groupBy(*KEY).agg(matches))
+    return best.agg(F.max("share").alias("similarity")).groupBy(*KEY).agg(matches)
 
 
 def _sizes_in_use(rows: DataFrame, size: Column) -> list[int]:

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scene_ledger.llm.checkpoints import checkpoint
+
 KEY = ("id", "tie")
 KEY_SCHEMA = "id long, tie int"
 
@@ -47,7 +49,12 @@ def unused_name() -> str:
 def with_facts(
     docs: DataFrame, facts: DataFrame, name: str, key: list[Column] | None = None
 ) -> DataFrame:
-    """Add the one row that `facts` has per `KEY` as a struct column, null where it has none."""
+    """Add the one row that `facts` has per `KEY` as a struct column, null where it has none.
+
+    The facts are written first. Spark then knows when they are few enough to leave the documents
+    unshuffled, and otherwise can split the join where very many rows repeat one document.
+    """
+    facts = checkpoint(facts)
     left, right = [unused_name() for _ in KEY], [unused_name() for _ in KEY]
     values = F.struct(*(column for column in facts.columns if column not in KEY))
     keyed = docs.drop(name).withColumns(dict(zip(left, key or document_key())))

@@ -16,7 +16,9 @@ def running_sums(numbers: Column) -> Column:
 
     def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def all_passes(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array)))), array, widen)

@@ -26,6 +26,7 @@ MAX_MODEL_BYTES = 512 << 20
 
 _WORD = 0
 _UNSEEN_LOG_FREQUENCY = -7.0
+_TIERS_PER_DOUBLING = 16
 _BYTES_PER_ENTRY = 24
 _BATCH_BYTES = 4 << 20
 
@@ -34,8 +35,8 @@ def train_languages(labelled: DataFrame, max_training_chars: int = MAX_TRAINING_
     """A model: the `log_frequency`, to base 10, of each `feature` of each `lang`.
 
     `gram_size` is 0 for words. Every language gets an equal share of `max_training_chars`, filled
-    with whole texts in the order of their hashes; the last may exceed it. This bounds the model,
-    which has every word and n-gram of that sample.
+    with whole texts in the order of their hashes and exceeded by a few percent or by one text.
+    This bounds the model, which has every word and n-gram of that sample.
 
     Rows without `lang` or without a letter are left out, and repeated texts count once.
     """
@@ -46,9 +47,8 @@ def train_languages(labelled: DataFrame, max_training_chars: int = MAX_TRAINING_
 
     size, at = F.col("gram_size"), F.col("at")
     letters = F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
-    places = words.withColumn("letters", letters).withColumn(
-        "gram_size", F.explode(F.sequence(F.lit(1), F.least(F.size("letters"), F.lit(LONGEST_GRAM))))
-    )
+    sizes = F.sequence(F.lit(1), F.least(F.size("letters"), F.lit(LONGEST_GRAM)))
+    places = words.withColumn("letters", letters).withColumn("gram_size", F.explode(sizes))
     places = places.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("letters") - size)))
     parts = (F.when(size > step, F.col("letters")[at + step]) for step in range(LONGEST_GRAM))
     grams = places.groupBy("lang", size, F.concat_ws("", *parts)).agg(F.sum("count"))
@@ -91,19 +91,17 @@ def _spaced_words() -> Column:
 
 
 def _sample(labelled: DataFrame, max_chars: int) -> DataFrame:
+    """The texts of each language's lowest tiers. A tier has 4 percent as many as all below it."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    texts = usable.select(
-        F.col("lang").cast("string"), "text", draw.alias("draw"), F.length("text").alias("chars")
-    )
-    sums = texts.groupBy("lang").agg(F.sum("chars").alias("total"), F.min("draw").alias("first"))
-    sums, n_languages = checkpoint_counted(sums)
-    allowance = max_chars / max(n_languages, 1)
-    # Only about twice a language's allowance is drawn, so the window below sees few rows.
-    is_drawn = F.col("draw") <= F.greatest("first", 2 * allowance / F.col("total"))
-    drawn = spread_join(texts, sums, ["lang"]).where(is_drawn).distinct()
-    before = F.sum("chars").over(Window.partitionBy("lang").orderBy("draw")) - F.col("chars")
-    return drawn.withColumn("before", before).where(F.col("before") < allowance)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 2) + 1
+    tier = F.floor(F.log2(draw) * _TIERS_PER_DOUBLING).alias("tier")
+    texts = usable.select(F.col("lang").cast("string"), tier, "text")
+    lengths = texts.select("lang", "tier", draw, F.length("text").alias("chars")).distinct()
+    tiers = checkpoint(lengths.groupBy("lang", "tier").agg(F.sum("chars").alias("chars")))
+    allowance = max_chars / max(tiers.select("lang").distinct().count(), 1)
+    below = F.sum("chars").over(Window.partitionBy("lang").orderBy("tier")) - F.col("chars")
+    chosen = tiers.select("lang", "tier", below.alias("below")).where(F.col("below") < allowance)
+    return spread_join(texts, checkpoint(chosen), ["lang", "tier"], "semi").distinct()
 
 
 def _lookup_tables(entries: pa.Table) -> tuple[list[str], dict]:
@@ -125,7 +123,8 @@ def _predictions(texts: pa.Array, languages: list[str], tables: dict) -> pa.Stru
     if languages and len(wordy):
         split = pc.split_pattern(texts.take(wordy), " ")
         words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        gains, uses = _word_gains(words.dictionary, len(languages), tables), words.indices.to_numpy()
+        gains = _word_gains(words.dictionary, len(languages), tables)
+        uses = words.indices.to_numpy()
         sums = np.array([np.add.reduceat(language[uses], bounds[:-1]) for language in gains])
         likelihoods = 10 ** (sums / np.diff(bounds))
         names[wordy] = np.array(languages, object)[likelihoods.argmax(axis=0)]

@@ -132,7 +132,7 @@ def _frequent_lines(docs: DataFrame, host: str, max_documents: int, max_share: f
     frequent = checkpoint(spread_join(recurring, hosts, ["host"]).where(over_share))
 
     found = spread_join(lines, frequent, ["host", "line"], "semi").groupBy(*KEY)
-    return checkpoint(found.agg(F.collect_set(F.struct("number", "n_words")).alias("lines")))
+    return found.agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
 
 
 def _without_lines(numbers: Column) -> Column:

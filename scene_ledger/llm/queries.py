@@ -109,7 +109,7 @@ def sentencepiece_encoding(
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its measures, what its source's frequent lines take from it, and the verdict."""
+    """Per document, its measures, its share of its source's frequent lines, and the verdict."""
     judged = judge_quality(read_corpus_table(spark, folder))
     verdict = ("base_failed", "kept", "n_frequent_lines", "n_words_left")
     return judged.select("doc_id", *MEASURES, *verdict)
@@ -131,7 +131,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many bytes lie in 400-byte strings found twice, and a digest of the rest."""
+    """Per document, how many bytes lie in repeated 400-byte strings, and a digest of the rest."""
     return remove_repeated_bytes(read_corpus_table(spark, folder)).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),

@@ -118,7 +118,8 @@ def peak_entropy(run: Column, kind: CharacterClass) -> Column:
         empty = _state(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0.0), F.lit(0.0))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
 
-    numbers = F.transform(F.split(run, ""), lambda letter: F.instr(F.lit(kind.alphabet), letter) - 1)
+    alphabet = F.lit(kind.alphabet)
+    numbers = F.transform(F.split(run, ""), lambda letter: F.instr(alphabet, letter) - 1)
     return math.log2(kind.window) - let(numbers, slide) / kind.window
 
 

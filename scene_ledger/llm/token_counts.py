@@ -6,13 +6,13 @@ however many documents there are, and the texts are encoded only once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scene_ledger.llm.checkpoints import checkpoint
 from scene_ledger.llm.sentence_pieces import encode_pieces
 
-_LENGTHS_PER_BLOCK = 4096
+_LENGTHS_PER_BLOCK = 256
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -69,7 +69,8 @@ def length_histogram(encoded: DataFrame) -> DataFrame:
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
     """Per `share`, the least `n_tokens` that this share of the documents does not exceed."""
     asked = histogram.withColumn("share", F.explode(F.lit([float(share) for share in shares])))
-    return asked.where("quantile >= share").groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
+    reached = asked.where("quantile >= share")
+    return reached.groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
@@ -77,7 +78,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits))))
     limit = F.col("context_limit")
 
-    def longer(suffix_sum: str):
+    def longer(suffix_sum: str) -> Column:
         return F.max(F.when(F.col("n_tokens") > limit, F.col(suffix_sum)).otherwise(0))
 
     kept = F.max("total_tokens") - longer("tokens_at_least") + limit * longer("docs_at_least")

@@ -80,7 +80,8 @@ def _quoted(text: Column) -> Column:
 def _rule_index(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     """Each valid rule once, with its `regex` and its rarest `token`."""
     rule, is_site = F.col("rule"), F.col("kind") == "site"
-    valid = rules.where(F.col("kind").isin(*KINDS) & F.col("verdict").isin(*VERDICTS) & (rule != ""))
+    is_known = F.col("kind").isin(*KINDS) & F.col("verdict").isin(*VERDICTS)
+    valid = rules.where(is_known & (rule != ""))
     host = _ascii_lower(F.substring_index(rule, "/", 1))
     path = F.regexp_extract(rule, "(?s)/.*", 0)
     site_regex = F.concat(
