@@ -7,7 +7,7 @@ full adders. That takes five operations per word, all inside generated code.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, count
+from itertools import combinations, count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
+# The JVM only interprets a method of over 8,000 bytes. Spark begins a new one at each generator,
+# so a generator of a single row is put in after this many votes.
+_VOTES_PER_METHOD = 15
+
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """A row for each window of the array `words`, with its `start`, `size` and `fingerprint`.
@@ -26,8 +30,10 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - sizes[0], F.lit(0)))
     windows = hashed.withColumn("start", F.explode(starts))
-    carried, digits, counted = windows.columns, [[] for _ in range(sizes[-1].bit_length())], 0
-    for size in sizes:
+    carried, digits = windows.columns, [[] for _ in range(sizes[-1].bit_length())]
+    for counted, size in pairwise(sorted({*range(0, sizes[-1], _VOTES_PER_METHOD), *sizes})):
+        if counted and counted % _VOTES_PER_METHOD == 0:
+            windows = windows.withColumn("start", F.explode(F.array("start")))
         votes = (f"coalesce(get(hashes, start + {at}), 0L)" for at in range(counted, size))
         loads = {next(names): vote for vote in votes}
         windows = windows.selectExpr("*", *(f"{load} AS {name}" for name, load in loads.items()))
@@ -36,12 +42,14 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
             layer = [{next(names): term for term in terms} for terms in _adder_layer(digits)]
             sums = (f"{term} AS {name}" for terms in layer for name, term in terms.items())
             windows, digits = windows.selectExpr(*carried, *sums), [list(terms) for terms in layer]
-        windows = windows.selectExpr("*", f"{_at_least(digits, size // 2 + 1)} AS of_{size}")
-        carried, counted = [*carried, f"of_{size}"], size
+        if size in sizes:
+            windows = windows.selectExpr("*", f"{_at_least(digits, size // 2 + 1)} AS of_{size}")
+            carried = [*carried, f"of_{size}"]
     cases = " ".join(f"WHEN {size} THEN of_{size}" for size in sizes)
     sized = windows.withColumn("size", F.explode(F.lit(sizes)))
-    inside = sized.where("start + size <= size(hashes)")
-    return inside.selectExpr(*rows.columns, "start", "size", f"CASE size {cases} END AS fingerprint")
+    return sized.where("start + size <= size(hashes)").selectExpr(
+        *rows.columns, "start", "size", f"CASE size {cases} END AS fingerprint"
+    )
 
 
 def with_block_keys(windows: DataFrame, radius: int = 0) -> DataFrame:
