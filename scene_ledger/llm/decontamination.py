@@ -21,6 +21,7 @@ from scene_ledger.llm.documents import (
     with_facts,
     with_fields,
 )
+from scene_ledger.llm.expressions import let
 from scene_ledger.llm.simhash import hamming_distance, window_fingerprints, with_block_keys
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.skew import spread_join
@@ -89,17 +90,13 @@ def _matches(
     parts = _index_parts(with_block_keys(_item_windows(items), radius), max_entries)
     stretches = union_all(checkpoint(_near_stretches(texts, part, radius)) for part in parts)
 
-    stretch = [*KEY, "item", "length", "begin"]
-    split = stretches.distinct().withColumn("words", F.split("stretch", " "))
-    theirs = _shingle_counts(items, ["item", "item_id"], shingle_words, "wanted")
-    ours = _shingle_counts(split, stretch, shingle_words, "present")
-    both = spread_join(ours, theirs, ["item", "shingle"])
-    weight = F.greatest(F.col("length") - shingle_words + 1, F.lit(1))
-    share = (F.sum(F.least("present", "wanted")) / weight).alias("share")
-    scored = both.groupBy(*stretch, "item_id").agg(share)
-    best = scored.where(F.col("share") >= threshold).groupBy(*KEY, "item_id")
+    width = F.least(F.lit(shingle_words), F.col("length"))
+    theirs = items.select("item", "item_id", _shingles(F.col("words"), width).alias("wanted"))
+    both = spread_join(stretches, theirs.withColumn("repeated", _repeated("wanted")), ["item"])
+    share = let(_shingles(F.split("stretch", " "), width), _share_of_item)
+    best = both.groupBy(*KEY, "item_id").agg(F.max(share).alias("similarity"))
     matches = F.sort_array(F.collect_list(F.struct("item_id", "similarity"))).alias("matches")
-    return best.agg(F.max("share").alias("similarity")).groupBy(*KEY).agg(matches)
+    return best.where(F.col("similarity") >= threshold).groupBy(*KEY).agg(matches)
 
 
 def _sizes_in_use(rows: DataFrame, size: Column) -> list[int]:
@@ -129,7 +126,7 @@ def _index_parts(entries: DataFrame, most: int) -> Iterator[DataFrame]:
 
 
 def _near_stretches(texts: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Each place at which an item may `begin`, with the `stretch` of words that it would cover."""
+    """For each place at which an item may begin, the `stretch` of words that it would cover."""
     probes = with_block_keys(window_fingerprints(texts, _sizes_in_use(index, F.col("size"))))
     indexed = index.drop("size").withColumnRenamed("fingerprint", "wanted")
     hits = probes.join(F.broadcast(indexed), "block_key")
@@ -138,13 +135,31 @@ def _near_stretches(texts: DataFrame, index: DataFrame, radius: int) -> DataFram
     slack = F.ceil(length / _WORDS_PER_INSERTION)
     first = F.greatest(begin - slack, F.lit(0))
     stretch = F.array_join(F.slice("words", first + 1, begin + length + slack - first), " ")
-    found = near.select(*KEY, "item", "length", begin.alias("begin"), stretch.alias("stretch"))
-    return found.distinct()
+    return near.select(*KEY, "item", "length", stretch.alias("stretch")).distinct()
 
 
-def _shingle_counts(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
-    width = F.least(F.lit(size), F.col("length"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    shingle = F.array_join(F.slice("words", F.col("at"), width), " ").alias("shingle")
-    places = rows.withColumn("at", F.explode(starts))
-    return places.groupBy(*keys, shingle).agg(F.count("*").alias(name))
+def _shingles(words: Column, width: Column) -> Column:
+    def of(known: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(known) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.array_join(F.slice(known, at, width), " "))
+
+    return let(words, of)
+
+
+def _repeated(values: str) -> Column:
+    def like_the_one_before(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: value == F.get(ordered, at - 1))
+
+    return F.array_distinct(let(F.sort_array(values), like_the_one_before))
+
+
+def _share_of_item(present: Column) -> Column:
+    """How much of the multiset `wanted` is present. Only its `repeated` shingles need counting."""
+    wanted = F.col("wanted")
+
+    def add_further(total: Column, shingle: Column) -> Column:
+        times = (F.size(side) - F.size(F.array_remove(side, shingle)) for side in (present, wanted))
+        return total + F.least(*times) - 1
+
+    once = F.size(F.array_intersect(wanted, present))
+    return F.aggregate(F.array_intersect("repeated", present), once, add_further) / F.size(wanted)

@@ -30,8 +30,15 @@ def test_fingerprints_are_bitwise_majorities(spark, sizes):
         return signed(sum((2 * count > len(votes)) << bit for bit, count in enumerate(ones)))
 
     places = [(start, size) for size in sizes for start in range(71 - size)]
-    found = {(row.start, row.size): row.fingerprint for row in window_fingerprints(rows, sizes).collect()}
-    assert found == {(start, size): majority(hashes[start : start + size]) for start, size in places}
+    found = window_fingerprints(rows, sizes).drop("words").collect()
+    assert sorted(found) == sorted((at, n, majority(hashes[at : at + n])) for at, n in places)
+
+
+def test_votes_are_counted_in_methods_that_the_jvm_compiles(spark, capsys):
+    rows = spark.createDataFrame([(["word"],)], "words array<string>")
+    with_block_keys(window_fingerprints(rows, WINDOW_SIZES)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
 
 
 @pytest.mark.parametrize("radius", [3, 7, 9])
@@ -65,11 +72,20 @@ def test_items_are_found_and_lookalikes_are_not(spark, max_entries):
         (None, []),
     ]
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
-    found = by_id(find_benchmark_items(docs, benchmark(spark, items), max_broadcast_entries=max_entries))
+    judged = find_benchmark_items(docs, benchmark(spark, items), max_broadcast_entries=max_entries)
+    found = by_id(judged)
     for number, (_, expected) in enumerate(cases):
         assert (found[number].contaminated, found[number].matches) == (bool(expected), expected)
 
 
+def test_a_shingle_weighs_as_often_as_the_item_has_it(spark):
+    refrain = prose(1, 10) + " "
+    docs = documents(spark, [(times, refrain * times) for times in (4, 9)])
+    items = benchmark(spark, [(1, refrain * 4 + " ".join(refrain.split()[:6]))])
+    found = by_id(find_benchmark_items(docs, items))
+    assert (found[4].matches, found[9].matches) == ([(1, 36 / 42)], [(1, 1.0)])
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     found = find_benchmark_items(documents(spark, [(1, prose(0, 20))]), benchmark(spark, []))
     assert found.select("contaminated", "matches").collect() == [(False, [])]
