@@ -12,39 +12,49 @@ has passed the latest point that any slot holds.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
 from scene_ledger.llm.hashing import GOLDEN, mix, ranges
 
+# Distinct 64-bit elements, of which there are some, and their weights.
+Multiset = tuple[np.ndarray, np.ndarray]
 
-def signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """The `size` slots for distinct 64-bit elements, of which there are some, with weights."""
+# When few processes are left, each draws several points per pass, so that all draw this many.
+_POINTS_PER_PASS = 4096
+
+
+def signatures(multisets: Sequence[Multiset], size: int) -> np.ndarray:
+    """A row of `size` slots for each multiset, which does not depend on the others."""
+    elements, weights = map(np.concatenate, zip(*multisets))
     depths = np.frexp(weights - 1)[1] + 1
+    owners = np.arange(len(multisets)).repeat([len(some) for some, _ in multisets]).repeat(depths)
     node = ranges(np.zeros_like(depths), depths).astype(np.uint64)
     below = (1 << node) >> 1
-    seeds = mix(np.repeat(elements, depths) + node * GOLDEN)[:, None]
-    rates = np.maximum(below, 1)[:, None]
-    covered = (np.repeat(weights, depths).astype(np.uint64) - below)[:, None]
+    seeds = mix(elements.repeat(depths) + node * GOLDEN)
+    rates = np.maximum(below, 1)
+    covered = weights.repeat(depths).astype(np.uint64) - below
 
-    earliest, slots = np.full(size, np.inf), np.zeros(size, np.uint64)
-    points_to_fill = size * (math.log(size) + 1)
+    earliest = np.full(len(multisets) * size, np.inf)
+    slots = np.zeros(len(earliest), np.uint64)
     clocks, drawn = 0.0, 0
     while len(seeds):
-        steps = math.ceil(points_to_fill / len(seeds))
-        draws = mix(seeds + np.arange(drawn, drawn + steps, dtype=np.uint64) * GOLDEN)
+        steps = math.ceil(_POINTS_PER_PASS / len(seeds))
+        draws = mix(seeds + np.arange(drawn, drawn + steps, dtype=np.uint64)[:, None] * GOLDEN)
         waits = -np.log(((draws >> 11) + 1) * 2.0**-53) / rates
-        waits[:, 0] += clocks
-        times, marks = waits.cumsum(axis=1), mix(draws)
+        waits[0] += clocks
+        times, marks = waits.cumsum(axis=0) if steps > 1 else waits, mix(draws)
 
         counts = (marks & (rates - 1)) < covered
-        time, mark = times[counts], marks[counts]
-        slot = ((mark >> 32) * size >> 32).view(np.int64)
+        targets = owners * size + ((marks >> 32) * size >> 32).view(np.int64)
+        time, mark, slot = times[counts], marks[counts], targets[counts]
         np.minimum.at(earliest, slot, time)
-        first = time == earliest[slot]
+        first = np.flatnonzero(time == earliest[slot])
         slots[slot[first]] = mark[first]
 
-        running = np.flatnonzero(times[:, -1] < earliest.max())
-        seeds, rates, covered = seeds[running], rates[running], covered[running]
-        clocks, drawn = times[running, -1], drawn + steps
-    return slots
+        latest = earliest.reshape(-1, size).max(axis=1)
+        running = np.flatnonzero(times[-1] < latest[owners])
+        seeds, rates, covered, owners = (part[running] for part in (seeds, rates, covered, owners))
+        clocks, drawn = times[-1, running], drawn + steps
+    return slots.reshape(-1, size)

@@ -29,6 +29,19 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in piece.columns))
 
 
+def chunks(values: Iterable, size_of: Callable[..., int], least: int) -> Iterator[list]:
+    """The values in lists, each closed as soon as its sizes add up to `least`."""
+    waiting, size = [], 0
+    for value in values:
+        waiting.append(value)
+        size += size_of(value)
+        if size >= least:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def per_row(function: Callable, returns: str, *inputs: Column) -> Column:
     """The function's value, of the SQL type `returns`, for each row's inputs."""
     spark_type = DataType.fromDDL(returns)
@@ -50,27 +63,20 @@ def map_rows(
 ) -> DataFrame:
     """Turn the rows of each partition into others.
 
-    The function yields chunks of rows, column by column. A chunk's first column is a list or
-    array; any other may also be a single number, which then holds for the whole chunk.
+    The function yields some rows at a time, column by column. The first column is a list or
+    array; any other may also be a single number, which then holds for all these rows.
     """
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for chunk in function(tuples(batches)):
-            waiting.append(chunk)
-            size += len(chunk[0]) + 1
-            if size >= OUTPUT_ROWS:
-                yield _batch(waiting, fields)
-                waiting, size = [], 0
-        if waiting:
-            yield _batch(waiting, fields)
+        for some in chunks(function(tuples(batches)), lambda part: len(part[0]) + 1, OUTPUT_ROWS):
+            yield _batch(some, fields)
 
     return rows.mapInArrow(apply, schema)
 
 
-def _batch(chunks: list[Sequence], fields: pa.Schema) -> pa.RecordBatch:
-    sizes = [len(chunk[0]) for chunk in chunks]
+def _batch(yielded: list[Sequence], fields: pa.Schema) -> pa.RecordBatch:
+    sizes = [len(columns[0]) for columns in yielded]
 
     def joined(parts: Sequence):
         if isinstance(parts[0], np.ndarray):
@@ -79,5 +85,5 @@ def _batch(chunks: list[Sequence], fields: pa.Schema) -> pa.RecordBatch:
             return [value for part in parts for value in part]
         return np.repeat(parts, sizes)
 
-    columns = [pa.array(joined(parts), field.type) for parts, field in zip(zip(*chunks), fields)]
+    columns = [pa.array(joined(parts), field.type) for parts, field in zip(zip(*yielded), fields)]
     return pa.record_batch(columns, schema=fields)

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scene_ledger.llm.bag_minhash import signature
-from scene_ledger.llm.batches import map_rows, per_row
+from scene_ledger.llm.bag_minhash import Multiset, signatures
+from scene_ledger.llm.batches import chunks, map_rows, per_row
 from scene_ledger.llm.checkpoints import checkpoint, checkpoint_counted
 from scene_ledger.llm.documents import (
     KEY,
@@ -34,6 +34,7 @@ from scene_ledger.operators.graph import components
 from scene_ledger.operators.skew import spread_join
 
 _MORE_PIVOTS = 16
+_NUMBERS_AT_A_TIME = 1 << 14
 
 
 def near_duplicate_classes(
@@ -99,20 +100,20 @@ def _classes(
     return rows.select(*KEY, F.col("leader.id").alias("class_id"), is_first).dropDuplicates([*KEY])
 
 
-def _shingles(hasher: SpanHasher, size: int, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(hasher: SpanHasher, size: int, text: bytes) -> Multiset:
     """The hashes of a text's distinct shingles in order, and how often each occurs."""
     body, bounds = spaced_words(text.decode(errors="replace").lower().encode())
     return np.unique(hasher.grams(body, bounds, min(size, len(bounds) - 1)), return_counts=True)
 
 
 def _sketches(size: int, bands: int, band_size: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    hasher = SpanHasher()
-    for *key, text in rows:
-        if text.strip():
-            shingles, counts = _shingles(hasher, size, text)
-            slots = signature(shingles, counts, bands * band_size).view(np.int64)
-            buckets = np.bitwise_xor.reduce(slots.reshape(bands, band_size), axis=1)
-            yield [xxhash.xxh3_128_digest(shingles.tobytes() + counts.tobytes())], [buckets], *key
+    hasher, slots = SpanHasher(), bands * band_size
+    texts = ((_shingles(hasher, size, text), *key) for *key, text in rows if text.strip())
+    for some in chunks(texts, lambda text: len(text[0][0]) + slots, _NUMBERS_AT_A_TIME):
+        multisets, *key = map(list, zip(*some))
+        banded = signatures(multisets, slots).view(np.int64).reshape(-1, bands, band_size)
+        contents = [xxhash.xxh3_128_digest(b"".join(multiset)) for multiset in multisets]
+        yield contents, list(np.bitwise_xor.reduce(banded, axis=2)), *key
 
 
 def _bag(hasher: SpanHasher, size: int, text: bytes) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from scene_ledger.llm import near_dedup, queries
-from scene_ledger.llm.bag_minhash import signature
+from scene_ledger.llm.bag_minhash import signatures
 from scene_ledger.llm.near_dedup import near_duplicate_classes
 from tests.llm.corpus import documents, edited, prose
 
@@ -39,13 +39,20 @@ def found_classes(spark, rows: list[tuple]) -> dict[int, int]:
 
 @pytest.mark.parametrize(
     "left, right",
-    [([1, 1, 1, 0], [0, 1, 1, 1]), ([5], [7]), ([1000, 3, 1], [600, 90, 0]), ([1] * 300, [2] * 300)],
+    [
+        ([1, 1, 1, 0], [0, 1, 1, 1]),
+        ([5], [7]),
+        ([1000, 3, 1], [600, 90, 0]),
+        ([1] * 300, [2] * 300),
+    ],
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(left, right):
     generator, agreements = np.random.default_rng(0), []
     for _ in range(200):
         elements = generator.integers(2**64, size=len(left), dtype=np.uint64)
-        ours, theirs = (signature(elements[w > 0], w[w > 0], 128) for w in np.array([left, right]))
+        multisets = [(elements[w > 0], w[w > 0]) for w in np.array([left, right])]
+        ours, theirs = signatures(multisets, 128)
+        assert (signatures(multisets[1:], 128) == theirs).all()
         agreements.append(np.mean(ours == theirs))
     exact = np.minimum(left, right).sum() / np.maximum(left, right).sum()
     assert np.mean(agreements) == pytest.approx(exact, abs=0.012)
