@@ -1,14 +1,14 @@
 """Intermediate tables for jobs whose shuffles are as large as the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from scene_ledger.runtime.scratch import materialize_counted
+from scene_ledger.runtime.scratch import materialize_observed
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write the rows to the shared folder; return them as read back, with their number.
+def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Write the rows to the shared folder; return them as read back, with the aggregates' values.
 
     Nothing can need the shuffles behind a written table again, so Spark is asked to free them at
     once rather than at some later garbage collection.
@@ -17,11 +17,17 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize_counted(rows)
+        return materialize_observed(rows, **aggregates)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write the rows to the shared folder; return them as read back, with their number."""
+    rows, seen = checkpoint_observed(rows)
+    return rows, seen["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder; return them as read back."""
-    return checkpoint_counted(rows)[0]
+    return checkpoint_observed(rows)[0]

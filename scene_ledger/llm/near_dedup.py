@@ -1,16 +1,20 @@
 """Grouping documents whose multisets of word shingles overlap.
 
-Equal texts are folded first. BagMinHash signatures of the distinct ones are cut into bands, and
-texts that share a band share a bucket. Every two texts of a bucket are a candidate, but few are
-ever compared. A pass compares each bucket's members with a few pivots, merges the classes of those
-that match and retires the pivots. Members of one class need no comparison, and neither do texts
-with too many shingles of their own to reach the threshold. Passes go on, with ever more pivots,
-until no bucket holds two classes. So no candidate is lost, while a large group of near copies, or
-of texts that only share a passage, costs about one comparison per member.
+Equal texts are folded first. BagMinHash signatures of the distinct ones are cut into bands, texts
+that share a band share a bucket, and each is compared with the first text of its buckets.
+
+That leaves open the other pairs of buckets with over two texts, which are too many to try. These
+texts are grouped again, by the rarest shingles that they share: nothing rarer can be in an overlap,
+which rules out nearly all pairs below the threshold and none that reach it (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008). A pass compares each group's members with a
+few pivots, merges the classes that match and retires the pivots, until no group holds two classes.
+So no candidate is lost, while a large group of near copies, or of texts that only share a passage,
+costs a few comparisons per member.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import xxhash
@@ -19,85 +23,91 @@ from pyspark.sql import functions as F
 
 from scene_ledger.llm.bag_minhash import Multiset, signatures
 from scene_ledger.llm.batches import chunks, map_rows, per_row
-from scene_ledger.llm.checkpoints import checkpoint, checkpoint_counted
+from scene_ledger.llm.checkpoints import checkpoint, checkpoint_counted, checkpoint_observed
 from scene_ledger.llm.documents import (
     KEY,
     KEY_SCHEMA,
     document_key,
     text_bytes,
-    unused_name,
     with_facts,
     with_fields,
 )
 from scene_ledger.llm.hashing import GOLDEN, SpanHasher, ranges, spaced_words
-from scene_ledger.operators.graph import components
+from scene_ledger.llm.linking import connected_labels
+from scene_ledger.operators.columns import with_parsed
 from scene_ledger.operators.skew import spread_join
 
-_MORE_PIVOTS = 16
+# The pivots that a group draws in the first passes, and in every later one.
+_FIRST_DRAWS, _LATER_DRAWS = (0, 64), 4096
 _NUMBERS_AT_A_TIME = 1 << 14
 
 
-def near_duplicate_classes(
+def near_duplicate_classes(docs: DataFrame, **settings) -> DataFrame:
+    """Add `class_id`, the least id that chains of similar texts lead to, and `is_first` for it.
+
+    `later_copies` has the settings and says what is similar. A null or blank text forms a class of
+    its own. A class without any id gets a made-up one above 2**62. For other odd rows see
+    `documents`.
+    """
+    found = F.col("class_id.class_id")
+    result = F.struct(
+        F.coalesce(found, document_key()[0]).alias("class_id"), found.isNull().alias("is_first")
+    )
+    return with_fields(with_facts(docs, later_copies(docs, **settings), "class_id"), result)
+
+
+def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """Keep one row of each of the `near_duplicate_classes`, the first, with unchanged columns.
+
+    Repeated rows and later copies go by the same key, so the texts are shuffled once for both.
+    """
+    rows = docs.select(*document_key(), F.struct("*").alias("row"))
+    repeats = Window.partitionBy(*KEY).orderBy(F.col("row").dropFields("text").cast("string"))
+    single = rows.withColumn("turn", F.row_number().over(repeats)).where("turn = 1")
+    judged = with_facts(single, later_copies(docs, **settings), "copy", list(map(F.col, KEY)))
+    return judged.where(F.isnull("copy")).select("row.*")
+
+
+def later_copies(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
     bands: int = 32,
     band_size: int = 5,
 ) -> DataFrame:
-    """Add `class_id`, the least id that chains of similar texts lead to, and `is_first` for its row.
+    """The `KEY` and `class_id` of each document that is not the first of its class.
 
     Two texts are similar if the weighted Jaccard similarity of their shingles, each weighted by
     how often it occurs, is at least `threshold`. Words lie between ASCII white space and are
-    compared in lower case. Every link is verified. A pair at the threshold shares no band with
-    chance `(1 - threshold**band_size) ** bands`, by default 3 in a million.
-
-    A text shorter than a shingle is one shingle. A null or blank text is similar to nothing and
-    forms a class of its own. A class without any id gets a made-up one above 2**62. For other odd
-    rows see `documents`.
+    compared in lower case. A text shorter than a shingle is one shingle. Every link is verified.
+    A pair at the threshold shares no band with chance `(1 - threshold**band_size) ** bands`, by
+    default 3 in a million.
     """
-    classes = _classes(docs, threshold, shingle_words, bands, band_size)
-    found = F.col("class_id")
-    alone = F.struct(document_key()[0].alias("class_id"), F.lit(True).alias("is_first"))
-    return with_fields(with_facts(docs, classes, "class_id"), F.coalesce(found, alone))
-
-
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """Keep one row of each of the `near_duplicate_classes`, the first, with unchanged columns."""
-    row, turn = unused_name(), unused_name()
-    packed = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias(row))
-    firsts = near_duplicate_classes(packed, **settings).where("is_first")
-    repeats = Window.partitionBy("class_id", F.hash("text")).orderBy(F.col(row).cast("string"))
-    single = firsts.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1)
-    return single.select("text", f"{row}.*").to(docs.schema)
-
-
-def _classes(
-    docs: DataFrame, threshold: float, shingle_words: int, bands: int, band_size: int
-) -> DataFrame:
-    """Per `KEY` of a document with words, its `class_id` and `is_first`."""
     keyed = docs.select(*document_key(), text_bytes().alias("body"))
     schema = f"content binary, buckets array<long>, {KEY_SCHEMA}"
     sketches = map_rows(keyed, partial(_sketches, shingle_words, bands, band_size), schema)
     sketches = checkpoint(sketches.withColumn("node", F.monotonically_increasing_id()))
     first = F.min(F.struct(*KEY, "node", "buckets")).alias("first")
-    texts = checkpoint(sketches.groupBy("content").agg(first).select("content", "first.*"))
+    texts = sketches.groupBy("content").agg(first, (F.count("*") > 1).alias("copied"))
+    texts = checkpoint(texts.select("content", "copied", "first.*"))
 
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
-    members = checkpoint(spread_join(entries, shared, ["bucket"], "semi"))
-    candidates = keyed.join(texts.join(members, "node", "semi").select(*KEY, "node"), list(KEY))
-    once = candidates.dropDuplicates([*KEY, "node"])
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    members = checkpoint(spread_join(entries, buckets.where("n > 1"), ["bucket"]).drop("bucket"))
+    wanted = texts.join(members, "node", "semi").select(*KEY, "node")
+    candidates = keyed.join(wanted, list(KEY)).dropDuplicates([*KEY, "node"])
     bag = per_row(partial(_bag, SpanHasher(), shingle_words), "array<long>", F.col("body"))
-    labels = _labels(members, checkpoint(once.select("node", bag.alias("bag"))), threshold)
+    bags = checkpoint(candidates.select("node", *KEY, bag.alias("bag")))
+    labels = _labels(members, bags.drop(*KEY), threshold)
 
-    labelled = texts.join(labels.select("node", "label"), "node", "left")
-    label = F.coalesce("label", "node").alias("label")
-    labelled = checkpoint(labelled.select("content", *KEY, label))
-    leaders = labelled.groupBy("label").agg(F.min(F.struct(*KEY)).alias("leader"))
-    led = spread_join(labelled, leaders, ["label"]).select("content", "leader")
-    rows = spread_join(sketches.select("content", *KEY), led, ["content"])
-    is_first = (F.struct(*KEY) == F.col("leader")).alias("is_first")
-    return rows.select(*KEY, F.col("leader.id").alias("class_id"), is_first).dropDuplicates([*KEY])
+    own_key = F.struct(*KEY)
+    leaders = labels.join(bags, "node").groupBy("label").agg(F.min(own_key).alias("leader"))
+    led = texts.join(spread_join(labels, leaders, ["label"]), "node", "left")
+    leader = F.coalesce("leader", own_key).alias("leader")
+    classes = led.where("copied OR leader IS NOT NULL").select("content", leader)
+    rows = spread_join(sketches.select("content", *KEY), classes, ["content"])
+    later = rows.where(own_key != F.col("leader"))
+    return later.groupBy(*KEY).agg(F.min("leader.id").alias("class_id"))
 
 
 def _shingles(hasher: SpanHasher, size: int, text: bytes) -> Multiset:
@@ -119,68 +129,93 @@ def _sketches(size: int, bands: int, band_size: int, rows: Iterator[tuple]) -> I
 def _bag(hasher: SpanHasher, size: int, text: bytes) -> np.ndarray:
     """The multiset of shingles as a set, in which each repeat of a shingle is a new element."""
     shingles, counts = _shingles(hasher, size, text)
-    repeat = ranges(np.zeros_like(counts), counts).astype(np.uint64)
-    return (np.repeat(shingles, counts) + repeat * GOLDEN).view(np.int64)
+    occurrence = ranges(np.zeros_like(counts), counts).astype(np.uint64)
+    return (np.repeat(shingles, counts) + occurrence * GOLDEN).view(np.int64)
 
 
 def _labels(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Per `node` that may have a link, a `label` that all nodes of its class share."""
-    holders = bags.select("node", F.explode("bag").alias("element")).groupBy("element")
-    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    own = unshared.groupBy("node").agg(F.count("*").alias("own"))
-    nodes = bags.select("node", F.size("bag").alias("weight")).join(own, "node", "left").fillna(0)
-    hopeful = nodes.where(_best_case("weight", "own", F.lit(0)) >= threshold)
-    nodes, pivots = checkpoint(hopeful.withColumn("label", F.col("node"))), 0
-    while True:
-        members, undecided = checkpoint_counted(_with_pivots(members, nodes, pivots, threshold))
-        if not undecided:
-            return nodes
-        links, linked = checkpoint_counted(_links(members, bags, threshold))
-        if linked:
-            merges = components(links).withColumnRenamed("node", "label")
-            moved = spread_join(nodes, merges, ["label"], "left")
-            moved = moved.withColumn("label", F.coalesce("component", "label"))
-            nodes = checkpoint(moved.drop("component"))
-        members = members.where("NOT is_pivot").select("bucket", "node")
-        pivots = max(pivots, 1) * _MORE_PIVOTS
-
-
-def _best_case(weight: str, own: str, own_of_other: Column) -> Column:
-    """A bound on a text's similarity to another: what only one of them has is in no overlap."""
-    return (F.col(weight) - F.col(own)) / (F.col(weight) + own_of_other)
-
-
-def _with_pivots(members: DataFrame, nodes: DataFrame, pivots: int, threshold: float) -> DataFrame:
-    """The members of buckets with several classes that may yet find a partner there.
-
-    The pivots of a bucket are its most typical member and about `pivots` others.
+    """Per `node` with a link, a `label` that all nodes of its class share.
+
+    Args:
+        members: Each `node` with the `pivot` and the size `n` of every bucket that it is in.
+    """
+    crowded = members.where("n > 2").groupBy("node").agg(F.min("pivot").alias("pivot"))
+    pairs = crowded.union(members.where("n = 2").select("node", "pivot")).where("node != pivot")
+    waiting = _by_rare_shingles(bags.join(crowded, "node", "semi"), threshold)
+    labels = pairs.toDF("node", "label").limit(0)
+    for seed, draws in enumerate(chain(_FIRST_DRAWS, repeat(_LATER_DRAWS))):
+        labelled = waiting.join(labels, "node", "left")
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), "node"), 11) / 2.0**53
+        paired, seen = checkpoint_observed(
+            _with_partners(labelled, chance * F.col("size") < draws, threshold),
+            pairs=F.sum(F.size("partners")),
+            waiting=F.count_if(~F.col("is_pivot")),
+        )
+        if seen["pairs"] or not seed:
+            pairs = pairs.union(paired.select("node", F.explode("partners")))
+            links, linked = checkpoint_counted(_similar(pairs, bags, threshold))
+            labels = connected_labels(links.union(labels)) if linked else labels
+        if not seen["waiting"]:
+            return labels
+        pairs, waiting = pairs.limit(0), paired.where("NOT is_pivot").select(*waiting.columns)
+
+
+def _jaccard(overlap: Column, weight: Column, other_weight: Column) -> Column:
+    return overlap / (weight + other_weight - overlap)
+
+
+def _by_rare_shingles(bags: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` in every `group` in which it may meet a similar one.
+
+    A group is the `size` texts that hold some shingle; a line or passage thus makes only one. Of a
+    node's `weight`, the part in this group's and in commoner shingles is `sharable`.
+    """
+    uses = bags.select("node", F.size("bag").alias("weight"), F.explode("bag").alias("element"))
+    holders = uses.groupBy("element").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
+    )
+    shared = spread_join(uses, holders.where("size > 1"), ["element"])
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("size"), "group")
+    sharable = F.sum(F.count("*")).over(commonest_first).alias("sharable")
+    grouped = shared.groupBy("node", "weight", "group", "size").agg(sharable)
+    return checkpoint(grouped.where(F.col("sharable") / F.col("weight") >= threshold))
+
+
+def _with_partners(members: DataFrame, is_drawn: Column, threshold: float) -> DataFrame:
+    """The members of groups with several classes, each with the pivots that it may be similar to.
+
+    A group's pivots are its member with the fewest rarer shingles, and those that are drawn.
     """
-    described = members.join(nodes, "node")
-    buckets = described.groupBy("bucket").agg(
+    node, weight, sharable = F.col("node"), F.col("weight"), F.col("sharable")
+    label = F.coalesce("label", "node")
+    described = F.struct((weight - sharable).alias("rarer"), node, weight, label.alias("label"))
+    pivots = F.array_union(F.array(F.min(described)), F.collect_list(F.when(is_drawn, described)))
+    groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
-        F.min(F.struct("own", "node")).alias("typical"),
-        (F.min("label") != F.max("label")).alias("mixed"),
+        F.min("weight").alias("lightest"),
+        pivots.alias("pivots"),
+        (F.min(label) != F.max(label)).alias("mixed"),
     )
-    undecided = spread_join(described, buckets.where("mixed"), ["bucket"], sampled=members)
-    drawn = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53 * F.col("size") < pivots
-    is_pivot = drawn | (F.col("node") == F.col("typical.node"))
-    hopeful = undecided.where(_best_case("weight", "own", F.col("typical.own")) >= threshold)
-    return hopeful.select(*described.columns, is_pivot.alias("is_pivot"))
-
-
-def _links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The labels, as `source` and `target`, of the members and pivots that are similar."""
-    renamed = (F.col(name).alias(f"pivot_{name}") for name in ("node", "weight", "own", "label"))
-    pivots = members.where("is_pivot").select("bucket", *renamed)
-    pairs = (
-        spread_join(members, pivots, ["bucket"])
-        .where("label != pivot_label AND (NOT is_pivot OR node < pivot_node)")
-        .where(_best_case("weight", "own", F.col("pivot_own")) >= threshold)
-        .where(_best_case("pivot_weight", "pivot_own", F.col("own")) >= threshold)
+    is_pivot = F.array_contains("pivots.node", node).alias("is_pivot")
+    hopeful = (
+        spread_join(members.drop("size"), groups.where("mixed"), ["group"])
+        .where(_jaccard(sharable, weight, F.greatest("lightest", sharable)) >= threshold)
+        .select("*", is_pivot)
     )
-    pairs = checkpoint(pairs.select("node", "label", "pivot_node", "pivot_label").distinct())
-    pivot_bags = bags.toDF("pivot_node", "pivot_bag")
-    both = spread_join(pairs.join(bags, "node"), pivot_bags, ["pivot_node"], sampled=pairs)
+
+    def may_match(pivot: Column) -> Column:
+        most = F.least(sharable, pivot["weight"] - pivot["rarer"])
+        is_new = (pivot["label"] != label) & (~F.col("is_pivot") | (pivot["node"] < node))
+        return is_new & (_jaccard(most, weight, pivot["weight"]) >= threshold)
+
+    partners = F.filter("pivots", may_match)["node"].alias("partners")
+    return hopeful.select("group", "size", node, weight, sharable, "is_pivot", partners)
+
+
+def _similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of `node` and `pivot` whose multisets reach the threshold."""
+    ours, theirs = pairs.distinct().join(bags, "node"), bags.toDF("pivot", "pivot_bag")
     overlap = F.size(F.array_intersect("bag", "pivot_bag"))
-    similar = both.where(overlap / (F.size("bag") + F.size("pivot_bag") - overlap) >= threshold)
-    return similar.selectExpr("label AS source", "pivot_label AS target")
+    both = with_parsed(spread_join(ours, theirs, ["pivot"], sampled=pairs), overlap=overlap)
+    similarity = _jaccard(F.col("overlap"), F.size("bag"), F.size("pivot_bag"))
+    return both.where(similarity >= threshold).select("node", "pivot")

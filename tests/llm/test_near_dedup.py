@@ -6,9 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scene_ledger.llm import near_dedup, queries
 from scene_ledger.llm.bag_minhash import signatures
+from scene_ledger.llm.linking import connected_labels
 from scene_ledger.llm.near_dedup import near_duplicate_classes
 from tests.llm.corpus import documents, edited, prose
 
@@ -82,22 +84,44 @@ def test_links_that_the_first_pivot_lacks_are_found(spark):
     assert {row.doc_id: row.class_id for row in one_band.collect()} == classes_by_all_pairs(rows)
 
 
-def test_large_groups_cost_a_few_comparisons_per_member(spark, monkeypatch):
-    base, passage, compared, write = prose(0, 150), prose(1, 150), [], near_dedup.checkpoint
-    texts = [edited(base, number % 150, mark=f"copy{number}x") for number in range(400)]
-    texts += [f"{passage} {prose(seed, 30)}" for seed in range(2, 402)]
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each pass verifies."""
+    counts, verify = [], near_dedup._similar
+
+    def counting(pairs, *others):
+        counts.append(pairs.distinct().count())
+        return verify(pairs, *others)
 
-    def counting(rows):
-        written = write(rows)
-        compared.append(written.count() if "pivot_node" in rows.columns else 0)
-        return written
+    monkeypatch.setattr(near_dedup, "_similar", counting)
+    return counts
 
-    monkeypatch.setattr(near_dedup, "checkpoint", counting)
+
+def test_large_groups_cost_a_few_comparisons_per_member(spark, compared):
+    base, passage = prose(0, 150), prose(1, 150)
+    texts = [edited(base, number % 150, mark=f"copy{number}x") for number in range(400)]
+    texts += [f"{passage} {prose(seed, 30)}" for seed in range(2, 402)]
     classes = found_classes(spark, list(enumerate(texts)))
     assert classes == {doc_id: 0 if doc_id < 400 else doc_id for doc_id in range(800)}
     assert 399 <= sum(compared) < 4 * len(texts)
 
 
+def test_copies_just_below_the_threshold_are_not_tried_on_all_others(spark, compared):
+    pick, base = random.Random(3), prose(0, 150)
+    edits = (pick.sample(range(150), number % 6) for number in range(300))
+    rows = [(n, edited(base, *some, mark=f"m{n % 40}x")) for n, some in enumerate(edits)]
+    assert found_classes(spark, rows) == classes_by_all_pairs(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_links_join_up_however_few_a_task_sees(spark):
+    chain, star = [(n, n + 1) for n in range(40)], [(-1, n) for n in range(100, 160)]
+    links = random.Random(0).sample([*chain, *star, (77, 78), (78, 77)], 102)
+    labels = connected_labels(spark.createDataFrame(links, "a long, b long").coalesce(2), 8)
+    classes = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in classes) == [[-1, *range(100, 160)], [*range(41)], [77, 78]]
+
+
 def test_query_equals_all_pairs(spark, samples):
     folder = str(samples / "sf0.01")
     rows = queries.read_corpus_table(spark, folder).select("doc_id", "text").collect()
