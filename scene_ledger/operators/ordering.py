@@ -1,12 +1,11 @@
 """Exact row numbers and running aggregates for groups of any size, or over a whole table.
 
-A plain window sorts each group in one task. Here large groups are cut into `slices`, the window
-runs per group and slice, and each slice is given the totals of the slices before it:
+A plain window sorts each group in one task, which is fine for all but the hot groups. Those are
+range-partitioned into slices and written out, since Spark would cut the ranges differently each
+time. The window runs per group and slice, and each slice is given the totals of those before it:
 
     job 7, slice 0:   4 lines   carried 0   ->  lines 1 to 4
     job 7, slice 1:   3 lines   carried 4   ->  lines 5 to 7
-
-The totals come from a narrow pre-aggregation, so the full rows are shuffled only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,12 +16,17 @@ from pyspark.sql import functions as F
 
 from scene_ledger.functions.text import ColumnOrName, as_column
 from scene_ledger.functions.times import epoch_micros
-from scene_ledger.operators.slices import CUT_GROUP, SLICE, find_cuts
-from scene_ledger.runtime.scratch import materialize_counted, materialize_if_large
-from scene_ledger.runtime.sizes import is_small
+from scene_ledger.operators.skew import hash_is_in, hot_keys, spread_join
+from scene_ledger.runtime.scratch import materialize
+from scene_ledger.runtime.sizes import is_small, shuffle_partitions
 
 # Up to this rank Spark keeps only each task's first rows of a group before it shuffles them.
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_LANDMARKS = 512
+
+_GROUP = "_group"
+_SLICE = "_slice"
+_BOUND = "_bound"
 
 # An order is a list of columns, each ascending with nulls first. It must not have ties.
 Order = Sequence[ColumnOrName]
@@ -53,6 +57,12 @@ class Running:
     combine: Callable[[ColumnOrName, ColumnOrName], Column]
     last_row: int = Window.currentRow
 
+    def over(self, groups: Sequence[str], order: Order, carried: Column) -> Column:
+        """The aggregate within each group, going on from what is carried into it."""
+        window = Window.partitionBy(*groups).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, self.last_row)
+        return self.combine(self.aggregate(self.value).over(so_far), carried)
+
 
 def running_total(value: ColumnOrName) -> Running:
     """The sum up to and including the row."""
@@ -75,10 +85,21 @@ def with_running(
     """Add a column per measure, running through each group in order.
 
     Args:
-        rescan: Slicing takes several passes, so the rows are written out first. Set this if they
+        rescan: Hot groups take several passes, so the rows are written out first. Set this if they
             come straight from files and are cheaper to scan again.
     """
-    return _run_slices(_sliced(rows, groups, order, measures, rescan), groups, order, measures)
+    if not groups:
+        return _in_slices(rows, groups, order, measures)
+    whole = {name: measure.over(groups, order, F.lit(None)) for name, measure in measures.items()}
+    if is_small(rows):
+        return rows.withColumns(whole)
+    rows = rows if rescan else materialize(rows)
+    hot = hot_keys(rows, groups)
+    if not hot:
+        return rows.withColumns(whole)
+    is_hot = hash_is_in(groups, hot)
+    sliced = _in_slices(rows.where(is_hot), groups, order, measures)
+    return rows.where(~is_hot).withColumns(whole).unionByName(sliced)
 
 
 def with_row_numbers(
@@ -91,58 +112,41 @@ def with_row_numbers(
 def first_rows(
     rows: DataFrame, name: str, groups: Sequence[str], order: Order, count: int
 ) -> DataFrame:
-    """Each group's first rows, numbered from 1. Most of the others are never shuffled."""
-    if count < int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+    """Each group's first rows, numbered from 1. The others are neither shuffled nor written."""
+    if is_small(rows) or count < int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        first = rows.withColumn(name, number).where(F.col(name) <= count)
-        return first.withColumn(name, F.col(name).cast("bigint"))
-    measures = {name: running_total(F.lit(1))}
-    sliced = _sliced(rows, groups, order, measures, rescan=False)
-    near_head = sliced.where(F.zeroifnull(_carried(name)) < count)
-    return _run_slices(near_head, groups, order, measures).where(F.col(name) <= count)
+        numbered = rows.withColumn(name, number)
+    else:
+        numbered = with_row_numbers(_near_head(rows, groups, order, count), name, groups, order)
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+def _near_head(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:
+    """About twice `count` of each group's first rows, for a count beyond the map-side limit.
 
+    Rows are made landmarks by their hash, so rarely that `count` rows hold half of `_LANDMARKS` on
+    average. The chance that they hold all of them, and the cut comes too early, is below 1e-40.
+    """
+    spacing, place = 2 * count // _LANDMARKS + 1, F.struct(*order)
+    landmarks = rows.where(F.xxhash64(*order) % spacing == 0).select(*groups, place.alias(_BOUND))
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy(_BOUND))
+    last = landmarks.withColumn("_number", number).where(F.col("_number") == _LANDMARKS)
+    bounded = spread_join(rows, materialize(last.drop("_number")), groups, "left")
+    return bounded.where(F.isnull(_BOUND) | (place <= F.col(_BOUND))).select(*rows.columns)
 
-def _sliced(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Order,
-    measures: Mapping[str, Running],
-    rescan: bool,
-) -> DataFrame:
-    """Add each row's slice, and per measure what the earlier slices of its group come to."""
-    cuts = None
-    if not (groups and is_small(rows)):
-        rows, total = (rows, rows.count()) if rescan else materialize_counted(rows)
-        cuts = find_cuts(rows, total, groups, order)
-    if cuts is None:
-        nothing = {_carried(name): F.lit(None) for name in measures}
-        return rows.withColumns({SLICE: F.lit(0), **nothing})
-
-    sliced = cuts.apply(rows)
-    # The second key is always true. Without groups, Spark would else warn of this small window.
-    by_slice = Window.partitionBy(CUT_GROUP, F.col(SLICE) >= 0).orderBy(SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    totals_before = (
-        measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(_carried(name))
-        for name, measure in measures.items()
-    )
-    pieces = sliced.where(F.col(CUT_GROUP).isNotNull()).groupBy(CUT_GROUP, SLICE)
-    carried = materialize_if_large(pieces.agg(*totals_before))
-    # A cut makes at most two pieces of a group, so `MAX_SLICES` bounds what is broadcast.
-    return sliced.join(F.broadcast(carried), [CUT_GROUP, SLICE], "left").drop(CUT_GROUP)
-
-
-def _run_slices(
-    sliced: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
+
+def _in_slices(
+    rows: DataFrame, groups: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> DataFrame:
-    in_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
-    results = {}
+    ranged = rows.repartitionByRange(*groups, *order)
+    piece = {_GROUP: F.struct(F.lit(0), *groups), _SLICE: F.spark_partition_id()}
+    sliced, carried, results = materialize(ranged.withColumns(piece)), [], {}
+    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     for name, measure in measures.items():
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, measure.last_row)
-        own = measure.aggregate(measure.value).over(so_far)
-        results[name] = measure.combine(own, _carried(name))
-    return sliced.withColumns(results).drop(SLICE, *map(_carried, measures))
+        total_before = measure.aggregate(measure.aggregate(measure.value)).over(earlier)
+        carried.append(total_before.alias(f"_carried_{name}"))
+        results[name] = measure.over(list(piece), order, F.col(f"_carried_{name}"))
+    # There is at most one piece per hot group and one per slice, whatever the size of the data.
+    offsets = F.broadcast(sliced.groupBy(*piece).agg(*carried))
+    dealt = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    return dealt.join(offsets, list(piece)).withColumns(results).select(*rows.columns, *results)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from scene_ledger.runtime.sizes import is_small, shuffle_partitions, will_broadcast
 
-# A key is hot from about 5,000 rows. One that misses the list has under 1/500 of all rows.
+# A key is hot from about 5,000 rows. One that misses the list has under a quarter of a task's rows.
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 50
-MAX_HOT_KEYS = 500
+HOT_KEYS_PER_TASK = 4
 
 SALTS_PER_TASK = 4
 MAX_SALTS = 2000
@@ -57,14 +57,15 @@ def spread_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the at most `MAX_HOT_KEYS` most frequent key values, judged from a sample.
+    """Hashes of the most frequent key values, a few per shuffle task, judged from a sample.
 
     The sample decides only how work is spread, never what a join returns.
     """
     sample = rows.select(*keys).sample(SAMPLED_SHARE, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
     frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row["hash"] for row in frequent.take(MAX_HOT_KEYS)]
+    most = shuffle_partitions(rows.sparkSession) * HOT_KEYS_PER_TASK
+    return [row["hash"] for row in frequent.take(most)]
 
 
 def hash_is_in(keys: Sequence[str], hashes: Collection[int]) -> Column:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from scene_ledger.operators import skew, slices
+from scene_ledger.operators import skew
 from scene_ledger.runtime import sizes
 
 
@@ -29,8 +29,6 @@ def paths_of_large_data(spark: SparkSession) -> Iterator[None]:
     no_map_side_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, no_map_side_limit):
         patch.setattr(sizes, "broadcast_limit", lambda spark: -1)
-        patch.setattr(slices, "MIN_ROWS_PER_SLICE", 2)
-        patch.setattr(slices, "SAMPLES_PER_SLICE", 2)
         patch.setattr(skew, "SAMPLED_SHARE", 1.0)
         patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
         yield
