@@ -6,6 +6,10 @@ are shared out first, so that:
 - no item is given twice;
 - a lane comes up short only if all its items are gone;
 - no lane passes over an item that stays free.
+
+An item that several lanes need goes to the lane of the earliest request, or else by a lot that
+depends only on item and lane. Lots share out a long common list in a few passes, where a fixed
+order of the lanes would take one pass each.
 """
 
 from collections.abc import Iterable
@@ -16,11 +20,7 @@ from pyspark.sql import functions as F
 from scene_ledger.operators.columns import union_all
 from scene_ledger.operators.ordering import Order, first_rows, with_row_numbers
 from scene_ledger.operators.skew import spread_join
-from scene_ledger.runtime.scratch import ScratchTable, materialize, materialize_observed
-
-# The last few offers are settled by one expression, whose work is offers times lanes.
-MAX_FOLDED_OFFERS = 200_000
-MAX_FOLDED_LANES = 2_000
+from scene_ledger.runtime.scratch import materialize, materialize_if_large, materialize_observed
 
 
 def take_turns(
@@ -35,89 +35,45 @@ def take_turns(
             of a lane must be in one frame; ranks may differ in type between frames.
         overlapping: Whether an item that one lane gets is lost to the others.
     """
-    demand, several_lanes = requests.agg(F.count("*"), F.min("lane") != F.max("lane")).first()
+    earliest = F.min_by(F.xxhash64("lane"), F.struct(*order))
+    summary = requests.agg(F.count("*"), F.min("lane") != F.max("lane"), earliest)
+    demand, several_lanes, first_lane = summary.first()
     # No lane can get further down its list than all requests together.
     heads = (first_rows(rows, "place", ["lane"], ["rank", "item"], demand) for rows in offers)
     lists = union_all(head.select("lane", "item", "place") for head in heads)
     if overlapping and several_lanes:
-        priority = F.min(F.struct(*order)).alias("priority")
-        lanes = requests.groupBy("lane").agg(F.count("*").alias("demand"), priority)
-        grants = share_out(lists, lanes)
+        lanes = requests.groupBy("lane").agg(F.count("*").alias("demand"))
+        claim = F.struct(F.xxhash64("lane") != first_lane, F.xxhash64("lane", "item"), "lane")
+        grants = share_out(lists, lanes, claim)
     else:
         grants = lists.withColumnRenamed("place", "turn")
     turns = with_row_numbers(requests, "turn", ["lane"], order, rescan=True)
-    return materialize(turns.join(grants, ["lane", "turn"], "left").drop("lane", "turn"))
+    return turns.join(grants, ["lane", "turn"], "left").drop("lane", "turn")
 
 
-def share_out(
-    offers: DataFrame, lanes: DataFrame, max_folded: int = MAX_FOLDED_OFFERS
-) -> DataFrame:
+def share_out(offers: DataFrame, lanes: DataFrame, claim: Column) -> DataFrame:
     """The `item` that each `lane` gets at each `turn`, counted from 1 in the order of its list.
 
-    All lanes bid at once for as many free items as they still need, and each item goes to its
-    first bidder by priority. That satisfies at least one lane per pass and usually most of the
-    demand. When the lists have shrunk to `max_folded` offers, one fold settles the rest.
+    Every item goes to the best claim among the lanes that list it. A lane that gets too many cuts
+    its list after the last one it needs, and the rest try again (Gale and Shapley, "College
+    admissions and the stability of marriage", 1962).
 
     Args:
-        offers: `lane`, `item` and the item's `place` in the lane's list, counted from 1.
-        lanes: `lane`, its `demand` and a `priority`, of which the least goes first.
+        offers: `lane`, `item` and the item's `place` in the lane's list.
+        lanes: `lane` and its `demand`.
+        claim: Ranks the offers of an item without ties, the best first.
     """
-    offers, few = _written(offers.withColumn("first_place", F.col("place")), max_folded)
-    if few:
-        return _fold(offers, lanes)
-    granted = ScratchTable(offers.sparkSession)
-    lanes = materialize(lanes)
-    while not few:
-        won, _ = granted.add(_winning_bids(offers, lanes))
-        lanes, left = materialize_observed(_unsatisfied(lanes, won), demand=F.sum("demand"))
-        offers, few = _written(_still_free(offers, lanes, won, left["demand"] or 0), max_folded)
-    last = _fold(offers, lanes).join(offers, ["lane", "item"])
-    granted.add(last.select("item", "lane", "first_place"))
-    numbered = with_row_numbers(granted.read(), "turn", ["lane"], ["first_place"], rescan=True)
-    return numbered.select("lane", "turn", "item")
-
-
-def _written(offers: DataFrame, max_folded: int) -> tuple[DataFrame, bool]:
-    """The offers as an intermediate table, and whether they are few enough to fold."""
-    offers, seen = materialize_observed(offers, lanes=F.count_if(F.col("place") == 1))
-    return offers, seen["rows"] <= max_folded and seen["lanes"] <= MAX_FOLDED_LANES
-
-
-def _winning_bids(offers: DataFrame, lanes: DataFrame) -> DataFrame:
-    bids = spread_join(offers, lanes, ["lane"]).where(F.col("place") <= F.col("demand"))
-    best = bids.groupBy("item").agg(F.min(F.struct("priority", "lane", "first_place")).alias("bid"))
-    return best.select("item", "bid.lane", "bid.first_place")
-
-
-def _unsatisfied(lanes: DataFrame, won: DataFrame) -> DataFrame:
-    served = lanes.join(won.groupBy("lane").count(), "lane", "left")
-    demand = F.col("demand") - F.zeroifnull("count")
-    return served.select("lane", demand.alias("demand"), "priority").where(F.col("demand") > 0)
-
-
-def _still_free(offers: DataFrame, lanes: DataFrame, won: DataFrame, demand: int) -> DataFrame:
-    """The lists of the remaining lanes without the items that were won, numbered afresh."""
-    wanted = spread_join(offers.drop("place"), lanes.select("lane"), ["lane"], "semi")
-    return first_rows(wanted.join(won, "item", "anti"), "place", ["lane"], ["first_place"], demand)
-
-
-def _fold(offers: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Let the lanes choose one after the other. The caller has checked that the offers are few."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
-    lists = offers.groupBy("lane").agg(in_order.alias("items")).join(lanes, "lane")
-    count = F.least("demand", F.size("items")).cast("int").alias("count")
-    queue = F.sort_array(F.collect_list(F.struct("priority", "lane", count, "items")))
-
-    def choose(chosen: Column, lane: Column) -> Column:
-        free = F.array_except(lane["items"], F.flatten(chosen))
-        return F.array_append(chosen, F.slice(free, 1, lane["count"]))
-
-    nothing_chosen = F.array().cast(f"array<array<{dict(offers.dtypes)['item']}>>")
-    chosen = F.aggregate("queue", nothing_chosen, choose)
-    return (
-        lists.agg(queue.alias("queue"))
-        .select(F.col("queue")["lane"].alias("lane"), chosen.alias("items"))
-        .select(F.inline(F.arrays_zip("lane", "items")))
-        .select("lane", F.posexplode("items").alias("index", "item"))
-        .select("lane", (F.col("index") + 1).cast("bigint").alias("turn"), "item")
-    )
+    offers, lanes = materialize(offers), materialize(lanes)
+    limits = lanes.withColumn("last_place", F.lit(None).cast("bigint"))
+    best = F.min_by(F.struct("lane", "place", "demand"), claim).alias("best")
+    while True:
+        listed = spread_join(offers, limits, ["lane"]).where("place <= nvl(last_place, place)")
+        given = listed.groupBy("item").agg(best).select("item", "best.*")
+        given, seen = materialize_observed(
+            with_row_numbers(given, "turn", ["lane"], ["place"]),
+            spare=F.count_if(F.col("turn") > F.col("demand")),
+        )
+        if not seen["spare"]:
+            return given.select("lane", "turn", "item")
+        full = given.where("turn = demand").selectExpr("lane", "place AS last_place")
+        limits = materialize_if_large(lanes.join(full, "lane", "left"))

@@ -32,7 +32,7 @@ def match_patterns(
 
 def _match_by_anchor(rows: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
     """Join on a piece of literal text that every match must contain, then test the pattern."""
-    sample = materialize(rows.select(text).sample(SAMPLED_SHARE, seed=0))
+    sample = rows.select(text).sample(SAMPLED_SHARE, seed=0)
     anchors = materialize(_rarest_anchors(patterns, sample, text))
     lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
     pieces, sampled_pieces = (_with_pieces(texts, text, lengths) for texts in (rows, sample))

@@ -26,6 +26,7 @@ from scene_ledger.operators.patterns import match_patterns
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.plans.queue import LISTINGS, Listing, requested_listing, requested_pattern
 from scene_ledger.plans.routing import asks_for
+from scene_ledger.runtime.scratch import ScratchTable, materialize, materialize_if_large
 from scene_ledger.sources.tables import LEDGER, Table
 
 SERVED = "served"
@@ -92,7 +93,8 @@ def plan_new_jobs(
         listed = fitting.withColumn("listing", F.lit(listing))
         return listed.select(lane, F.col("id").alias("item"), "rank")
 
-    paired = take_turns(asking.select("*", lane), policy.order, map(offers, policy.listings))
+    lists = map(offers, policy.listings)
+    paired = materialize(take_turns(asking.select("*", lane), policy.order, lists))
     numbered = with_row_numbers(_served(paired), "number", ["action"], policy.order, rescan=True)
     jobs = numbered.withColumns({"job_id": F.col("number") + last_job_id, "attempts": F.lit(1)})
     return _answers(paired, _with_address(jobs, work))
@@ -109,7 +111,8 @@ def plan_retries(
     rank = F.struct(*nulls_last("attempts"), "id").alias("rank")
     offers = _in_work(failed, work).select(lane, F.col("src_product_id").alias("item"), rank)
 
-    paired = take_turns(requests.select("*", lane), policy.order, [offers], overlapping=False)
+    asking = requests.select("*", lane)
+    paired = materialize(take_turns(asking, policy.order, [offers], overlapping=False))
     jobs = _with_old_job(_served(paired), failed, work, owner="processor_id")
     attempts = F.zeroifnull("old_attempts") + 1
     line = messages.retry_line("old_worker_id", "worker_id", attempts)
@@ -125,8 +128,8 @@ def plan_moves(
 ) -> DataFrame:
     """Give update and delete requests jobs of their old processor, to run under the new one.
 
-    A batch moves at most one job of a scene. So no job goes to two new processors, and no two
-    old processors bring the same scene to one.
+    New processors choose one after the other, the one asked for first going first, so no job goes
+    to two of them. The lanes of one share out scenes, so no scene is brought to it twice.
 
     Args:
         withheld: The `job_id` of jobs that must stay where they are.
@@ -136,17 +139,19 @@ def plan_moves(
         movable = movable.join(withheld, "job_id", "anti")
     if policy.movable_statuses is not None:
         movable = movable.where(F.col("status").isin(*policy.movable_statuses))
-    moves = requests.selectExpr("old_processor_id AS processor_id", "new_processor_id").distinct()
-    held = ledger.selectExpr("processor_id AS new_processor_id", "src_product_id")
-    lane = F.struct("old_processor_id", "new_processor_id").alias("lane")
-    offers = (
-        spread_join(movable, moves, ["processor_id"], sampled=ledger)
-        .join(held, held.columns, "anti")
-        .withColumnRenamed("processor_id", "old_processor_id")
-        .select(lane, F.col("src_product_id").alias("item"), F.col("job_id").alias("rank"))
-    )
-
-    paired = take_turns(requests.select("*", lane), policy.order, [offers])
+    moved, waiting = ScratchTable(requests.sparkSession), requests
+    next_target = F.min_by("new_processor_id", F.struct(*policy.order))
+    others_left = F.min("new_processor_id") != F.max("new_processor_id")
+    movable = movable.selectExpr("processor_id AS old_processor_id", "job_id", "src_product_id")
+    offered, more = movable, True
+    while more:
+        target, more = waiting.agg(next_target, others_left).first()
+        is_target = F.col("new_processor_id") == target
+        held = ledger.where(F.col("processor_id") == target).select("src_product_id")
+        lacking = offered.join(held, "src_product_id", "anti")
+        moved.add(_moves_to_one(waiting.where(is_target), lacking, policy))
+        waiting, paired = waiting.where(~is_target), moved.read()
+        offered = movable.join(_served(paired), ["old_processor_id", "src_product_id"], "anti")
     jobs = _with_old_job(_served(paired), ledger, work, owner="old_processor_id").withColumns(
         {
             "attempts": F.lit(1),
@@ -173,6 +178,13 @@ def restarted_ledger_rows(served: DataFrame, ledger: DataFrame) -> DataFrame:
     return LEDGER.conform(again.withColumn("action", action))
 
 
+def _moves_to_one(requests: DataFrame, jobs: DataFrame, policy: Policy) -> DataFrame:
+    owners, lane = requests.select("old_processor_id"), F.col("old_processor_id").alias("lane")
+    asked = spread_join(jobs, materialize_if_large(owners.distinct()), owners.columns, "semi")
+    offers = asked.select(lane, "src_product_id", "job_id").toDF("lane", "item", "rank")
+    return take_turns(requests.select("*", lane), policy.order, [offers])
+
+
 def _running(served: DataFrame) -> DataFrame:
     return served.selectExpr("*", "job_id AS id", "'running' AS status", "ts AS updated_at")
 

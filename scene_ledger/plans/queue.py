@@ -17,7 +17,7 @@ from scene_ledger.operators.ordering import (
 )
 from scene_ledger.operators.patterns import match_patterns
 from scene_ledger.operators.scene_rows import with_tile_and_time
-from scene_ledger.runtime.scratch import materialize, materialize_if_large
+from scene_ledger.runtime.scratch import materialize_if_large
 
 DEFAULT_PATTERN = scenes.SOURCE_LEVEL
 DEFAULT_LISTING = "default"
@@ -87,13 +87,16 @@ def next_candidates(
     listing: str = DEFAULT_LISTING,
     listings: Mapping[str, Listing] = LISTINGS,
 ) -> DataFrame:
-    """The first scenes of a listing for each pattern that process requests ask for."""
+    """The first scenes of a listing for each pattern that process requests ask for.
+
+    Each task counts its matches and keeps its best few, so no pair of pattern and scene is stored.
+    """
     if listing not in listings:
         raise UnknownNameError(f"listing {listing!r} is not one of {sorted(listings)}")
     asked = requests.where(F.col("action") == "process")
     patterns = asked.select(requested_pattern().alias("pattern")).distinct()
     fitting = match_patterns(listings[listing](work, ledger), "uri_body", patterns)
-    fitting = materialize(fitting.select("pattern", "id", "rank"))
+    fitting = fitting.select("pattern", "id", "rank")
     totals = fitting.groupBy("pattern").agg(F.count("*").alias("candidate_count"))
     first = first_rows(fitting, "candidate_rank", ["pattern"], ["rank", "id"], count)
     return (

@@ -1,6 +1,7 @@
 """Handing out work: what is written, and that nothing is handed out twice."""
 
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from scene_ledger.plans import queue
 from scene_ledger.plans.claims import ANSWERS, Policy
 from scene_ledger.queries import ledger as ledger_queries
 from scene_ledger.queries.reference_sql import expand
+from scene_ledger.runtime import scratch
 from scene_ledger.sources.store import Store
-from scene_ledger.sources.tables import LEDGER, LOG, REQUESTS, WORK_CATALOG
+from scene_ledger.sources.tables import LEDGER, LOG, REQUESTS, SETTINGS, WORK_CATALOG
 from tests.awkward import awkward_tables
 from tests.build import (
+    POWER_ON,
     address,
     at,
     frame,
@@ -27,6 +30,7 @@ from tests.build import (
     write_folder,
 )
 from tests.compare import duck
+from tests.large import paths_of_large_data
 from tests.laws import assert_fairly_shared, fits
 
 SCENES = [location(number, address(f"33VV{number}")) for number in range(1, 8)]
@@ -73,6 +77,44 @@ def test_two_old_processors_never_bring_one_scene_to_the_same_new_one(store):
     assert version.number == 2
 
 
+def test_two_jobs_of_one_scene_can_move_to_different_processors(store):
+    stock(store, {WORK_CATALOG: SCENES, LEDGER: [job(1), job(2, processor_id=2, src_product_id=1)]})
+    moves = move(1, "update", 1, 3), move(2, "update", 2, 4), move(3, "update", 1, 4)
+    answers = serve(store, *moves).read(ANSWERS)
+    assert values(answers, "request_id", "job_id") == [(1, 1), (2, 2), (3, None)]
+
+
+def test_who_gets_a_scene_does_not_depend_on_the_size_of_the_data(spark, tmp_path):
+    patterns = enumerate(["T33VV1", "T33VV", "T33VV2"], 1)
+    requests = [request(number, src_pattern=pattern) for number, pattern in patterns]
+    tables = {WORK_CATALOG: SCENES[:2], REQUESTS: requests, SETTINGS: POWER_ON}
+    folder, answers = write_folder(tmp_path, tables), []
+    for size in (nullcontext(), paths_of_large_data(spark)):
+        with size:
+            answers.append(values(ledger_queries.claim_jobs_by_pattern(spark, folder)))
+    assert answers[0] == answers[1] and answers[0][0] == (1, "T33VV1", 1)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [(ledger_queries.next_candidates, 200 * 5), (ledger_queries.claim_jobs_by_pattern, 200 * 200)],
+)
+def test_broad_patterns_are_not_stored_with_every_scene(spark, tmp_path, monkeypatch, query, most):
+    def counting(*arguments, **aggregates):
+        written.append(write(*arguments, **aggregates))
+        return written[-1]
+
+    patterns = [f"{'_' * (n % 10)}MSIL1C{'_' * (n // 10)}" for n in range(200)]
+    requests = [request(number, src_pattern=pattern) for number, pattern in enumerate(patterns)]
+    scenes = [location(number, address()) for number in range(1000)]
+    folder = write_folder(tmp_path, {WORK_CATALOG: scenes, REQUESTS: requests, SETTINGS: POWER_ON})
+    written, write = [], scratch.write_observed
+    monkeypatch.setattr(scratch, "write_observed", counting)
+    assert set(values(query(spark, folder).dropna(), "pattern")) == set(patterns)
+    assert max(seen["rows"] for seen in written) <= most
+    assert len(written) < 40
+
+
 def test_the_stored_switch_holds_back_new_scenes_only(store):
     stock(store, {WORK_CATALOG: SCENES, LEDGER: [job(1, "failed")]})
     power.shut_down(store)

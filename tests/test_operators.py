@@ -66,7 +66,7 @@ def test_running_aggregates_equal_a_plain_window(spark, as_if_large, groups):
     assert values(found) == values(expected)
 
 
-@pytest.mark.parametrize("large", [False, True], ids=["on the map side", "by slices"])
+@pytest.mark.parametrize("large", [False, True], ids=["on the map side", "by landmarks"])
 def test_row_numbers_with_a_limit_keep_each_groups_head(request, skewed, large):
     if large:
         request.getfixturevalue("as_if_large")
@@ -121,18 +121,17 @@ def test_patterns_match_like_brute_force(spark, as_if_large, max_inlined):
     assert values(found, "id", "pattern") == sorted(expected)
 
 
-@pytest.mark.parametrize("max_folded", [0, 60, 10_000], ids=["passes", "both", "fold"])
-def test_overlapping_lanes_share_fairly(spark, as_if_large, max_folded):
+@pytest.mark.parametrize("claim", ["lane", "xxhash64(lane, item)"], ids=["by rank", "by lot"])
+def test_overlapping_lanes_share_fairly(spark, claim):
     draw = random.Random(3)
     items = [f"item{number:02}" for number in range(60)]
     lists = {"all": items, "same": items, "few": items[:3], "shuffled": draw.sample(items, 30)}
     demand = {"all": 20, "same": 7, "few": 5, "shuffled": 12, "none": 2}
     offers = [(lane, x, i + 1) for lane, listed in lists.items() for i, x in enumerate(listed)]
-    lanes = [(lane, wanted, wanted) for lane, wanted in demand.items()]
     granted = share_out(
         frame("lane string, item string, place long", offers),
-        frame("lane string, demand long, priority long", lanes),
-        max_folded,
+        frame("lane string, demand long", demand.items()),
+        F.expr(claim),
     )
     given = defaultdict(list)
     for lane, turn, item in values(granted, "lane", "turn", "item"):
