@@ -1,19 +1,30 @@
 """Maintenance of the dataset index: cascading deletes, cached summaries and the parsed catalog."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.errors import ConstraintError
-from scene_ledger.operators.columns import tally
-from scene_ledger.plans.removal import DELETED, INDEX_TABLES, Removal, plan_delete_since, plan_purge
+from scene_ledger.operators.columns import union_all
+from scene_ledger.plans.removal import (
+    BLANKED,
+    DELETED,
+    INDEX_TABLES,
+    Removal,
+    affected_rows,
+    plan_delete_since,
+    plan_purge,
+)
 from scene_ledger.reports.catalog import enrich_catalog
 from scene_ledger.reports.products import product_extents, product_overviews
-from scene_ledger.sources.store import Replace, Store, Version
+from scene_ledger.sources.store import Replace, Split, Store, Version
 from scene_ledger.sources.tables import CATALOG, DATASETS, PRODUCTS, SPATIAL_CACHE, Table
 
+# For each index table, the rows that removals have taken out of it.
+REMOVED = {table: replace(table, name=f"removed_{table.name}") for table in INDEX_TABLES}
+
 # What the latest removal did; earlier removals stay readable in their versions.
 AFFECTED_ROWS = Table(
     "affected_rows",
@@ -124,26 +135,26 @@ def store_enriched_catalog(store: Store) -> Version:
 def _remove(store: Store, plan: Callable[[Mapping[Table, DataFrame]], Removal]) -> Version:
     def remove(version: Version) -> Version:
         removal = plan(read_index(version))
-        draft = version.stage(
-            *(Replace(table, removal.survivors(table)) for table in INDEX_TABLES),
-            Replace(AFFECTED_ROWS, removal.affected_rows()),
-        )
-        draft = draft.stage(Replace(REMOVAL_BALANCE, _balance(version, draft)))
-        balance = draft.read(REMOVAL_BALANCE)
-        uneven = balance.where("rows_before != rows_kept + rows_deleted").first()
-        if uneven:
-            raise ConstraintError(f"the removal does not add up: {uneven.asDict()}")
-        return draft
+        is_deleted = F.col("effect") == DELETED
+        marked = removal.items()
+        draft = version.stage(*(Split(one, rows, is_deleted, REMOVED[one]) for one, rows in marked))
+        gone = {table: draft.beyond(version, target) for table, target in REMOVED.items()}
+        deleted = (affected_rows(table, rows, DELETED) for table, rows in gone.items())
+        blanked = removal[PRODUCTS].where(F.col("effect") == BLANKED)
+        affected = union_all([*deleted, affected_rows(PRODUCTS, blanked, BLANKED)])
+        balance = _balance(version, draft)
+        return draft.stage(Replace(AFFECTED_ROWS, affected), Replace(REMOVAL_BALANCE, balance))
 
     return store.update(remove)
 
 
 def _balance(before: Version, after: Version) -> DataFrame:
-    counts = tally(
-        "table_name",
-        rows_before={table.name: before.read(table) for table in INDEX_TABLES},
-        rows_kept={table.name: after.read(table) for table in INDEX_TABLES},
-    )
-    deleted = after.read(AFFECTED_ROWS).where(F.col("effect") == DELETED)
-    totals = deleted.groupBy("table_name").agg(F.sum("row_count").alias("rows_deleted"))
-    return counts.join(totals, "table_name", "left").fillna(0)
+    """The rows that the write of each table counted."""
+
+    def row(table: Table) -> Column:
+        removed = after.files(REMOVED[table]).without(before.files(REMOVED[table]).parts)
+        kept, deleted = (sum(held.parts.values()) for held in (after.files(table), removed))
+        return F.expr(f"struct('{table.name}', {kept + deleted}L, {kept}L, {deleted}L)")
+
+    rows = after.spark.range(1, numPartitions=1).select(F.inline(F.array(*map(row, REMOVED))))
+    return rows.toDF(*REMOVAL_BALANCE.columns)

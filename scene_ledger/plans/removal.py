@@ -4,7 +4,6 @@ Nothing spreads along lineage: a dataset derived from a deleted one stays and lo
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,31 +23,20 @@ PRODUCT_LISTS = ("derived_product_refs", "source_product_refs")
 DELETED = "deleted"
 BLANKED = "blanked"
 
+# The index tables, each row with the `effect` that the removal has on it, or null.
+Removal = dict[Table, DataFrame]
 
-@dataclass(frozen=True)
-class Removal:
-    """The index tables, each row with the `effect` that the removal has on it, or null."""
 
-    marked: Mapping[Table, DataFrame]
-
-    def survivors(self, table: Table) -> DataFrame:
-        """A table as it is afterwards."""
-        return self.marked[table].where(~F.col("effect").eqNullSafe(DELETED)).select(*table.columns)
-
-    def affected_rows(self) -> DataFrame:
-        """`table_name`, `row_key`, `effect` and `row_count` of all that is deleted or blanked."""
-        return union_all(map(self._affected_rows, self.marked))
-
-    def _affected_rows(self, table: Table) -> DataFrame:
-        affected = self.marked[table].where(F.col("effect").isNotNull())
-        keyed = affected.select(
-            F.lit(table.name).alias("table_name"),
-            F.concat_ws(">", *(table.key or table.columns)).alias("row_key"),
-            "effect",
-        )
-        if table.key:
-            return keyed.withColumn("row_count", F.lit(1).cast("bigint"))
-        return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("row_count"))
+def affected_rows(table: Table, rows: DataFrame, effect: str) -> DataFrame:
+    """`table_name`, `row_key`, `effect` and `row_count` for rows that are deleted or blanked."""
+    keyed = rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.concat_ws(">", *(table.key or table.columns)).alias("row_key"),
+        F.lit(effect).alias("effect"),
+    )
+    if table.key:
+        return keyed.withColumn("row_count", F.lit(1).cast("bigint"))
+    return keyed.groupBy(*keyed.columns).agg(F.count("*").alias("row_count"))
 
 
 def added_since(day: date) -> Column:
@@ -75,14 +63,12 @@ def plan_delete_since(index: Mapping[Table, DataFrame], day: date) -> Removal:
     products = index[PRODUCTS].join(touched.withColumn("effect", F.lit(BLANKED)), "id", "left")
     blanks = {name: F.when(F.col("effect").isNull(), F.col(name)) for name in EXTENT_COLUMNS}
     cached = index[SPATIAL_CACHE].join(flagged(doomed.select("id"), "doomed"), "id", "left")
-    return Removal(
-        {
-            DATASETS: _mark(index[DATASETS], added_since(day)),
-            **_mark_dependents(index, doomed),
-            SPATIAL_CACHE: _mark(cached, F.col("doomed")),
-            PRODUCTS: products.withColumns(blanks),
-        }
-    )
+    return {
+        DATASETS: _mark(index[DATASETS], added_since(day)),
+        **_mark_dependents(index, doomed),
+        SPATIAL_CACHE: _mark(cached, F.col("doomed")),
+        PRODUCTS: products.withColumns(blanks),
+    }
 
 
 def plan_purge(index: Mapping[Table, DataFrame], name: str) -> Removal:
@@ -91,14 +77,12 @@ def plan_purge(index: Mapping[Table, DataFrame], name: str) -> Removal:
     if not ids:
         raise UnknownNameError(f"there is no product {name!r}")
     of_product = F.col("dataset_type_ref").isin(ids)
-    return Removal(
-        {
-            DATASETS: _mark(index[DATASETS], of_product),
-            **_mark_dependents(index, _doomed(index, of_product)),
-            SPATIAL_CACHE: _mark(index[SPATIAL_CACHE], of_product),
-            PRODUCTS: _mark(without_products(index[PRODUCTS], ids), F.col("id").isin(ids)),
-        }
-    )
+    return {
+        DATASETS: _mark(index[DATASETS], of_product),
+        **_mark_dependents(index, _doomed(index, of_product)),
+        SPATIAL_CACHE: _mark(index[SPATIAL_CACHE], of_product),
+        PRODUCTS: _mark(without_products(index[PRODUCTS], ids), F.col("id").isin(ids)),
+    }
 
 
 def _mark(rows: DataFrame, deleted: Column) -> DataFrame:

@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def last_change(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds; 0 for a folder, a pattern or no file."""
+    file_system, located = _locate(spark, path)
+    if not file_system.isFile(located):
+        return 0
+    return file_system.getFileStatus(located).getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, located = _locate(spark, path)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scene_ledger.runtime.scratch import new_folder
-from scene_ledger.sources.formats import PARQUET
+from scene_ledger.sources.formats import PARQUET, file_type
 from scene_ledger.sources.store import Store, Version
 from scene_ledger.sources.stored_table import TableFiles
 from scene_ledger.sources.tables import INPUT_TABLES, Table
@@ -13,7 +13,7 @@ from scene_ledger.sources.tables import INPUT_TABLES, Table
 
 def input_path(folder: str, table: Table, file_format: str = PARQUET) -> str:
     """Where a plain folder keeps a table, as one file or as a folder of files."""
-    return f"{folder}/{table.name}.{file_format}"
+    return f"{folder}/{table.name}.{file_type(file_format)}"
 
 
 def open_folder(spark: SparkSession, folder: str) -> Version:
@@ -47,6 +47,7 @@ def trial_store(spark: SparkSession, folder: str) -> Store:
     Nothing is copied: the first version points to the folder's files.
     """
     given, store = open_folder(spark, folder), scratch_store(spark)
-    inputs = {table.name: given.files(table) for table in INPUT_TABLES}
+    loaded = (table for table in INPUT_TABLES if table.name in given.tables)
+    inputs = {table.name: given.files(table) for table in loaded}
     store.commit(replace(store.latest(), tables=inputs))
     return store

@@ -2,33 +2,43 @@
 
 JSON lines are the easiest for workers to write. CSV is what a database exports: a header line,
 doubled quotes inside quotes, `\\N` for null, and no list columns. In both, a value of the wrong
-type fails the job instead of turning into null.
+type fails the job instead of turning into null. Values with line breaks need `multiline-csv`, in
+which one task reads a whole file, so such an export should come in many files.
 """
 
+from functools import lru_cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scene_ledger.errors import InputError
+from scene_ledger.runtime.files import last_change
 from scene_ledger.sources.tables import Table
 
 PARQUET = "parquet"
+_CSV = {
+    "mode": "FAILFAST",
+    "header": "true",
+    "enforceSchema": "false",
+    "escape": '"',
+    "nullValue": r"\N",
+}
 READ_OPTIONS = {
     PARQUET: {},
     "json": {"mode": "FAILFAST"},
-    "csv": {
-        "mode": "FAILFAST",
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-        "nullValue": r"\N",
-    },
+    "csv": _CSV,
+    "multiline-csv": {**_CSV, "multiLine": "true"},
 }
 
 # Unless told otherwise, a stream ignores a file that is dated a week before the newest one.
 FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+def file_type(file_format: str) -> str:
+    """A format's name in Spark, which is also the ending of its files."""
+    return file_format.removeprefix("multiline-")
+
+
 def read_checked(
     spark: SparkSession, path: str, table: Table, file_format: str = PARQUET
 ) -> DataFrame:
@@ -39,8 +49,8 @@ def read_checked(
     options = _options(file_format)
     try:
         if file_format == PARQUET:
-            _require_columns(spark.read.parquet(path), table, path)
-        return spark.read.load(path, file_format, table.ddl, **options)
+            _require_columns(_column_types(spark, path), table, path)
+        return spark.read.load(path, file_type(file_format), table.ddl, **options)
     except AnalysisException as error:
         raise InputError(f"cannot read {table.name} from {path}") from error
 
@@ -56,7 +66,7 @@ def read_feed(
     options = {**_options(file_format), **FEED_OPTIONS}
     if max_files:
         options["maxFilesPerTrigger"] = str(max_files)
-    return spark.readStream.load(folder, file_format, table.ddl, **options)
+    return spark.readStream.load(folder, file_type(file_format), table.ddl, **options)
 
 
 def _options(file_format: str) -> dict[str, str]:
@@ -65,8 +75,18 @@ def _options(file_format: str) -> dict[str, str]:
     return READ_OPTIONS[file_format]
 
 
-def _require_columns(rows: DataFrame, table: Table, path: str) -> None:
-    found = dict(rows.dtypes)
+def _column_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reading a schema takes a job, so that of a file is remembered until the file changes."""
+    changed = last_change(spark, path)
+    return _types_as_of(spark, path, changed) if changed else dict(spark.read.parquet(path).dtypes)
+
+
+@lru_cache(maxsize=256)
+def _types_as_of(spark: SparkSession, path: str, changed: int) -> dict[str, str]:
+    return dict(spark.read.parquet(path).dtypes)
+
+
+def _require_columns(found: dict[str, str], table: Table, path: str) -> None:
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {sql_type}"
         for name, sql_type in table.columns.items()

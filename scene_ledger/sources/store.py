@@ -13,27 +13,24 @@ import hashlib
 import json
 import threading
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scene_ledger.errors import ConcurrentCommitError, UnknownNameError
+from scene_ledger.errors import ConcurrentCommitError, InputError, UnknownNameError
 from scene_ledger.runtime import files
 from scene_ledger.runtime.scratch import scratch_scope
 from scene_ledger.runtime.threads import concurrently
 from scene_ledger.sources.stored_table import StoredTable, TableFiles
-from scene_ledger.sources.tables import Table
-
-JOB_ATTEMPTS = 10
+from scene_ledger.sources.tables import INPUT_TABLES, Table
 
 # Stands for the store's folder in a version file, so that a store can be moved or copied.
 _HERE = "./"
 
-# One lock per store folder, which the threads of this application take to commit.
-_COMMIT_LOCKS: dict[str, threading.RLock] = {}
+# A store has one writing application, whose jobs take turns by the lock of its folder.
+_TURNS: dict[str, threading.RLock] = {}
 
 
 @dataclass(frozen=True)
@@ -59,14 +56,30 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert or overwrite rows by key. Those for which `removed` holds are deleted instead."""
+    """Insert or overwrite rows by key.
+
+    Attributes:
+        removed: Holds for the rows whose key is to be deleted instead.
+        merge: Makes one row per key out of stored and given ones, if these are not to overwrite.
+    """
+
+    table: Table
+    rows: DataFrame
+    removed: Column | bool = False
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+
+@dataclass(frozen=True)
+class Split:
+    """Make these rows the whole table, but append the `leaving` ones to `target`, in one write."""
 
     table: Table
     rows: DataFrame
-    removed: Column | None = None
+    leaving: Column
+    target: Table
 
 
-Change = Replace | Append | Upsert
+Change = Replace | Append | Upsert | Split
 Mark = int | str | list[str]
 
 
@@ -90,7 +103,7 @@ class Version:
         return self.tables.get(table.name, TableFiles())
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows; none if it was never written."""
+        """A table's rows. A result that was never written has none; an input must be there."""
         return self._stored(table).read()
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
@@ -99,7 +112,12 @@ class Version:
 
     def last_appended(self, table: Table) -> DataFrame:
         """The rows of the latest append to an append-only table."""
-        return self._stored(table).last_appended()
+        return self._stored(table).read(list(self.files(table).parts)[-1:])
+
+    def beyond(self, other: Version, table: Table) -> DataFrame:
+        """The rows in those of a table's folders that the other version does not list."""
+        own = self.files(table).without(other.files(table).parts)
+        return StoredTable(self.spark, self.root, table, own).read()
 
     def last_id(self, table: Table) -> int:
         """The greatest value that the table's sequence column has ever held, 0 if none."""
@@ -108,7 +126,7 @@ class Version:
 
     def fingerprint(self, *tables: Table) -> str:
         """A short text that changes whenever one of the tables does."""
-        paths = [path for held in map(self.files, tables) for path in (*held.parts, *held.patches)]
+        paths = [path for held in map(self.files, tables) for path in held.parts]
         return hashlib.sha256("\n".join(paths).encode()).hexdigest()
 
     def stage(self, *changes: Change) -> Version:
@@ -120,7 +138,7 @@ class Version:
         if len(set(names)) < len(names):
             raise ValueError(f"one change per table at a time, got {names}")
         written = concurrently(self.spark, (partial(self._write, change) for change in changes))
-        changed = {name: held for name, held in zip(names, written) if held is not None}
+        changed = {name: held for some in written for name, held in some.items()}
         return replace(self, tables={**self.tables, **changed}) if changed else self
 
     def mark(self, name: str, value: Mark) -> Version:
@@ -128,6 +146,8 @@ class Version:
         return replace(self, marks={**self.marks, name: value})
 
     def _stored(self, table: Table) -> StoredTable:
+        if table in INPUT_TABLES and table.name not in self.tables:
+            raise InputError(f"the table {table.name} has not been loaded")
         return StoredTable(self.spark, self.root, table, self.files(table))
 
     def _last_id(self, table: Table) -> int | None:
@@ -140,16 +160,21 @@ class Version:
             self._last_input_ids[table.name] = greatest.first()[0]
         return self._last_input_ids[table.name]
 
-    def _write(self, change: Change) -> TableFiles | None:
-        held = replace(self.files(change.table), last_id=self._last_id(change.table))
-        before = StoredTable(self.spark, self.root, change.table, held)
+    def _write(self, change: Change) -> dict[str, TableFiles]:
+        table = change.table
+        held = replace(self.files(table), last_id=self._last_id(table))
+        stored = StoredTable(self.spark, self.root, table, held)
         if isinstance(change, Replace):
-            after = before.replaced(change.rows)
-        elif isinstance(change, Append):
-            after = before.appended(change.rows, change.flat)
+            return {table.name: stored.replaced(change.rows)}
+        if isinstance(change, Split):
+            stayed, left = stored.split(change.rows, change.leaving)
+            target = TableFiles({**self.files(change.target).parts, **left})
+            return {table.name: stayed, change.target.name: target}
+        if isinstance(change, Append):
+            after = stored.appended(change.rows, change.flat)
         else:
-            after = before.upserted(change.rows, change.removed)
-        return None if after is before else after.files
+            after = stored.upserted(change.rows, F.lit(change.removed), change.merge)
+        return {} if after is held else {table.name: after}
 
 
 class Store:
@@ -158,7 +183,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.absolute(spark, str(root))
-        self._commit_lock = _COMMIT_LOCKS.setdefault(self.root, threading.RLock())
+        self._turn = _TURNS.setdefault(self.root, threading.RLock())
 
     def latest(self) -> Version:
         """The newest complete version; the empty version 0 in a new store.
@@ -184,40 +209,20 @@ class Store:
         relative = partial(_with_prefix, f"{self.root}/", _HERE)
         tables = {name: asdict(held.with_paths(relative)) for name, held in draft.tables.items()}
         listed = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        with self._commit_lock:
-            if not files.create_text(self.spark, self._version_file(number), listed):
-                raise ConcurrentCommitError(f"version {number} of {self.root} exists already")
+        if not files.create_text(self.spark, self._version_file(number), listed):
+            raise ConcurrentCommitError(f"version {number} of {self.root} exists already")
         return replace(draft, number=number)
 
     def update(self, job: Callable[[Version], Version]) -> Version:
         """Run a job on the latest version and commit the draft that it returns.
 
-        A job that returns the version it was given commits nothing. Jobs that write different
-        tables may run at the same time. Of two that write the same one, the slower starts over.
-        It then keeps the application's other jobs from committing, so that none can starve it.
+        A job that returns the version it was given commits nothing.
         """
-        for attempt in range(JOB_ATTEMPTS):
-            with self._commit_lock if attempt else nullcontext():
-                base = self.latest()
-                with scratch_scope(self.spark):
-                    draft = job(base)
-                committed = base if draft is base else self._commit_beside_others(base, draft)
-            if committed:
-                return committed
-        raise ConcurrentCommitError(f"overtaken {JOB_ATTEMPTS} times in {self.root}")
-
-    def _commit_beside_others(self, base: Version, draft: Version) -> Version | None:
-        """Commit what a draft changed on top of what others did; None if the two clash."""
-        latest = base
-        while True:
-            tables = _merged(base.tables, draft.tables, latest.tables)
-            marks = _merged(base.marks, draft.marks, latest.marks)
-            if tables is None or marks is None:
-                return None
-            try:
-                return self.commit(replace(latest, tables=tables, marks=marks))
-            except ConcurrentCommitError:
-                latest = self.version(latest.number + 1)
+        with self._turn:
+            base = self.latest()
+            with scratch_scope(self.spark):
+                draft = job(base)
+            return base if draft is base else self.commit(draft)
 
     def _read_version(self, number: int) -> Version:
         listed = json.loads(files.read_text(self.spark, self._version_file(number)))
@@ -236,11 +241,3 @@ class Store:
 
 def _with_prefix(old: str, new: str, path: str) -> str:
     return new + path.removeprefix(old) if path.startswith(old) else path
-
-
-def _merged(base: Mapping, ours: Mapping, theirs: Mapping) -> dict | None:
-    """Their entries with our changes; None if both changed the same one."""
-    changed = {name: value for name, value in ours.items() if value != base.get(name)}
-    if any(theirs.get(name) != base.get(name) for name in changed):
-        return None
-    return {**theirs, **changed}

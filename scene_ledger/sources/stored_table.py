@@ -1,11 +1,10 @@
 """One table of a store: Parquet folders that are written once and never changed.
 
-    process_executions/part=.../*.parquet
     job_log/part=.../log_date=2024-10-01/*.parquet
+    process_executions/blocks-.../id_block=17/*.parquet
 
-An append adds a folder, a *part*. An upsert writes only the changed rows, as a *patch* that
-readers lay over the parts with an anti join, so a batch costs what it changes and not what the
-table holds. Small parts and patches are merged as they pile up.
+A table is the rows of its folders, nothing else. An append adds folders. An upsert writes anew the
+blocks of ids that it touches, and the next version lists those in place of the old ones.
 """
 
 from __future__ import annotations
@@ -16,25 +15,22 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scene_ledger.runtime.files import OwnFolder
 from scene_ledger.runtime.scratch import materialize_observed
 from scene_ledger.runtime.sizes import is_small
 from scene_ledger.runtime.writing import write_observed
+from scene_ledger.sources.formats import PARQUET, read_checked
 from scene_ledger.sources.tables import LOG_DATE, Table
 
-SMALL_PART_ROWS = 10_000_000
-MAX_SMALL_PARTS = 16
-MAX_PATCHES = 8
-MAX_PATCHED_SHARE = 0.2
+# Block numbers wrap around, which bounds a table's folders however far apart its ids lie.
+MAX_BLOCKS = 1024
 
 # Named like this, folders pass for partitions of their parent, and Spark reads all in one scan.
-_LAID_OUT = "part=w"
-_FLAT = "flat"
-
-_PATCH_NO = "_patch_no"
+_PART = "part"
+_BLOCK = "id_block"
 _REMOVED = "_removed"
 
 
@@ -43,116 +39,99 @@ class TableFiles:
     """Where a table's rows lie in one version.
 
     Attributes:
-        parts: The number of rows by path; None for an input that the store did not write.
-        patches: The number of rows by path, the oldest first.
+        parts: The folders, oldest first, each with its number of rows if that is known.
         last_id: The greatest value that the table's sequence column has ever held, if known.
     """
 
     parts: Mapping[str, int | None] = field(default_factory=dict)
-    patches: Mapping[str, int] = field(default_factory=dict)
     last_id: int | None = None
 
     def with_paths(self, convert: Callable[[str], str]) -> TableFiles:
         """The same files under other paths."""
-        parts = {convert(path): rows for path, rows in self.parts.items()}
-        patches = {convert(path): rows for path, rows in self.patches.items()}
-        return TableFiles(parts, patches, self.last_id)
+        return replace(self, parts={convert(path): rows for path, rows in self.parts.items()})
+
+    def without(self, paths: Iterable[str]) -> TableFiles:
+        """The other folders."""
+        gone = set(paths)
+        return replace(self, parts={path: n for path, n in self.parts.items() if path not in gone})
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in one state. A write leaves that state alone and returns the next."""
+    """A table in one state. A write leaves that state alone and returns the files of the next."""
 
     spark: SparkSession
     root: str
     table: Table
     files: TableFiles
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._with_patches(self._read_parts(self.files.parts), lambda rows: rows)
+    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
+        """The rows in these of its folders, or in all."""
+        alike = defaultdict(list)
+        for path in self.files.parts if paths is None else paths:
+            parent, name = posixpath.split(path)
+            base = parent if name.startswith(f"{_PART}=") else None
+            alike[base, name.endswith(f".{PARQUET}")].append(path)
+        scans = [self._scan(*kind, siblings) for kind, siblings in alike.items()]
+        return reduce(DataFrame.union, scans or [self.table.with_day(self.table.empty(self.spark))])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in all of its columns.
 
-        The keys are written out first, unless everything is small. Spark then knows when they
-        are few enough to broadcast, and the range of their ids lets the scan skip row groups.
+        The keys are written out first, unless everything is small. Spark then knows when they are
+        few enough to broadcast, only their blocks are read, and their range skips row groups.
         """
-        rows, in_range = self._read_parts(self.files.parts), F.lit(True)
+        rows = self.read()
         if not (is_small(rows) and is_small(keys)):
-            keys, in_range = self._written_with_range(keys.distinct())
-        return self._with_patches(rows, lambda some: self._join(some.where(in_range), keys, "semi"))
-
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest append, for a table that is never upserted."""
-        return self._read_parts(list(self.files.parts)[-1:])
-
-    def replaced(self, rows: DataFrame) -> StoredTable:
-        """The state with just these rows."""
-        return self._holding(parts={}, patches={})._plus_part(rows)
-
-    def appended(self, rows: DataFrame, flat: bool = False) -> StoredTable:
-        """The state with further rows, whose keys are new; this state if there are none."""
-        if self.files.patches:
-            return self.upserted(rows)
-        tidy = self._with_few_parts()
-        grown = tidy._plus_part(rows, flat)
-        return self if grown is tidy else grown
-
-    def upserted(self, rows: DataFrame, removed: Column | None = None) -> StoredTable:
-        """The state with rows inserted, overwritten or `removed`; this state if there are none."""
-        removed = F.lit(False) if removed is None else removed
-        if not self.files.parts:
-            return self._plus_part(rows.where(~removed))
-        tidy = self._with_few_patches()
-        grown = tidy._plus_patch(rows.withColumn(_REMOVED, removed))
-        return self if grown is tidy else grown
-
-    def _holding(self, **changed) -> StoredTable:
-        return replace(self, files=replace(self.files, **changed))
-
-    def _with_columns(self, **extra: str) -> Table:
-        return replace(self.table, columns={**self.table.columns, **extra})
-
-    def _patch_table(self) -> Table:
-        return self._with_columns(**{_REMOVED: "boolean", _PATCH_NO: "int"})
-
-    def _read_parts(self, paths: Iterable[str]) -> DataFrame:
-        alike = defaultdict(list)
-        for path in paths:
-            parent, name = posixpath.split(path)
-            alike[parent, name.startswith(_LAID_OUT)].append(path)
-        if not alike:
-            return self.table.with_day(self.table.empty(self.spark))
-        scans = (self._scan(*kind, siblings) for kind, siblings in alike.items())
-        return reduce(DataFrame.union, scans)
-
-    def _scan(self, parent: str, laid_out: bool, siblings: Sequence[str]) -> DataFrame:
-        if not laid_out:
+            ids = [n for n, kind in keys.dtypes if kind == "bigint" and n in self.table.required]
+            ranges = {f"range_{name}": F.array(F.min(name), F.max(name)) for name in ids}
+            keys, seen = materialize_observed(keys.distinct(), **ranges, **self._blocks_of(keys))
+            rows = self.read(self._parts_with(seen.get("blocks")))
+            for name in ids:
+                rows = rows.where(F.col(name).between(*seen[f"range_{name}"]))
+        return self._join(rows, keys, "semi")
+
+    def replaced(self, rows: DataFrame) -> TableFiles:
+        """Just these rows."""
+        return self._plus(self.files.without(self.files.parts), rows)
+
+    def appended(self, rows: DataFrame, flat: bool = False) -> TableFiles:
+        """With further rows, whose keys are new."""
+        return self._plus(self.files, rows, flat)
+
+    def upserted(
+        self, rows: DataFrame, removed: Column, merge: Callable[[DataFrame], DataFrame] | None
+    ) -> TableFiles:
+        """With rows inserted, overwritten, merged into those of their key, or `removed`."""
+        flagged = rows.withColumn(_REMOVED, removed)
+        changes, seen = materialize_observed(flagged, **self._blocks_of(rows))
+        if not seen["rows"]:
+            return self.files
+        touched, keys = self._parts_with(seen.get("blocks")), changes.select(*self.table.key)
+        old, new = map(self.table.conform, (self.read(touched), changes.where(~F.col(_REMOVED))))
+        if merge:
+            new = self.table.conform(merge(self._join(old, keys, "semi").union(new)))
+        return self._plus(self.files.without(touched), self._join(old, keys, "anti").union(new))
+
+    def split(self, rows: DataFrame, leaving: Column) -> tuple[TableFiles, dict[str, int]]:
+        """Just the rows that stay, and the folder of the others. Not for a table in blocks."""
+        side = F.when(leaving, "left").otherwise("stayed").alias(_PART)
+        sided, left = rows.select(*self.table.columns, side), F.count_if(F.col(_PART) == "left")
+        folder, seen = self._write(sided, "split", [_PART], left=left)
+        sizes = {"stayed": seen["rows"] - seen["left"], "left": seen["left"]}
+        stayed, gone = ({f"{folder}/{_PART}={name}": n} if n else {} for name, n in sizes.items())
+        return TableFiles(stayed, self.files.last_id), gone
+
+    def _scan(self, base: str | None, is_input: bool, siblings: Sequence[str]) -> DataFrame:
+        if is_input:
+            return self.table.with_day(read_checked(self.spark, *siblings, self.table))
+        if not base:
             return self.table.with_day(self.spark.read.schema(self.table.ddl).parquet(*siblings))
-        stored = self._with_columns(**{LOG_DATE: "date"}) if self.table.day_of else self.table
-        reader = self.spark.read.schema(stored.ddl).option("basePath", parent)
+        day = {LOG_DATE: "date"} if self.table.day_of else {}
+        stored = replace(self.table, columns={**self.table.columns, **day})
+        reader = self.spark.read.schema(stored.ddl).option("basePath", base)
         return reader.parquet(*siblings).selectExpr(*stored.columns)
 
-    def _read_patches(self) -> DataFrame:
-        return self.spark.read.schema(self._patch_table().ddl).parquet(*self.files.patches)
-
-    def _newest(self, patches: DataFrame) -> DataFrame:
-        """Each key's last change. A key has at most one row in each of the few patches."""
-        if len(self.files.patches) == 1:
-            return patches
-        newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc(_PATCH_NO))
-        return patches.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-
-    def _with_patches(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Choosing comes before patching, so that a lookup never shuffles the whole table."""
-        if not self.files.patches:
-            return choose(rows)
-        patches = self._read_patches()
-        untouched = self._join(choose(rows), patches.select(*self.table.key), "anti")
-        current = self._newest(patches).where(f"NOT {_REMOVED}").selectExpr(*self.table.columns)
-        return untouched.unionByName(self.table.with_day(choose(current)))
-
     def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """Semi or anti join on all columns of `other`. Null equals null where it can occur."""
         equal = (
@@ -162,61 +141,48 @@ class StoredTable:
         renamed = other.toDF(*(f"_other_{name}" for name in other.columns))
         return rows.join(renamed, F.expr(" AND ".join(equal)), how)
 
-    def _written_with_range(self, keys: DataFrame) -> tuple[DataFrame, Column]:
-        ids = [n for n, kind in keys.dtypes if kind == "bigint" and n in self.table.required]
-        least = {f"least_{name}": F.min(name) for name in ids}
-        greatest = {f"greatest_{name}": F.max(name) for name in ids}
-        keys, seen = materialize_observed(keys, **least, **greatest)
-        in_range = F.lit(True)
-        for name in ids:
-            in_range &= F.col(name).between(seen[f"least_{name}"], seen[f"greatest_{name}"])
-        return keys, in_range
-
-    def _with_few_parts(self) -> StoredTable:
-        small = [path for path, rows in self.files.parts.items() if rows and rows < SMALL_PART_ROWS]
-        if len(small) < MAX_SMALL_PARTS:
-            return self
-        others = {path: rows for path, rows in self.files.parts.items() if path not in small}
-        return self._holding(parts=others)._plus_part(self._read_parts(small))
-
-    def _with_few_patches(self) -> StoredTable:
-        if len(self.files.patches) < MAX_PATCHES:
-            return self
-        part_rows = sum(rows or 0 for rows in self.files.parts.values())
-        if sum(self.files.patches.values()) > MAX_PATCHED_SHARE * part_rows:
-            return self.replaced(self.read())
-        return self._holding(patches={})._plus_patch(self._newest(self._read_patches()))
-
-    def _plus_part(self, rows: DataFrame, flat: bool = False) -> StoredTable:
+    def _block(self) -> Column:
+        number = f"zeroifnull({self.table.block_by}) div {self.table.block_size}"
+        return F.expr(f"pmod({number}, {MAX_BLOCKS})")
+
+    def _blocks_of(self, rows: DataFrame) -> dict[str, Column]:
+        known = self.table.block_by in rows.columns
+        return {"blocks": F.collect_set(self._block())} if known else {}
+
+    def _parts_with(self, blocks: Iterable[int] | None) -> list[str]:
+        """The folders that may hold rows of these blocks; all if the blocks are unknown."""
+        others = () if blocks is None else set(range(MAX_BLOCKS)).difference(blocks)
+        names = {f"{_BLOCK}={block}" for block in others}
+        return [path for path in self.files.parts if posixpath.basename(path) not in names]
+
+    def _plus(self, held: TableFiles, rows: DataFrame, flat: bool = False) -> TableFiles:
         rows = self.table.conform(rows)
-        if flat:
-            new, last_id = self._write(rows, _FLAT)
-        elif self.table.day_of:
-            # Rebalancing gathers each day's rows in few files, yet splits a very full day.
-            by_day = self.table.with_day(rows).hint("rebalance", LOG_DATE)
-            new, last_id = self._write(by_day, _LAID_OUT, [LOG_DATE])
+        if self.table.block_by:
+            in_blocks = rows.withColumn(_BLOCK, self._block())
+            folder, seen = self._write(in_blocks, "blocks", [_BLOCK], **self._blocks_of(rows))
+            new = dict.fromkeys(f"{folder}/{_BLOCK}={block}" for block in sorted(seen["blocks"]))
         else:
-            new, last_id = self._write(rows, _LAID_OUT, self.table.partition_by)
-        return self._holding(parts={**self.files.parts, **new}, last_id=last_id) if new else self
-
-    def _plus_patch(self, rows: DataFrame) -> StoredTable:
-        patches = self.files.patches
-        numbered = rows.withColumn(_PATCH_NO, F.lit(len(patches)))
-        new, last_id = self._write(self._patch_table().conform(numbered), "patch")
-        return self._holding(patches={**patches, **new}, last_id=last_id) if new else self
+            folder, seen = self._write(rows, "flat" if flat else f"{_PART}=w", [], flat)
+            new = {folder: seen["rows"]}
+        return TableFiles({**held.parts, **new}, seen.get("last_id")) if seen["rows"] else held
 
     def _write(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()
-    ) -> tuple[dict[str, int], int | None]:
-        """The new folder with its number of rows, or no folder if there are none; and `last_id`."""
+        self, rows: DataFrame, label: str, outer: Sequence[str], flat: bool = False, **watched
+    ) -> tuple[str, dict]:
+        """A new folder, which is removed again if it gets no rows, and the figures of the write."""
         folder = OwnFolder(self.spark, f"{self.root}/{self.table.name}", label)
+        levels = [*outer, *self.table.partition_by]
+        # Rebalancing gathers the rows of a day or block in few files, yet splits a very full one.
+        if self.table.day_of and not flat:
+            levels.append(LOG_DATE)
+            rows = self.table.with_day(rows).hint("rebalance", *levels)
+        elif _BLOCK in levels and not is_small(rows):
+            rows = rows.hint("rebalance", _BLOCK)
         if self.table.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.table.sort_by)
-        watched = {}
+            rows = rows.sortWithinPartitions(*levels, *self.table.sort_by)
         if self.table.sequence:
             watched["last_id"] = F.greatest(F.max(self.table.sequence), F.lit(self.files.last_id))
-        seen = write_observed(rows, folder.path, partition_by, **watched)
+        seen = write_observed(rows, folder.path, levels, **watched)
         if not seen["rows"]:
             folder.remove()
-            return {}, self.files.last_id
-        return {folder.path: seen["rows"]}, seen.get("last_id")
+        return folder.path, seen

@@ -27,6 +27,8 @@ class Table:
         sequence: Column whose greatest value the store remembers, so that none is used twice.
         partition_by: Columns with few values that become folders.
         day_of: Timestamp whose day becomes a folder, and the extra column `log_date`.
+        block_by: Whole number whose ranges of `block_size` become folders, so that a lookup or an
+            upsert touches only those that it concerns.
         sort_by: Order inside each file, which lets lookups skip row groups.
     """
 
@@ -39,6 +41,8 @@ class Table:
     sequence: str | None = None
     partition_by: tuple[str, ...] = ()
     day_of: str | None = None
+    block_by: str | None = None
+    block_size: int = 1 << 20
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -85,7 +89,7 @@ CATALOG = Table(
 )
 
 # The part of the catalog from which work is handed out, under the same ids.
-WORK_CATALOG = replace(CATALOG, name="work_location")
+WORK_CATALOG = replace(CATALOG, name="work_location", block_by="id")
 
 # A processor has at most one job per scene.
 PROCESSOR_AND_SCENE = ("processor_id", "src_product_id")
@@ -112,6 +116,7 @@ LEDGER = Table(
     required=("id", "processor_id", "src_product_id", "status", "updated_at"),
     allowed={"status": STATUSES, "action": JOB_ACTIONS},
     sequence="id",
+    block_by="id",
     sort_by=("id",),
 )
 

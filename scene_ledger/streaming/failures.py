@@ -31,11 +31,13 @@ FAILED_STEPS = Table(
     },
     key=("log_id",),
     required=("log_id", "job_id", "block"),
+    block_by="job_id",
 )
 FAILURE_REPORTS = Table(
     "failure_reports",
     {"job_id": "bigint", "ts": "timestamp_ntz", "block": "bigint", "seq": "bigint"},
     required=("job_id", "block"),
+    block_by="job_id",
 )
 
 

@@ -11,32 +11,39 @@ from pyspark.sql import functions as F
 from scene_ledger.jobs.dispatch import stage_answers
 from scene_ledger.jobs.outcomes import last_applied_reports, stage_reports
 from scene_ledger.jobs.publish import STATUS_PAGE
-from scene_ledger.operators.columns import union_all
+from scene_ledger.operators.columns import flagged, union_all
 from scene_ledger.plans.claims import Policy
 from scene_ledger.plans.outcomes import BY_ARRIVAL
-from scene_ledger.plans.queue import DEFAULT_LISTING, DEFAULT_PATTERN, default_listing, free_scenes
+from scene_ledger.plans.queue import DEFAULT_LISTING, DEFAULT_PATTERN, default_listing
 from scene_ledger.plans.routing import select_requests
 from scene_ledger.reports.dashboard import status_summary, sum_status_counts
+from scene_ledger.runtime.scratch import materialize
 from scene_ledger.runtime.sizes import is_small
-from scene_ledger.sources.store import Replace, Version
+from scene_ledger.sources.store import Replace, Store, Upsert, Version
 from scene_ledger.sources.tables import LEDGER, REPORTS, REQUESTS, WORK_CATALOG, Table
 from scene_ledger.streaming.runner import StreamJob
 
 STATUS_COUNTS = replace(STATUS_PAGE, name="status_counts")
 
-# The default listing as it was when the job in the mark `_LISTED_UP_TO` was the ledger's last.
-LISTED_SCENES = Table(
-    "listed_scenes",
+# The default listing of the version in the mark `_LISTED_VERSION`. The queue runs tile by tile, so
+# the scenes that a batch takes lie in the blocks of a few grid zones.
+FREE_SCENES = Table(
+    "free_scenes",
     {
         "id": "bigint",
         "uri_body": "string",
         "rank": "struct<no_tile:boolean,tile:string,no_time:boolean,age:bigint>",
+        "zone": "int",
     },
+    key=("id",),
+    required=("id",),
+    block_by="zone",
+    block_size=1,
+    sort_by=("id",),
 )
 
 _COUNTED_STATE = "status_counts:state"
-_LISTED_STATE = "listed_scenes:state"
-_LISTED_UP_TO = "listed_scenes:last_job_id"
+_LISTED_VERSION = "free_scenes:version"
 _IN_ORDER_OF_ARRIVAL = Policy(order=("request_id",))
 
 
@@ -61,33 +68,34 @@ def _adjusted_counts(draft: Version) -> DataFrame:
 
 
 def _stage_requests(version: Version, requests: DataFrame) -> Version:
-    """Serve from a stored listing, so that a batch neither joins nor parses the large tables."""
-    if is_small(version.read(WORK_CATALOG)) and is_small(version.read(LEDGER)):
-        return stage_answers(version, requests, _IN_ORDER_OF_ARRIVAL)
-    listed = _with_current_listing(version)
-
-    def still_free(work: DataFrame, ledger: DataFrame) -> DataFrame:
-        newer_jobs = ledger.where(F.col("id") > listed.marks[_LISTED_UP_TO])
-        return free_scenes(listed.read(LISTED_SCENES), newer_jobs)
-
-    policy = replace(_IN_ORDER_OF_ARRIVAL, listings={DEFAULT_LISTING: still_free})
-    return stage_answers(listed, requests, policy)
-
-
-def _with_current_listing(version: Version) -> Version:
-    """List again if a scene may have come free: the working catalog changed, or an old job left."""
-
-    def state(last_job_id: int) -> str:
-        old_jobs = version.read(LEDGER).where(F.col("id") <= last_job_id).count()
-        return f"{version.fingerprint(WORK_CATALOG)} with {old_jobs} jobs"
-
-    marks = version.marks
-    if _LISTED_STATE in marks and marks[_LISTED_STATE] == state(marks[_LISTED_UP_TO]):
-        return version
-    last_job_id = version.last_id(LEDGER)
-    listing = default_listing(version.read(WORK_CATALOG), version.read(LEDGER))
-    draft = version.stage(Replace(LISTED_SCENES, listing))
-    return draft.mark(_LISTED_UP_TO, last_job_id).mark(_LISTED_STATE, state(last_job_id))
+    """Serve from the stored queue, so that a batch neither joins nor parses the large tables."""
+    listed = _with_current_queue(version)
+    listings = {DEFAULT_LISTING: lambda work, ledger: listed.read(FREE_SCENES)}
+    return stage_answers(listed, requests, replace(_IN_ORDER_OF_ARRIVAL, listings=listings))
+
+
+def _with_current_queue(version: Version) -> Version:
+    """Enter what any job has done to ledger and working catalog since the queue was listed.
+
+    Folders never change, so all of that shows in those that only one of the two versions has.
+    """
+    number = version.marks.get(_LISTED_VERSION)
+    store = Store(version.spark, version.root)
+    listed = store.version(number) if number else Version(version.spark, version.root)
+
+    def only_in(one: Version, other: Version, table: Table, *columns: str) -> DataFrame:
+        ours, theirs = one.beyond(other, table), other.beyond(one, table)
+        return ours.selectExpr(*columns).subtract(theirs.selectExpr(*columns)).select("id")
+
+    scene, address = (LEDGER, "src_product_id AS id"), (WORK_CATALOG, "id", "uri_body")
+    closed = only_in(version, listed, *scene).union(only_in(listed, version, *address))
+    opened = materialize(only_in(listed, version, *scene).union(only_in(version, listed, *address)))
+    jobs = version.lookup(LEDGER, opened.toDF("src_product_id"))
+    free = default_listing(version.lookup(WORK_CATALOG, opened), jobs)
+    arriving = FREE_SCENES.conform(free.withColumn("zone", F.hash(F.substring("tile", 1, 2))))
+    changes = union_all([arriving, flagged(version.lookup(FREE_SCENES, closed), "leaving")])
+    draft = version.stage(Upsert(FREE_SCENES, changes, removed=F.isnotnull("leaving")))
+    return draft.mark(_LISTED_VERSION, version.number)
 
 
 def _default_claims(requests: DataFrame) -> DataFrame:

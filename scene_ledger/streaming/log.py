@@ -1,4 +1,8 @@
-"""Storing the job log as it arrives, and live views in place of pages that scan it again."""
+"""Storing the job log as it arrives, and live views in place of pages that scan it again.
+
+A view's table is its state, so nothing needs a watermark and no line is ever too late. The stored
+log takes a line that is delivered twice only once; the views expect each id once in their feed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ from scene_ledger.reports.steps import step_events
 from scene_ledger.runtime.scratch import materialize_if_large
 from scene_ledger.sources.store import Append, Upsert, Version
 from scene_ledger.sources.tables import LOG, WORK_CATALOG, Table
-from scene_ledger.streaming.runner import StreamJob, stage_merged
+from scene_ledger.streaming.runner import StreamJob
 
 STEP_EVENTS = Table(
     "step_events",
@@ -54,6 +58,7 @@ JOB_PROGRESS = Table(
     },
     key=("job_id",),
     required=("job_id",),
+    block_by="job_id",
 )
 WORKER_SIGNS = Table(
     "worker_signs",
@@ -130,7 +135,7 @@ def _stage_hours(version: Version, changed_hours: DataFrame) -> Version:
 
 
 def _stage_job_progress(version: Version, lines: DataFrame) -> Version:
-    return stage_merged(version, JOB_PROGRESS, summarize_logs(lines), merge_log_summaries)
+    return version.stage(Upsert(JOB_PROGRESS, summarize_logs(lines), merge=merge_log_summaries))
 
 
 def _signs_of_life(lines: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def _stage_worker_signs(version: Version, signs: DataFrame) -> Version:
     per_job = materialize_if_large(_totals(signs, "job_id"))
     workers = jobs_named_in(version, per_job).selectExpr("id AS job_id", "worker_id").dropna()
     news = by_worker(per_job.join(workers, "job_id"))
-    return stage_merged(version, WORKER_SIGNS, news, by_worker)
+    return version.stage(Upsert(WORKER_SIGNS, news, merge=by_worker))
 
 
 def _skip_figures(lines: DataFrame) -> DataFrame:
@@ -160,9 +165,9 @@ def _stage_tile_skips(version: Version, figures: DataFrame) -> Version:
 
     per_job = materialize_if_large(_totals(figures, "job_id", "total_cc"))
     jobs = materialize_if_large(jobs_named_in(version, per_job).select("id", "src_product_id"))
-    scenes = job_scenes(jobs, version.read(WORK_CATALOG))
+    scenes = job_scenes(jobs, version.lookup(WORK_CATALOG, jobs.selectExpr("src_product_id AS id")))
     news = by_tile(with_tile(per_job.join(scenes, "job_id")))
-    return stage_merged(version, TILE_SKIPS, news, by_tile)
+    return version.stage(Upsert(TILE_SKIPS, news, merge=by_tile))
 
 
 LOG_STREAM = StreamJob("append_log", [LOG], stage_log_lines)

@@ -1,6 +1,7 @@
 """Building small tables. All rows, names and addresses in the tests are made up."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scene_ledger.sources.store import Replace, Store, Version
+from scene_ledger.sources.stored_table import TableFiles
 from scene_ledger.sources.tables import INPUT_TABLES, SETTINGS, Table
 
 START = datetime(2024, 11, 1, 12)
@@ -94,10 +96,11 @@ def write_folder(folder: Path, tables: Mapping[Table, Iterable[dict]]) -> str:
 
 
 def stock(store: Store, tables: Mapping[Table, Iterable[dict]]) -> Version:
-    """Commit tables to a store, with the power on unless settings are given."""
+    """Commit tables to a store. Inputs that it never got are empty, and the power is on."""
     given = {SETTINGS: POWER_ON, **tables}
     changes = [Replace(table, frame(table, rows).coalesce(1)) for table, rows in given.items()]
-    return store.update(lambda version: version.stage(*changes))
+    empty = {table.name: TableFiles() for table in INPUT_TABLES}
+    return store.update(lambda old: replace(old, tables=empty | old.tables).stage(*changes))
 
 
 def values(rows: DataFrame, *columns: str) -> list:

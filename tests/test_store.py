@@ -1,9 +1,9 @@
-"""Versions, patches and races of the store, and the scratch folder."""
+"""Versions, blocks and writers of the store, and the scratch folder."""
 
 import random
 import shutil
-import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,11 +14,12 @@ from scene_ledger.errors import ConcurrentCommitError, ConstraintError, InputErr
 from scene_ledger.jobs.ledger import write_ledger
 from scene_ledger.runtime import scratch
 from scene_ledger.sources.store import Append, Replace, Store, Upsert
-from scene_ledger.sources.stored_table import MAX_PATCHES, MAX_SMALL_PARTS
+from scene_ledger.sources.stored_table import MAX_BLOCKS
 from scene_ledger.sources.tables import LEDGER, Table
 from tests.build import frame, job, values
 
 PAIRS = Table("pairs", {"id": "bigint", "text": "string"}, key=("id",), sequence="id")
+IN_BLOCKS = replace(PAIRS, block_by="id", block_size=3)
 
 
 def commit(store, *changes):
@@ -60,32 +61,41 @@ def test_a_broken_ledger_does_not_become_a_version(store, rows):
     assert store.latest().number == 0
 
 
-@pytest.mark.parametrize("size", [5, 2000], ids=["folded into the table", "folded together"])
-def test_many_upserts_equal_a_dictionary(store, size):
-    draw = random.Random(6)
-    expected = {key: "first" for key in [None, *range(size)]}
-    first = commit(store, Replace(PAIRS, frame(PAIRS, expected.items())))
-    for step in range(MAX_PATCHES + 3):
-        *changed, gone = draw.sample([None, *range(8)], 4)
-        rows = frame(PAIRS, [(key, str(step)) for key in changed] + [(gone, None)])
-        version = commit(store, Upsert(PAIRS, rows, removed=F.isnull("text")))
+@pytest.mark.parametrize("table", [PAIRS, IN_BLOCKS], ids=["whole", "in blocks"])
+def test_upserts_equal_a_dictionary(store, table):
+    draw, keys = random.Random(6), [None, -(2**63), 2**63 - 1, *range(-2, 8)]
+    expected = dict.fromkeys(keys, "first")
+    commit(store, Replace(table, frame(table, expected.items())))
+    for step in range(6):
+        *changed, gone = draw.sample(keys, 4)
+        rows = frame(table, [(key, str(step)) for key in changed] + [(gone, None)])
+        version = commit(store, Upsert(table, rows, removed=F.isnull("text")))
         expected |= dict.fromkeys(changed, str(step))
         expected.pop(gone, None)
-        found = version.read(PAIRS).collect()
+        found = version.read(table).collect()
         assert len(found) == len(expected) and dict(found) == expected
-    assert len(version.files(PAIRS).patches) < MAX_PATCHES
-    assert (version.files(PAIRS).parts == first.files(PAIRS).parts) == (size > 5)
-    some = version.lookup(PAIRS, frame("id long", [(None,), (1,), (1,), (2,), (-1,)]))
+    some = version.lookup(table, frame("id long", [(None,), (1,), (1,), (2,), (-9,)]))
     assert dict(some.collect()) == {key: expected[key] for key in (None, 1, 2) if key in expected}
 
 
-def test_many_small_appends_are_merged(store):
-    count = MAX_SMALL_PARTS + 2
-    for number in range(count):
+def test_only_the_blocks_of_the_keys_are_read_and_written(store, as_if_large):
+    def blocks(rows):
+        return sorted({file.split("/")[-2] for file in rows.inputFiles() if "/pairs/" in file})
+
+    ids = [*range(12), 3 * MAX_BLOCKS]
+    first = commit(store, Replace(IN_BLOCKS, frame(PAIRS, [(key, "old") for key in ids])))
+    second = commit(store, Upsert(IN_BLOCKS, frame(PAIRS, [(0, "new"), (11, "new")])))
+    assert values(second.beyond(first, IN_BLOCKS), "id") == [0, 1, 2, 9, 10, 11, 3 * MAX_BLOCKS]
+    found = second.lookup(IN_BLOCKS, frame("id long", [(0,), (10,)]))
+    assert values(found) == [(0, "new"), (10, "old")]
+    assert blocks(found) == blocks(first.beyond(second, IN_BLOCKS)) == ["id_block=0", "id_block=3"]
+
+
+def test_appends_add_up(store):
+    for number in range(3):
         version = commit(store, Append(PAIRS, frame(PAIRS, [(number, "x")])))
         assert values(version.last_appended(PAIRS), "id") == [number]
-    assert list(version.files(PAIRS).parts.values()) == [MAX_SMALL_PARTS, 1, 1]
-    assert values(version.read(PAIRS), "id") == list(range(count))
+    assert values(version.read(PAIRS), "id") == [0, 1, 2]
 
 
 def test_a_lookup_in_a_large_table_reads_only_the_range_of_its_ids(store, as_if_large, capsys):
@@ -118,63 +128,24 @@ def test_changes_without_rows_commit_nothing(store):
     assert commit(store, Upsert(PAIRS, frame(PAIRS, []))).number == 1
 
 
-def test_an_overtaken_job_starts_over(store):
-    seen = []
-
+def test_a_job_that_another_writer_overtakes_commits_nothing(store):
     def slow_job(version):
-        seen.append(version.number)
-        if len(seen) == 1:
-            commit(store, Append(PAIRS, frame(PAIRS, [(1, "quick")])))
-        return version.stage(Append(PAIRS, frame(PAIRS, [(version.last_id(PAIRS) + 1, "slow")])))
+        store.commit(version.mark("by", "another application"))
+        return version.stage(Append(PAIRS, frame(PAIRS, [(1, "slow")])))
 
-    assert values(store.update(slow_job).read(PAIRS)) == [(1, "quick"), (2, "slow")]
-    assert seen == [0, 1]
     with pytest.raises(ConcurrentCommitError):
-        store.commit(store.version(1))
-
-
-def test_a_busy_writer_cannot_starve_a_slow_job(store):
-    overtaken, done = threading.Event(), threading.Event()
+        store.update(slow_job)
+    assert store.latest().number == 1 and store.latest().read(PAIRS).isEmpty()
 
-    def add(amount, version):
-        return version.mark("total", version.marks.get("total", 0) + amount)
 
-    def keep_committing():
-        commits, same_store = 0, Store(store.spark, store.root)
-        while not done.is_set():
-            same_store.update(lambda version: add(1, version))
-            commits += 1
-            overtaken.set()
-        return commits
+def test_the_jobs_of_one_application_take_turns(store):
+    def add_one(_):
+        same_store = Store(store.spark, store.root)
+        same_store.update(lambda version: version.mark("total", version.marks.get("total", 0) + 1))
 
-    def slow_job(version):
-        for _ in range(2):
-            overtaken.clear()
-            overtaken.wait(timeout=0.5)
-        return add(1_000_000, version)
-
-    with ThreadPoolExecutor(1) as pool:
-        busy = pool.submit(keep_committing)
-        try:
-            store.update(slow_job)
-        finally:
-            done.set()
-    assert store.latest().marks["total"] == 1_000_000 + busy.result()
-
-
-def test_jobs_that_write_different_tables_do_not_hold_each_other_up(store):
-    seen = []
-
-    def slow_job(version):
-        seen.append(version.number)
-        for number in (1, 2):
-            write_ledger(store, frame(LEDGER, [job(number)]))
-        return version.stage(Append(PAIRS, frame(PAIRS, [(1, "slow")]))).mark("done", 1)
-
-    version = store.update(slow_job)
-    assert (seen, version.number, version.marks) == ([0], 3, {"done": 1})
-    assert values(version.read(LEDGER), "id") == [2]
-    assert values(store.latest().read(PAIRS)) == [(1, "slow")]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add_one, range(12)))
+    assert store.latest().marks["total"] == store.latest().number == 12
 
 
 def test_a_scope_removes_only_its_own_tables(spark):

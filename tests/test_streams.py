@@ -7,6 +7,7 @@ import pytest
 
 from scene_ledger.errors import InputError
 from scene_ledger.jobs import dispatch, outcomes
+from scene_ledger.jobs.ledger import write_ledger
 from scene_ledger.plans.claims import ANSWERS
 from scene_ledger.queries import streams
 from scene_ledger.queries.reference_sql import reference_statements
@@ -114,21 +115,42 @@ def test_status_counts_follow_a_large_ledger_batch_by_batch(store, tmp_path, as_
     assert arrive(report(3, 3, "skipped")) == {"running": 1, "skipped": 1}
 
 
-def test_the_stored_listing_notices_what_other_jobs_do(store, tmp_path, as_if_large):
+@pytest.mark.parametrize("large", [False, True])
+def test_the_stored_queue_notices_what_other_jobs_do(request, store, tmp_path, large):
     def ask(number):
         feed = deliver(tmp_path / "feed", REQUESTS, [build.request(number)])
         version = ledger.CLAIM_STREAM.drain(store, feed)
-        (scene,) = values(version.last_appended(ANSWERS), "src_product_id")
-        return scene, version.files(ledger.LISTED_SCENES)
+        return values(version.last_appended(ANSWERS), "src_product_id")
 
-    scenes = [location(number, address(f"33VV{number}")) for number in range(1, 6)]
+    if large:
+        request.getfixturevalue("as_if_large")
+    scenes = [location(number, address(f"3{number}VVH")) for number in range(1, 6)]
     stock(store, {WORK_CATALOG: scenes, LEDGER: [job(1, action="delete")]})
-    scene, listing = ask(1)
-    assert scene == 2
+    assert ask(1) == [2]
     dispatch.claim_scenes(store, frame(REQUESTS, [build.request(2)]))
-    assert ask(3) == (4, listing)
+    assert ask(3) == [4]
     outcomes.apply_reports(store, frame(REPORTS, [report(1, 1, "finished")]))
-    assert ask(4)[0] == 1
+    assert ask(4) == [1]
+    # As many jobs as before, but on other scenes.
+    write_ledger(store, frame(LEDGER, [job(number, processor_id=2) for number in (1, 2, 4, 5)]))
+    stock(store, {WORK_CATALOG: [*scenes[:2], location(3, address("60VVH")), *scenes[3:]]})
+    assert ask(5) == [3]
+    assert values(store.latest().read(ledger.FREE_SCENES), "uri_body") == [address("60VVH")]
+
+
+def test_a_line_of_a_very_old_job_touches_only_its_block(store, tmp_path, as_if_large):
+    def arrive(first_id, job_ids):
+        lines = [line(number, job_id, "x") for number, job_id in enumerate(job_ids, first_id)]
+        return log.PROGRESS_STREAM.drain(store, deliver(tmp_path / "feed", LOG, lines))
+
+    oldest, middle, newest = (block * log.JOB_PROGRESS.block_size for block in range(3))
+    before = arrive(0, [oldest, middle, newest])
+    # Spoilt on purpose: the batch would fail if it read this block.
+    for file in (tmp_path / "store").glob("job_progress/*/id_block=1/*.parquet"):
+        file.write_bytes(b"spoilt")
+    after = arrive(3, [oldest, newest])
+    rewritten = values(after.beyond(before, log.JOB_PROGRESS), "job_id", "line_count")
+    assert rewritten == [(oldest, 2), (newest, 2)]
 
 
 def test_the_backlog_notices_claims_made_between_batches(store, tmp_path):
