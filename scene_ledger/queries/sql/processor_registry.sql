@@ -5,7 +5,9 @@ WITH entries AS (
     SELECT processor_id, count(*) AS n FROM process_executions GROUP BY processor_id
 )
 SELECT processor_id, entry IS NOT NULL AS registered,
-       entry ->> 'processor_name' AS processor_name, entry ->> 'baseline' AS baseline,
+       if(json_type(entry, '$.processor_name') = 'VARCHAR', entry ->> 'processor_name', NULL)
+           AS processor_name,
+       if(json_type(entry, '$.baseline') = 'VARCHAR', entry ->> 'baseline', NULL) AS baseline,
        CASE (entry -> 'enabled')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
            AS enabled,
        try_cast(entry ->> 'retry_limit' AS INTEGER) AS retry_limit,

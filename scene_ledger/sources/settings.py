@@ -32,8 +32,15 @@ REGISTRY_FIELDS = {
     "enabled": "boolean",
 }
 
-# Read as text first, so that one unreadable value spoils nothing around it.
-_READ_AS_TEXT = {"parameters": "map<string,string>", "created_at": "string", "updated_at": "string"}
+# The kinds of JSON value, as Spark names them, that can be read as each plain type.
+_JSON_KINDS = {
+    "string": "^STRING",
+    "timestamp_ntz": "^STRING",
+    "boolean": "^BOOLEAN",
+    "int": "^BIGINT",
+    "bigint": "^BIGINT",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
 
 
 def setting(settings: DataFrame, name: str) -> DataFrame:
@@ -58,10 +65,9 @@ def describe_settings(settings: DataFrame) -> DataFrame:
 
 def wanted_scenes(settings: DataFrame) -> DataFrame:
     """The distinct scene names, as column `name`, that the working catalog should hold."""
-    elements = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
     return (
         setting(settings, WANTED_SCENES)
-        .select(F.explode(elements).alias("element"))
+        .select(F.explode(_elements()).alias("element"))
         .where(F.schema_of_variant("element") == "STRING")
         .select(F.col("element").cast("string").alias("name"))
         .distinct()
@@ -69,20 +75,16 @@ def wanted_scenes(settings: DataFrame) -> DataFrame:
 
 
 def registry_entries(settings: DataFrame) -> DataFrame:
-    """Every registry entry with an integer id, typed, with its `position` in the list."""
-
-    def typed(name: str) -> Column:
-        return F.col("entry")[name].try_cast(REGISTRY_FIELDS[name]).alias(name)
+    """Every registry entry with an integer id, typed, with its `position` in the list.
 
-    fields = {**REGISTRY_FIELDS, **_READ_AS_TEXT}
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
-    return (
-        setting(settings, PROCESSORS)
-        .select(F.posexplode(F.from_json("value", "array<string>")).alias("position", "text"))
-        .select("position", F.from_json("text", schema, {"mode": "PERMISSIVE"}).alias("entry"))
-        .select("position", *map(typed, REGISTRY_FIELDS))
-        .where(F.col("id").isNotNull())
+    A value of the wrong kind is null, and spoils nothing around it.
+    """
+    fields = (
+        _typed(F.try_variant_get("entry", f"$.{name}", "variant"), sql_type).alias(name)
+        for name, sql_type in REGISTRY_FIELDS.items()
     )
+    entries = setting(settings, PROCESSORS).select(F.posexplode(_elements()))
+    return entries.toDF("position", "entry").select("position", *fields).dropna(subset="id")
 
 
 def processors(settings: DataFrame) -> DataFrame:
@@ -95,3 +97,18 @@ def processors(settings: DataFrame) -> DataFrame:
 def enabled_processor_ids(settings: DataFrame) -> list[int]:
     """The ids with an enabled entry. They come from one settings value, which bounds the list."""
     return sorted(registry_entries(settings).where("enabled").agg(F.collect_set("id")).first()[0])
+
+
+def _elements() -> Column:
+    return F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+
+
+def _typed(value: Column, sql_type: str) -> Column:
+    if sql_type == "array<string>":
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda element: _typed(element, "string"))
+    if sql_type == "map<string,double>":
+        entries = F.try_variant_get(value, "$", "map<string,variant>")
+        return F.transform_values(entries, lambda _, entry: _typed(entry, "double"))
+    is_readable = F.schema_of_variant(value).rlike(_JSON_KINDS[sql_type])
+    return F.when(is_readable, F.try_variant_get(value, "$", sql_type))

@@ -118,6 +118,8 @@ REGISTRY = [
     {"id": 1, "enabled": True, "processor_name": "second entry"},
     {"id": 2, "enabled": True, "required_bands": ["B02", "B01"], "updated_at": "2024-03-10T02:30"},
     {"id": 7, "enabled": "yes", "retry_limit": "many", "updated_at": "soon", "parameters": 3},
+    {"id": 11, "processor_name": {"a": 1}, "baseline": ["05"]},
+    '{"id": 12, "enabled": true}',
     {"id": "8", "enabled": True},
     {"id": 9.5, "enabled": True},
     {"enabled": True},

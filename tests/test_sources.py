@@ -1,18 +1,22 @@
 """Reading deliveries, the tile file and the settings."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from scene_ledger.errors import InputError, UnknownNameError
 from scene_ledger.sources import settings
+from scene_ledger.sources.folders import read_table
 from scene_ledger.sources.formats import read_checked
 from scene_ledger.sources.tables import LOG, SETTINGS
 from scene_ledger.sources.tile_file import read_tile_file, tile_boxes, tile_geometry
 from tests.awkward import GEOMETRIES, MESSAGES, REGISTRY, TIMES
-from tests.build import frame, values
+from tests.build import frame, values, write_rows
+from tests.large import session_settings
 
 POINT = {"type": "Point", "coordinates": [1, 2]}
 
@@ -31,7 +35,7 @@ def as_csv(rows):
     return "\n".join([",".join(LOG.columns), *(",".join(map(field, row)) for row in rows)])
 
 
-@pytest.mark.parametrize(("file_format", "write"), [("json", as_json), ("csv", as_csv)])
+@pytest.mark.parametrize(("file_format", "write"), [("json", as_json), ("multiline-csv", as_csv)])
 def test_text_deliveries_are_read_exactly_or_not_at_all(spark, tmp_path, file_format, write):
     def read_back(rows):
         path = tmp_path / f"{len(rows)}.{file_format}"
@@ -45,6 +49,25 @@ def test_text_deliveries_are_read_exactly_or_not_at_all(spark, tmp_path, file_fo
         read_back([(1, "not a number", "x", None)])
 
 
+def test_a_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(number, 1, 'a, "b"', None) for number in range(200)]
+    (tmp_path / "log.csv").write_text(as_csv(rows))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        lines = read_checked(spark, str(tmp_path / "log.csv"), LOG, "csv")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        assert values(lines) == rows
+
+
+def test_a_plain_folder_must_have_the_table_with_all_its_columns(spark, tmp_path):
+    with pytest.raises(InputError, match="cannot read job_log"):
+        read_table(spark, str(tmp_path), LOG)
+    write_rows(tmp_path / "job_log.parquet", LOG, [])
+    assert read_table(spark, str(tmp_path), LOG).isEmpty()
+    write_rows(tmp_path / "job_log.parquet", replace(LOG, columns={"id": "bigint"}), [])
+    with pytest.raises(InputError, match="message is missing"):
+        read_table(spark, str(tmp_path), LOG)
+
+
 def test_tile_file_gives_boxes_and_the_last_entry_wins(spark, tmp_path):
     entries = [{"name": str(index), "geometry": text} for index, text in enumerate(GEOMETRIES)]
     earlier = [{"name": name, "geometry": json.dumps(POINT)} for name in ("4", "6", "once", None)]
@@ -82,7 +105,9 @@ def test_registry_keeps_what_is_readable(spark):
         (1, False, {"cloud_threshold": 0.2, "mode": None}, None, None),
         (2, True, None, ["B02", "B01"], datetime(2024, 3, 10, 2, 30)),
         (7, None, None, None, None),
+        (11, None, None, None, None),
     ]
+    assert set(values(registry, "processor_name", "baseline")) == {(None, None)}
     assert settings.enabled_processor_ids(stored) == [1, 2]
 
 
