@@ -1,22 +1,26 @@
 """Groups of failure messages that share a cause although their wording differs.
 
 Jobs are first reduced to their distinct wordings. A wording is a set of terms: the words of its
-signature and the step in which it most often fails, each weighted by how rare it is. Every term
-nominates the most common wording that has it, and a wording follows the most similar nominee of
-its terms. The work thus grows with the terms, not with the pairs of wordings, and the number of
-causes need not be known.
+whole text and the step in which it most often fails, each weighted by how rare it is. A stack trace
+says where a job failed rather than why, so all its frames together weigh as much as one word.
+
+Every term nominates the most common wording that has it, and a wording follows the most similar
+nominee of its terms. The work thus grows with the terms, not with the pairs of wordings, and the
+number of causes need not be known.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scene_ledger.functions.messages import failure_signature
-from scene_ledger.functions.text import null_if_blank
+from scene_ledger.functions.text import blank_if_null, null_if_blank
 from scene_ledger.operators.graph import components
 from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.steps import step_events
 from scene_ledger.runtime.scratch import materialize, materialize_counted
 
+# The lines of a stack trace: indented ones, and headings that end in a colon.
+_FRAME = r"(?md)(?<=\n) .*|^.*: ?(?=\n)"
+
 
 def group_failure_causes(
     ledger: DataFrame, log: DataFrame, min_similarity: float = 0.45
@@ -64,36 +68,56 @@ def _failures(ledger: DataFrame, log: DataFrame) -> DataFrame:
     return failed.join(last_steps, "job_id", "left").select(
         "job_id",
         F.col("last.step").alias("failed_step"),
-        failure_signature(error).alias("signature"),
+        _signature(error).alias("signature"),
     )
 
 
-def _links(wordings: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    words = F.regexp_extract_all("signature", F.lit(r"\p{L}+"), 0)
+def _signature(error: Column) -> Column:
+    """The distinct lines of an error text, with numbers masked and case and spacing evened out."""
+    masked = F.regexp_replace(F.lower(blank_if_null(error)), "[0-9]+", "#")
+    lines = F.split(F.btrim(F.regexp_replace(masked, r"[ \t\r]+", " "), F.lit(" \n")), " ?\n")
+    return F.array_join(F.array_distinct(lines), "\n")
+
+
+def _terms(wordings: DataFrame) -> DataFrame:
+    """Each wording's distinct terms, with the `share` of its full weight that each has there."""
+
+    def words(text: Column | str) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
     step = F.concat(F.lit("step:"), F.lower(F.trim("step")))
-    term = F.explode(F.array_distinct(F.array_append(words, step))).alias("term")
-    uses = wordings.select("signature", "jobs", term).dropna()
-    rarity = F.log1p(F.lit(count) / F.count("*"))
-    terms = uses.groupBy("term").agg((rarity**2).alias("weight"), _most_common().alias("nominee"))
+    message = F.array_union(words(F.regexp_replace("signature", _FRAME, "")), F.array(step))
+    parted = wordings.withColumn("message", message)
+    parted = parted.withColumn("frames", F.array_except(words("signature"), "message"))
+    said = parted.select("signature", "jobs", F.lit(1.0), F.explode("message"))
+    framing = parted.select("signature", "jobs", 1 / F.size("frames"), F.explode("frames"))
+    return said.union(framing).toDF("signature", "jobs", "share", "term").dropna(subset="term")
+
+
+def _links(wordings: DataFrame, count: int, min_similarity: float) -> DataFrame:
+    uses, rarity = _terms(wordings), F.log1p(F.lit(count) / F.count("*"))
+    terms = uses.groupBy("term").agg(rarity.alias("rarity"), _most_common().alias("nominee"))
+    weight = F.col("rarity") * F.sqrt("share")
     described = materialize(
         spread_join(uses, terms, ["term"])
         .groupBy(F.col("signature").alias("source"))
         .agg(
-            F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms"),
+            F.array_sort(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"),
             F.collect_set("nominee").alias("nominees"),
         )
     )
 
-    def weight(of: Column | str) -> Column:
-        return F.aggregate(of, F.lit(0.0), lambda total, term: total + term["weight"])
+    def dot(*sides: str) -> Column:
+        products = F.map_zip_with(*map(F.map_from_entries, sides), lambda _, a, b: a * b)
+        return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda a, b: a + b)
 
     pairs = described.select("source", "terms", F.explode("nominees").alias("target"))
-    targets = described.selectExpr("source AS target", "terms AS target_terms")
-    shared = weight(F.array_intersect("terms", "target_terms"))
+    targets = described.selectExpr("source AS target", "terms AS theirs")
+    cosine = dot("terms", "theirs") / F.sqrt(dot("terms", "terms") * dot("theirs", "theirs"))
     others = pairs.where(F.col("source") != F.col("target"))
     return (
         spread_join(others, targets, ["target"], sampled=pairs)
-        .withColumn("similarity", shared / F.sqrt(weight("terms") * weight("target_terms")))
+        .withColumn("similarity", cosine)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("source")
         .agg(F.max_by("target", F.struct("similarity", "target")).alias("target"))

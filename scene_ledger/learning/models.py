@@ -5,10 +5,14 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scene_ledger.errors import InputError
 from scene_ledger.runtime.files import OwnFolder
 from scene_ledger.sources.store import Upsert, Version
 from scene_ledger.sources.tables import Table
 
+# The model's weights must fit one machine. More traits than this are refused, not dropped.
+MAX_TRAITS = 1 << 22
+
 LOSSES = {"mean_absolute_error": F.abs, "mean_squared_error": lambda miss: miss * miss}
 
 MODEL_ERRORS = Table(
@@ -33,7 +37,11 @@ def traits(**values: Column) -> Column:
 
 def fit_on_traits(cells: DataFrame, estimator: Estimator) -> PipelineModel:
     """Fit with one indicator per trait. A trait that was never seen adds nothing to a score."""
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True)
+    columns = {"inputCol": "traits", "outputCol": "features"}
+    indicators = CountVectorizer(**columns, binary=True, vocabSize=MAX_TRAITS + 1).fit(cells)
+    features = indicators.transform(cells).schema["features"]
+    if features.metadata["ml_attr"]["num_attrs"] > MAX_TRAITS:
+        raise InputError(f"there are over {MAX_TRAITS} traits; do worker ids begin with a pool?")
     return Pipeline(stages=[indicators, estimator]).fit(cells)
 
 

@@ -111,7 +111,8 @@ def _fit(training: DataFrame) -> PipelineModel | None:
 
 def _with_baseline(scored: DataFrame, training: DataFrame) -> DataFrame:
     median = F.percentile_approx("actual_seconds", 0.5).alias("median")
-    medians = training.groupBy("processor_id").agg(median)
-    baseline = F.coalesce("median", training.agg(median).scalar(), F.lit(0))
+    medians = materialize(training.rollup("processor_id").agg(median))
+    overall = medians.where(F.isnull("processor_id")).select("median").scalar()
+    baseline = F.coalesce("median", overall, F.lit(0))
     compared = spread_join(scored, medians, ["processor_id"], "left", sampled=training)
     return compared.withColumn("baseline", baseline)

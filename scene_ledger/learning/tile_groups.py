@@ -1,20 +1,21 @@
 """Groups of tiles with similar cover, so that skip thresholds can be set per group."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.messages import COVER_FIGURES
-from scene_ledger.functions.times import quotient
-from scene_ledger.operators.columns import union_all
-from scene_ledger.operators.ordering import with_row_numbers
 from scene_ledger.reports.clouds import mean_cover_by_tile
-from scene_ledger.runtime.scratch import materialize, materialize_counted
+from scene_ledger.runtime.scratch import materialize_counted
+from scene_ledger.runtime.threads import concurrently
 from scene_ledger.sources.store import Replace, Store, Version
 from scene_ledger.sources.tables import LEDGER, LOG, WORK_CATALOG, Table
 
 MEANS = [f"mean_{name}" for name in COVER_FIGURES]
+SEEDS = 4
 
 TILE_GROUPS = Table(
     "tile_groups", {"tile": "string", **dict.fromkeys(MEANS, "double"), "cluster_id": "int"}
@@ -28,19 +29,18 @@ GROUP_CENTRES = Table(
 def group_tiles(means: DataFrame, groups: int = 4) -> DataFrame:
     """Add a `cluster_id` to the rows of `mean_cover_by_tile`.
 
-    k-means can settle in a poor optimum, so it competes with the even splits along each figure,
-    and the grouping with the least squared distance to its centres wins.
+    k-means can settle in a poor optimum, so it is started from several seeds, and the grouping
+    with the least squared distance to its centres wins.
     """
     means, tiles = materialize_counted(means)
     if tiles < 2:
         return means.withColumn("cluster_id", F.lit(0))
-    rivals = (_k_means(means, groups), _even_splits(means, groups, tiles))
-    groupings = materialize(union_all(rivals))
-    spread = F.count("*") * sum(map(F.var_pop, MEANS))
-    costs = groupings.groupBy("method", "cluster_id").agg(spread.alias("cost"))
-    totals = costs.groupBy("method").agg(F.sum("cost").alias("cost"))
-    best = totals.orderBy("cost", "method").first()
-    return TILE_GROUPS.conform(groupings.where(F.col("method") == best.method))
+    points = VectorAssembler(inputCols=MEANS, outputCol="features").transform(means)
+    # The default solver fails when there are fewer distinct points than groups.
+    k_means = partial(KMeans, k=groups, solver="row", predictionCol="cluster_id")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(SEEDS))
+    best = min(concurrently(means.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return TILE_GROUPS.conform(best.transform(points))
 
 
 def store_tile_groups(store: Store, groups: int = 4) -> DataFrame:
@@ -55,17 +55,3 @@ def store_tile_groups(store: Store, groups: int = 4) -> DataFrame:
         return draft.stage(Replace(GROUP_CENTRES, centres))
 
     return store.update(cluster).read(TILE_GROUPS)
-
-
-def _k_means(means: DataFrame, groups: int) -> DataFrame:
-    points = VectorAssembler(inputCols=MEANS, outputCol="features").transform(means)
-    # The default solver fails when there are fewer distinct points than groups.
-    model = KMeans(k=groups, seed=0, solver="row", predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features").withColumn("method", F.lit("k_means"))
-
-
-def _even_splits(means: DataFrame, groups: int, tiles: int) -> DataFrame:
-    figures = F.map_from_arrays(F.lit(MEANS), F.array(*MEANS))
-    by_figure = means.select("*", F.explode(figures).alias("method", "figure"))
-    ranked = with_row_numbers(by_figure, "rank", ["method"], ["figure", "tile"])
-    return ranked.withColumn("cluster_id", quotient((F.col("rank") - 1) * groups, tiles))

@@ -57,7 +57,7 @@ def cluster_tiles_by_cover(spark: SparkSession, folder: str, groups: int = 4) ->
 def group_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Each failed job with the cause that it shares with differently worded failures.
 
-    Wordings are grouped by their rare words and the step that failed. A `cause` is named by its
-    most common wording, and `cause_jobs` is its size.
+    Whole texts are grouped by their rare words and the step that failed. A `cause` is named by
+    its most common wording, and `cause_jobs` is its size.
     """
     return failure_causes.group_failure_causes(*read_tables(spark, folder, LEDGER, LOG))

@@ -1,10 +1,12 @@
 """The models beat their baselines on held-out jobs and never learn from those."""
 
+import re
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
+from scene_ledger.errors import InputError
 from scene_ledger.jobs.dispatch import serve_requests
 from scene_ledger.learning import failure_causes, models, run_time, skips, tile_groups
 from scene_ledger.plans.claims import ANSWERS, Policy
@@ -165,11 +167,28 @@ def test_failures_with_one_cause_are_grouped_despite_their_wording(spark):
     assert values(found, "cause_jobs") == [2] * len(errors)
 
 
+def test_tracebacks_are_told_apart_by_how_they_end(spark):
+    # A made-up traceback.
+    trace = 'Traceback (most recent call last):\n  File "worker.py", line 7, in run\n    {}()\n{}'
+    endings = [("load", "MemoryError"), ("load", "PermissionError"), ("store", "MemoryError")]
+    jobs = [job(n, "failed", err_msg=trace.format(*ending)) for n, ending in enumerate(endings)]
+    found = failure_causes.group_failure_causes(frame(LEDGER, jobs), frame(LOG, []))
+    assert values(found, "job_id", "cause_jobs") == [(0, 2), (1, 1), (2, 2)]
+
+
+def test_too_many_traits_are_refused_rather_than_dropped(store, monkeypatch):
+    monkeypatch.setattr(models, "MAX_TRAITS", 2)
+    stock(store, {CATALOG: SCENES, LEDGER: [job(1, "finished", finished_time=at(60))]})
+    with pytest.raises(InputError, match="traits"):
+        run_time.train_run_time_model(store, CUT)
+
+
 def test_failure_causes_keep_different_error_types_apart(spark, largest):
     found = model_queries.group_failure_causes(spark, largest).collect()
     failed = duck(largest).sql("SELECT id FROM process_executions WHERE status = 'failed'")
     assert sorted((row.job_id,) for row in found) == sorted(failed.fetchall())
-    assert all(row.signature.split(",")[0] == row.cause.split(",")[0] for row in found)
+    error_types = ({re.split("[,\n]", text)[0] for text in row[2:4]} for row in found)
+    assert all(len(of_signature_and_cause) == 1 for of_signature_and_cause in error_types)
     assert len({row.cause for row in found if row.signature.startswith("timeouterror")}) == 1
 
 
