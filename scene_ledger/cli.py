@@ -12,6 +12,7 @@ from scene_ledger import sql_access
 from scene_ledger.errors import InputError, SceneLedgerError
 from scene_ledger.functions.geometry import Box
 from scene_ledger.jobs import (
+    archive,
     dispatch,
     index,
     load,
@@ -20,7 +21,7 @@ from scene_ledger.jobs import (
     power,
     publish,
     release,
-    replay,
+    relink,
     sketches,
     work_catalog,
 )
@@ -220,15 +221,16 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> Version:
     return release.release_stale_jobs(_existing_store(spark, args), pending, now, patience)
 
 
-@_command(
-    _STORE, _REQUESTS, _REPORTS, _FORMAT, _arg("--minutes", "per period", type=float, default=60)
-)
-def _replay(spark: SparkSession, args: argparse.Namespace) -> Version:
-    """Apply recorded requests and reports in time order."""
-    requests = _delivery(spark, args, args.requests, REQUESTS)
-    reports = _delivery(spark, args, args.reports, REPORTS)
-    period = timedelta(minutes=args.minutes)
-    return replay.replay_calls(_existing_store(spark, args), requests, reports, period)
+@_command(_STORE)
+def _relink(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Point the jobs of scenes that were indexed anew at their new catalog ids."""
+    return relink.relink_jobs(_existing_store(spark, args)).read(relink.ORPHANED_JOBS)
+
+
+@_command(_STORE, _arg("cutoff", "jobs closed before this time go", type=datetime.fromisoformat))
+def _archive_log(spark: SparkSession, args: argparse.Namespace) -> Version:
+    """Move the lines of long-closed jobs from the log to its archive."""
+    return archive.archive_log(_existing_store(spark, args), args.cutoff)
 
 
 @_command(_STORE, _arg("lines", "a file or folder with log lines"), _FORMAT)

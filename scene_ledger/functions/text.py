@@ -14,6 +14,9 @@ EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # What separates the plain runs of a wildcard pattern.
 WILDCARD_OR_ESCAPE = r"(?s)\\.?|[%_]"
 
+# A search and its replacement that keep the escapes which LIKE accepts, and drop the others.
+LIKE_ESCAPES = r"(?s)(\\[%_\\])|\\(.)|(%)%+", "$1$2$3"
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -79,7 +82,7 @@ def containing(pattern: ColumnOrName) -> Column:
     literal; Spark accepts that only before `%`, `_` and itself, so other backslashes are dropped.
     """
     padded = F.concat(F.lit("%"), pattern, F.lit("%"))
-    return F.regexp_replace(padded, r"(?s)(\\[%_\\])|\\(.)|(%)%+", "$1$2$3")
+    return F.regexp_replace(padded, *LIKE_ESCAPES)
 
 
 def contains_pattern(text: ColumnOrName, pattern: str) -> Column:

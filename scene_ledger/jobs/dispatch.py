@@ -86,24 +86,15 @@ def claim_moves(
     return serve_requests(store, chosen, policy)
 
 
-def stage_answers(
-    version: Version,
-    requests: DataFrame,
-    policy: Policy = Policy(),
-    withheld: DataFrame | None = None,
-) -> Version:
-    """The draft of `serve_requests`; the version itself if every request has its answer.
-
-    Args:
-        withheld: The `job_id` of jobs that must not be moved to another processor.
-    """
+def stage_answers(version: Version, requests: DataFrame, policy: Policy = Policy()) -> Version:
+    """The draft of `serve_requests`; the version itself if every request has its answer."""
     unanswered = not_yet_in(version, ANSWERS, _routed(version, requests, policy))
     demand = {action: F.count_if(is_accepted() & asks_for(action)) for action in REQUEST_ACTIONS}
     waiting, counts = materialize_observed(unanswered, **demand)
     if not counts["rows"]:
         return version
     actions = {action for action in REQUEST_ACTIONS if counts[action]}
-    planned = _plans(version, waiting.where(is_accepted()), actions, policy, withheld)
+    planned = _plans(version, waiting.where(is_accepted()), actions, policy)
     refused = waiting.where(~is_accepted()).withColumnRenamed("verdict", "outcome")
     refusals = ANSWERS.conform(refused, fill=True)
     draft = version.stage(Append(ANSWERS, union_all([*planned, refusals])))
@@ -115,16 +106,12 @@ def _routed(version: Version, requests: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _plans(
-    version: Version,
-    accepted: DataFrame,
-    actions: Collection[str],
-    policy: Policy,
-    withheld: DataFrame | None,
+    version: Version, accepted: DataFrame, actions: Collection[str], policy: Policy
 ) -> list[DataFrame]:
     """The answers of each planner that has requests. A job that is retried is not also moved."""
     ledger, work = version.read(LEDGER), version.read(WORK_CATALOG)
     has_moves = any(action in actions for action in MOVE_ACTIONS)
-    plans = []
+    plans, retried = [], None
     if "process" in actions:
         asking = accepted.where(asks_for("process"))
         plans.append(claims.plan_new_jobs(asking, ledger, work, version.last_id(LEDGER), policy))
@@ -133,11 +120,10 @@ def _plans(
         if has_moves:
             retries = materialize(retries)
             retried = retries.select("job_id")
-            withheld = retried if withheld is None else withheld.union(retried)
         plans.append(retries)
     if has_moves:
         asking = accepted.where(asks_for(*MOVE_ACTIONS))
-        plans.append(claims.plan_moves(asking, ledger, work, policy, withheld))
+        plans.append(claims.plan_moves(asking, ledger, work, policy, retried))
     return plans
 
 

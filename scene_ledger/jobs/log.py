@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.times import moment
+from scene_ledger.jobs.archive import ARCHIVED_LOG
 from scene_ledger.jobs.inserts import not_yet_in, one_per_key
 from scene_ledger.jobs.quarantine import QUARANTINE, quarantined
 from scene_ledger.sources.store import Append, Store, Version
@@ -21,8 +22,9 @@ def stage_log_lines(
     lines, is_complete = LOG.conform(lines), LOG.is_complete()
     timed = lines.where(is_complete).withColumn("ts", F.coalesce("ts", moment(default_time)))
     refused = quarantined(LOG, lines.where(~is_complete).withColumn("reason", F.coalesce(*missing)))
+    new = not_yet_in(version, LOG, one_per_key(LOG, timed))
     return version.stage(
-        Append(LOG, not_yet_in(version, LOG, one_per_key(LOG, timed))),
+        Append(LOG, not_yet_in(version, ARCHIVED_LOG, new)),
         Append(QUARANTINE, not_yet_in(version, QUARANTINE, refused.distinct())),
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scene_ledger.functions.messages import COVER_FIGURES
+from scene_ledger.jobs.archive import log_times
 from scene_ledger.operators.columns import tally
 from scene_ledger.reports import clouds, dashboard, logs
 from scene_ledger.sources.store import Replace, Store, Version
@@ -25,7 +26,9 @@ WORKERS_PAGE = Table(
         "failed_jobs": "bigint",
         "skipped_jobs": "bigint",
         "last_seen": "timestamp_ntz",
+        "worker_rank": "bigint",
     },
+    sort_by=("worker_rank",),
 )
 PRODUCTS_PAGE = Table(
     "products",
@@ -63,12 +66,12 @@ def publish_dashboard(source: Version, target: Store) -> DataFrame:
     Log lines are clustered by job and cloud skips by tile, so that a page reads few row groups.
     Both ways of clustering split a very large job or tile over several files.
     """
-    ledger, log = source.read(LEDGER), source.read(LOG)
+    ledger, log, times = source.read(LEDGER), source.read(LOG), log_times(source)
     skips = clouds.cloud_skips(log, ledger, source.read(WORK_CATALOG))
     pages = (
         Replace(STATUS_PAGE, dashboard.status_summary(ledger)),
-        Replace(WORKERS_PAGE, dashboard.workers_overview(ledger, log)),
-        Replace(PRODUCTS_PAGE, dashboard.products_overview(ledger, source.read(CATALOG), log)),
+        Replace(WORKERS_PAGE, dashboard.ranked_workers(dashboard.workers_overview(ledger, times))),
+        Replace(PRODUCTS_PAGE, dashboard.products_overview(ledger, source.read(CATALOG), times)),
         Replace(LOGS_PAGE, log.repartitionByRange("job_id", "id")),
         Replace(CLOUD_PAGE, skips.hint("rebalance", "tile")),
     )

@@ -1,15 +1,18 @@
 """The pages of the supervision dashboard."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scene_ledger import sql_access
+from scene_ledger.functions import scenes
 from scene_ledger.jobs import publish
+from scene_ledger.jobs.archive import log_times
 from scene_ledger.queries import defaults
 from scene_ledger.reports import clouds, dashboard, outputs
 from scene_ledger.sources.folders import open_folder, read_table, read_tables, scratch_store
-from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REPORTS, WORK_CATALOG
+from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, REPORTS, WORK_CATALOG, Table
 
 JOBS_BY_BASELINE = """
     WITH jobs AS (
@@ -29,6 +32,36 @@ JOBS_BY_BASELINE = """
     GROUP BY baseline, status
 """
 
+WORKERS_WITH_PRODUCTS = """
+    SELECT worker_id, worker_rank, last_seen,
+           coalesce(product_rank, 0) AS product_rank, job_id, status, l1c_source
+    FROM workers_view LEFT JOIN worker_products_view USING (worker_id)
+"""
+
+QUEUE_BY_TILE = """
+    SELECT tile,
+           min(queue_position) AS first_position,
+           max(queue_position) AS last_position,
+           min_by(id, queue_position) AS next_id,
+           max_by(id, queue_position) AS last_id
+    FROM free_scenes('MSIL1C')
+    GROUP BY tile
+"""
+
+QUEUE_FORECAST = f"""
+    SELECT *, 168D * last_position / (
+        SELECT nullif(count(*), 0) FROM process_executions
+        WHERE start_time >= CAST(:now AS TIMESTAMP_NTZ) - INTERVAL 168 HOURS
+          AND start_time < CAST(:now AS TIMESTAMP_NTZ)
+    ) AS hours_to_clear
+    FROM ({QUEUE_BY_TILE})
+"""
+
+
+def _with_log_times(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    state = open_folder(spark, folder)
+    return [*map(state.read, tables), log_times(state)]
+
 
 def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each of the dashboard's data sets after a publication.
@@ -45,12 +78,13 @@ def status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workers_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The workers page: each worker's jobs by status, and its last sign of life.
+    """The workers page: each worker's jobs by status, the most recently seen worker first.
 
     `last_seen` is the latest change or log line of any job that the worker holds now. Canceled jobs
     count in the total only.
     """
-    return dashboard.workers_overview(*read_tables(spark, folder, LEDGER, LOG))
+    workers = dashboard.workers_overview(*_with_log_times(spark, folder, LEDGER))
+    return workers.orderBy(workers["last_seen"].desc(), "worker_id")
 
 
 def products_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +93,7 @@ def products_overview(spark: SparkSession, folder: str) -> DataFrame:
     The run time is the span of the job's log, in seconds and as `MM:SS`; it is `N/A` without a
     timed line. Jobs whose scene has left the catalog are not shown.
     """
-    return dashboard.products_overview(*read_tables(spark, folder, LEDGER, CATALOG, LOG))
+    return dashboard.products_overview(*_with_log_times(spark, folder, LEDGER, CATALOG))
 
 
 def failed_products_summary(
@@ -70,7 +104,7 @@ def failed_products_summary(
     It is the first stop when a worker fails more often than its peers. An empty `worker` shows the
     failures of all.
     """
-    tables = read_tables(spark, folder, LEDGER, CATALOG, LOG)
+    tables = _with_log_times(spark, folder, LEDGER, CATALOG)
     page = dashboard.products_summary(*tables, worker, only_failed=True)
     return page.drop("total_execution_time", "status")
 
@@ -152,7 +186,9 @@ def cloud_series(
 
     Only the given tiles are plotted, or every tile if the list is empty or holds `all`.
     """
-    return clouds.cloud_series(cloud_skips(spark, folder), tiles)
+    log, ledger, work = read_tables(spark, folder, LOG, LEDGER, WORK_CATALOG)
+    chosen = work.where(clouds.is_chosen(scenes.tile("uri_body"), tiles))
+    return clouds.cloud_series(clouds.cloud_skips(log, ledger, chosen))
 
 
 def cloud_skip_tiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,3 +214,21 @@ def sql_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     sql_access.register(open_folder(spark, folder))
     return spark.sql(JOBS_BY_BASELINE)
+
+
+def sql_worker_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """The workers by their last sign of life, each with its products newest first, from SQL.
+
+    Both orders are those of the dashboard. A worker without products has one row, of rank 0.
+    """
+    sql_access.register(open_folder(spark, folder))
+    return spark.sql(WORKERS_WITH_PRODUCTS)
+
+
+def sql_queue_forecast(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:
+    """Each tile's stretch of the queue, and when its last scene is handed out, from SQL.
+
+    `hours_to_clear` assumes as many claims as in the week before `now`; it is null without any.
+    """
+    sql_access.register(open_folder(spark, folder))
+    return spark.sql(QUEUE_FORECAST, args={"now": now.isoformat()})

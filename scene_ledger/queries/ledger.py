@@ -1,11 +1,11 @@
 """Setting up the job store, handing out work and taking in reports."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scene_ledger.jobs import dispatch, load, outcomes, power, release, replay
+from scene_ledger.jobs import dispatch, load, outcomes, power, release, relink
 from scene_ledger.operators.columns import union_all
 from scene_ledger.plans import queue
 from scene_ledger.plans.claims import ANSWERS, NO_CANDIDATE, SERVED
@@ -206,16 +206,14 @@ def rejected_job_reports(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.audit_reports(*_trial_with(spark, folder, REPORTS)).drop("message", "dst_path")
 
 
-def replay_worker_calls(spark: SparkSession, folder: str, periods: int = 2) -> DataFrame:
-    """The ledger after all requests and reports, applied in time order in this many periods.
+def relink_reindexed_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The jobs whose scene has left the catalog, and whether each was pointed at its new id.
 
-    It brings a restored ledger up to date from the recorded feeds. Each period is one commit, and
-    `jobs.replay` explains what its length changes.
+    A scene that is deleted and indexed again gets a new id, so its jobs vanish from the pages and
+    it would be processed twice. The working catalog still knows its address, which leads to the
+    new id. The `verdict` is `relinked`, or the first of `no_address`, `not_indexed` and `conflict`.
     """
-    store, requests = _trial_with(spark, folder, REQUESTS)
-    span = requests.agg(F.max("ts") - F.min("ts")).first()[0] or timedelta(0)
-    period = span / periods + timedelta.resolution
-    return replay.replay_calls(store, requests, store.latest().read(REPORTS), period).read(LEDGER)
+    return relink.relink_jobs(trial_store(spark, folder)).read(relink.ORPHANED_JOBS)
 
 
 def release_stale_jobs(spark: SparkSession, folder: str, now: datetime = defaults.NOW) -> DataFrame:

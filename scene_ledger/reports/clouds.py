@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.functions.messages import COVER_FIGURES, cover_figure, is_skip_message
@@ -48,14 +48,14 @@ def cloud_skips(
     return with_tile_and_time(placed).select("log_id", "job_id", *COVER_FIGURES, "acquired", "tile")
 
 
-def cloud_series(skips: DataFrame, tiles: Sequence[str] = (ALL_TILES,)) -> DataFrame:
-    """The points of the cover-over-time plots, one per line of `cloud_skips` and figure.
+def is_chosen(tile: Column, tiles: Sequence[str]) -> Column:
+    """Whether the tile is among those of a list. An empty one, or one with `all`, has them all."""
+    return tile.isin(*tiles) if tiles and ALL_TILES not in tiles else F.lit(True)
 
-    An empty list of tiles, or one that holds `all`, chooses every tile.
-    """
-    if tiles and ALL_TILES not in tiles:
-        skips = skips.where(F.col("tile").isin(*tiles))
-    points = skips.unpivot(
+
+def cloud_series(skips: DataFrame, tiles: Sequence[str] = (ALL_TILES,)) -> DataFrame:
+    """The points of the cover-over-time plots, one per line of `cloud_skips` and figure."""
+    points = skips.where(is_chosen(F.col("tile"), tiles)).unpivot(
         ["log_id", "tile", "acquired"], list(COVER_FIGURES), "statistic", "cover_percent"
     )
     logged = points.dropna(subset="cover_percent")

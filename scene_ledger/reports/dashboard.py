@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from scene_ledger.functions import paths, scenes
 from scene_ledger.functions.text import blank_if_null, null_if_blank, place_in
 from scene_ledger.functions.times import duration_label, duration_text, quotient
-from scene_ledger.operators.ordering import newest_first, running_total, with_running
+from scene_ledger.operators.ordering import (
+    newest_first,
+    running_total,
+    with_row_numbers,
+    with_running,
+)
 from scene_ledger.operators.scene_rows import with_scene
+from scene_ledger.operators.skew import spread_join
 from scene_ledger.reports.logs import job_spans, summarize_logs
 from scene_ledger.reports.outputs import match_reference_l2a
 from scene_ledger.runtime.scratch import materialize, materialize_if_large
@@ -58,6 +64,12 @@ def workers_overview(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def ranked_workers(overview: DataFrame) -> DataFrame:
+    """A `workers_overview` with each one's `worker_rank`, the most recently seen first."""
+    order = [*newest_first("last_seen"), "worker_id"]
+    return with_row_numbers(overview, "worker_rank", [], order)
+
+
 def products_overview(ledger: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Scene, worker, run time and result of each job whose scene the catalog has."""
     jobs = with_scene(ledger, catalog).withColumnRenamed("id", "job_id")
@@ -83,9 +95,11 @@ def products_summary(
 ) -> DataFrame:
     """The `products_overview` with short names, narrowed to a worker, to failures, or both."""
     if worker or only_failed:
-        # Written out, few jobs are known to be few, and Spark then leaves the catalog unshuffled.
+        # Written out, few jobs are known to be few, and Spark then shuffles no others' rows.
         status = "failed" if only_failed else None
         ledger = materialize_if_large(select_jobs(ledger, worker, status))
+        chosen = ledger.selectExpr("id AS job_id")
+        log = spread_join(log.select("job_id", "ts"), chosen, ["job_id"], "semi", with_copies=True)
     return products_overview(ledger, catalog, log).select(
         "job_id",
         paths.product_label("source_path").alias("label"),

@@ -38,14 +38,15 @@ def families(datasets: DataFrame, lineage: DataFrame) -> DataFrame:
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
     related = spread_join(members, named, ["component"])
+    # The ends of all other edges are members already.
     return (
-        _all_nodes(datasets, lineage)
-        .join(related, "node", "left")
+        _all_nodes(datasets, lineage.where("dataset_ref = source_dataset_ref"))
+        .join(related, "node", "full")
         .select(
             F.col("node").alias("dataset_id"),
             F.coalesce("family_id", "node").alias("family_id"),
             F.coalesce("family_size", F.lit(1)).alias("family_size"),
-            "indexed",
+            F.coalesce("indexed", F.lit(False)).alias("indexed"),
         )
     )
 

@@ -5,7 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 from scene_ledger.functions import paths, scenes
-from scene_ledger.functions.text import rightmost
+from scene_ledger.functions.text import LIKE_ESCAPES, rightmost
+from scene_ledger.jobs.archive import ARCHIVED_LOG, log_times
 from scene_ledger.reports import clouds, dashboard
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
@@ -23,6 +24,27 @@ def _product_name(address: str) -> str:
     return _without_ending(f"substring_index({address}, '/', -1)", paths.METADATA_ENDING)
 
 
+def _numbered(rows: str, name: str, coarse: str, order: str, group: str = "") -> str:
+    """A statement that numbers the rows from 1, in each `group` if one is named.
+
+    A view must not run jobs, so it cannot sample. Instead `coarse` ascends with the order in steps,
+    such as days. Each step is sorted by its own task, and goes on from the count of earlier ones.
+    """
+    keys = f"{group}, step" if group else "step"
+    stepped = f"(SELECT *, struct({coarse}) AS step FROM ({rows}))"
+    so_far = f"sum(count(*)) OVER ({group and f'PARTITION BY {group}'} ORDER BY step)"
+    return f"""
+        SELECT * EXCEPT (step, earlier),
+               earlier + row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS {name}
+        FROM {stepped}
+        JOIN (SELECT {keys}, {so_far} - count(*) AS earlier FROM {stepped} GROUP BY {keys})
+        USING ({keys})"""
+
+
+def _age(ts: str, unit: str) -> str:
+    return f"(TIMESTAMP_NTZ '1970-01-01' - {ts}) div INTERVAL 1 {unit}"
+
+
 # The patterns are those of the column functions, so that SQL users get the same values.
 PARSERS = {
     "scene_baseline(address STRING) RETURNS INT": f"CAST({_field(scenes.BASELINE)} AS INT)",
@@ -37,26 +59,50 @@ PARSERS = {
     "product_name(address STRING) RETURNS STRING": _product_name("address"),
 }
 
+RANKED_VIEWS = {
+    "workers_view": _numbered(
+        "TABLE worker_totals",
+        "worker_rank",
+        _age("last_seen", "MINUTE"),
+        "last_seen DESC, worker_id",
+    ),
+    "worker_products_view": _numbered(
+        """
+        SELECT worker_id, job.id AS job_id, concat(uri_scheme, ':', uri_body) AS l1c_source,
+               updated_at, status
+        FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id""",
+        "product_rank",
+        _age("updated_at", "MINUTE"),
+        "updated_at DESC, job_id",
+        group="worker_id",
+    ),
+}
+
 LOOKUPS = {
     "status_counts() RETURNS TABLE": """
         SELECT status, count(*) AS job_count FROM process_executions GROUP BY status""",
     "products_by_worker(worker STRING) RETURNS TABLE": """
-        SELECT job.id AS job_id, concat(uri_scheme, ':', uri_body) AS l1c_source, updated_at
-        FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id
-        WHERE worker_id = worker""",
+        SELECT job_id, l1c_source, updated_at, product_rank
+        FROM worker_products_view WHERE worker_id = worker""",
     "logs_by_job(job BIGINT) RETURNS TABLE": """
-        SELECT id AS log_id, ts, message FROM job_log WHERE job_id = job""",
+        SELECT id AS log_id, ts, message FROM whole_log WHERE job_id = job""",
     "logs_by_product(src_uri STRING) RETURNS TABLE": """
         SELECT line.id AS log_id, job_id, ts, message
-        FROM job_log line
+        FROM whole_log line
         JOIN process_executions job ON job.id = line.job_id
         JOIN dataset_location scene ON scene.id = job.src_product_id
         WHERE product_uri(uri_body) = src_uri""",
-    "free_scenes(pattern STRING) RETURNS TABLE": """
+    "free_scenes(pattern STRING) RETURNS TABLE": _numbered(
+        f"""
         SELECT id, scene_tile(uri_body) AS tile, scene_acquired(uri_body) AS acquired,
                product_uri(uri_body) AS src_uri
         FROM work_location scene ANTI JOIN process_executions ON src_product_id = scene.id
-        WHERE uri_body LIKE '%' || pattern || '%'""",
+        WHERE uri_body LIKE
+            regexp_replace('%' || pattern || '%', r'{LIKE_ESCAPES[0]}', '{LIKE_ESCAPES[1]}')""",
+        "queue_position",
+        f"tile IS NULL, tile, acquired IS NULL, nvl({_age('acquired', 'DAY')}, id div 1000000)",
+        "acquired DESC, id",
+    ),
     "product_of_job(wanted BIGINT) RETURNS STRING": f"""
         SELECT max({_product_name("uri_body")})
         FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id
@@ -77,15 +123,18 @@ def register_parsers(spark: SparkSession) -> None:
 def register(version: Version) -> None:
     """Offer a version's tables with all functions and views. A later call replaces them."""
     tables = {table: version.read(table) for table in SQL_TABLES}
-    ledger, log = tables[LEDGER], tables[LOG]
+    ledger, log, times = tables[LEDGER], tables[LOG], log_times(version)
     views = {
         **{table.name: rows for table, rows in tables.items()},
-        "products_view": dashboard.products_overview(ledger, tables[CATALOG], log),
-        "workers_view": dashboard.workers_overview(ledger, log),
+        "whole_log": log.union(version.read(ARCHIVED_LOG)),
+        "products_view": dashboard.products_overview(ledger, tables[CATALOG], times),
+        "worker_totals": dashboard.workers_overview(ledger, times),
         "cloud_skips_view": clouds.cloud_skips(log, ledger, tables[WORK_CATALOG], salted=False),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+    for name, statement in RANKED_VIEWS.items():
+        version.spark.sql(statement).createOrReplaceTempView(name)
     register_parsers(version.spark)
     _define(version.spark, LOOKUPS)
 

@@ -40,7 +40,7 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     run("route", root, requests)
     run("serve", root, requests, "--action", "retry", "--retry-limit", 3)
     run("report", root, reports)
-    run("replay", root, requests, reports, "--minutes", 600)
+    run("serve", root, requests, "--pattern", "MSIL1C")
     run("release", root, "--minutes", 30)
     run("append-log", root, inputs / "job_log.parquet")
     run("backfill", root, "job_progress", inputs / "job_log.parquet", "--batches", 1)
@@ -51,6 +51,8 @@ def test_a_day_of_operation(run, store, samples, tmp_path):
     assert "rows_deleted" in run("delete-since", root, "2024-12-01")
     assert "rows_deleted" in run("purge", root, "msi_l2a")
     assert "no product" in run("purge", root, "msi_l2a", status=1)
+    assert "verdict" in run("relink", root)
+    run("archive-log", root, "2024-12-01")
     assert "msi_l1c" in run("refresh-extents", root)
     assert "dataset_count" in run("refresh-overviews", root)
     assert "cloud_skips" in run("publish", root, tmp_path / "dashboard")
@@ -66,6 +68,8 @@ def test_a_query_on_a_store_is_a_dry_run(run, spark, store, samples, tmp_path):
     run("query", store.root, "fill_work_catalog", *settings, "--output", tmp_path / "result")
     assert not spark.read.parquet(str(tmp_path / "result")).where("inserted").isEmpty()
     assert store.latest().number == 1
+    for name in ("lineage_families", "delete_datasets_since", "dangling_references"):
+        assert "has not been loaded" in run("query", store.root, name, status=1)
 
 
 def test_mistakes_are_explained(run, samples, tmp_path):

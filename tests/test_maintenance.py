@@ -7,10 +7,11 @@ from datetime import date, datetime
 import pytest
 
 from scene_ledger.errors import ConstraintError, InputError, UnknownNameError
-from scene_ledger.jobs import index, outcomes, publish, work_catalog
+from scene_ledger.jobs import archive, index, outcomes, publish, relink, work_catalog
 from scene_ledger.jobs.load import load_job_store
 from scene_ledger.jobs.log import append_log
 from scene_ledger.jobs.quarantine import QUARANTINE
+from scene_ledger.queries.dashboard import products_overview
 from scene_ledger.sources import tables
 from scene_ledger.sources.store import Store
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, PRODUCTS, REPORTS, WORK_CATALOG
@@ -110,6 +111,37 @@ def test_the_ledgers_own_lines_do_not_take_the_ids_of_later_deliveries(store):
     assert version.read(LOG).count() == 30
 
 
+def test_archived_lines_keep_their_run_time_and_can_be_looked_up(spark, store, stop_at_commit):
+    lines = [line(1, 1, "a"), line(2, 1, "b", 65), line(3, 1, "untimed", None), line(4, 2, "why")]
+    jobs = [job(1, "finished"), job(2, "failed")]
+    stock(store, {CATALOG: INPUTS[CATALOG], LEDGER: jobs, LOG: lines})
+    with stop_at_commit():
+        archive.archive_log(store, at(DAY))
+    archive.archive_log(store, at(DAY))
+    append_log(store, frame(LOG, lines))
+    version = archive.archive_log(store, at(DAY))
+    assert (version.number, values(version.read(LOG), "id")) == (2, [4])
+    assert values(version.read(archive.ARCHIVED_JOBS)) == [(1, 3, at(0), at(65))]
+    assert values(archive.whole_log_of_job(version, 1), "log_id") == [1, 2, 3]
+    assert values(products_overview(spark, store.root), "execution_seconds") == [0, 65]
+
+
+def test_orphans_follow_their_scene_to_its_new_id_once(store, stop_at_commit):
+    work = [location(1, "a"), location(2, "a"), location(3, "b"), location(4, None)]
+    jobs = [job(number) for number in (1, 2, 3, 4)]
+    jobs += [job(9, processor_id=2), job(6, processor_id=2, src_product_id=1)]
+    stock(store, {CATALOG: [location(9, "a"), location(10, "a")], WORK_CATALOG: work, LEDGER: jobs})
+    with stop_at_commit():
+        relink.relink_jobs(store)
+    version = relink.relink_jobs(store)
+    verdicts = {1: "relinked", 2: "conflict", 3: "not_indexed", 4: "no_address", 6: "conflict"}
+    assert dict(values(version.read(relink.ORPHANED_JOBS), "job_id", "verdict")) == verdicts
+    assert values(version.read(LEDGER), "id", "src_product_id")[:2] == [(1, 9), (2, 2)]
+    assert values(version.read(WORK_CATALOG), "id") == [1, 2, 3, 4, 9]
+    again = relink.relink_jobs(store)
+    assert again.fingerprint(LEDGER, WORK_CATALOG) == version.fingerprint(LEDGER, WORK_CATALOG)
+
+
 def test_working_catalog_jobs_add_nothing_twice(store):
     catalog = [location(1, address()), location(2, address()), location(3, address("34VCK"))]
     stock(store, {CATALOG: catalog, WORK_CATALOG: [location(1, "outdated"), location(9, "gone")]})

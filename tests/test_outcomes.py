@@ -1,16 +1,9 @@
-"""Applying reports, and replaying requests and reports together."""
-
-from datetime import timedelta
-
-import pytest
+"""Applying reports, alone and in turn with requests."""
 
 from scene_ledger.jobs import dispatch, outcomes
-from scene_ledger.jobs.ledger import require_valid_ledger
 from scene_ledger.jobs.release import release_stale_jobs
-from scene_ledger.jobs.replay import replay_calls
 from scene_ledger.plans.claims import ANSWERS
 from scene_ledger.reports.logs import ledger_log_audit
-from scene_ledger.sources.folders import trial_store
 from scene_ledger.sources.tables import LEDGER, LOG, REPORTS, REQUESTS, WORK_CATALOG
 from tests.build import (
     address,
@@ -101,15 +94,7 @@ def test_an_abandoned_job_is_released_once_and_can_be_retried(store):
     assert values(retried.read(ANSWERS), "job_id", "attempts") == [(1, 2)]
 
 
-def assert_replayed_like_one_by_one(version, jobs, requests, reports):
-    expected = OneByOne(jobs, SCENES)
-    expected.take(requests, reports)
-    assert values(version.read(LEDGER)) == expected.rows()
-    assert values(version.read(LOG), "job_id", "ts", "message") == sorted(expected.lines)
-    assert values(version.read(outcomes.JUDGED_REPORTS), "seq") == [r["seq"] for r in reports]
-
-
-def test_short_periods_replay_like_one_call_at_a_time_across_a_stop(store, stop_at_commit):
+def test_whole_life_cycles_equal_taking_one_call_at_a_time(store):
     jobs = [job(1, processor_id=5)]
     requests = [request(10), request(20, "retry"), move(30, "delete", 1, 2), request(40)]
     reports = [
@@ -123,46 +108,13 @@ def test_short_periods_replay_like_one_call_at_a_time_across_a_stop(store, stop_
         report(8, 3, "finished", 99),
     ]
     stock(store, {LEDGER: jobs, WORK_CATALOG: SCENES})
-    calls = frame(REQUESTS, requests), frame(REPORTS, reports)
-    with stop_at_commit(3):
-        replay_calls(store, *calls, timedelta(seconds=1))
-    version = replay_calls(store, *calls, timedelta(seconds=1))
-    assert_replayed_like_one_by_one(version, jobs, requests, reports)
+    for call in requests:
+        apply(store, *(earlier for earlier in reports if earlier["ts"] < call["ts"]))
+        dispatch.serve_requests(store, frame(REQUESTS, [call]))
+    version, expected = apply(store, *reports), OneByOne(jobs, SCENES)
+    expected.take(requests, reports)
+    assert values(version.read(LEDGER)) == expected.rows()
+    assert values(version.read(LOG), "job_id", "ts", "message") == sorted(expected.lines)
+    assert values(version.read(outcomes.JUDGED_REPORTS), "seq") == [r["seq"] for r in reports]
     # The deleted job's scene is free again, but its id is not.
     assert values(version.read(LEDGER), "id", "src_product_id") == [(1, 1), (3, 2)]
-
-
-def test_one_long_period_keeps_each_jobs_calls_in_order(store):
-    jobs = [job(1, "failed"), job(2, action="delete", processor_id=2), job(3, processor_id=2)]
-    requests = [request(10), request(20, "retry"), move(30, "update", 2, 3)]
-    reports = [
-        report(1, 1, "finished", 15),
-        report(2, 1, "skipped", 22),
-        report(3, 2, "finished", 12, processor_id=2),
-        report(4, 3, "finished", 31, processor_id=2),
-        report(5, 3, "failed", 32, processor_id=3),
-        report(6, 4, "finished", 11),
-    ]
-    stock(store, {LEDGER: jobs, WORK_CATALOG: SCENES})
-    version = replay_calls(store, frame(REQUESTS, requests), frame(REPORTS, reports), timedelta(1))
-    assert_replayed_like_one_by_one(version, jobs, requests, reports)
-
-
-def test_replaying_the_sample_feeds_accounts_for_every_call(spark, samples):
-    store = trial_store(spark, str(samples / "sf0.01"))
-    first = store.latest()
-    requests, reports = first.read(REQUESTS), first.read(REPORTS)
-    version = replay_calls(store, requests, reports, timedelta(hours=3))
-    ledger, new_lines = version.read(LEDGER), version.read(LOG).exceptAll(first.read(LOG))
-    require_valid_ledger(ledger)
-    assert values(version.read(ANSWERS), "request_id") == values(requests.distinct(), "request_id")
-    assert values(version.read(outcomes.JUDGED_REPORTS), "seq") == values(reports.distinct(), "seq")
-    changed = ledger.exceptAll(first.read(LEDGER))
-    assert changed.count() > 400
-    assert ledger_log_audit(changed, new_lines).isEmpty()
-    assert replay_calls(store, requests, reports, timedelta(hours=3)).number == version.number
-
-
-def test_a_period_must_have_a_length(store):
-    with pytest.raises(ValueError):
-        replay_calls(store, frame(REQUESTS, []), frame(REPORTS, []), timedelta(0))

@@ -14,6 +14,7 @@ from tests.build import POWER_ON, address, at, frame, job, line, location, value
 
 TILES = {1: "33VVH", 2: "33VVH", 3: "34VCK", 4: "35VLJ"}
 SCENES = [location(number, address(tile)) for number, tile in TILES.items()]
+SCENES += [location(5, address(time="20230101T000000")), location(6, address())]
 PRODUCT = "s3:" + address().replace(".stac.json", ".SAFE")
 
 
@@ -63,6 +64,8 @@ def test_lookups_in_a_publication(state, store):
     assert [row.log_id for row in publish.published_log(store.latest(), 1).collect()] == [2, 1]
     points = publish.published_cloud_series(store.latest(), ["34VCK"])
     assert values(points, "log_id", "statistic", "cover_percent") == [(4, "dc", 1.0)]
+    workers = store.latest().read(publish.WORKERS_PAGE)
+    assert values(workers, "worker_rank", "worker_id") == [(1, "a"), (2, "")]
 
 
 def test_lookups_by_worker_and_product(state):
@@ -107,13 +110,14 @@ def test_sql_lookups_and_views(spark, state):
     sql_access.register(state)
     answers = {
         "SELECT * FROM status_counts()": [("failed", 2), ("finished", 1)],
-        "SELECT job_id FROM products_by_worker('a')": [(1,), (2,)],
+        "SELECT job_id, product_rank FROM products_by_worker('a')": [(1, 2), (2, 1)],
         "SELECT log_id FROM logs_by_job(1)": [(1,), (2,)],
         f"SELECT log_id FROM logs_by_product('{PRODUCT}')": [(1,), (2,), (3,)],
         "SELECT id, tile FROM free_scenes('T35V__')": [(4, "35VLJ")],
+        r"SELECT id, queue_position FROM free_scenes(r'\T3')": [(4, 3), (5, 2), (6, 1)],
         "SELECT length(product_of_job(3)), product_of_job(9), power_is_on()": [(60, None, True)],
         "SELECT total_execution_time FROM products_view WHERE job_id = 1": [("00:01",)],
-        "SELECT worker_id, total_jobs FROM workers_view": [("", 1), ("a", 2)],
+        "SELECT worker_id, total_jobs, worker_rank FROM workers_view": [("", 1, 2), ("a", 2, 1)],
         "SELECT tile, cc FROM cloud_skips_view": [("33VVH", 5.0), ("34VCK", None)],
     }
     assert {statement: values(spark.sql(statement)) for statement in answers} == answers

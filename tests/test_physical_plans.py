@@ -8,7 +8,9 @@ from scene_ledger.jobs.index import read_index
 from scene_ledger.plans.removal import plan_purge
 from scene_ledger.queries import defaults
 from scene_ledger.queries.registry import QUERIES
+from scene_ledger.sources import stored_table
 from scene_ledger.sources.folders import open_folder
+from scene_ledger.sources.tables import LINEAGE
 from tests.large import session_settings
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|SinglePartition|RoundRobin|Python"
@@ -53,7 +55,30 @@ def test_no_report_compares_all_pairs_or_gathers_all_rows(spark, folder, explain
 
 def test_edges_are_deleted_by_either_end_with_equi_joins(spark, folder, explain):
     removal = plan_purge(read_index(open_folder(spark, folder)), defaults.PRODUCT)
-    assert not re.findall(UNSCALABLE, explain(removal.affected_rows()))
+    assert not re.findall(UNSCALABLE, explain(removal[LINEAGE]))
+
+
+def test_a_removal_runs_each_join_once(spark, folder, explain, monkeypatch):
+    def noting(rows, *arguments, **aggregates):
+        written.append(rows)
+        return write(rows, *arguments, **aggregates)
+
+    written, write = [], stored_table.write_observed
+    monkeypatch.setattr(stored_table, "write_observed", noting)
+    QUERIES["purge_product"](spark, folder)
+    joins = (re.findall(r"\(\d+\) \w+Join", explain(rows)) for rows in written)
+    assert sum(map(len, joins)) == 3
+
+
+def test_tiles_are_chosen_before_any_join(spark, folder, explain):
+    steps = explain(QUERIES["cloud_series"](spark, folder)).split("\n\n")
+    (choice,) = (step for step in steps if defaults.FOCUS_TILES[0] in step)
+    assert re.search(r"Filter\s+Input \[2\]: \[id#\w+, uri_body#\w+\]", choice)
+
+
+def test_only_the_chosen_jobs_lines_are_aggregated(spark, folder, explain):
+    tree = explain(QUERIES["failed_products_summary"](spark, folder)).split("\n\n")[0]
+    assert re.search(r"HashAggregate.*\n.*LeftSemi", tree)
 
 
 @pytest.mark.parametrize("name", ["products_overview", "workers_overview", "stale_running_jobs"])
