@@ -30,6 +30,7 @@ def spread_join(
     how: str = "inner",
     sampled: DataFrame | None = None,
     with_copies: bool = False,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join as `rows.join(lookup, keys, how)`, spreading each hot key of `rows` over many tasks.
 
@@ -41,6 +42,7 @@ def spread_join(
         sampled: A table upstream of `rows` in which the hot keys are cheaper to find.
         with_copies: Set if `rows` may hold masses of identical rows. They are then told apart by
             their partition, which unlike a random number is the same when a task runs again.
+        salt_by: The columns that tell the rows of a key apart; all by default.
     """
     balanced = is_small(rows) or will_broadcast(lookup)
     hot = [] if balanced else hot_keys(rows if sampled is None else sampled, keys)
@@ -49,7 +51,7 @@ def spread_join(
 
     salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_TASK, MAX_SALTS)
     is_hot = hash_is_in(keys, hot)
-    identity = F.hash(*rows.columns, *([F.spark_partition_id()] if with_copies else []))
+    identity = F.hash(*salt_by or rows.columns, *([F.spark_partition_id()] if with_copies else []))
     own_salt = F.when(is_hot, F.pmod(identity, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, repeated = rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
