@@ -1,7 +1,9 @@
 """Rejecting short or repetitive documents, and those that are little more than their host's frame.
 
 Menus, footers and notices show by recurring across the documents of one host. Lines are normalised
-and hashed, and only these hashes are shuffled to count them.
+and hashed, and only these hashes are shuffled to count them. Each document is then given the list
+of its host's frequent lines, which is short however large the host is: lines that are in over 1
+percent of its texts cannot number more than those of 100 average texts.
 """
 
 from collections import Counter
@@ -14,17 +16,7 @@ from pyspark.sql import functions as F
 
 from scene_ledger.llm.batches import map_rows, per_row
 from scene_ledger.llm.checkpoints import checkpoint
-from scene_ledger.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    document_key,
-    text_bytes,
-    unused_name,
-    whole_text,
-    with_facts,
-    with_fields,
-    with_text,
-)
+from scene_ledger.llm.documents import text_bytes, unused_name, whole_text, with_fields, with_text
 from scene_ledger.llm.expressions import let
 from scene_ledger.operators.skew import spread_join
 
@@ -63,32 +55,36 @@ def judge_quality(
     A null text is measured as an empty one, and fails. Rows with a null host form a host of their
     own. Blank lines always stay. For other odd rows see `documents`.
     """
-    frequent = _frequent_lines(docs, host, max_documents, max_share)
-    returns = ", ".join(f"{name} long" for name in MEASURES)
-    measured = with_fields(docs, per_row(_measures, returns, text_bytes()))
-
-    n_words, lines = F.col("n_words"), F.coalesce(F.col("kept.lines"), F.array())
+    host_hash, frequent = unused_name(), unused_name()
+    lists = _frequent_lines(docs, host, max_documents, max_share).toDF(host_hash, frequent)
+    hosted = docs.withColumn(host_hash, F.xxhash64(host))
+    listed = spread_join(hosted, lists, [host_hash], "left", with_copies=True, salt_by=["text"])
+    returns = ", ".join(f"{name} long" for name in (*MEASURES, "n_words_left"))
+    figures = per_row(_figures, f"{returns}, kept array<int>", text_bytes(), F.col(frequent))
+    measured = with_fields(listed, figures).drop(host_hash, frequent)
+
+    # The lines to remove wait under the name of a result column, which no caller can lose.
+    n_words, left, lines = F.col("n_words"), F.col("n_words_left"), F.col("kept")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     failed = (n_words < MIN_WORDS) | repetitive
-    left = F.aggregate(lines["n_words"], n_words, lambda rest, gone: rest - gone)
     depleted = (left < min_words_left) | (left < min_share_left * n_words)
     verdict = F.struct(
         failed.alias("base_failed"),
         F.size(lines).cast("long").alias("n_frequent_lines"),
         left.alias("n_words_left"),
-        _without_lines(lines["number"]).alias("clean_text"),
+        _without_lines(lines).alias("clean_text"),
         (~failed & ~depleted).alias("kept"),
     )
-    return with_fields(with_facts(measured, frequent, "kept"), verdict)
+    return with_fields(measured, verdict)
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """Keep the rows that `judge_quality` keeps, with the same columns and the cleaned text."""
     row, clean = unused_name(), unused_name()
-    packed = docs.select("doc_id", "text", host, F.struct("*").alias(row))
+    packed = docs.select("text", host, F.struct(docs.drop("text")["*"]).alias(row))
     kept = judge_quality(packed, host, **limits).where("kept")
-    unpacked = kept.select(f"{row}.*", F.col("clean_text").alias(clean))
-    return with_text(unpacked, F.col(clean)).drop(clean)
+    unpacked = kept.select("text", f"{row}.*", F.col("clean_text").alias(clean))
+    return with_text(unpacked, F.col(clean)).to(docs.schema.toNullable())
 
 
 def _measures(body: bytes) -> tuple[int, ...]:
@@ -106,33 +102,41 @@ def _measures(body: bytes) -> tuple[int, ...]:
     )
 
 
-def _hashed_lines(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for *key, host, content, body in rows:
-        normal = body.decode(errors="replace").lower().encode().translate(_DIGITS_ALIKE)
-        lines = [
-            (xxhash.xxh3_64_intdigest(b" ".join(words)), number, len(words))
-            for number, words in enumerate(map(bytes.split, normal.split(b"\n")))
-            if words
-        ]
-        if lines:
-            yield *np.array(lines, np.uint64).view(np.int64).T, *key, host, content
+def _normal_lines(body: bytes) -> list[tuple[int, int, int]]:
+    """The hash, number and count of words of each line that has a word."""
+    normal = body.decode(errors="replace").lower().encode().translate(_DIGITS_ALIKE)
+    return [
+        (xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, number, len(words))
+        for number, words in enumerate(map(bytes.split, normal.split(b"\n")))
+        if words
+    ]
+
+
+def _figures(body: bytes, frequent: list[int] | None) -> tuple:
+    measures, wanted = _measures(body), set(frequent or ())
+    lines = _normal_lines(body) if wanted else []
+    gone = {number: n_words for line, number, n_words in lines if line in wanted}
+    return *measures, measures[0] - sum(gone.values()), list(gone)
+
+
+def _distinct_lines(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for host, content, body in rows:
+        yield list({line for line, _, _ in _normal_lines(body)}), host, content
 
 
 def _frequent_lines(docs: DataFrame, host: str, max_documents: int, max_share: float) -> DataFrame:
-    """Per `KEY` of a document that has some, its frequent `lines` as (number, n_words)."""
-    texts = docs.select(*document_key(), F.xxhash64(host), F.xxhash64("text"), text_bytes())
-    schema = f"line long, number int, n_words int, {KEY_SCHEMA}, host long, content long"
-    lines = checkpoint(map_rows(texts.toDF(*KEY, "host", "content", "body"), _hashed_lines, schema))
+    """Per hash of a host that has some, the hashes of its frequent lines."""
+    texts = docs.select(F.xxhash64(host), F.xxhash64("text"), text_bytes())
+    schema = "line long, host long, content long"
+    lines = checkpoint(map_rows(texts.toDF("host", "content", "body"), _distinct_lines, schema))
 
     holders = F.count_distinct("content")
     hosts = checkpoint(lines.groupBy("host").agg(holders.alias("n_texts")))
     counted = lines.groupBy("host", "line").agg(holders.alias("n_holders"))
     recurring = checkpoint(counted.where(F.col("n_holders") > max_documents))
     over_share = F.col("n_holders") > max_share * F.col("n_texts")
-    frequent = checkpoint(spread_join(recurring, hosts, ["host"]).where(over_share))
-
-    found = spread_join(lines, frequent, ["host", "line"], "semi").groupBy(*KEY)
-    return found.agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
+    frequent = spread_join(recurring, hosts, ["host"]).where(over_share)
+    return checkpoint(frequent.groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
 def _without_lines(numbers: Column) -> Column:
