@@ -49,11 +49,12 @@ def near_duplicate_classes(docs: DataFrame, **settings) -> DataFrame:
     its own. A class without any id gets a made-up one above 2**62. For other odd rows see
     `documents`.
     """
-    found = F.col("class_id.class_id")
+    # The own id is taken before the join, which then needs no text unless the caller does.
+    alone, found = docs.withColumn("class_id", document_key()[0]), F.col("is_first.class_id")
     result = F.struct(
-        F.coalesce(found, document_key()[0]).alias("class_id"), found.isNull().alias("is_first")
+        F.coalesce(found, "class_id").alias("class_id"), found.isNull().alias("is_first")
     )
-    return with_fields(with_facts(docs, later_copies(docs, **settings), "class_id"), result)
+    return with_fields(with_facts(alone, later_copies(docs, **settings), "is_first"), result)
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -94,11 +95,12 @@ def later_copies(
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     members = checkpoint(spread_join(entries, buckets.where("n > 1"), ["bucket"]).drop("bucket"))
-    wanted = texts.join(members, "node", "semi").select(*KEY, "node")
-    candidates = keyed.join(wanted, list(KEY)).dropDuplicates([*KEY, "node"])
+    nodes = members.groupBy("node").agg((F.max("n") > 2).alias("crowded"))
+    wanted = texts.select(*KEY, "node").join(nodes, "node")
+    candidates = keyed.join(wanted, list(KEY)).dropDuplicates(wanted.columns)
     bag = per_row(partial(_bag, SpanHasher(), shingle_words), "array<long>", F.col("body"))
-    bags = checkpoint(candidates.select("node", *KEY, bag.alias("bag")))
-    labels = _labels(members, bags.drop(*KEY), threshold)
+    bags = checkpoint(candidates.select(*wanted.columns, bag.alias("bag")))
+    labels = _labels(members, bags, threshold)
 
     own_key = F.struct(*KEY)
     leaders = labels.join(bags, "node").groupBy("label").agg(F.min(own_key).alias("leader"))
@@ -138,10 +140,11 @@ def _labels(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
     Args:
         members: Each `node` with the `pivot` and the size `n` of every bucket that it is in.
+        bags: Each of these nodes with its `bag`, and whether one of its buckets is `crowded`.
     """
     crowded = members.where("n > 2").groupBy("node").agg(F.min("pivot").alias("pivot"))
     pairs = crowded.union(members.where("n = 2").select("node", "pivot")).where("node != pivot")
-    waiting = _by_rare_shingles(bags.join(crowded, "node", "semi"), threshold)
+    waiting = _by_rare_shingles(bags.where("crowded"), threshold)
     labels = pairs.toDF("node", "label").limit(0)
     for seed, draws in enumerate(chain(_FIRST_DRAWS, repeat(_LATER_DRAWS))):
         labelled = waiting.join(labels, "node", "left")
@@ -153,7 +156,8 @@ def _labels(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
         )
         if seen["pairs"] or not seed:
             pairs = pairs.union(paired.select("node", F.explode("partners")))
-            links, linked = checkpoint_counted(_similar(pairs, bags, threshold))
+            needed = _named_in(pairs, bags) if seed else bags
+            links, linked = checkpoint_counted(_similar(pairs, needed, threshold))
             labels = connected_labels(links.union(labels)) if linked else labels
         if not seen["waiting"]:
             return labels
@@ -212,9 +216,16 @@ def _with_partners(members: DataFrame, is_drawn: Column, threshold: float) -> Da
     return hopeful.select("group", "size", node, weight, sharable, "is_pivot", partners)
 
 
+def _named_in(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """Later passes concern few texts. Once written, those are picked out without a shuffle."""
+    named = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    return bags.join(checkpoint(named), "node", "semi")
+
+
 def _similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs of `node` and `pivot` whose multisets reach the threshold."""
-    ours, theirs = pairs.distinct().join(bags, "node"), bags.toDF("pivot", "pivot_bag")
+    ours = pairs.distinct().join(bags.select("node", "bag"), "node")
+    theirs = bags.selectExpr("node AS pivot", "bag AS pivot_bag")
     overlap = F.size(F.array_intersect("bag", "pivot_bag"))
     both = with_parsed(spread_join(ours, theirs, ["pivot"], sampled=pairs), overlap=overlap)
     similarity = _jaccard(F.col("overlap"), F.size("bag"), F.size("pivot_bag"))
