@@ -39,6 +39,7 @@ from scene_ledger.operators.skew import spread_join
 
 # The pivots that a group draws in the first passes, and in every later one.
 _FIRST_DRAWS, _LATER_DRAWS = (0, 64), 4096
+_MEMBERS_PER_SALT = 256
 _NUMBERS_AT_A_TIME = 1 << 14
 
 
@@ -194,15 +195,19 @@ def _with_partners(members: DataFrame, is_drawn: Column, threshold: float) -> Da
     label = F.coalesce("label", "node")
     described = F.struct((weight - sharable).alias("rarer"), node, weight, label.alias("label"))
     pivots = F.array_union(F.array(F.min(described)), F.collect_list(F.when(is_drawn, described)))
-    groups = members.groupBy("group").agg(
+    salts = F.ceil(F.col("size") / _MEMBERS_PER_SALT)
+    groups = members.groupBy("group", salts.alias("salts")).agg(
         F.count("*").alias("size"),
         F.min("weight").alias("lightest"),
         pivots.alias("pivots"),
         (F.min(label) != F.max(label)).alias("mixed"),
     )
     is_pivot = F.array_contains("pivots.node", node).alias("is_pivot")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     hopeful = (
-        spread_join(members.drop("size"), groups.where("mixed"), ["group"])
+        members.withColumn("salt", F.pmod(F.hash("node"), salts))
+        .drop("size")
+        .join(groups.where("mixed").withColumn("salt", every_salt), ["group", "salt"])
         .where(_jaccard(sharable, weight, F.greatest("lightest", sharable)) >= threshold)
         .select("*", is_pivot)
     )
