@@ -9,7 +9,6 @@ percent of its texts cannot number more than those of 100 average texts.
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def judge_quality(
     figures = per_row(_figures, f"{returns}, kept array<int>", text_bytes(), F.col(frequent))
     measured = with_fields(listed, figures).drop(host_hash, frequent)
 
-    # The lines to remove wait under the name of a result column, which no caller can lose.
+    # Until the verdict replaces them, `kept` holds the numbers of the lines to remove.
     n_words, left, lines = F.col("n_words"), F.col("n_words_left"), F.col("kept")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     failed = (n_words < MIN_WORDS) | repetitive

@@ -61,7 +61,9 @@ repeats AS (
 lines AS (
     SELECT *, regexp_extract_all(
         translate(lower(line), '123456789', '000000000'), '[^\x20\x09-\x0D]+') AS normal
-    FROM (SELECT doc_id, source, md5(body) AS content, unnest(split(body, chr(10))) AS line FROM texts)
+    FROM (
+        SELECT doc_id, source, md5(body) AS content, unnest(split(body, chr(10))) AS line
+        FROM texts)
     WHERE len(normal) > 0
 ),
 judged AS (

@@ -75,7 +75,8 @@ def test_patterns_fit_whether_or_not_they_have_a_sure_token(spark):
         "http://tie.organic/": (None, "unknown"),
         "http://a.org/" + "z" * 100_000: (None, "unknown"),
     }
-    judged = filter_urls(pages(spark, list(cases)), spark.createDataFrame(rules, RULE_SCHEMA), "unknown")
+    rules = spark.createDataFrame(rules, RULE_SCHEMA)
+    judged = filter_urls(pages(spark, list(cases)), rules, "unknown")
     assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == cases
 
 
@@ -90,7 +91,8 @@ def test_rules_are_filed_under_their_rarest_token(spark, monkeypatch):
 def test_frequent_lines_go_per_host_and_depleted_documents_with_them(spark):
     footer, copied = prose(1000, 60), prose(2000, 60)
     rows = [("a", f"Page {n}\n{prose(n, 60)}\n\n{footer}") for n in range(4)]
-    rows += [("a", f"{prose(9, 10)}\n{footer.replace('a', 'A')}"), ("b", footer), *[("b", copied)] * 9]
+    rows += [("a", f"{prose(9, 10)}\n{footer.replace('a', 'A')}"), ("b", footer)]
+    rows += [("b", copied)] * 9
     found = by_id(judge_quality(hosted(spark, rows)))
     assert [found[n].clean_text for n in range(4)] == [f"{prose(n, 60)}\n" for n in range(4)]
     assert [doc_id for doc_id, row in found.items() if not row.kept] == [4]

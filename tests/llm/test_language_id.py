@@ -64,7 +64,8 @@ def test_the_sample_is_bounded_and_has_every_language(spark):
 
 
 def test_without_labels_nothing_is_determined(spark):
-    found = identify_languages(documents(spark, [(1, "text")]), train_languages(labelled(spark, [])))
+    model = train_languages(labelled(spark, []))
+    found = identify_languages(documents(spark, [(1, "text")]), model)
     assert found.first()[2:] == ("und", 0.0)
 
 

@@ -31,9 +31,9 @@ ROWS = [
     (None, None, None, None),
     (2, "", "de", "b"),
 ]
-CLASHING = """id tie body offset copied words start size node label bucket content line token address
+CLASHING = """id tie body offset copied words start size node label bucket content line token
     count _salt Kept class_id is_first matches contaminated secrets n_words clean_text removed_spans
-    kept_text token_ids n_tokens lang_pred score host rule verdict with.dot""".split()
+    kept_text token_ids n_tokens lang_pred score address host rule verdict with.dot""".split()
 
 
 def judged_urls(docs):

@@ -18,7 +18,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     items = spark.createDataFrame([(0, item)], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    result = decode_pieces(corpus_pipeline.run(spark, str(tmp_path)), default_piece_model()).collect()
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    result = decode_pieces(encoded, default_piece_model()).collect()
     expected = {0: bodies[0], 4: f"{bodies[2]} [SECRET] end", 5: bodies[3]}
     assert {row.doc_id: row.decoded_text for row in result} == expected
     assert all(row.text == row.decoded_text and row.n_chars == len(row.text) for row in result)

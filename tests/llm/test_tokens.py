@@ -84,13 +84,15 @@ def test_other_files_are_refused(model_file):
 
 
 def test_odd_and_long_texts_come_back(spark, original):
-    texts, model = [None, prose(0, 200_000), "x" * 100_000, *ODD_TEXTS], queries.default_piece_model()
+    texts = [None, prose(0, 200_000), "x" * 100_000, *ODD_TEXTS]
+    model = queries.default_piece_model()
     encoded = encode_pieces(documents(spark, list(enumerate(texts))), model)
     for row in decode_pieces(encoded, model).collect():
         text = row.text or ""
         assert row.token_ids == original.encode(text)
         assert row.decoded_text == text.replace("▁", " ")
-        assert (row.n_tokens, row.parity, row.round_trip) == (len(row.token_ids), True, "▁" not in text)
+        assert row.n_tokens == len(row.token_ids)
+        assert (row.parity, row.round_trip) == (True, "▁" not in text)
 
 
 def test_decoding_skips_nulls_and_marks(spark, original):
@@ -119,7 +121,8 @@ def test_the_histogram_answers_every_limit_and_quantile(spark):
     histogram = length_histogram(spark.createDataFrame(rows, "n_tokens long"))
     for row in histogram.collect():
         longer = [length for length in lengths if length >= row.n_tokens]
-        assert row[1:6] == (lengths.count(row.n_tokens), len(longer), sum(longer), 200, sum(lengths))
+        assert row[1:4] == (lengths.count(row.n_tokens), len(longer), sum(longer))
+        assert (row.total_docs, row.total_tokens) == (200, sum(lengths))
 
     limits, shares = [0, 1, 7, 4096, 5000, 2 * 10**9], [0, 0.25, 0.5, 0.99, 1]
     assert sorted(truncated_totals(histogram, limits).collect()) == [
