@@ -22,12 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def last_change(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds; 0 for a folder, a pattern or no file."""
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """When a file was last written, and its size; None for a folder, a pattern or no file."""
     file_system, located = _locate(spark, path)
     if not file_system.isFile(located):
-        return 0
-    return file_system.getFileStatus(located).getModificationTime()
+        return None
+    status = file_system.getFileStatus(located)
+    return status.getModificationTime(), status.getLen()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

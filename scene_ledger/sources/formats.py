@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scene_ledger.errors import InputError
-from scene_ledger.runtime.files import last_change
+from scene_ledger.runtime.files import file_stamp
 from scene_ledger.sources.tables import Table
 
 PARQUET = "parquet"
@@ -77,12 +77,12 @@ def _options(file_format: str) -> dict[str, str]:
 
 def _column_types(spark: SparkSession, path: str) -> dict[str, str]:
     """Reading a schema takes a job, so that of a file is remembered until the file changes."""
-    changed = last_change(spark, path)
-    return _types_as_of(spark, path, changed) if changed else dict(spark.read.parquet(path).dtypes)
+    stamp = file_stamp(spark, path)
+    return _types_as_of(spark, path, stamp) if stamp else dict(spark.read.parquet(path).dtypes)
 
 
 @lru_cache(maxsize=256)
-def _types_as_of(spark: SparkSession, path: str, changed: int) -> dict[str, str]:
+def _types_as_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> dict[str, str]:
     return dict(spark.read.parquet(path).dtypes)
 
 
