@@ -49,8 +49,7 @@ def spread_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salts = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_TASK, MAX_SALTS)
-    is_hot = hash_is_in(keys, hot)
+    salts, is_hot = _salt_count(rows), hash_is_in(keys, hot)
     identity = F.hash(*salt_by or rows.columns, *([F.spark_partition_id()] if with_copies else []))
     own_salt = F.when(is_hot, F.pmod(identity, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -58,6 +57,21 @@ def spread_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def lazy_spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """An inner `spread_join` for views, which runs no job before it is read.
+
+    Without a sample every key is salted. A second scan of the rows finds the salts that each key
+    has, and its partners are repeated for just those, so a rare key stays rare.
+    """
+    if is_small(rows) or will_broadcast(lookup):
+        return rows.join(lookup, list(keys))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*salt_by), F.lit(_salt_count(rows))))
+    repeated = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
+    return salted.join(repeated, [*keys, _SALT]).drop(_SALT)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent key values, a few per shuffle task, judged from a sample.
 
@@ -74,3 +88,7 @@ def hash_is_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether the `xxhash64` of the key columns is one of the values, of which there are some."""
     listed = ", ".join(f"{value}L" for value in sorted(hashes))
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession) * SALTS_PER_TASK, MAX_SALTS)

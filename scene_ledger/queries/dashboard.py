@@ -32,10 +32,17 @@ JOBS_BY_BASELINE = """
     GROUP BY baseline, status
 """
 
-WORKERS_WITH_PRODUCTS = """
+# Adaptive execution cannot split the right side of a left join, so a busy worker's jobs are salted.
+WORKERS_WITH_PRODUCTS = f"""
+    WITH products AS (
+        SELECT *, pmod(hash(job_id), {sql_access.SALTS}) AS salt FROM worker_products_view
+    ), salts AS (
+        SELECT DISTINCT worker_id, pmod(hash(job.id), {sql_access.SALTS}) AS salt
+        FROM process_executions job SEMI JOIN dataset_location scene ON scene.id = src_product_id
+    )
     SELECT worker_id, worker_rank, last_seen,
            coalesce(product_rank, 0) AS product_rank, job_id, status, l1c_source
-    FROM workers_view LEFT JOIN worker_products_view USING (worker_id)
+    FROM workers_view LEFT JOIN salts USING (worker_id) LEFT JOIN products USING (worker_id, salt)
 """
 
 QUEUE_BY_TILE = """

@@ -1,7 +1,6 @@
 """Data, water, snow and cloud cover, as workers log it when they screen a scene."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from scene_ledger.operators.scene_rows import (
     with_tile,
     with_tile_and_time,
 )
-from scene_ledger.operators.skew import spread_join
+from scene_ledger.operators.skew import lazy_spread_join, spread_join
 
 ALL_TILES = "all"
 
@@ -34,17 +33,19 @@ def job_scenes(ledger: DataFrame, work: DataFrame) -> DataFrame:
 
 
 def cloud_skips(
-    log: DataFrame, ledger: DataFrame, work: DataFrame, salted: bool = True
+    log: DataFrame, ledger: DataFrame, work: DataFrame, lazy: bool = False
 ) -> DataFrame:
     """The cover figures of every skip message, with its scene's tile and time.
 
     Args:
-        salted: Whether to sample the log for runaway jobs now. For a view that may never be
-            read, leave them to adaptive execution instead.
+        lazy: Set for a view that may never be read. The lines of runaway jobs are then spread
+            by a second scan when it is, instead of by a sample taken now.
     """
     lines = cover_lines(log.where(is_skip_message("message"))).drop("ts")
-    join = partial(spread_join, lines, sampled=log) if salted else lines.join
-    placed = join(job_scenes(ledger, work), ["job_id"])
+    if lazy:
+        placed = lazy_spread_join(lines, job_scenes(ledger, work), ["job_id"], ["log_id"])
+    else:
+        placed = spread_join(lines, job_scenes(ledger, work), ["job_id"], sampled=log)
     return with_tile_and_time(placed).select("log_id", "job_id", *COVER_FIGURES, "acquired", "tile")
 
 

@@ -11,6 +11,9 @@ from scene_ledger.reports import clouds, dashboard
 from scene_ledger.sources.store import Version
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG, Table
 
+# SQL text cannot sample for hot keys, so its joins deal every key over this many salts.
+SALTS = 256
+
 
 def _field(pattern: str) -> str:
     return f"nullif(regexp_extract(address, r'{rightmost(pattern)}', 1), '')"
@@ -86,12 +89,14 @@ LOOKUPS = {
         FROM worker_products_view WHERE worker_id = worker""",
     "logs_by_job(job BIGINT) RETURNS TABLE": """
         SELECT id AS log_id, ts, message FROM whole_log WHERE job_id = job""",
-    "logs_by_product(src_uri STRING) RETURNS TABLE": """
+    "logs_by_product(src_uri STRING) RETURNS TABLE": f"""
         SELECT line.id AS log_id, job_id, ts, message
         FROM whole_log line
-        JOIN process_executions job ON job.id = line.job_id
-        JOIN dataset_location scene ON scene.id = job.src_product_id
-        WHERE product_uri(uri_body) = src_uri""",
+        JOIN (
+            SELECT job.id, explode(sequence(0, {SALTS - 1})) AS salt
+            FROM process_executions job JOIN dataset_location scene ON scene.id = job.src_product_id
+            WHERE product_uri(uri_body) = src_uri
+        ) job ON job.id = line.job_id AND salt = pmod(hash(line.id), {SALTS})""",
     "free_scenes(pattern STRING) RETURNS TABLE": _numbered(
         f"""
         SELECT id, scene_tile(uri_body) AS tile, scene_acquired(uri_body) AS acquired,
@@ -129,7 +134,7 @@ def register(version: Version) -> None:
         "whole_log": log.union(version.read(ARCHIVED_LOG)),
         "products_view": dashboard.products_overview(ledger, tables[CATALOG], times),
         "worker_totals": dashboard.workers_overview(ledger, times),
-        "cloud_skips_view": clouds.cloud_skips(log, ledger, tables[WORK_CATALOG], salted=False),
+        "cloud_skips_view": clouds.cloud_skips(log, ledger, tables[WORK_CATALOG], lazy=True),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

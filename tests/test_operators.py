@@ -12,7 +12,7 @@ from scene_ledger.operators import ordering, quantiles
 from scene_ledger.operators.allocation import share_out
 from scene_ledger.operators.patterns import match_patterns
 from scene_ledger.operators.ranges import least_within
-from scene_ledger.operators.skew import hot_keys, spread_join
+from scene_ledger.operators.skew import hot_keys, lazy_spread_join, spread_join
 from tests.awkward import ADDRESSES, TIMES
 from tests.build import frame, scene_name, values
 from tests.large import session_settings
@@ -89,6 +89,19 @@ def test_spread_join_spreads_a_hot_key(spark, skewed, plain_shuffles):
     assert largest_share(copies, F.lit(True)) < 0.4
 
 
+def test_lazy_spread_join_spreads_a_hot_key(spark, skewed, plain_shuffles):
+    lookup = spark.range(-1, 1001).toDF("key")
+    assert largest_share(lazy_spread_join(skewed, lookup, ["key"], ["id"]), F.lit(True)) < 0.3
+
+
+def test_lazy_spread_join_equals_a_plain_join(spark, as_if_large):
+    keys = ["a", None, "x"] * 30 + ["b"]
+    rows = frame("key string, id long", [(key, i % 9 or None) for i, key in enumerate(keys)])
+    lookup = frame("key string, found long", [("a", 1), ("a", 1), ("b", 3), (None, 4), ("z", 5)])
+    found = lazy_spread_join(rows, lookup, ["key"], ["id"])
+    assert values(found) == values(rows.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     frequent = [(key, i % 9) for i, key in enumerate(["a", None, "x"] * 30)]

@@ -1,5 +1,7 @@
 """Filters and lookups of the dashboard's pages, from Python and from SQL."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -11,6 +13,7 @@ from scene_ledger.sources.folders import open_folder
 from scene_ledger.sources.tables import CATALOG, LEDGER, LOG, SETTINGS, WORK_CATALOG
 from tests.awkward import ADDRESSES
 from tests.build import POWER_ON, address, at, frame, job, line, location, values, write_folder
+from tests.large import session_settings
 
 TILES = {1: "33VVH", 2: "33VVH", 3: "34VCK", 4: "35VLJ"}
 SCENES = [location(number, address(tile)) for number, tile in TILES.items()]
@@ -105,6 +108,15 @@ def test_sql_parsers_equal_the_column_functions(spark):
     assert values(from_sql) == values(from_columns)
 
 
+def test_the_view_of_skips_is_salted_on_large_data(spark, state, as_if_large, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sql_access.register(state)
+        skips = spark.sql("SELECT tile, cc FROM cloud_skips_view")
+        skips.explain()
+        assert re.search(r"hashpartitioning\(job_id#\w+, _salt", capsys.readouterr().out)
+        assert values(skips) == [("33VVH", 5.0), ("34VCK", None)]
+
+
 def test_sql_lookups_and_views(spark, state):
     sql_access.register(state)
     sql_access.register(state)
