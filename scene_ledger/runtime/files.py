@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """When a file was last written, and its size; None for a folder, a pattern or no file."""
     file_system, located = _locate(spark, path)

@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scene_ledger.errors import InputError
-from scene_ledger.runtime.files import OwnFolder
+from scene_ledger.runtime.files import OwnFolder, make_folder
 from scene_ledger.runtime.scratch import shared_folder
 from scene_ledger.runtime.threads import concurrently
 from scene_ledger.sources.store import Store, Version
+from scene_ledger.sources.tables import Table
 from scene_ledger.streaming.runner import StreamJob
 
 # Short row groups let a batch spread over all tasks even if it consists of few files.
 _FEED_LAYOUT = {"parquet.block.row.count.limit": "100000"}
+_DELIVERY = "delivery"
 
 
 def backfill(store: Store, job: StreamJob, *archives: DataFrame, batches: int = 3) -> Version:
@@ -31,32 +33,35 @@ def backfill(store: Store, job: StreamJob, *archives: DataFrame, batches: int =
         if job.last_batch(version) is not None:
             raise InputError(f"{job.name} has run in {store.root}, and would count rows twice")
         depot = OwnFolder(store.spark, shared_folder(store.spark), "feed")
-        folders = [f"{depot.path}/{number}" for number in range(batches)]
-        _write_deliveries(job, archives, folders)
-        version = store.update(lambda latest: latest.mark(pending, folders))
+        writes = (
+            partial(_write_deliveries, archive, table, depot.path, batches)
+            for archive, table in zip(archives, job.feeds, strict=True)
+        )
+        folders_by_feed = concurrently(store.spark, writes)
+        version = store.update(lambda latest: latest.mark(pending, folders_by_feed))
     if not version.marks[pending]:
         return version
-    for folder in version.marks[pending]:
-        job.drain(store, *(f"{folder}/{table.name}" for table in job.feeds))
+    for folders in zip(*version.marks[pending]):
+        job.drain(store, *folders)
     version = store.update(lambda latest: latest.mark(pending, []))
     if depot:
         depot.remove()
     return version
 
 
-def _write_deliveries(job: StreamJob, archives: Sequence[DataFrame], folders: list[str]) -> None:
-    writes = (
-        partial(rows.write.options(**_FEED_LAYOUT).parquet, f"{folder}/{table.name}")
-        for table, archive in zip(job.feeds, archives, strict=True)
-        for folder, rows in zip(folders, _even_ranges(archive, table.key[0], len(folders)))
-    )
-    concurrently(archives[0].sparkSession, writes)
+def _write_deliveries(archive: DataFrame, table: Table, depot: str, count: int) -> list[str]:
+    """Write all deliveries of a feed in one pass; return their folders, even the empty ones."""
+    path = f"{depot}/{table.name}"
+    numbered = archive.withColumn(_DELIVERY, _even_range(archive, table.key[0], count))
+    numbered.write.options(**_FEED_LAYOUT).partitionBy(_DELIVERY).parquet(path)
+    folders = [f"{path}/{_DELIVERY}={number}" for number in range(count)]
+    for folder in folders:
+        make_folder(archive.sparkSession, folder)
+    return folders
 
 
-def _even_ranges(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
-    """All rows, in consecutive ranges of the key that are about equally full; nulls go first."""
+def _even_range(rows: DataFrame, key: str, count: int) -> Column:
+    """The number of a row's range of the key. All are about equally full; nulls go first."""
     shares = [index / count for index in range(count)]
-    cuts = (rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or [0] * count)[1:]
-    lower = [F.lit(True), *(F.col(key) > cut for cut in cuts)]
-    upper = [*(F.isnull(key) | (F.col(key) <= cut) for cut in cuts), F.lit(True)]
-    return [rows.where(above & below) for above, below in zip(lower, upper)]
+    cuts = (rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or [])[1:]
+    return sum((F.when(F.col(key) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

@@ -71,6 +71,13 @@ def test_a_stopped_backfill_resumes_and_the_live_feed_carries_on(store, tmp_path
     assert values(progress, "line_count", "execution_seconds", "last_message") == [(7, 9, "live")]
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_a_backfill_may_have_one_delivery_or_empty_ones(store, batches):
+    archive = frame(LOG, [line(number, 1, "archived", number) for number in range(2)])
+    finished = backfill(store, log.PROGRESS_STREAM, archive, batches=batches)
+    assert values(log.job_progress(finished), "line_count") == [2]
+
+
 def test_a_job_that_has_run_cannot_be_backfilled(store, tmp_path):
     lines = [line(1, 1, "live")]
     log.PROGRESS_STREAM.drain(store, deliver(tmp_path / "feed", LOG, lines))
