@@ -86,8 +86,9 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _spaced_words() -> Column:
-    """The runs of letters in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(whole_text()), r"\P{L}{2,}|[^\p{L} ]", " "))
+    """The runs of letters, with their accents and vowel signs, in lower case and a space apart."""
+    gap = r"[^\p{L}\p{M}](?:\P{L}+|(?<! ))"
+    return F.trim(F.regexp_replace(F.lower(F.concat(F.lit(" "), whole_text())), gap, " "))
 
 
 def _sample(labelled: DataFrame, max_chars: int) -> DataFrame:

@@ -56,6 +56,16 @@ def test_scores_equal_word_first_backoff(spark):
     assert [lang for lang, _ in found[:3]] == ["en", "de", "ru"]
 
 
+def test_accents_and_vowel_signs_stay_in_their_words(spark):
+    acute = "\N{COMBINING ACUTE ACCENT}"
+    model = train_languages(labelled(spark, [("hi", "हिन्दी, भाषा"), ("fr", f"e{acute}te{acute}")]))
+    words = {row.feature for row in model.where("gram_size = 0").collect()}
+    assert words == {"हिन्दी", "भाषा", f"e{acute}te{acute}"}
+    docs = documents(spark, [(1, "भाषा"), (2, f"{acute} 1{acute}")])
+    found = by_id(identify_languages(docs, model))
+    assert (found[1].lang_pred, found[2].lang_pred) == ("hi", "und")
+
+
 def test_the_sample_is_bounded_and_has_every_language(spark):
     rows = [("big", prose(seed, 10)) for seed in range(500)] + [("long", prose(0, 2000))]
     model = train_languages(labelled(spark, rows), max_training_chars=2000)
