@@ -4,15 +4,20 @@ Each stage takes a session, what the stage before it kept, and the data folder.
 return the columns that they were given. Odd rows are treated as `scene_ledger.llm.documents` says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scene_ledger.llm.checkpoints import checkpoint
 from scene_ledger.llm.decontamination import drop_contaminated
 from scene_ledger.llm.near_dedup import drop_near_duplicates
 from scene_ledger.llm.quality_rules import drop_low_quality
 from scene_ledger.llm.queries import default_piece_model, read_corpus_table
 from scene_ledger.llm.secret_scan import mask_secrets
 from scene_ledger.llm.sentence_pieces import encode_pieces
+from scene_ledger.llm.stages import run_stages
+from scene_ledger.runtime.scratch import new_folder
+from scene_ledger.session import get_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +56,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the folder's `documents`, writing each result to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    *_, last = run_stages(spark, STAGES, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(last.path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print how many rows each kept and where they lie."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="gets each stage's result; stages found there are skipped")
+    args = parser.parse_args(arguments)
+    for name, receipt in run_stages(get_session(), STAGES, args.folder, args.output).items():
+        print(name, receipt.rows, receipt.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,25 +1,36 @@
 """Intermediate tables for jobs whose shuffles are as large as the corpus."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scene_ledger.runtime.scratch import materialize_observed
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Write the rows to the shared folder; return them as read back, with the aggregates' values.
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of the block's writes at once, not at some garbage collection.
 
-    Nothing can need the shuffles behind a written table again, so Spark is asked to free them at
-    once rather than at some later garbage collection.
+    Nothing can need the shuffles behind a written table again. Where blocks overlap, as in threads,
+    only the one that switched the setting on switches it off, so it never stays on.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    was_off = spark.conf.get(_FREE_SHUFFLES).lower() == "false"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize_observed(rows, **aggregates)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
+
+
+def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Write the rows to the shared folder; return them as read back, with the aggregates."""
+    with shuffles_freed(rows.sparkSession):
+        return materialize_observed(rows, **aggregates)
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
