@@ -9,16 +9,14 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from scene_ledger.sources.tables import INPUT_TABLES
-
 QUERIES_AT_A_TIME = 5
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
