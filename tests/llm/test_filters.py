@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from scene_ledger.llm import queries, reference_sql, url_filter
-from scene_ledger.llm.quality_rules import judge_quality
+from scene_ledger.llm.quality_rules import drop_low_quality, judge_quality
 from scene_ledger.llm.url_filter import RULE_SCHEMA, filter_urls
 from tests.llm.corpus import by_id, prose
 
@@ -98,3 +98,10 @@ def test_frequent_lines_go_per_host_and_depleted_documents_with_them(spark):
     assert [doc_id for doc_id, row in found.items() if not row.kept] == [4]
     assert not found[4].base_failed
     assert all(found[n].clean_text == found[n].text for n in range(5, len(rows)))
+
+
+def test_dropping_measures_each_text_once(spark, capsys):
+    kept = drop_low_quality(hosted(spark, [("a", prose(0, 60)), ("a", "too short"), ("a", None)]))
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert kept.collect() == [(0, "a", prose(0, 60))]

@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import weakref
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from scene_ledger.llm import queries
+from scene_ledger.llm import queries, sentence_pieces
 from scene_ledger.llm.piece_model import PieceModel
 from scene_ledger.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from scene_ledger.llm.token_counts import length_histogram, length_quantiles, truncated_totals
@@ -95,6 +96,19 @@ def test_odd_and_long_texts_come_back(spark, original):
         assert (row.parity, row.round_trip) == (True, "▁" not in text)
 
 
+def test_memory_is_given_back_after_each_batch_and_once_the_codec_is_gone(spark, monkeypatch):
+    def unchanged(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+        codecs.add(codec)
+        return texts
+
+    codecs, alive, batches = weakref.WeakSet(), [], [pa.array(["a"]), pa.array(["b"])]
+    monkeypatch.setattr(sentence_pieces, "release_freed_memory", lambda: alive.append(len(codecs)))
+    model = queries.default_piece_model()
+    task = sentence_pieces._with_codec(spark.range(0), model, unchanged, "string").func
+    assert list(task(iter(batches))) == batches
+    assert alive == [1, 1, 0]
+
+
 def test_decoding_skips_nulls_and_marks(spark, original):
     ids = [original.bos_id(), None, *original.encode("two words"), original.eos_id()]
     rows = spark.createDataFrame([(ids,), (None,)], "token_ids array<int>")
