@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scene_ledger.llm import queries
+from scene_ledger.llm import queries, suffix_dedup
+from scene_ledger.llm.batches import SLICE_BYTES
 from scene_ledger.llm.substring_dedup import ReferenceBlock, remove_repeated_words
 from scene_ledger.llm.suffix_array import shared_lengths, suffix_array
 from scene_ledger.llm.suffix_dedup import remove_repeated_bytes
@@ -119,6 +120,42 @@ def test_repeated_bytes_go_however_anchors_are_split(spark, size, max_passages):
         assert np.ravel(found[doc_id].removed_spans).tolist() == run_bounds(removed[doc_id])
 
 
+def test_texts_and_passages_cross_into_python_in_small_batches(spark, monkeypatch):
+    text = prose(0, 5000)
+    docs = documents(spark, [(doc_id, text) for doc_id in range(3 * SLICE_BYTES // len(text))])
+    oversized, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def watched(batches):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 2 * SLICE_BYTES))
+            yield batch
+
+    def map_watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: watched(function(watched(batches))), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_watched)
+    found = remove_repeated_bytes(docs.coalesce(1)).select("removed_spans", "kept_bytes")
+    assert found.distinct().collect() == [([(0, len(text.encode()))], b"")]
+    assert oversized.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_only_texts_that_stay_in_part_are_sent_to_be_cut(spark, monkeypatch):
+    copied, own, whole = prose(0, 200), "#" + prose(1, 200), prose(2, 200)
+    rows = list(enumerate([copied, copied + own, whole, "short", None]))
+    sent, cut = spark.sparkContext.accumulator(0), suffix_dedup._without_repeats
+
+    def cut_counted(*inputs):
+        sent.add(sum(len(value) for value in inputs if isinstance(value, bytes)))
+        return cut(*inputs)
+
+    monkeypatch.setattr(suffix_dedup, "_without_repeats", cut_counted)
+    found = by_id(remove_repeated_bytes(documents(spark, rows)))
+    kept = [found[doc_id].kept_bytes.decode() for doc_id, _ in rows]
+    assert kept == ["", own, whole, "short", ""]
+    assert sent.value == len((copied + own).encode())
+
+
 def test_remaining_words_keep_their_layout(spark):
     rows = [(1, "a b c"), (2, " title\n\na  b c\tend\n")]
     found = by_id(remove_repeated_words(documents(spark, rows), 3))
